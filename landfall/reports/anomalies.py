@@ -1,21 +1,21 @@
 """Flag deliveries that are unusual for their sender, before they are merged.
 
-What is usual is learned per sender from medians and quartiles, which the unusual files themselves hardly
-move. Every signal is a z-score, the number of usual deviations by which a file stands out:
+What is usual is learned per sender, with one vote per file, so that a single huge or broken file does not
+become the norm. Every signal is a z-score, the number of usual deviations by which a file stands out:
 
 * size: the length of the document, too small or too large, on a logarithmic scale;
-* timing: how rare the hour of day is for the sender;
+* timing: how far the time of day lies from the sender's usual one, on a clock face where 23:00 is next to 0:00;
 * rejects: how far the rejected records exceed what the sender's rate explains for a file of that size.
 """
 
 import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.expressions import first_label
-from landfall.functions.times import time_slot
+from landfall.functions.times import micros
 from landfall.operators.joins import lookup
 from landfall.reports.deliveries import with_record_counts
 from landfall.sources.storage import materialize
@@ -28,8 +28,10 @@ MIN_HISTORY = 5
 # The quartiles of a normal distribution lie this many standard deviations apart.
 _QUARTILE_SPAN = 1.349
 
-# Even a sender whose files are all alike may vary by a quarter, and have one record in a hundred rejected.
+# Even a sender whose files are all alike may vary by a quarter in size and by half an hour in time, and may
+# have one record in a hundred rejected.
 _MIN_SIZE_SPREAD = math.log(1.25)
+_MIN_CLOCK_SPREAD = math.tau / 48
 _MIN_REJECT_RATE = 0.01
 
 
@@ -44,14 +46,14 @@ def score_deliveries(
     facts = materialize(_file_facts(files, xsd), "delivery-facts")
     scores = {
         "size": F.abs(F.col("log_size") - F.col("usual_log_size")) / F.col("size_spread"),
-        "timing": F.sqrt(2 * F.log(F.col("busiest_hour_files") / F.col("hour_files"))),
+        "timing": F.acos(F.cos(F.col("clock_angle") - F.col("usual_clock_angle"))) / F.col("clock_spread"),
         "rejects": _excess_rejects(F.col("quarantined_records"), F.col("records"), F.col("usual_reject_rate")),
     }
     scores = {name: F.round(score, 4) for name, score in scores.items()}
     worst = F.greatest(*scores.values())
     flagged = (worst >= threshold) & (F.col("sender_files") >= min_history)
     main_signal = first_label(**{name: score == worst for name, score in scores.items()})
-    return lookup(facts, _habits(facts), ["group", "hour"]).select(
+    return lookup(facts, _habits(facts), ["group"]).select(
         "file_id",
         "sender",
         "landed_at",
@@ -72,7 +74,7 @@ def _file_facts(files: DataFrame, xsd: Xsd) -> DataFrame:
         "sender",
         "landed_at",
         F.struct("sender").alias("group"),
-        F.pmod(time_slot("landed_at", timedelta(hours=1)), F.lit(24)).alias("hour"),
+        (F.unix_micros("landed_at") / micros(timedelta(days=1)) % 1 * math.tau).alias("clock_angle"),
         size.alias("size_bytes"),
         F.log1p(size).alias("log_size"),
     )
@@ -80,19 +82,19 @@ def _file_facts(files: DataFrame, xsd: Xsd) -> DataFrame:
 
 
 def _habits(facts: DataFrame) -> DataFrame:
-    """One row per sender and hour of day in which it has delivered."""
+    """One row per sender. One that delivers at all hours gets so wide a clock spread that no time stands out."""
     quartiles = F.percentile_approx("log_size", [0.25, 0.5, 0.75])
-    # Each file has one vote, so a single huge broken file does not become its sender's norm.
+    sine, cosine = F.avg(F.sin("clock_angle")), F.avg(F.cos("clock_angle"))
+    circular_deviation = F.sqrt(2 * F.abs(F.log(F.greatest(F.hypot(sine, cosine), F.lit(1e-9)))))
     reject_rate = F.avg(F.try_divide("quarantined_records", "records"))
-    senders = facts.groupBy("group").agg(
+    return facts.groupBy("group").agg(
         F.count("*").alias("sender_files"),
         quartiles[1].alias("usual_log_size"),
         F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN, F.lit(_MIN_SIZE_SPREAD)).alias("size_spread"),
+        F.atan2(sine, cosine).alias("usual_clock_angle"),
+        F.greatest(circular_deviation, F.lit(_MIN_CLOCK_SPREAD)).alias("clock_spread"),
         F.greatest(reject_rate, F.lit(_MIN_REJECT_RATE)).alias("usual_reject_rate"),
     )
-    hours = facts.groupBy("group", "hour").agg(F.count("*").alias("hour_files"))
-    busiest = F.max("hour_files").over(Window.partitionBy("group"))
-    return hours.withColumn("busiest_hour_files", busiest).join(senders, "group")
 
 
 def _excess_rejects(rejected: Column, records: Column, usual_rate: Column) -> Column:

@@ -10,9 +10,11 @@ from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
 from landfall.functions.expressions import computed_once
+from landfall.functions.names import column
+from landfall.functions.text import parse_integer
 from landfall.functions.xml import WHITE_SPACE
 from landfall.operators.lineage import with_source_file
 from landfall.operators.quarantine import CORRUPT_RECORD
@@ -94,6 +96,41 @@ def parse_records(records: DataFrame, schema: StructType, xsd_path: str | None =
     return records.withColumn("__parsed", computed_once(parsed)).drop(RECORD).select("*", "__parsed.*").drop("__parsed")
 
 
+def as_text(data_type: DataType) -> DataType:
+    """The same layout with every value as text.
+
+    Spark rejects a whole record over one value that does not fit its type. Reading text and applying
+    :func:`with_types` afterwards loses that value only.
+    """
+    match data_type:
+        case StructType():
+            return StructType([StructField(field.name, as_text(field.dataType)) for field in data_type])
+        case ArrayType():
+            return ArrayType(as_text(data_type.elementType))
+        case _:
+            return StringType()
+
+
+def with_types(records: DataFrame, schema: StructType) -> DataFrame:
+    """Give records that were read :func:`as_text` the types of ``schema``. A value that does not fit is null."""
+    return records.withColumns({field.name: _typed(column(field.name), field.dataType) for field in schema})
+
+
+def _typed(text: Column, data_type: DataType) -> Column:
+    match data_type:
+        case _ if data_type == as_text(data_type):
+            return text
+        case StructType():
+            fields = [_typed(text[field.name], field.dataType).alias(field.name) for field in data_type]
+            return F.when(text.isNotNull(), F.struct(*fields))
+        case ArrayType():
+            return F.transform(text, lambda element: _typed(element, data_type.elementType))
+        case LongType():
+            return parse_integer(text)
+        case _:
+            return text.try_cast(data_type)
+
+
 def _records(content: Column, row_tag: str) -> Column:
     tag, space = re.escape(row_tag), f"[{WHITE_SPACE}]"
     start, end = f"<{tag}(?:{space}|>)", f"</{tag}{space}*>"

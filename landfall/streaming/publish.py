@@ -1,18 +1,15 @@
 """Streams out to a topic, as keyed JSON messages."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
 
 from landfall.customers import CUSTOMER_ID, MESSAGE_SCHEMA, ROW_TAG
-from landfall.functions.text import parse_integer
 from landfall.jobs.xml_to_raw import split_for_quarantine
 from landfall.operators.messages import to_messages
 from landfall.session import persisted, scoped_settings
 from landfall.sources.tables import Table
 from landfall.sources.topics import Topic
-from landfall.sources.xml import stream_xml
+from landfall.sources.xml import as_text, stream_xml, with_types
 from landfall.streaming.runner import StreamRun
 
 
@@ -29,27 +26,15 @@ def publish_xml(
     No XSD applies. Undeclared content is dropped, and so is a postal code that is not an integer.
     """
     spark = quarantine.spark
-    parsed = stream_xml(spark, landing, ROW_TAG, _as_text(MESSAGE_SCHEMA), None, max_files_per_trigger)
+    parsed = stream_xml(spark, landing, ROW_TAG, as_text(MESSAGE_SCHEMA), None, max_files_per_trigger)
 
     def publish(batch: DataFrame, label: str) -> None:
         with persisted(batch):
             readable, malformed = split_for_quarantine(batch)
             quarantine.append(malformed, label)
-            topic.publish(to_messages(_typed(readable), CUSTOMER_ID), label)
+            customers = with_types(readable.select(MESSAGE_SCHEMA.names), MESSAGE_SCHEMA)
+            topic.publish(to_messages(customers, CUSTOMER_ID), label)
 
     # XML names are case-sensitive, but Spark matches them to the schema as it matches column names.
     with scoped_settings(spark, {"spark.sql.caseSensitive": "true"}):
         return run.start(parsed, publish)
-
-
-def _as_text(data_type: DataType) -> DataType:
-    """Read numbers as text, so that a bad number costs that field and not the whole record."""
-    if isinstance(data_type, StructType):
-        return StructType([StructField(field.name, _as_text(field.dataType)) for field in data_type])
-    return StringType() if isinstance(data_type, LongType) else data_type
-
-
-def _typed(records: DataFrame) -> DataFrame:
-    address = F.col("FullAddress")
-    numbered = records.withColumn("FullAddress", address.withField("PostalCode", parse_integer(address.PostalCode)))
-    return numbered.select(MESSAGE_SCHEMA.names)

@@ -3,12 +3,13 @@
 import json
 import uuid
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from landfall.session import scoped_settings
+from landfall.session import persisted, scoped_settings
 from landfall.sources import storage
 
 # No job here drops late rows, so state never expires. RocksDB keeps it on disk rather than on the heap, and
@@ -42,11 +43,18 @@ class StreamRun:
 
         A batch that is run again after a stop has the same label, so tables ignore what they already have.
         """
-        spark = stream.sparkSession
+        spark, metadata = stream.sparkSession, f"{self.checkpoint}/metadata"
+        may_be_repeat = storage.modified_at(spark, metadata) is not None
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            stream_id = json.loads(storage.read_text(spark, f"{self.checkpoint}/metadata"))["id"]
-            handle_batch(batch, f"{stream_id}-{batch_id}")
+            nonlocal may_be_repeat
+            label = f"{json.loads(storage.read_text(spark, metadata))['id']}-{batch_id}"
+            with ExitStack() as stack:
+                if may_be_repeat:
+                    # State is saved as the batch is computed, which must happen even if every write is skipped.
+                    stack.enter_context(persisted(batch)).count()
+                    may_be_repeat = False
+                handle_batch(batch, label)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
