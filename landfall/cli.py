@@ -10,11 +10,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.customers import RECORD_SCHEMA, ROW_TAG
+from landfall.customers import ROW_TAG
 from landfall.jobs import raw_to_processed, xml_to_raw
 from landfall.session import build_session
 from landfall.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic
-from landfall.sources.xml import ship_xsd, stream_xml
+from landfall.sources.xml import stream_records
+from landfall.sources.xsd import Xsd
 from landfall.streaming.ingest import ingest_topic, ingest_xml
 from landfall.streaming.publish import publish_xml
 from landfall.streaming.runner import StreamRun
@@ -46,16 +47,16 @@ def named_queries() -> dict[str, Query]:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load XML files into the raw table, and their rejects into quarantine."""
-    warehouse, xsd_path = _warehouse(spark, options), ship_xsd(spark, options.xsd)
-    xml_to_raw.run(spark, options.landing, xsd_path, warehouse, options.label, options.split_files)
+    warehouse, xsd = _warehouse(spark, options), Xsd.from_file(spark, options.xsd)
+    xml_to_raw.run(spark, options.landing, xsd, warehouse, options.label)
     return warehouse.raw.read()
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Like ingest, as a stream that loads each landed file once."""
-    warehouse, xsd_path = _warehouse(spark, options), ship_xsd(spark, options.xsd)
-    records = stream_xml(spark, options.landing, ROW_TAG, RECORD_SCHEMA, xsd_path, options.batch_size)
-    ingest_xml(records, warehouse, _stream_run(options)).awaitTermination()
+    warehouse, xsd = _warehouse(spark, options), Xsd.from_file(spark, options.xsd)
+    records = stream_records(spark, options.landing, ROW_TAG, options.batch_size)
+    ingest_xml(records, xsd, warehouse, _stream_run(options)).awaitTermination()
     return warehouse.raw.read()
 
 
@@ -127,7 +128,6 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = command(_ingest, landing, xsd, tables)
     ingest.add_argument("--label", help="name of this delivery; a second run with it loads nothing")
-    ingest.add_argument("--split-files", action="store_true", help="share each large file among many tasks")
 
     command(_watch, landing, xsd, tables, stream)
 

@@ -1,6 +1,10 @@
 """The customer record: its layout in each table, and how changes to it are merged."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
 from landfall.operators.lineage import SOURCE_FILE
@@ -10,12 +14,13 @@ ROW_TAG = "Customer"
 ROOT_TAG = "Root"
 CUSTOMER_ID = "_CustomerID"
 PARTITION_DATE = "Date"
+TABLE_NAME = "table_name"
 
 RAW_TABLE = "raw_customer_table"
 PROCESSED_TABLE = "processed_customer_table"
 
 # A postal code is an XML Schema unsignedInt.
-POSTAL_CODE_RANGE = (0, 4_294_967_295)
+MAX_POSTAL_CODE = 4_294_967_295
 
 
 def _texts(*names: str) -> list[StructField]:
@@ -72,3 +77,9 @@ MERGE_RULE = MergeRule(keys=(CUSTOMER_ID,), update=DATA_FIELDS)
 def with_flat_names(processed: DataFrame) -> DataFrame:
     """Rename the ``FullAddress_X`` columns of an exported processed table to ``FullAddress.X``."""
     return processed.withColumnsRenamed({name.replace(".", "_"): name for name in DATA_FIELDS if "." in name})
+
+
+def stacked_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The customer id of every row of all ``tables``, beside its ``table_name``."""
+    ids = (rows.select(F.lit(name).alias(TABLE_NAME), CUSTOMER_ID) for name, rows in tables.items())
+    return reduce(DataFrame.union, ids)

@@ -48,7 +48,7 @@ def element_count(collection: Column) -> Column:
 
 
 def map_texts(function: Callable[[str], object], result_type: DataType, text: Column) -> Column:
-    """Apply a Python ``function`` to every non-null text, in Arrow batches.
+    """Apply a Python ``function`` to every non-null text, once per distinct text of an Arrow batch.
 
     The function's code travels with the task, so executors need not have this package installed.
     """
@@ -56,7 +56,8 @@ def map_texts(function: Callable[[str], object], result_type: DataType, text: Co
     arrow_type = to_arrow_type(result_type)
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.array([None if one is None else function(one) for one in texts.to_pylist()], arrow_type)
+        encoded = texts.dictionary_encode()
+        return pa.array(list(map(function, encoded.dictionary.to_pylist())), arrow_type).take(encoded.indices)
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, result_type)(text)

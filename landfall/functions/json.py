@@ -13,6 +13,8 @@ _LEAF = StructType([StructField(name, StringType()) for name in ("path", "positi
 
 _COMPACT = {"ignoreNullFields": "true", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"}
 
+_MEMBERS = "map<string, variant>"
+
 # A number with a longer exponent stays as written: ten bytes must not expand into a gigabyte of zeros.
 _MAX_EXPONENT_DIGITS = 4
 
@@ -23,23 +25,18 @@ def compact_json(value: Column) -> Column:
 
 
 def object_members(text: Column) -> Column:
-    """The members of ``text`` as a map of variants, or null unless it is exactly one strict JSON object.
-
-    The variant parser stops after the first value. So the text is parsed as the first item of a list whose
-    second is the text's own hash: only if the parser arrives at that hash has it accepted all of the text.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    """The members of ``text`` as a map of variants, or null unless it is exactly one strict JSON object."""
+    return _strictly_get(text, "", _MEMBERS)
 
-    def unseal(items: Column) -> Column:
-        return F.when(F.try_variant_get(items, "$[1]", "bigint") == seal, variant_members(items, "$[0]"))
 
-    return let(sealed, unseal)
+def object_member(text: Column, name: str) -> Column:
+    """The member ``name`` as a variant, or null unless ``text`` is exactly one strict JSON object that has it."""
+    return _strictly_get(text, f"['{name}']", "variant")
 
 
-def variant_members(value: Column, path: str = "$") -> Column:
+def variant_members(value: Column) -> Column:
     """The members of a variant as a map of variants; null if it is not an object."""
-    return F.try_variant_get(value, path, "map<string, variant>")
+    return F.try_variant_get(value, "$", _MEMBERS)
 
 
 def is_absent(value: Column) -> Column:
@@ -68,30 +65,46 @@ def json_leaves(text: Column) -> Column:
     return map_texts(_leaves, ArrayType(_LEAF), text)
 
 
+def _strictly_get(text: Column, path: str, data_type: str) -> Column:
+    """What lies at ``path`` in ``text``, if that is exactly one JSON value.
+
+    The variant parser stops after the first value. So the text is parsed as the first item of a list whose
+    second is the text's own hash: only if the parser arrives at that hash has it accepted all of the text.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+
+    def unseal(items: Column) -> Column:
+        is_whole = F.try_variant_get(items, "$[1]", "bigint") == seal
+        return F.when(is_whole, F.try_variant_get(items, f"$[0]{path}", data_type))
+
+    return let(sealed, unseal)
+
+
 def _leaves(text: str) -> list[tuple] | None:
     try:
-        document = json.loads(text, parse_int=_number, parse_float=_number, parse_constant=_refuse)
-    except ValueError:
+        document = json.loads(text, parse_int=_integer, parse_float=_fraction, parse_constant=_refuse)
+    except (ValueError, RecursionError):
         return None
     if not isinstance(document, dict):
         return None
-    leaves, unvisited = [], [(name, (), value) for name, value in document.items()]
+    leaves, unvisited = [], [(name, "", value) for name, value in document.items()]
     while unvisited:
         path, places, value = unvisited.pop()
-        if value and isinstance(value, dict):
+        if isinstance(value, str):
+            leaves.append((path, places, "string", value))
+        elif value and isinstance(value, dict):
             unvisited += [(f"{path}.{name}", places, member) for name, member in value.items()]
         elif value and isinstance(value, list):
-            unvisited += [(f"{path}[]", (*places, str(place)), item) for place, item in enumerate(value)]
+            unvisited += [(f"{path}[]", f"{places},{place}".lstrip(","), item) for place, item in enumerate(value)]
         else:
-            leaves.append((_storable(path), ",".join(places), *_type_and_text(value)))
-    return leaves
+            leaves.append((path, places, *_type_and_text(value)))
+    return [tuple(map(_storable, leaf)) for leaf in leaves] if "\\u" in text else leaves
 
 
 def _type_and_text(leaf: object) -> tuple[str, str | None]:
     match leaf:
-        case str():
-            return "string", _storable(leaf)
-        case tuple():
+        case ("number", str()):
             return leaf
         case bool():
             return "boolean", "true" if leaf else "false"
@@ -103,7 +116,11 @@ def _type_and_text(leaf: object) -> tuple[str, str | None]:
             return "null", None
 
 
-def _number(literal: str) -> tuple[str, str]:
+def _integer(literal: str) -> tuple[str, str]:
+    return "number", "0" if literal == "-0" else literal
+
+
+def _fraction(literal: str) -> tuple[str, str]:
     if len(literal.lower().partition("e")[2].lstrip("+-0")) > _MAX_EXPONENT_DIGITS:
         return "number", literal
     plain = format(Decimal(literal) or Decimal(0), "f")
@@ -114,6 +131,6 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def _storable(text: str) -> str:
+def _storable(text: str | None) -> str | None:
     """JSON can escape half a surrogate pair, which UTF-8 cannot hold; it becomes ``?``, as in Spark."""
-    return text if text.isascii() else text.encode(errors="replace").decode()
+    return text and text.encode(errors="replace").decode()

@@ -1,4 +1,4 @@
-"""MinHash banding over trigrams: similar texts probably share a bucket, dissimilar ones seldom do."""
+"""Short summaries of a text's trigrams, by which similar texts meet and dissimilar ones are told apart."""
 
 import math
 from typing import NamedTuple
@@ -7,31 +7,35 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 # Unrelated names and addresses have about this Jaccard index, from common words such as "Ltd" and "Street".
 _CHANCE_SIMILARITY = 0.1
+_STRANGERS_PER_BAND = 10
 _MIN_ROWS = 4
 _SEED = 1
 
+_PRINT = StructType().add("trigrams", "long").add("low", "long").add("high", "long")
+_SKETCH = StructType().add("buckets", ArrayType(LongType())).add("fingerprint", _PRINT)
+
 
 class Banding(NamedTuple):
-    """Two texts share a bucket if all ``rows`` hashes of any of the ``bands`` agree."""
+    """Two texts share a bucket if all ``rows`` MinHashes of any of the ``bands`` agree."""
 
     rows: int
     bands: int
 
     @classmethod
     def choose(cls, texts: int, threshold: float, miss_rate: float) -> "Banding":
-        """Enough rows that a text meets about one stranger per band, however many ``texts`` there are, and
+        """Enough rows that a text meets only a few strangers per band, however many ``texts`` there are, and
         enough bands that a pair right at ``threshold`` is missed with at most ``miss_rate``."""
-        rows = max(_MIN_ROWS, math.ceil(math.log(max(texts, 1), 1 / _CHANCE_SIMILARITY)))
+        rows = max(_MIN_ROWS, math.ceil(math.log(max(texts, 1) / _STRANGERS_PER_BAND, 1 / _CHANCE_SIMILARITY)))
         agreement = threshold**rows
         return cls(rows, 1 if agreement >= 1 else math.ceil(math.log(miss_rate) / math.log1p(-agreement)))
 
 
-def minhash_buckets(text: Column, banding: Banding) -> Column:
-    """An array with one 64-bit bucket per band, for a ``text`` of at least three code points.
+def trigram_sketch(text: Column, banding: Banding) -> Column:
+    """A struct of ``buckets``, one per band, and a ``fingerprint``, for a ``text`` of three code points or more.
 
     A whole Arrow batch is hashed at a time, which is far faster than a hundred array functions per row.
     """
@@ -43,21 +47,39 @@ def minhash_buckets(text: Column, banding: Banding) -> Column:
             values = (values ^ (values >> np.uint64(31))) * multiplier
         return values ^ (values >> np.uint64(31))
 
-    def buckets(texts: pa.Array) -> pa.Array:
-        strings = texts.to_pylist()
-        lengths = np.array([len(string) for string in strings], dtype=np.int64)
-        ends = np.cumsum(lengths)
+    def hashed_trigrams(strings: list[str], ends: np.ndarray) -> np.ndarray:
         points = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32).astype(np.uint64)
         # Three code points of 21 bits fit in one integer. The last two of a text start no trigram.
         packed = (points << np.uint64(42)) | (np.roll(points, -1) << np.uint64(21)) | np.roll(points, -2)
-        grams = scramble(np.delete(packed, np.concatenate([ends - 2, ends - 1])))
-        starts = np.cumsum(lengths - 2) - (lengths - 2)
+        return scramble(np.delete(packed, np.concatenate([ends - 2, ends - 1])))
 
-        keys = np.zeros((len(multipliers), len(strings)), np.uint64)
+    def buckets(grams: np.ndarray, starts: np.ndarray) -> pa.Array:
+        keys = np.zeros((len(multipliers), len(starts)), np.uint64)
         for key, band in zip(keys, multipliers, strict=True):
             for multiplier in band:
-                key[:] = scramble(key) + np.minimum.reduceat(grams * multiplier, starts)
-        offsets = np.arange(len(strings) + 1, dtype=np.int32) * len(keys)
+                key[:] = scramble(key + np.minimum.reduceat(grams * multiplier, starts))
+        offsets = np.arange(len(starts) + 1, dtype=np.int32) * len(keys)
         return pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
 
-    return F.arrow_udf(buckets, ArrayType(LongType()))(text)
+    def bitmaps(grams: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+        bits, is_high = np.uint64(1) << (grams & np.uint64(63)), (grams & np.uint64(64)) > 0
+        return [np.bitwise_or.reduceat(bits * half, starts).view(np.int64) for half in (~is_high, is_high)]
+
+    def sketch(texts: pa.Array) -> pa.Array:
+        strings = texts.to_pylist()
+        counts = np.array([len(string) - 2 for string in strings], dtype=np.int64)
+        grams, starts = hashed_trigrams(strings, np.cumsum(counts + 2)), np.cumsum(counts) - counts
+        fingerprints = pa.StructArray.from_arrays([counts, *bitmaps(grams, starts)], _PRINT.names)
+        return pa.StructArray.from_arrays([buckets(grams, starts), fingerprints], _SKETCH.names)
+
+    return F.arrow_udf(sketch, _SKETCH)(text)
+
+
+def may_be_similar(one: Column, other: Column, threshold: float) -> Column:
+    """False if two fingerprints prove that the Jaccard index of their texts is below ``threshold``.
+
+    Each trigram sets one of 128 bits, so a bit that differs stands for a trigram that only one text has
+    (Sandes et al., "Bitmap Filter", 2020).
+    """
+    unshared = F.bit_count(one.low.bitwiseXOR(other.low)) + F.bit_count(one.high.bitwiseXOR(other.high))
+    return unshared <= F.ceil((one.trigrams + other.trigrams) * ((1 - threshold) / (1 + threshold)))

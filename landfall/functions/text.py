@@ -1,4 +1,4 @@
-"""Text normalisation and set similarity."""
+"""Text normalisation, numbers written as text, and set similarity."""
 
 import string
 
@@ -28,6 +28,18 @@ def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))
 
 
+def digits_up_to(limit: int) -> str:
+    """A regular expression for the numbers from 0 to ``limit``, written with no more digits than it has."""
+    digits = str(limit)
+    shorter = [f"[0-9]{{1,{len(digits) - 1}}}"] if limit > 9 else []
+    lower_at_one_place = [
+        f"{digits[:place]}[0-{int(digit) - 1}][0-9]{{{len(digits) - place - 1}}}"
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    ]
+    return "(?:" + "|".join([*shorter, *lower_at_one_place, digits]) + ")"
+
+
 def trigrams(text: Column) -> Column:
     """The distinct runs of three code points in ``text``, found in one linear pass."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(.{3}))."), 1))

@@ -5,12 +5,31 @@ from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from landfall.functions.expressions import map_texts
 
 WHITE_SPACE = " \t\r\n"
 
+# Parts of regular expressions: XML's white space, the characters that it forbids (for use inside brackets; Java
+# tests listed characters far faster than ranges), and what may follow an ampersand in any text.
+SPACE = r"[ \t\r\n]"
+FORBIDDEN = "".join(rf"\x{code:02x}" for code in range(32) if chr(code) not in WHITE_SPACE) + r"\ufffe-\uffff"
+KNOWN_REFERENCE = "(?:amp|lt|gt|quot|apos|#[1-9][0-9]{2,3});"
+
+# A value follows a tag or an attribute's opening quote, and ends before the next tag or quote.
+_VALUE_START = f"[>\"'](?<=>|=.)(?<=(.)){SPACE}*+"
+_VALUE_END = f"{SPACE}*+(?=[<\"'])"
+
+# A stand-in for each kind of value: text, a fraction, a 32-bit unsigned integer, and another 64-bit integer.
+_STAND_INS = {
+    "x": rf"(?!(?:[+-]?[0-9]++(?:\.[0-9]++)?|true|false){_VALUE_END})(?:[^<>=&\"'{FORBIDDEN}]++|&{KNOWN_REFERENCE})++",
+    "1.5": r"[+-]?[0-9]++\.[0-9]++",
+    "1": r"\+?0*[0-9]{1,9}+",
+    "-1": r"-[1-9][0-9]{0,17}+|\+?[1-9][0-9]{10,17}+",
+}
+
 _NODE = (
     StructType()
     .add("path", "string")
@@ -23,6 +42,18 @@ _NODE = (
 )
 
 
+def shape(record: Column) -> Column:
+    """The record with each value replaced by a stand-in of the same kind.
+
+    That keeps its layout, the types of its values and whether it is well-formed, so billions of records come
+    down to a few shapes that can be examined in their place. What cannot be replaced safely stays as it is.
+    """
+    shaped = record
+    for stand_in, values in _STAND_INS.items():
+        shaped = F.regexp_replace(shaped, f"{_VALUE_START}(?:{values}){_VALUE_END}", rf"$1\{stand_in}")
+    return F.when(record.contains("<!") | record.contains("<?"), record).otherwise(shaped)
+
+
 def outline(record: Column) -> Column:
     """An array with a struct per element and attribute below the record's root; null if it is malformed.
 

@@ -5,19 +5,19 @@ under your retention policy.
 """
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.customers import CUSTOMER_ID
+from landfall.customers import CUSTOMER_ID, TABLE_NAME, stacked_ids
 from landfall.operators.joins import lookup
 from landfall.operators.merge import rows_per_key
 from landfall.operators.messages import KEY, VALUE
 from landfall.session import side_by_side
 from landfall.sources.tables import FolderTable
 
-_DONE = "erased"
+_FIGURES = ("rows_before", "rows_erased", "rows_after", "customers_erased")
 
 
 def removal_requests(messages: DataFrame) -> DataFrame:
@@ -39,26 +39,22 @@ def run(
     frozen.replace(requests, label="frozen")
     requests = frozen.read()
 
-    copies = {
-        name: FolderTable(spark, f"{folder}/tables/{name}", rows.schema, partition_by.get(name))
-        for name, rows in tables.items()
-    }
-
-    def erase(name: str) -> None:
-        copies[name].replace(lookup(tables[name], requests, [CUSTOMER_ID], "left_anti"), label=_DONE)
-
-    side_by_side(spark, erase, tables)
-    return reduce(DataFrame.union, (_receipt(name, tables[name], copies[name].read(), requests) for name in tables))
-
-
-def _receipt(name: str, before: DataFrame, after: DataFrame, requests: DataFrame) -> DataFrame:
-    erased = lookup(before.select(CUSTOMER_ID), requests, [CUSTOMER_ID], "left_semi")
-    return rows_per_key(erased, [CUSTOMER_ID], "rows").agg(
-        F.zeroifnull(F.sum("rows")).alias("rows_erased"), F.count("*").alias("customers_erased")
-    ).select(
-        F.lit(name).alias("table_name"),
-        before.agg(F.count("*")).scalar().alias("rows_before"),
-        "rows_erased",
-        after.agg(F.count("*")).scalar().alias("rows_after"),
-        "customers_erased",
-    )
+    def erase(name: str) -> DataFrame:
+        copy = FolderTable(spark, f"{folder}/tables/{name}", tables[name].schema, partition_by.get(name))
+        copy.replace(lookup(tables[name], requests, [CUSTOMER_ID], "left_anti"), label="erased")
+        return copy.read()
+
+    copies = dict(zip(tables, side_by_side(spark, erase, tables), strict=True))
+    return _receipt(tables, copies, requests)
+
+
+def _receipt(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], requests: DataFrame) -> DataFrame:
+    erased = lookup(stacked_ids(before), requests, [CUSTOMER_ID], "left_semi")
+    parts = [
+        requests.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(before))).alias(TABLE_NAME)),
+        stacked_ids(before).select(TABLE_NAME, F.lit(1).alias("rows_before")),
+        stacked_ids(after).select(TABLE_NAME, F.lit(1).alias("rows_after")),
+        rows_per_key(erased, [TABLE_NAME, CUSTOMER_ID], "rows_erased").withColumn("customers_erased", F.lit(1)),
+    ]
+    counted = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return counted.groupBy(TABLE_NAME).agg(*(F.zeroifnull(F.sum(figure)).alias(figure) for figure in _FIGURES))

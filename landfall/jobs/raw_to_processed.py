@@ -59,7 +59,12 @@ def merge_source(changes: DataFrame, run_time: datetime) -> DataFrame:
 
     A customer whose newest change is a delete is left out: the merge neither revives nor removes it.
     """
-    current = drop_feed_columns(newest_changes(changes, [CUSTOMER_ID]).where(~is_change(DELETE)))
+    return as_processed_rows(newest_changes(changes, [CUSTOMER_ID]), run_time)
+
+
+def as_processed_rows(states: DataFrame, run_time: datetime) -> DataFrame:
+    """The flat changes other than deletes, with the lineage and partition date of a row inserted at ``run_time``."""
+    current = drop_feed_columns(states.where(~is_change(DELETE)))
     return add_partition_field(add_lineage_fields(current, **LINEAGE, run_time=run_time), run_time)
 
 

@@ -1,29 +1,41 @@
 """Jobs that store nested data as flat tables."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.names import colliding_names, column
-from landfall.operators.flatten import KEY_SEPARATOR, MAX_MAP_KEYS, distinct_map_keys, flatten_maps
+from landfall.operators.flatten import KEY_SEPARATOR, MAX_MAP_KEYS, flatten_maps, take_keys
 from landfall.operators.nesting import split_into_tables
-from landfall.session import persisted, side_by_side
+from landfall.session import persisted, side_by_side, spread
 from landfall.sources.storage import write_and_reread
 
+_KEY_REPORT = pa.schema(
+    {
+        "column_name": pa.string(),
+        "column_position": pa.int32(),
+        "collides": pa.bool_(),
+        "rows": pa.int64(),
+        "filled": pa.int64(),
+    }
+)
 
-def write_child_tables(df: DataFrame, keys: Sequence[str], name: str, folder: str) -> dict[str, DataFrame]:
-    """Write the parent table ``name`` and a child table per array under ``folder``; return them as stored."""
-    tables, stored = split_into_tables(df, keys, name), {}
 
-    def write(table: str) -> None:
+def write_child_tables(
+    df: DataFrame, keys: Sequence[str], name: str, folder: str, inherited: Collection[str] = ()
+) -> dict[str, DataFrame]:
+    """Write the tables of :func:`split_into_tables` under ``folder``, and return them as stored."""
+    tables = split_into_tables(df, keys, name, inherited)
+
+    def write(table: str) -> DataFrame:
         subfolder = re.sub(r"\W+", "_", table).strip("_")
-        stored[table] = write_and_reread(tables[table], f"{folder}/{list(tables).index(table)}_{subfolder}")
+        return write_and_reread(tables[table], f"{folder}/{list(tables).index(table)}_{subfolder}")
 
     with persisted(df):
-        side_by_side(df.sparkSession, write, tables)
-    return stored
+        return dict(zip(tables, side_by_side(df.sparkSession, write, tables), strict=True))
 
 
 def spread_open_map(
@@ -32,29 +44,28 @@ def spread_open_map(
     """Spread a map with free-form text keys into the table ``folder/wide``, and report on every key.
 
     Keys that differ only in case cannot be columns of one table, so their entries go to ``folder/colliding``,
-    one per row. The report has each key's ``column_name``, its ``column_position`` unless it ``collides``,
-    the ``rows`` that have the key, and how many of those are ``filled`` in the tables as read back.
+    one per row. The report has each key's ``column_name``, its ``column_position`` in the wide table as read
+    back unless it ``collides``, the ``rows`` that have the key, and how many of those are ``filled``.
 
     Raises:
         TooManyKeysError: before anything is written, if there are more than ``max_keys`` keys.
     """
-    source = df.select(column(id_column), column(map_column))
-    keys = distinct_map_keys(source, map_column, max_keys)
-    colliding = colliding_names(keys)
+    spark, source = df.sparkSession, df.select(column(id_column), column(map_column))
     entries = source.select(column(id_column), F.explode(column(map_column)).alias("map_key", "map_value"))
+    counts = sorted(take_keys(entries.groupBy("map_key").agg(F.count("*"), F.count("map_value")), max_keys))
+    keys = [row.map_key for row in counts]
+    colliding = colliding_names(keys)
+
+    tables = {
+        "wide": flatten_maps(spread(source), map_column, keys=[key for key in keys if key not in colliding]),
+        "colliding": entries.where(F.col("map_key").isin(*colliding)),
+    }
+    side_by_side(spark, lambda table: tables[table].write.parquet(f"{folder}/{table}"), tables)
 
-    wide = flatten_maps(source, map_column, keys=[key for key in keys if key not in colliding])
-    wide = write_and_reread(wide, f"{folder}/wide")
-    side = write_and_reread(entries.where(F.col("map_key").isin(*colliding)), f"{folder}/colliding")
-
-    name = F.concat(F.lit(map_column + KEY_SEPARATOR), "map_key").alias("column_name")
-    filled_cells = F.array(*(F.when(column(cell).isNotNull(), cell) for cell in wide.columns[1:]))
-    filled = side.dropna(subset="map_value").select(name).union(wide.select(F.explode(F.array_compact(filled_cells))))
-    facts = entries.select(name, F.lit(False).alias("is_stored")).union(filled.select("*", F.lit(True)))
-    place = F.array_position(F.lit(wide.columns), F.col("column_name")).cast("int") - 1
-    return (
-        facts.groupBy("column_name")
-        .agg(F.count_if(~F.col("is_stored")).alias("rows"), F.count_if("is_stored").alias("filled"))
-        .withColumns({"column_position": F.when(place > 0, place), "collides": place < 0})
-        .select("column_name", "column_position", "collides", "rows", "filled")
-    )
+    positions = {name: place for place, name in enumerate(spark.read.parquet(f"{folder}/wide").columns)}
+    report = []
+    for key, rows, filled in counts:
+        name, collides = map_column + KEY_SEPARATOR + key, key in colliding
+        figures = name, None if collides else positions[name], collides, rows, filled
+        report.append(dict(zip(_KEY_REPORT.names, figures, strict=True)))
+    return spark.createDataFrame(pa.Table.from_pylist(report, _KEY_REPORT))

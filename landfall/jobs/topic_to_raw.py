@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.customers import CUSTOMER_ID, POSTAL_CODE_RANGE, RECORD_SCHEMA
+from landfall.customers import CUSTOMER_ID, MAX_POSTAL_CODE, RECORD_SCHEMA
+from landfall.functions.expressions import computed_once
 from landfall.operators.lineage import SOURCE_FILE
-from landfall.operators.messages import KEY, POSITION, VALUE, once_each, with_rejection_reason
+from landfall.operators.messages import KEY, POSITION, VALUE, once_each
+from landfall.operators.payloads import rejection_reason
 from landfall.session import persisted
 from landfall.warehouse import Warehouse
 
@@ -28,4 +30,5 @@ def dead_letters(messages: DataFrame) -> DataFrame:
 
 def _judged(messages: DataFrame) -> DataFrame:
     with_payload = messages.where(F.isnotnull(VALUE)).select(*POSITION, KEY, VALUE)
-    return with_rejection_reason(with_payload, RECORD_SCHEMA, CUSTOMER_ID, POSTAL_CODE_RANGE)
+    reason = rejection_reason(F.col(VALUE), RECORD_SCHEMA, CUSTOMER_ID, MAX_POSTAL_CODE)
+    return with_payload.withColumn("reason", computed_once(reason))

@@ -6,33 +6,25 @@ from pyspark.sql import functions as F
 from landfall.customers import RECORD_SCHEMA, ROW_TAG
 from landfall.operators.lineage import SOURCE_FILE
 from landfall.operators.quarantine import CORRUPT_RECORD, Split, split_valid
+from landfall.operators.xml_records import RECORD, parse_records
 from landfall.session import persisted
 from landfall.sources.tables import FolderTable, Table
-from landfall.sources.xml import RECORD, parse_records, read_large_xml, read_xml
+from landfall.sources.xml import read_records
+from landfall.sources.xsd import Xsd
 from landfall.warehouse import QUARANTINED_AT, Warehouse
 
 
-def run(
-    spark: SparkSession,
-    landing: str,
-    xsd_path: str,
-    warehouse: Warehouse,
-    label: str | None = None,
-    split_files: bool = False,
-) -> None:
+def run(spark: SparkSession, landing: str, xsd: Xsd, warehouse: Warehouse, label: str | None = None) -> None:
     """Ingest all XML files under ``landing``.
 
-    Args:
-        label: names this delivery, so that running again after a stop loads nothing twice.
-        split_files: share each file among many tasks, for files of gigabytes.
+    ``label`` names this delivery, so that running again after a stop loads nothing twice.
     """
-    read = read_large_xml if split_files else read_xml
-    load_records(read(spark, landing, ROW_TAG, RECORD_SCHEMA, xsd_path), warehouse, label)
+    load_records(read_records(spark, landing, ROW_TAG), xsd, warehouse, label)
 
 
-def load_records(parsed: DataFrame, warehouse: Warehouse, label: str | None = None) -> None:
-    """Append the valid records of ``parsed`` to the raw table and the others to quarantine, parsing once."""
-    with persisted(parsed):
+def load_records(records: DataFrame, xsd: Xsd, warehouse: Warehouse, label: str | None = None) -> None:
+    """Append the ``records`` that conform to ``xsd`` to the raw table and the others to quarantine, parsing once."""
+    with persisted(parse_records(records, RECORD_SCHEMA, xsd)) as parsed:
         verified, quarantined = split_for_quarantine(parsed)
         warehouse.quarantine.append(quarantined, label)
         warehouse.raw.append(verified, label)
@@ -44,13 +36,13 @@ def split_for_quarantine(parsed: DataFrame) -> Split:
     return Split(verified, quarantined.withColumn(QUARANTINED_AT, F.current_timestamp()))
 
 
-def replay_quarantine(quarantine: FolderTable, raw: Table, xsd_path: str, label: str) -> None:
+def replay_quarantine(quarantine: FolderTable, raw: Table, xsd: Xsd, label: str) -> None:
     """Check the quarantined records against a newer XSD, and move those that now pass to the raw table.
 
     They are appended before they leave quarantine, both under ``label``, so a stop loses and repeats none.
     """
     records = quarantine.read().withColumnRenamed(CORRUPT_RECORD, RECORD)
-    with persisted(parse_records(records, RECORD_SCHEMA, xsd_path)) as parsed:
+    with persisted(parse_records(records, RECORD_SCHEMA, xsd)) as parsed:
         recovered, still_rejected = split_valid(parsed, keep=[SOURCE_FILE, QUARANTINED_AT])
         raw.append(recovered, label)
         quarantine.replace(still_rejected, label)

@@ -20,6 +20,7 @@ from landfall.functions.text import jaccard, phone_digits, squeeze_spaces, trigr
 from landfall.functions.times import as_utc
 from landfall.operators.dedupe import latest_by_key
 from landfall.operators.joins import lookup
+from landfall.session import spread
 from landfall.sources import storage
 
 _log = logging.getLogger(__name__)
@@ -34,7 +35,7 @@ def run(pairs: DataFrame, processed: DataFrame, learn_before: datetime, folder:
     The model is saved as ``folder/model``. Its accuracy on the later verdicts, which it has not seen, is logged
     and saved as ``folder/accuracy.json``.
     """
-    compared = storage.materialize(compare(pairs, processed), "pair-features")
+    compared = storage.materialize(compare(spread(pairs), processed), "pair-features")
     is_early = F.col("queued_at") < as_utc(learn_before)
     model = train(compared.where(is_early))
     model.save(f"{folder}/model")

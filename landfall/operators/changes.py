@@ -6,11 +6,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.expressions import any_of
 from landfall.functions.names import column, columns
 from landfall.functions.times import as_utc
 from landfall.operators.dedupe import latest_by_key
 from landfall.operators.flatten import flatten_all_structs
-from landfall.operators.ordered import over_earlier_rows, running_max
+from landfall.operators.ordered import over_earlier_rows, running_max, running_min
 
 # The columns that a change feed adds to a table's own.
 CHANGE_TYPE = "_change_type"
@@ -61,10 +62,7 @@ def field_changes(feed: DataFrame, key: str) -> DataFrame:
 
     A key has one state per commit. First states, deletes, returns after a delete and null keys give no rows.
     """
-    states = newest_changes(feed.where(column(key).isNotNull()), [key, COMMIT_VERSION])
-    fields = _data_fields(states, [key])
-    state = F.struct(COMMIT_VERSION, CHANGE_TYPE, *columns(fields))
-    steps = over_earlier_rows(states, [key], COMMIT_VERSION, {"__before": running_max(state)})
+    steps, fields = _steps(feed, key, _commit_span(feed))
 
     def difference(name: str) -> Column:
         old, new = F.col("__before")[name], column(name)
@@ -82,5 +80,37 @@ def field_changes(feed: DataFrame, key: str) -> DataFrame:
     )
 
 
+def validity_periods(feed: DataFrame, key: str) -> DataFrame:
+    """One row per period in which a key kept the same data fields: a slowly changing dimension of type 2.
+
+    A period runs from ``valid_from`` up to, but not including, ``valid_to``, which is null while it lasts. A
+    delete ends a period without starting one, and a change that alters nothing does neither.
+    """
+    span = _commit_span(feed)
+    steps, fields = _steps(feed, key, span)
+    before = F.col("__before")
+    continues = ~is_change(DELETE) & (before[CHANGE_TYPE] != DELETE).eqNullSafe(True)
+    turns = steps.where(~continues | any_of(~before[name].eqNullSafe(column(name)) for name in fields))
+    newest_first = turns.drop("__before").withColumn("__age", -F.col(COMMIT_VERSION))
+    return (
+        over_earlier_rows(newest_first, [key], "__age", {"valid_to": running_min(F.col(COMMIT_TIMESTAMP))}, span=span)
+        .where(~is_change(DELETE))
+        .select(*columns([key, *fields]), F.col(COMMIT_TIMESTAMP).alias("valid_from"), "valid_to")
+    )
+
+
+def _steps(feed: DataFrame, key: str, span: int) -> tuple[DataFrame, list[str]]:
+    """The state of each non-null key in each commit, with the one before as ``__before``; and its data fields."""
+    states = newest_changes(feed.where(column(key).isNotNull()), [key, COMMIT_VERSION])
+    fields = _data_fields(states, [key])
+    state = F.struct(COMMIT_VERSION, CHANGE_TYPE, *columns(fields))
+    return over_earlier_rows(states, [key], COMMIT_VERSION, {"__before": running_max(state)}, span=span), fields
+
+
+def _commit_span(feed: DataFrame) -> int:
+    """How far the versions lie apart, which bounds the number of states of any key."""
+    return feed.agg(F.max(COMMIT_VERSION) - F.min(COMMIT_VERSION)).first()[0] or 0
+
+
 def _data_fields(changes: DataFrame, keys: Sequence[str]) -> list[str]:
     return [name for name in changes.columns if name not in (*keys, *FEED_COLUMNS)]

@@ -1,11 +1,13 @@
 """One row per key.
 
-Both forms are aggregations, so every task reduces its own rows first and a key that holds a large share of
-the table sends at most one row per task into the shuffle. Null keys form one group.
+Every task reduces its own rows before the shuffle, so a key that holds a large share of the table does not
+pile up in one place. Null keys form one group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,17 @@ from landfall.functions.names import column, columns
 
 
 def drop_duplicates(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep any one row per key. Use it where rows with the same key are copies of each other."""
-    return df.dropDuplicates(list(keys))
+    """Keep any one row per key, of a batch or a stream. Use it where rows with the same key are copies."""
+    names = list(keys)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(names)).append_column("__row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(names, use_threads=False).aggregate([("__row", "min")])
+            yield batch.take(firsts["__row_min"].combine_chunks())
+
+    # On a stream Spark shuffles every copy to the task that holds the key's state, unless they are thinned first.
+    return (df.mapInArrow(thin_out, df.schema) if df.isStreaming else df).dropDuplicates(names)
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:

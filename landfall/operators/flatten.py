@@ -13,12 +13,12 @@ single pass; give the keys yourself to skip it. Sibling arrays multiply each oth
 """
 
 from collections import defaultdict, deque
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegerType, IntegralType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, IntegralType, MapType, StringType, StructType
 
 from landfall.functions.names import colliding_names, column, quote
 
@@ -57,10 +57,8 @@ class _Part(NamedTuple):
         key_type, value_type = self.data_type.keyType, self.data_type.valueType
         if isinstance(key_type, _NESTED_TYPES):
             raise ValueError(f"The keys of map {self.name!r} are nested and cannot name columns")
-        return [
-            _Part(f"{self.name}{separator}{key}", self.value[F.lit(key).cast(key_type)], value_type)
-            for key in keys
-        ]
+        typed = str if key_type == StringType() else lambda key: F.lit(key).cast(key_type)
+        return [_Part(f"{self.name}{separator}{key}", self.value[typed(key)], value_type) for key in keys]
 
 
 def get_complex_fields(df: DataFrame) -> dict[str, DataType]:
@@ -157,15 +155,17 @@ def flatten_maps(
     """
     mapping, others = _single_out(df, col_name, MapType)
     if keys is None:
-        keys = distinct_map_keys(df, col_name, max_keys)
+        found = _find_map_keys(df, [mapping], max_keys, inside_values=False)
+        keys = _in_key_order(found[col_name], mapping.data_type)
     return _project(df, others + mapping.entries(keys, sep))
 
 
-def distinct_map_keys(df: DataFrame, col_name: str, max_keys: int = MAX_MAP_KEYS) -> list[str]:
-    """The keys that occur in one map column, as text, in ascending order."""
-    mapping, _ = _single_out(df, col_name, MapType)
-    found = _find_map_keys(df, [mapping], max_keys, inside_values=False)
-    return _in_key_order(found[col_name], mapping.data_type)
+def take_keys(keys: DataFrame, max_keys: int) -> list[Row]:
+    """All rows of ``keys``, one per future column; raises :class:`TooManyKeysError` above ``max_keys``."""
+    rows = keys.take(max_keys + 1)
+    if len(rows) > max_keys:
+        raise TooManyKeysError(f"Over {max_keys} distinct map keys; name the keys you need or raise max_keys")
+    return rows
 
 
 def _parts(df: DataFrame) -> list[_Part]:
@@ -213,16 +213,14 @@ def _find_map_keys(
         return found
     if df.isStreaming:
         raise ValueError("The map keys of a stream cannot be discovered; name them")
-    rows = df.select(F.inline(F.concat(*listings))).distinct().limit(max_keys + 1).collect()
-    if len(rows) > max_keys:
-        raise TooManyKeysError(f"Over {max_keys} distinct map keys; name the keys you need or raise max_keys")
-    for map_name, key in rows:
+    entries = df.select(F.inline(F.concat(*listings))).select("map_name", F.explode("keys"))
+    for map_name, key in take_keys(entries.distinct(), max_keys):
         found[map_name].append(key)
     return found
 
 
 def _list_keys(name: Column, value: Column, data_type: DataType, inside_values: bool = True) -> Column:
-    """An array, never null, with the map's flat name and the key for each map entry inside ``value``."""
+    """An array, never null, with the flat name and the keys of each map inside ``value``."""
     if isinstance(data_type, StructType):
         listings = [
             _list_keys(F.concat(name, F.lit(FIELD_SEPARATOR + field.name)), value[field.name], field.dataType)
@@ -231,22 +229,22 @@ def _list_keys(name: Column, value: Column, data_type: DataType, inside_values:
         ]
         return F.concat(*listings)
 
+    def of_each(items: Column, listing: Callable[[Column], Column]) -> Column:
+        return F.coalesce(F.flatten(F.transform(items, listing)), F.array())
+
     def of_element(element: Column) -> Column:
         return _list_keys(F.concat(name, F.lit(ELEMENT_SUFFIX)), element, data_type.elementType)
 
     def of_entry(entry: Column) -> Column:
-        key = entry.key.cast("string")
-        own = F.array(F.struct(name.alias("map_name"), key.alias("key")))
-        if not (inside_values and _holds_map(data_type.valueType)):
-            return own
-        inner_name = F.concat(name, F.lit(KEY_SEPARATOR), key)
-        return F.concat(own, _list_keys(inner_name, entry.value, data_type.valueType))
+        inner_name = F.concat(name, F.lit(KEY_SEPARATOR), entry.key.cast("string"))
+        return _list_keys(inner_name, entry.value, data_type.valueType)
 
     if isinstance(data_type, ArrayType):
-        per_item = F.transform(value, of_element)
-    else:
-        per_item = F.transform(F.map_entries(value), of_entry)
-    return F.coalesce(F.flatten(per_item), F.array())
+        return of_each(value, of_element)
+    own = F.array(F.struct(name.alias("map_name"), F.map_keys(value).cast("array<string>").alias("keys")))
+    if inside_values and _holds_map(data_type.valueType):
+        return F.concat(own, of_each(F.map_entries(value), of_entry))
+    return own
 
 
 def _holds_map(data_type: DataType) -> bool:

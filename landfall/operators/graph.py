@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from landfall.operators.joins import lookup
 from landfall.sources.storage import materialize, materialize_and_measure
 
+# The hops of one pass share one shuffle of the pointers, and one write.
+_HOPS_PER_PASS = 3
+
 
 def climb_to_top(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """Follow ``parent`` upward from each of ``nodes``, whose ``node`` ids are unique.
@@ -19,30 +22,33 @@ def climb_to_top(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     Returns ``node``, ``depth`` (the links followed) and ``top``: the whole row, as a struct, of the first
     node whose parent is null or unknown. Both are null for a node in or below a ring.
 
-    In each pass a climbing node takes over the pointer of the node it points at, which doubles its reach.
-    When no node arrives in a pass, none ever will.
+    In a hop, a climbing node takes over the pointer of the node that it points at. So each pass multiplies the
+    reach of the pointers. Depths have no gaps: once a pass finds no node at the end of its reach, none lies
+    deeper, and those still climbing are in rings.
     """
     links = nodes.select(F.col(node).alias("node"), F.col(parent).alias("above"), F.struct("*").alias("row"))
     present = nodes.select(F.col(node).alias("above"), F.lit(True).alias("present"))
-    at_top = F.isnull("present")
+    has_parent = F.isnotnull("present")
     step = lookup(links, present, ["above"]).select(
-        "node", "above", (~at_top).cast("bigint").alias("depth"), F.when(at_top, F.col("row")).alias("top")
+        "node",
+        F.when(has_parent, F.col("above")).alias("above"),
+        has_parent.cast("bigint").alias("depth"),
+        F.when(~has_parent, F.col("row")).alias("top"),
     )
 
-    progress = F.count("top").alias("arrived"), F.count_if(F.isnull("top")).alias("climbing")
-    arrived = []
+    known_depth = F.when(F.isnotnull("top"), F.col("depth"))
+    progress = F.max(known_depth).alias("deepest"), F.count("above").alias("climbing")
+    arrived, reach = [], 1
     while True:
-        state, counts = materialize_and_measure(step, "climb", *progress)
-        arrived.append(state.where(F.isnotnull("top")))
-        climbing = state.where(F.isnull("top"))
-        everyone = reduce(DataFrame.union, arrived, climbing)
-        if not (counts["arrived"] and counts["climbing"]):
-            depth = F.when(F.isnotnull("top"), F.col("depth"))
-            return everyone.select(F.col("node").alias(node), depth.alias("depth"), "top")
-        pointers = everyone.toDF("above", "further", "further_depth", "top")
-        step = lookup(climbing.drop("top"), pointers, ["above"], "inner").select(
-            "node", F.col("further").alias("above"), F.expr("depth + further_depth").alias("depth"), "top"
-        )
+        state, measured = materialize_and_measure(step, "climb", *progress)
+        arrived.append(state.where(F.isnull("above")))
+        step = state.where(F.isnotnull("above"))
+        everyone = reduce(DataFrame.union, arrived[:-1], state)
+        if not measured["climbing"] or measured["deepest"] != reach - 1:
+            return everyone.select(F.col("node").alias(node), known_depth.alias("depth"), "top")
+        for _ in range(_HOPS_PER_PASS):
+            step = _hop(step, everyone)
+        reach *= _HOPS_PER_PASS + 1
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -61,6 +67,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.toDF("node", "component")
 
 
+def _hop(climbers: DataFrame, everyone: DataFrame) -> DataFrame:
+    pointers = everyone.toDF("above", "further", "further_depth", "further_top")
+    return lookup(climbers, pointers, ["above"]).select(
+        "node",
+        F.col("further").alias("above"),
+        (F.col("depth") + F.zeroifnull("further_depth")).alias("depth"),
+        F.coalesce("top", "further_top").alias("top"),
+    )
+
+
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("lowest"))
 

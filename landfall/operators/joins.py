@@ -43,9 +43,10 @@ def sliced_join(left: DataFrame, right: DataFrame, on: str, group_size: str, ite
 
     Such a join is small going in and large coming out, so adaptive execution does not see it coming. Each
     group of ``right`` is therefore cut, by its ``item`` column, into slices of about ``ROWS_PER_SLICE`` rows
-    that go to different tasks. Both sides carry the number of ``right`` rows of the key in ``group_size``.
+    that go to different tasks, and neither side is broadcast. Both sides carry the number of ``right`` rows of
+    the key in ``group_size``.
     """
     slices = F.ceil(F.col(group_size) / ROWS_PER_SLICE)
     every_slice = left.withColumn("__slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    own_slice = right.withColumn("__slice", F.pmod(F.xxhash64(item), slices))
+    own_slice = right.withColumn("__slice", F.pmod(F.xxhash64(item), slices)).hint("merge")
     return every_slice.drop(group_size).join(own_slice.drop(group_size), [on, "__slice"]).drop("__slice")

@@ -56,12 +56,12 @@ def require_unambiguous(target: DataFrame, source: DataFrame, keys: Sequence[str
 def merge_frames(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
     """The rows of ``target`` after merging ``source`` into it.
 
-    This starts no job and so cannot refuse an ambiguous source; call :func:`require_unambiguous` unless the
-    source has one row per key. A left join and an anti join are used in place of one full outer join, which
-    Spark can neither broadcast nor split at a hot key.
+    ``source`` must have one row per key or have passed :func:`require_unambiguous`. It is read twice: a left
+    join and an anti join stand in for one full outer join, which Spark can neither broadcast nor split at a hot
+    key.
     """
     new_values = F.col("__new")
-    updates = source.groupBy(*columns(rule.keys)).agg(F.first(F.struct(*columns(rule.update))).alias("__new"))
+    updates = source.select(*columns(rule.keys), F.struct(*columns(rule.update)).alias("__new"))
 
     def updated(name: str) -> Column:
         if name not in rule.update:

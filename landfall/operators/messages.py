@@ -1,14 +1,9 @@
-"""Topic messages: making them from rows, telling rereads apart, and judging their payloads."""
-
-from collections.abc import Callable
-from functools import partial
+"""Topic messages: making them from rows, and telling rereads apart."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
-from landfall.functions import json
-from landfall.functions.expressions import any_of, computed_once, first_label, let
+from landfall.functions.json import compact_json
 from landfall.functions.names import column, columns
 from landfall.operators.dedupe import drop_duplicates
 
@@ -25,7 +20,7 @@ POSITION = (PARTITION, OFFSET)
 
 def to_messages(df: DataFrame, key: str) -> DataFrame:
     """One message per row: the column ``key`` as text, and the whole row as compact JSON."""
-    value = json.compact_json(F.struct(*columns(df.columns)))
+    value = compact_json(F.struct(*columns(df.columns)))
     return df.select(column(key).cast("string").alias(KEY), value.alias(VALUE))
 
 
@@ -36,62 +31,3 @@ def once_each(messages: DataFrame, *needed: Column | str) -> DataFrame:
     """
     narrow = messages.select(*POSITION, *needed)
     return drop_duplicates(narrow, POSITION) if messages.isStreaming else narrow.distinct()
-
-
-def has_string_member(payload: Column, name: str) -> Column:
-    """Whether ``payload`` is exactly one strict JSON object whose member ``name`` is a string."""
-    return json.is_string(json.object_members(payload)[name])
-
-
-def with_rejection_reason(
-    messages: DataFrame, schema: StructType, id_member: str, integer_range: tuple[int, int]
-) -> DataFrame:
-    """Add ``reason``: the first way in which the payload differs from ``schema``, null if it fits exactly.
-
-    In order: ``not_object``, ``missing_id``, ``undeclared``, ``missing_member`` and ``bad_value``. JSON null
-    counts as missing. Tombstones have no payload to judge, so their reason is null too.
-    """
-
-    def judge(members: Column) -> Column:
-        return first_label(
-            not_object=members.isNull(),
-            missing_id=json.is_absent(members[id_member]),
-            undeclared=_at_any_level(members, schema, _has_undeclared),
-            missing_member=_at_any_level(members, schema, _lacks_member),
-            bad_value=_at_any_level(members, schema, partial(_has_bad_value, integer_range=integer_range)),
-        )
-
-    reason = F.when(F.isnotnull(VALUE), let(json.object_members(F.col(VALUE)), judge))
-    return messages.withColumn("reason", computed_once(reason))
-
-
-def _at_any_level(members: Column, schema: StructType, problem: Callable[[Column, StructType], Column]) -> Column:
-    """Whether the object ``members``, or a declared object inside it, has the ``problem``."""
-    inside = [
-        let(json.variant_members(members[field.name]), partial(_at_any_level, schema=field.dataType, problem=problem))
-        for field in schema
-        if isinstance(field.dataType, StructType)
-    ]
-    return members.isNotNull() & any_of([problem(members, schema), *inside])
-
-
-def _has_undeclared(members: Column, schema: StructType) -> Column:
-    return F.exists(F.map_keys(members), lambda name: ~name.isin(schema.names))
-
-
-def _lacks_member(members: Column, schema: StructType) -> Column:
-    return any_of(json.is_absent(members[name]) for name in schema.names)
-
-
-def _has_bad_value(members: Column, schema: StructType, integer_range: tuple[int, int]) -> Column:
-    def fits(value: Column, data_type: DataType) -> Column:
-        match data_type:
-            case StringType():
-                return json.is_string(value)
-            case IntegralType():
-                return json.integer_literal(value).between(*integer_range).eqNullSafe(True)
-            case StructType():
-                return json.variant_members(value).isNotNull()
-        raise ValueError(f"Payloads cannot be checked against the type {data_type.simpleString()}")
-
-    return any_of(~fits(members[field.name], field.dataType) for field in schema)

@@ -1,7 +1,7 @@
 """Companions of flattening: predict its row count, split into child tables instead, or undo it."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from operator import mul
 
@@ -11,12 +11,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from landfall.functions.expressions import any_of
 from landfall.functions.names import column, columns
-from landfall.operators.flatten import (
-    ELEMENT_SUFFIX,
-    FIELD_SEPARATOR,
-    INDEX_SUFFIX,
-    flatten_all_structs,
-)
+from landfall.operators.flatten import ELEMENT_SUFFIX, FIELD_SEPARATOR, INDEX_SUFFIX, flatten_all_structs
 
 
 def flat_row_count(schema: StructType) -> Column:
@@ -24,20 +19,24 @@ def flat_row_count(schema: StructType) -> Column:
     return _product([_fanout(column(field.name), field.dataType) for field in schema if _multiplies(field.dataType)])
 
 
-def split_into_tables(df: DataFrame, keys: Sequence[str], name: str) -> dict[str, DataFrame]:
+def split_into_tables(
+    df: DataFrame, keys: Sequence[str], name: str, inherited: Collection[str] = ()
+) -> dict[str, DataFrame]:
     """Split nested rows into a parent table called ``name`` and a child table per array, at any depth.
 
     A child table goes by the flat name of its array and has one row per element: the ``keys``, the position
     in every array on the way, and the element with its structs flattened. Unlike in a flat table, sibling
-    arrays do not multiply each other.
+    arrays do not multiply each other. The ``inherited`` columns, given by their flat names, are repeated in the
+    tables below their own, which saves readers a join.
     """
     flat = flatten_all_structs(df)
     arrays = [field.name for field in flat.schema if isinstance(field.dataType, ArrayType)]
+    carried = [*keys, *(own for own in flat.columns if own in inherited and own not in keys)]
     tables = {name: flat.drop(*arrays)}
     for array in arrays:
         index = array + INDEX_SUFFIX
-        elements = flat.select(*columns(keys), F.posexplode(column(array)).alias(index, array + ELEMENT_SUFFIX))
-        tables |= split_into_tables(elements, [*keys, index], array)
+        elements = flat.select(*columns(carried), F.posexplode(column(array)).alias(index, array + ELEMENT_SUFFIX))
+        tables |= split_into_tables(elements, [*carried, index], array, inherited)
     return tables
 
 

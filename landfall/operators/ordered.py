@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from landfall.functions.expressions import floor_div
@@ -28,6 +28,11 @@ def running_max(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
+def running_min(value: Column) -> Running:
+    """The least earlier value, or null."""
+    return Running(value, F.min, F.least)
+
+
 def running_sum(value: Column) -> Running:
     """The sum of the earlier values, or 0."""
     return Running(value, F.sum, lambda first, second: F.zeroifnull(first) + F.zeroifnull(second))
@@ -39,33 +44,35 @@ def over_earlier_rows(
     position: str,
     results: Mapping[str, Running],
     block_size: int = BLOCK_SIZE,
+    span: int | None = None,
 ) -> DataFrame:
     """Add ``results``, each aggregated over the rows of the same key at a lower ``position``.
 
     ``position`` is an integer that is unique within a key, and no key is null. Positions are cut into blocks
     of ``block_size`` that are processed apart. Only one summary row per block passes through a window over
-    the whole key, to tell each block what came before it.
+    the whole key, to tell each block what came before it. That step is left out if all positions are known to
+    lie within a ``span`` that fits in one block.
     """
-    blocked = df.withColumn("__block", floor_div(column(position), block_size))
-    block = [*columns(keys), F.col("__block")]
-    earlier = (Window.unboundedPreceding, -1)
-    rows_before = Window.partitionBy(*block).orderBy(column(position)).rowsBetween(*earlier)
-    blocks_before = Window.partitionBy(*columns(keys)).orderBy("__block").rowsBetween(*earlier)
 
-    summaries = blocked.groupBy(*block).agg(
-        *(result.aggregate(result.value).alias(name) for name, result in results.items())
-    )
-    carried = F.struct(
-        *(result.aggregate(column(name)).over(blocks_before).alias(name) for name, result in results.items())
-    )
-    follows_a_block = F.count("*").over(blocks_before) > 0
-    carries = summaries.select(*block, F.when(follows_a_block, carried).alias("__carried")).dropna()
+    def before(partition: Sequence[Column], order: Column) -> WindowSpec:
+        return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    def totals(rows: WindowSpec, carried: Callable[[str], Column]) -> dict[str, Column]:
+        return {name: one.combine(carried(name), one.aggregate(one.value).over(rows)) for name, one in results.items()}
 
-    within_blocks = blocked.withColumns(
-        {name: result.aggregate(result.value).over(rows_before) for name, result in results.items()}
+    if span is not None and span < block_size:
+        return df.withColumns(totals(before(columns(keys), column(position)), lambda name: F.lit(None)))
+
+    blocked = df.withColumn("__block", floor_div(column(position), block_size))
+    block, blocks_before = [*columns(keys), F.col("__block")], before(columns(keys), F.col("__block"))
+    summaries = blocked.groupBy(*block).agg(*(one.aggregate(one.value).alias(name) for name, one in results.items()))
+    so_far = F.struct(*(one.aggregate(column(name)).over(blocks_before).alias(name) for name, one in results.items()))
+    carries = summaries.select(*block, F.when(F.count("*").over(blocks_before) > 0, so_far).alias("__carried"))
+    return (
+        blocked.join(carries.dropna(), [*keys, "__block"], "left")
+        .withColumns(totals(before(block, column(position)), F.col("__carried").getField))
+        .select(columns([*df.columns, *results]))
     )
-    totals = {name: result.combine(F.col("__carried")[name], column(name)) for name, result in results.items()}
-    return within_blocks.join(carries, [*keys, "__block"], "left").withColumns(totals).drop("__block", "__carried")
 
 
 def with_next_event(

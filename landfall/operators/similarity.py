@@ -2,9 +2,9 @@
 
 1. Equal texts are reduced to one, so a large group of copies is hashed and compared once.
 2. MinHash bands put likely partners into shared buckets.
-3. A crowded bucket, as a common address makes, is split by its texts' rarest trigrams. That loses no pair.
-4. Candidates are checked by their exact Jaccard index.
-5. The pairs of texts are expanded to pairs of ids.
+3. A crowded bucket, as a common address makes, is split by its texts' rarest trigrams.
+4. Texts that meet in a bucket become a candidate pair only if their fingerprints allow it.
+5. Candidates are checked by their exact Jaccard index, and expanded from texts to ids.
 
 No bucket is capped or skipped. Step 2 is the only one that can miss a pair.
 """
@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.expressions import computed_once
-from landfall.functions.minhash import Banding, minhash_buckets
+from landfall.functions.minhash import Banding, may_be_similar, trigram_sketch
 from landfall.functions.text import jaccard, trigrams
 from landfall.operators.joins import lookup, sliced_join
 from landfall.sources.storage import materialize, materialize_and_measure
 
 MISS_RATE = 0.01
-CROWDED_BUCKET = 100
+CROWDED_BUCKET = 1000
+
+_SIDES = ("left", "right")
 
 
 def similar_pairs(
@@ -30,19 +32,21 @@ def similar_pairs(
     Returns ``left_id`` below ``right_id`` and the exact ``similarity``. A pair right at the threshold is missed
     with ``miss_rate``, closer ones far less often, and equal texts never.
     """
-    rows = materialize(rows.where(F.length("text") >= 3), "texts")
-    distinct = rows.groupBy("text").agg(F.min("id").alias("text_id"), F.count("*").alias("copies"))
-    texts, measured = materialize_and_measure(distinct, "distinct-texts", F.count("*").alias("texts"))
-
-    banding = Banding.choose(measured["texts"], threshold, miss_rate)
-    banded = texts.select("text_id", F.explode_outer(minhash_buckets(F.col("text"), banding)).alias("bucket"))
+    rows, measured = materialize_and_measure(rows.where(F.length("text") >= 3), "texts", F.count("*").alias("rows"))
+    sketch = trigram_sketch(F.col("text"), Banding.choose(measured["rows"], threshold, miss_rate))
+    distinct = rows.groupBy("text").agg(F.count("*").alias("copies"))
+    # The numbers need only be unique. They are stored before anything refers to them.
+    numbered = distinct.withColumn("sketch", sketch).withColumn("text_id", F.monotonically_increasing_id())
+    texts = materialize(numbered, "distinct-texts")
+
+    banded = texts.select("text_id", "sketch.fingerprint", F.explode("sketch.buckets").alias("bucket"))
     shared, measured = materialize_and_measure(_shared(banded), "buckets", F.max("size").alias("largest"))
     if (measured["largest"] or 0) > crowded_bucket:
         crowded = F.col("size") > crowded_bucket
         split = _shared(_split_by_rare_trigrams(shared.where(crowded), texts, threshold))
         shared = shared.where(~crowded).unionByName(materialize(split, "split-buckets"))
 
-    return _pairs_of_ids(_verified(_candidates(shared), texts, threshold), texts, rows)
+    return _pairs_of_ids(_verified(_candidates(shared, threshold), texts, threshold), texts, rows)
 
 
 def _shared(entries: DataFrame) -> DataFrame:
@@ -55,11 +59,12 @@ def _split_by_rare_trigrams(entries: DataFrame, texts: DataFrame, threshold: flo
     """Put each entry into one sub-bucket for each of its text's rarest trigrams.
 
     A partner shares at least ``threshold`` of a text's trigrams, so the rarest shared one is among the first
-    ``1 - threshold`` of them, plus one, in both texts (Chaudhuri et al., prefix filtering, 2006).
+    ``1 - threshold`` of them, plus one, in both texts (Chaudhuri et al., 2006). So no pair is lost.
     """
     grams = texts.join(entries.select("text_id"), "text_id", "left_semi").select(
         "text_id", F.explode(trigrams(F.col("text"))).alias("gram")
     )
+    grams = materialize(grams, "trigrams")
     of_text = Window.partitionBy("text_id")
     total = F.count("*").over(of_text)
     must_share = F.ceil(total * threshold - 1e-9)
@@ -68,33 +73,37 @@ def _split_by_rare_trigrams(entries: DataFrame, texts: DataFrame, threshold: flo
         .withColumn("is_rare", F.row_number().over(of_text.orderBy("count", "gram")) <= total - must_share + 1)
         .where("is_rare")
     )
-    return entries.join(rarest, "text_id").select("text_id", F.xxhash64("bucket", "gram").alias("bucket"))
+    sub_bucket = F.xxhash64("bucket", "gram").alias("bucket")
+    return entries.join(rarest, "text_id").select("text_id", "fingerprint", sub_bucket)
 
 
-def _candidates(shared: DataFrame) -> DataFrame:
-    left, right = (shared.withColumnRenamed("text_id", f"{side}_text") for side in ("left", "right"))
-    met = sliced_join(left, right, on="bucket", group_size="size", item="right_text")
-    return met.where("left_text < right_text").select("left_text", "right_text").distinct()
+def _candidates(shared: DataFrame, threshold: float) -> DataFrame:
+    left, right = (shared.withColumnsRenamed({"text_id": f"{side}_text", "fingerprint": side}) for side in _SIDES)
+    return (
+        sliced_join(left, right, on="bucket", group_size="size", item="right_text")
+        .where((F.col("left_text") < F.col("right_text")) & may_be_similar(F.col("left"), F.col("right"), threshold))
+        .select("left_text", "right_text")
+        .distinct()
+    )
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     pairs = candidates
-    for side in ("left", "right"):
+    for side in _SIDES:
         details = texts.select("text_id", "text", "copies").toDF(f"{side}_text", side, f"{side}_copies")
         pairs = lookup(pairs, details, [f"{side}_text"], "inner")
-    similarity = jaccard(trigrams(F.col("left")), trigrams(F.col("right")))
-    scored = pairs.withColumn("similarity", computed_once(similarity)).drop("left", "right")
-    return scored.where(F.col("similarity") >= threshold)
+    similarity = computed_once(jaccard(trigrams(F.col("left")), trigrams(F.col("right")))).alias("similarity")
+    return pairs.select(*_SIDES, "left_copies", "right_copies", similarity).where(F.col("similarity") >= threshold)
 
 
 def _pairs_of_ids(text_pairs: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame:
-    equal = texts.where("copies > 1").select("text_id", "text_id", "copies", "copies", F.lit(1.0))
-    pairs = text_pairs.select("left_text", "right_text", "left_copies", "right_copies", "similarity").union(equal)
-    members = lookup(rows, texts, ["text"], "inner").select("text_id", "copies", "id")
-    for side in ("left", "right"):
-        text, copies, member = f"{side}_text", f"{side}_copies", f"{side}_id"
-        pairs = sliced_join(pairs, members.toDF(text, copies, member), on=text, group_size=copies, item=member)
-    return pairs.where("left_text != right_text OR left_id < right_id").select(
+    repeated = texts.select("text", "copies").where("copies > 1")
+    pairs = text_pairs.union(repeated.select("text", "text", "copies", "copies", F.lit(1.0)))
+    members = lookup(rows, repeated, ["text"]).select("text", F.coalesce("copies", F.lit(1)), "id")
+    for side in _SIDES:
+        copies, member = f"{side}_copies", f"{side}_id"
+        pairs = sliced_join(pairs, members.toDF(side, copies, member), on=side, group_size=copies, item=member)
+    return pairs.where((F.col("left") != F.col("right")) | (F.col("left_id") < F.col("right_id"))).select(
         F.least("left_id", "right_id").alias("left_id"),
         F.greatest("left_id", "right_id").alias("right_id"),
         "similarity",

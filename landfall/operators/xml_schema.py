@@ -9,8 +9,8 @@ from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, Stri
 
 from landfall.functions.expressions import any_of, first_label
 from landfall.functions.text import parse_integer
-from landfall.functions.xml import outline
-from landfall.sources.xml import RECORD
+from landfall.functions.xml import outline, shape
+from landfall.operators.xml_records import RECORD
 from landfall.sources.xsd import Declaration
 
 MAX_PATHS = 10_000
@@ -35,7 +35,10 @@ def infer_paths(records: DataFrame) -> DataFrame:
     ``value_type`` is the narrowest of bigint, double, boolean and string that fits all non-empty values, null
     if there are none. ``data_type`` is ``struct`` if the path ever has children or attributes. ``is_array``
     says whether it ever repeats under one parent, and ``records`` counts the records that hold it.
+
+    Records are counted by their shape first, and only the distinct shapes are taken apart.
     """
+    shapes = records.groupBy(shape(F.col(RECORD)).alias(RECORD)).agg(F.count("*").alias("copies"))
     value = F.nullif(F.col("text"), F.lit(""))
 
     def all_values(fits: Column) -> Column:
@@ -49,12 +52,12 @@ def infer_paths(records: DataFrame) -> DataFrame:
     )
     data_type = F.when(F.bool_or("is_nested"), "struct").otherwise(F.coalesce(value_type, F.lit("string")))
     return (
-        record_nodes(records)
+        record_nodes(shapes)
         .groupBy("path")
         .agg(
             data_type.alias("data_type"),
             (F.max("occurrence") > 1).alias("is_array"),
-            F.count_if("is_first").alias("records"),
+            F.sum(F.when(F.col("is_first"), F.col("copies"))).alias("records"),
             value_type.alias("value_type"),
             F.min("location").alias("location"),
         )

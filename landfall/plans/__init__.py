@@ -1,6 +1,9 @@
 """Named queries: each takes ``(spark, data_dir)``, reads the tables in that folder and returns a DataFrame.
 
-A query only wires inputs to a report or job. One that writes does so in a new folder under
-``spark.checkpoint.dir``, never in ``data_dir``. Where SQL can state a result, a ``*_SQL`` constant beside the
-query does so for DuckDB, and the tests compare the two.
+A query only wires inputs to a report or job. One that stores something also takes the ``folder`` to store it in,
+by default a new one under ``spark.checkpoint.dir``. The streams and the ingest, refine, extract, erasure and
+publishing jobs carry on where they stopped when they are given the same folder again; the others need a new one.
+
+Where SQL can state a result, a ``*_SQL`` constant beside the query does so for DuckDB, and the tests compare
+the two.
 """

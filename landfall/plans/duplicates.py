@@ -46,7 +46,7 @@ GROUP BY id
 """
 
 
-def duplicate_pair_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_pair_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Learn from the stewards' earlier verdicts, and score every pair in their queue."""
     pairs, processed = read_table(spark, data_dir, PAIRS), processed_customers(spark, data_dir)
-    return model.run(pairs, processed, LEARN_BEFORE, new_work_folder(spark, "duplicate-model"))
+    return model.run(pairs, processed, LEARN_BEFORE, folder or new_work_folder(spark, "duplicate-model"))

@@ -8,7 +8,7 @@ from landfall.customers import RAW_TABLE
 from landfall.jobs import extract
 from landfall.operators.changes import COMMIT_TIMESTAMP
 from landfall.operators.messages import RECEIVED_AT
-from landfall.plans.inputs import CONTACTS, FEED, FILES, MESSAGES, RUN_TIME
+from landfall.plans.inputs import CONTACTS, FEED, FILES, FIRST_LOAD, MESSAGES, RUN_TIME
 from landfall.sources.control import CONTROL_SCHEMA, CONTROL_TABLE
 from landfall.sources.datasets import read_table
 from landfall.sources.storage import new_work_folder
@@ -40,11 +40,11 @@ SOURCE_BACKLOG_SQL = "UNION ALL".join(
 )
 
 
-def incremental_extract_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_extract_all(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Extract what is new in every source, and return the control table with what the run did to it."""
-    folder, sources = new_work_folder(spark, "extracts"), _sources(spark, data_dir)
+    folder, sources = folder or new_work_folder(spark, "extracts"), _sources(spark, data_dir)
     control = FolderTable(spark, f"{folder}/{CONTROL_TABLE}", CONTROL_SCHEMA)
-    control.append(read_table(spark, data_dir, CONTROL_TABLE))
+    control.append(read_table(spark, data_dir, CONTROL_TABLE), FIRST_LOAD)
     before = control.read()
     targets = {source.name: FolderTable(spark, f"{folder}/{source.name}", source.rows.schema) for source in sources}
     pending_rows = extract.run(sources, targets, control, RUN_TIME)

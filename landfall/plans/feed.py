@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.customers import CUSTOMER_ID, DATA_FIELDS
-from landfall.operators.changes import drop_feed_columns, field_changes, newest_changes
+from landfall.operators.changes import drop_feed_columns, field_changes, newest_changes, validity_periods
 from landfall.operators.flatten import flatten_all_structs
 from landfall.plans.inputs import FEED, pending_changes
 from landfall.reports import feed
@@ -60,14 +60,19 @@ def field_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _FIELD_TEXTS_SQL = ", ".join(f'"{name}"::VARCHAR' for name in DATA_FIELDS)
 
-FIELD_CHANGE_LOG_SQL = f"""
-WITH {FEED_PARTS_SQL}, states AS (
+# Defines "steps": each customer's state in each commit as "new_values", and the one before as "old_values".
+_STEPS_SQL = f"""
+{FEED_PARTS_SQL}, states AS (
     SELECT *, if(_change_type = 'delete', NULL, [{_FIELD_TEXTS_SQL}]) AS new_values
     FROM feed WHERE _change_type != 'update_preimage' AND _CustomerID IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY _CustomerID, _commit_version ORDER BY {NEWEST_FIRST_SQL}) = 1
 ), steps AS (
     SELECT *, lag(new_values) OVER (PARTITION BY _CustomerID ORDER BY _commit_version) AS old_values FROM states
-), fields AS (
+)
+"""
+
+FIELD_CHANGE_LOG_SQL = f"""
+WITH {_STEPS_SQL}, fields AS (
     SELECT _CustomerID, _commit_version, _commit_timestamp, unnest({list(DATA_FIELDS)}) AS field_name,
            unnest(old_values) AS old_value, unnest(new_values) AS new_value
     FROM steps WHERE old_values IS NOT NULL AND new_values IS NOT NULL
@@ -76,6 +81,20 @@ SELECT * FROM fields WHERE old_value IS DISTINCT FROM new_value
 """
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state that a customer has had, with the period in which it held, for joins as of a past time."""
+    return validity_periods(read_table(spark, data_dir, FEED), CUSTOMER_ID)
+
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH {_STEPS_SQL}
+SELECT _CustomerID, {DATA_FIELDS_SQL}, _commit_timestamp AS valid_from,
+       lead(_commit_timestamp) OVER (PARTITION BY _CustomerID ORDER BY _commit_version) AS valid_to
+FROM steps WHERE new_values IS DISTINCT FROM old_values
+QUALIFY new_values IS NOT NULL
+"""
+
+
 def commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each commit did to the raw table, and how long the table stood still before it."""
     return feed.commit_history(read_table(spark, data_dir, FEED))

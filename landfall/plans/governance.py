@@ -1,5 +1,7 @@
 """Queries on lineage, data quality and removal requests."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.customers import CUSTOMER_ID, PARTITION_DATE, PROCESSED_TABLE
@@ -8,14 +10,18 @@ from landfall.jobs.raw_to_processed import LINEAGE
 from landfall.operators.changes import COMMIT_VERSION
 from landfall.operators.dedupe import latest_by_key
 from landfall.operators.lineage import SOURCE_FILE, add_lineage_fields, with_source_file
+from landfall.operators.messages import KEY
 from landfall.operators.profile import profile_values
 from landfall.plans.inputs import ACCOUNTS, CONTACTS, FEED, MESSAGES, RUN_TIME
-from landfall.reports import lineage
+from landfall.reports import lineage, links
 from landfall.sources.datasets import read_table
 from landfall.sources.storage import new_work_folder
 
 _TABLES_WITH_CUSTOMERS = (FEED, PROCESSED_TABLE, CONTACTS, ACCOUNTS)
 
+# The tables that refer to processed customers, each with the column that does so.
+_LINKS = {FEED: CUSTOMER_ID, MESSAGES: KEY, CONTACTS: CUSTOMER_ID, ACCOUNTS: CUSTOMER_ID}
+
 
 def lineage_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account stamped with all eight lineage columns, using the defaults."""
@@ -85,10 +91,32 @@ GROUP BY column_name
 """
 
 
-def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table, how many rows name a stored customer, a misspelled or unknown one, or none."""
+    tables = {name: read_table(spark, data_dir, name).select(key).toDF(CUSTOMER_ID) for name, key in _LINKS.items()}
+    return links.link_audit(tables, read_table(spark, data_dir, PROCESSED_TABLE))
+
+
+_LINKED_IDS_SQL = " UNION ALL ".join(f"SELECT '{name}', {key} FROM {name}" for name, key in _LINKS.items())
+_SPELLING_SQL = f"trim(translate(id, '{ascii_uppercase}', '{ascii_lowercase}'), ' ')"
+
+CUSTOMER_LINK_AUDIT_SQL = f"""
+WITH ids(table_name, id) AS ({_LINKED_IDS_SQL}), stored(id) AS (SELECT _CustomerID FROM processed_customer_table)
+SELECT table_name,
+       CASE WHEN coalesce({_SPELLING_SQL}, '') = '' THEN 'no_id'
+            WHEN id IN (SELECT id FROM stored) THEN 'stored'
+            WHEN {_SPELLING_SQL} IN (SELECT {_SPELLING_SQL} FROM stored) THEN 'misspelled'
+            ELSE 'unknown' END AS link_state,
+       count(*) AS row_count, count(DISTINCT id) AS ids
+FROM ids
+GROUP BY ALL
+"""
+
+
+def customer_erasure(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the customer tables without those who asked to be removed, and return a receipt per table."""
     tables = {name: read_table(spark, data_dir, name) for name in _TABLES_WITH_CUSTOMERS}
-    messages, folder = read_table(spark, data_dir, MESSAGES), new_work_folder(spark, "erasure")
+    messages, folder = read_table(spark, data_dir, MESSAGES), folder or new_work_folder(spark, "erasure")
     return erasure.run(messages, tables, folder, partition_by={PROCESSED_TABLE: PARTITION_DATE})
 
 

@@ -26,6 +26,9 @@ NEXT_SCHEMA = "customer_v2"
 # Queries that run a job use a fixed run time, so that their results can be reproduced.
 RUN_TIME = datetime(2025, 4, 1, tzinfo=UTC)
 
+# The input tables are read-only, so a job that updates one works on a copy, loaded once under this label.
+FIRST_LOAD = "first-load"
+
 _BYTES_PER_STREAM_PARTITION = 64 * 1024 * 1024
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.customers import MERGE_RULE, PARTITION_DATE, PROCESSED_SCHEMA
 from landfall.functions.names import columns
 from landfall.jobs import raw_to_processed as refine
+from landfall.jobs import repair
 from landfall.operators.changes import changes_before, changes_since
 from landfall.operators.merge import merge_frames
 from landfall.plans.feed import DATA_FIELDS_SQL, FEED_PARTS_SQL, NEWEST_FIRST_SQL
-from landfall.plans.inputs import FEED, RUN_TIME, pending_changes, processed_customers, raw_watermark
+from landfall.plans.inputs import FEED, FIRST_LOAD, RUN_TIME, pending_changes, processed_customers, raw_watermark
 from landfall.reports import merges
 from landfall.sources.catalog import CatalogTable
 from landfall.sources.control import CONTROL_TABLE
@@ -19,12 +20,15 @@ from landfall.sources.datasets import read_table
 from landfall.sources.storage import materialize, new_work_folder
 from landfall.warehouse import Warehouse
 
-# Defines "winners", the newest pending change per customer, and "stored", the processed table. Both carry
-# their data fields a second time as the single value "data".
+# Defines the newest change per customer, as "winners" from the watermark on and as "expected" before it, and
+# "stored", the processed table. All carry their data fields a second time as the single value "data".
 MERGE_SIDES_SQL = f"""
 {FEED_PARTS_SQL}, winners AS (
     SELECT *, struct_pack({DATA_FIELDS_SQL}) AS data FROM pending WHERE _change_type != 'update_preimage'
     QUALIFY row_number() OVER (PARTITION BY _CustomerID ORDER BY {NEWEST_FIRST_SQL}) = 1
+), expected AS (
+    SELECT *, struct_pack({DATA_FIELDS_SQL}) AS data FROM merged WHERE _change_type != 'update_preimage'
+    QUALIFY row_number() OVER (PARTITION BY _CustomerID ORDER BY {NEWEST_FIRST_SQL}) = 1
 ), stored AS (
     SELECT *, struct_pack({DATA_FIELDS_SQL}) AS data
     FROM (
@@ -45,19 +49,19 @@ def merge_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return source.select(columns(PROCESSED_SCHEMA.names))
 
 
-MERGE_SOURCE_SQL = f"""
-WITH {MERGE_SIDES_SQL}
-SELECT {DATA_FIELDS_SQL}, _CustomerID, '{RUN_TIME.date()}' AS "Date", 'kafka' AS meta_original_source,
-       'raw_customer_table' AS meta_source_table, 'batch_raw_to_processed' AS meta_pipeline_name,
-       false AS meta_pii_flag, 'Public' AS meta_data_classification
-FROM winners WHERE _change_type != 'delete'
+_INSERTED_COLUMNS_SQL = f"""
+{DATA_FIELDS_SQL}, _CustomerID, '{RUN_TIME.date()}' AS "Date", 'kafka' AS meta_original_source,
+'raw_customer_table' AS meta_source_table, 'batch_raw_to_processed' AS meta_pipeline_name,
+false AS meta_pii_flag, 'Public' AS meta_data_classification
 """
 
+MERGE_SOURCE_SQL = f"WITH {MERGE_SIDES_SQL} SELECT {_INSERTED_COLUMNS_SQL} FROM winners WHERE _change_type != 'delete'"
+
 
 def merged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed table as the next merge would leave it, computed without writing anything."""
     target = processed_customers(spark, data_dir).select(columns(PROCESSED_SCHEMA.names))
-    return merge_frames(target, merge_source(spark, data_dir), MERGE_RULE)
+    return merge_frames(target, materialize(merge_source(spark, data_dir), "merge-source"), MERGE_RULE)
 
 
 MERGED_CUSTOMERS_SQL = f"""
@@ -70,14 +74,14 @@ SELECT * FROM ({MERGE_SOURCE_SQL}) ANTI JOIN stored USING (_CustomerID)
 """
 
 
-def raw_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_to_processed(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run the refine job on a copy of the processed and control tables, and return the processed table."""
-    return _refined(spark, data_dir).processed.read()
+    return _refined(spark, data_dir, folder).processed.read()
 
 
-def watermarks_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def watermarks_after_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run the refine job on a copy of the processed and control tables, and return the control table."""
-    return _refined(spark, data_dir).control.read()
+    return _refined(spark, data_dir, folder).control.read()
 
 
 WATERMARKS_AFTER_MERGE_SQL = f"""
@@ -125,15 +129,11 @@ SELECT * FROM sources JOIN targets USING (_CustomerID) WHERE source_rows > 1
 
 def processed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's stored rows checked against what the feed says they should be at the watermark."""
-    history = changes_before(read_table(spark, data_dir, FEED), raw_watermark(spark, data_dir))
-    return merges.reconciliation(history, processed_customers(spark, data_dir))
+    return merges.reconciliation(_merged_changes(spark, data_dir), processed_customers(spark, data_dir))
 
 
 PROCESSED_RECONCILIATION_SQL = f"""
-WITH {MERGE_SIDES_SQL}, expected AS (
-    SELECT *, struct_pack({DATA_FIELDS_SQL}) AS data FROM merged WHERE _change_type != 'update_preimage'
-    QUALIFY row_number() OVER (PARTITION BY _CustomerID ORDER BY {NEWEST_FIRST_SQL}) = 1
-)
+WITH {MERGE_SIDES_SQL}
 SELECT _CustomerID,
        CASE WHEN _change_type IS NULL THEN 'no_history'
             WHEN _change_type = 'delete' THEN if(count("Date") > 0, 'not_deleted', 'ok')
@@ -147,6 +147,25 @@ GROUP BY _CustomerID, _change_type, _commit_version
 """
 
 
+def processed_repair(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Store the processed table as the feed says it should be at the watermark, and return it."""
+    target = Warehouse.in_folder(spark, folder or new_work_folder(spark, "warehouse")).processed
+    repair.run(_merged_changes(spark, data_dir), processed_customers(spark, data_dir), target, RUN_TIME)
+    return target.read()
+
+
+REPAIRED_CUSTOMERS_SQL = f"""
+WITH {MERGE_SIDES_SQL}
+SELECT unnest(coalesce(expected.data, stored.data)), _CustomerID, "Date", meta_original_source,
+       meta_source_table, meta_pipeline_name, meta_pii_flag, meta_data_classification
+FROM stored LEFT JOIN expected USING (_CustomerID)
+WHERE _change_type IS DISTINCT FROM 'delete'
+UNION ALL
+SELECT {_INSERTED_COLUMNS_SQL} FROM expected ANTI JOIN stored USING (_CustomerID)
+WHERE _change_type != 'delete' AND _CustomerID IS NOT NULL
+"""
+
+
 def cataloged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a partitioned catalog table from the processed table's DDL, load it, and read it back by SQL.
 
@@ -169,9 +188,13 @@ FROM stored
 """
 
 
-def _refined(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.in_folder(spark, new_work_folder(spark, "warehouse"))
-    warehouse.processed.append(processed_customers(spark, data_dir))
-    warehouse.control.append(read_table(spark, data_dir, CONTROL_TABLE))
+def _merged_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes_before(read_table(spark, data_dir, FEED), raw_watermark(spark, data_dir))
+
+
+def _refined(spark: SparkSession, data_dir: str, folder: str | None) -> Warehouse:
+    warehouse = Warehouse.in_folder(spark, folder or new_work_folder(spark, "warehouse"))
+    warehouse.processed.append(processed_customers(spark, data_dir), FIRST_LOAD)
+    warehouse.control.append(read_table(spark, data_dir, CONTROL_TABLE), FIRST_LOAD)
     refine.run(warehouse, RUN_TIME, read_changes=partial(changes_since, read_table(spark, data_dir, FEED)))
     return warehouse

@@ -155,9 +155,9 @@ FROM customer_accounts
 """
 
 
-def flatten_open_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_open_map(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the accounts' free-form extras as a wide table, and report how each key fared."""
-    folder = new_work_folder(spark, "open-map")
+    folder = folder or new_work_folder(spark, "open-map")
     report = reshape.spread_open_map(read_table(spark, data_dir, ACCOUNTS), "account_id", "extras", folder)
     return report.withColumnRenamed("rows", "accounts")
 
@@ -201,11 +201,11 @@ QUALIFY place <= 100
 """
 
 
-def contacts_to_child_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def contacts_to_child_tables(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store contact revisions as a parent table and a child table per array; return the children stacked."""
-    revision = ["contact_id", "updated_at"]
+    folder, revision = folder or new_work_folder(spark, "child-tables"), ["contact_id", "updated_at"]
     revisions = drop_duplicates(read_table(spark, data_dir, CONTACTS), revision)
-    stored = reshape.write_child_tables(revisions, revision, "contacts", new_work_folder(spark, "child-tables"))
+    stored = reshape.write_child_tables(revisions, revision, "contacts", folder, inherited=["subjects[].name"])
 
     def stacked(child: str, table: DataFrame, **sources: str) -> DataFrame:
         renamed = [column(source).alias(name) for name, source in sources.items()]
@@ -218,9 +218,8 @@ def contacts_to_child_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         "label": "phone_numbers[].type",
         "item_value": "phone_numbers[].number",
     }
-    grades = stored["subjects[].grades"].join(stored["subjects"], [*revision, "subjects_index"])
     return (
-        stacked("grades", grades, **subject, **grade)
+        stacked("grades", stored["subjects[].grades"], **subject, **grade)
         .unionByName(stacked("subjects", stored["subjects"], **subject), allowMissingColumns=True)
         .unionByName(stacked("phone_numbers", stored["phone_numbers"], **phone), allowMissingColumns=True)
         .select("child", *revision, "item_index", "grade_index", "label", "item_value")

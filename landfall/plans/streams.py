@@ -21,9 +21,11 @@ from landfall.streaming.routing import TAGGED_SCHEMA, tag_known_customers
 from landfall.warehouse import Warehouse
 
 
-def stream_feed_to_topic(spark: SparkSession, data_dir: str, topic_name: str = DEFAULT_TOPIC) -> DataFrame:
+def stream_feed_to_topic(
+    spark: SparkSession, data_dir: str, folder: str | None = None, topic_name: str = DEFAULT_TOPIC
+) -> DataFrame:
     """Publish every change of the raw table as a keyed JSON message."""
-    folder = new_work_folder(spark, "feed-to-topic")
+    folder = folder or new_work_folder(spark, "feed-to-topic")
     topic = FolderTopic(spark, f"{folder}/topics", topic_name)
     run = catch_up_run(spark, folder, data_dir, FEED)
     publish_rows(stream_table(spark, data_dir, FEED), CUSTOMER_ID, topic, run).awaitTermination()
@@ -51,18 +53,18 @@ FROM raw_customer_feed
 """
 
 
-def stream_topic_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_topic_to_raw(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Ingest the topic into a new warehouse, without retries and dead letters; return its raw table, flat."""
-    folder = new_work_folder(spark, "topic-to-raw")
+    folder = folder or new_work_folder(spark, "topic-to-raw")
     warehouse = Warehouse.in_folder(spark, f"{folder}/warehouse")
     run = catch_up_run(spark, folder, data_dir, MESSAGES)
     ingest_topic(stream_table(spark, data_dir, MESSAGES), warehouse, run).awaitTermination()
     return flatten_all_structs(warehouse.raw.read().drop(SOURCE_FILE))
 
 
-def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_messages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The topic without producer retries and rereads."""
-    folder, messages = new_work_folder(spark, "first-copies"), stream_table(spark, data_dir, MESSAGES)
+    folder, messages = folder or new_work_folder(spark, "first-copies"), stream_table(spark, data_dir, MESSAGES)
     output = FolderTable(spark, f"{folder}/messages", messages.select(KEY, VALUE, SENT_AT).schema)
     store_first_copies(messages, output, catch_up_run(spark, folder, data_dir, MESSAGES)).awaitTermination()
     return output.read()
@@ -71,9 +73,9 @@ def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 FIRST_COPIES_SQL = "SELECT DISTINCT msg_key, msg_value, sent_at FROM topic_messages"
 
 
-def stream_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_per_key(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The latest payload of each key that no tombstone has removed."""
-    folder = new_work_folder(spark, "compacted-topic")
+    folder = folder or new_work_folder(spark, "compacted-topic")
     view, run = CompactedTopic(spark, f"{folder}/view"), catch_up_run(spark, folder, data_dir, MESSAGES)
     view.follow(stream_table(spark, data_dir, MESSAGES), run).awaitTermination()
     return view.read()
@@ -87,18 +89,18 @@ QUALIFY row_number() OVER (PARTITION BY msg_key ORDER BY sent_at DESC, partition
 """
 
 
-def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_windows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Volume, tombstones, unreadable payloads, missing keys and late arrivals, hour by hour."""
-    folder = new_work_folder(spark, "topic-quality")
+    folder = folder or new_work_folder(spark, "topic-quality")
     figures = FolderTable(spark, f"{folder}/figures", QUALITY_SCHEMA)
     run = catch_up_run(spark, folder, data_dir, MESSAGES)
     monitor_quality(stream_table(spark, data_dir, MESSAGES), figures, run).awaitTermination()
     return figures.read()
 
 
-def stream_update_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_update_bursts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each key's messages grouped into bursts with gaps of at most 30 minutes."""
-    folder = new_work_folder(spark, "bursts")
+    folder = folder or new_work_folder(spark, "bursts")
     bursts, run = UpdateBursts(spark, f"{folder}/view"), catch_up_run(spark, folder, data_dir, MESSAGES)
     bursts.follow(stream_table(spark, data_dir, MESSAGES), run).awaitTermination()
     return bursts.read()
@@ -118,9 +120,9 @@ GROUP BY msg_key, burst
 """
 
 
-def stream_known_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_known_customers(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every message tagged with whether its customer is stored and flagged as personal data."""
-    folder = new_work_folder(spark, "tagged-messages")
+    folder = folder or new_work_folder(spark, "tagged-messages")
     output = FolderTable(spark, f"{folder}/messages", TAGGED_SCHEMA)
     messages, run = stream_table(spark, data_dir, MESSAGES), catch_up_run(spark, folder, data_dir, MESSAGES)
     tag_known_customers(messages, processed_customers(spark, data_dir), output, run).awaitTermination()
@@ -135,9 +137,9 @@ GROUP BY partition_id, msg_offset, msg_key
 """
 
 
-def stream_commit_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_commit_latency(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every message with the first commit of its customer within two hours of sending, if there was one."""
-    folder = new_work_folder(spark, "commit-latency")
+    folder = folder or new_work_folder(spark, "commit-latency")
     latency, run = CommitLatency(spark, folder), catch_up_run(spark, folder, data_dir, MESSAGES, FEED)
     messages, feed = stream_table(spark, data_dir, MESSAGES), stream_table(spark, data_dir, FEED)
     latency.follow(messages, feed, run).awaitTermination()

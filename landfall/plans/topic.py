@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.customers import CUSTOMER_ID, DATA_FIELDS
-from landfall.functions.names import columns
+from landfall.jobs import republish
 from landfall.jobs.topic_to_raw import dead_letters
 from landfall.operators.dedupe import drop_duplicates
 from landfall.operators.messages import KEY, POSITION, VALUE, to_messages
-from landfall.operators.nesting import nest_structs
 from landfall.plans.inputs import CONTACTS, MESSAGES, processed_customers
 from landfall.reports import topic
 from landfall.sources.datasets import read_table
@@ -28,11 +26,12 @@ def contact_kafka_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_kafka_records(to_messages(read_table(spark, data_dir, CONTACTS), "contact_id"))
 
 
-def processed_to_topic(spark: SparkSession, data_dir: str, topic_name: str = DEFAULT_TOPIC) -> DataFrame:
+def processed_to_topic(
+    spark: SparkSession, data_dir: str, folder: str | None = None, topic_name: str = DEFAULT_TOPIC
+) -> DataFrame:
     """Republish the processed table in the nested layout of the raw table; return the published messages."""
-    customers = processed_customers(spark, data_dir).select(columns([*DATA_FIELDS, CUSTOMER_ID]))
-    target = FolderTopic(spark, new_work_folder(spark, "topics"), topic_name)
-    target.publish(to_messages(nest_structs(customers), CUSTOMER_ID))
+    target = FolderTopic(spark, folder or new_work_folder(spark, "topics"), topic_name)
+    republish.run(processed_customers(spark, data_dir), target, label="all-customers")
     return target.read().select(KEY, VALUE)
 
 
@@ -53,10 +52,10 @@ FROM processed_customer_table
 """
 
 
-def topic_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_dead_letters(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the unusable messages with their position and the reason, and return what was stored."""
     rejected = dead_letters(read_table(spark, data_dir, MESSAGES))
-    return write_and_reread(rejected, new_work_folder(spark, "dead-letters"))
+    return write_and_reread(rejected, folder or new_work_folder(spark, "dead-letters"))
 
 
 def topic_json_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +63,11 @@ def topic_json_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.payload_leaves(read_table(spark, data_dir, MESSAGES))
 
 
+def topic_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The undeclared members that producers put into payloads, and since when."""
+    return topic.payload_drift(read_table(spark, data_dir, MESSAGES))
+
+
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rereads, gaps and messages out of time order in each topic partition."""
     return topic.offset_audit(read_table(spark, data_dir, MESSAGES))

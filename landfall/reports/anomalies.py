@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from landfall.functions.expressions import first_label
 from landfall.functions.times import micros
 from landfall.operators.joins import lookup
+from landfall.operators.xml_records import CONTENT
 from landfall.reports.deliveries import with_record_counts
 from landfall.sources.storage import materialize
-from landfall.sources.xml import CONTENT
 from landfall.sources.xsd import Xsd
 
 THRESHOLD = 3.5

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from landfall.customers import CUSTOMER_ID, ROOT_TAG, ROW_TAG
 from landfall.functions.expressions import first_label
-from landfall.functions.xml import WHITE_SPACE, outline
+from landfall.functions.xml import WHITE_SPACE, outline, shape
 from landfall.operators.joins import lookup
 from landfall.operators.lineage import SOURCE_FILE
 from landfall.operators.quarantine import CORRUPT_RECORD
 from landfall.operators.sampling import sample_per_group
+from landfall.operators.validation import plainly_conforms
+from landfall.operators.xml_records import CONTENT, RECORD, RECORD_INDEX, judge_records
 from landfall.operators.xml_schema import record_nodes, violation_reason
-from landfall.sources.deliveries import checked_records, delivered_records, screened_records
+from landfall.sources.deliveries import delivered_records, rejected_records, valid_records
 from landfall.sources.storage import materialize
-from landfall.sources.xml import CONTENT, RECORD_INDEX
 from landfall.sources.xsd import Xsd
 
 # A customer's only required attribute is its id, and its only number the postal code.
@@ -27,7 +28,7 @@ def with_record_counts(details: DataFrame, files: DataFrame, xsd: Xsd) -> DataFr
         "valid_records": F.count_if(F.isnull(CORRUPT_RECORD)),
         "quarantined_records": F.count(CORRUPT_RECORD),
     }
-    per_file = checked_records(files, xsd, "file_id").groupBy("file_id")
+    per_file = judge_records(delivered_records(files, "file_id"), xsd).groupBy("file_id")
     counted = per_file.agg(*(count.alias(name) for name, count in counts.items()))
     return details.join(counted, "file_id", "left").fillna(0, list(counts))
 
@@ -56,12 +57,12 @@ def file_audit(files: DataFrame, xsd: Xsd) -> DataFrame:
 def violation_reasons(files: DataFrame, xsd: Xsd) -> DataFrame:
     """Count each sender's rejected records, and the files that held them, by the first rule they break.
 
-    Only the records that Spark's validator rejects are taken apart.
+    Only the rejected records are taken apart, and those once per shape.
     """
-    rejected = screened_records(files, xsd, "sender", "file_id").quarantined
+    rejected = rejected_records(files, xsd, "sender", "file_id")
     reason = violation_reason(F.col("nodes"), xsd.declarations(ROW_TAG))
     return (
-        rejected.withColumn("nodes", outline(F.col(CORRUPT_RECORD)))
+        rejected.withColumn("nodes", outline(shape(F.col(CORRUPT_RECORD))))
         .groupBy("sender", reason.alias("reason"))
         .agg(F.count("*").alias("records"), F.count_distinct("file_id").alias("files"))
         .replace(_CUSTOMER_REASONS, subset=["reason"])
@@ -71,8 +72,10 @@ def violation_reasons(files: DataFrame, xsd: Xsd) -> DataFrame:
 def schema_drift(files: DataFrame, xsd: Xsd) -> DataFrame:
     """The paths that each sender's well-formed records hold and ``xsd`` does not declare, and since when."""
     declared = [declaration.path for declaration in xsd.declarations(ROW_TAG)]
+    records = delivered_records(files, "sender", "file_id", "landed_at")
+    suspects = records.where(~plainly_conforms(F.col(RECORD), xsd))
     return (
-        record_nodes(delivered_records(files, "sender", "file_id", "landed_at"))
+        record_nodes(suspects.withColumn(RECORD, shape(F.col(RECORD))))
         .where(F.col("is_first") & ~F.col("path").isin(declared))
         .groupBy("sender", "path")
         .agg(
@@ -86,7 +89,7 @@ def schema_drift(files: DataFrame, xsd: Xsd) -> DataFrame:
 
 def source_trace(files: DataFrame, xsd: Xsd) -> DataFrame:
     """Each customer among the valid records, with the files that first and last delivered it."""
-    valid = screened_records(files, xsd, "file_id", "file_path", "landed_at").verified
+    valid = valid_records(files, xsd, "file_id", "file_path", "landed_at")
     per_file = valid.groupBy(CUSTOMER_ID, "landed_at", "file_id", "file_path").count()
     first, last = F.min(_arrival("file_path")), F.max(_arrival("file_path"))
     return per_file.groupBy(CUSTOMER_ID).agg(
@@ -101,7 +104,7 @@ def source_trace(files: DataFrame, xsd: Xsd) -> DataFrame:
 
 def reject_sample(files: DataFrame, xsd: Xsd, per_sender: int = 20, seed: int = 0) -> DataFrame:
     """Draw ``per_sender`` rejected records of each sender, each with the same chance, beside their total."""
-    rejected = materialize(screened_records(files, xsd, "sender", "file_id").quarantined, "rejects")
+    rejected = materialize(rejected_records(files, xsd, "sender", "file_id"), "rejects")
     drawn = sample_per_group(rejected, "sender", ["file_id", RECORD_INDEX], per_sender, seed)
     totals = rejected.groupBy(F.col("sender").alias("counted")).agg(F.count("*").alias("sender_rejects"))
     return drawn.join(totals, F.col("sender").eqNullSafe(F.col("counted"))).select(

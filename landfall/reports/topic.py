@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.customers import DATA_FIELDS, MAX_POSTAL_CODE, RECORD_SCHEMA
 from landfall.functions.json import json_leaves
 from landfall.functions.times import micros_between, utc_date
 from landfall.operators.messages import OFFSET, PARTITION, POSITION, RECEIVED_AT, SENT_AT, VALUE, once_each
 from landfall.operators.ordered import over_earlier_rows, running_max
+from landfall.operators.payloads import plainly_fits
 
 _LAG_QUANTILES = {"p50_lag": 0.5, "p95_lag": 0.95, "p99_lag": 0.99}
 
@@ -54,3 +56,22 @@ def payload_leaves(messages: DataFrame) -> DataFrame:
     """One row per message and leaf of its payload, for payloads that are a JSON object of any shape."""
     payloads = once_each(messages.where(F.isnotnull(VALUE)), VALUE)
     return payloads.select(*POSITION, F.inline_outer(json_leaves(F.col(VALUE)))).where(F.isnotnull("path"))
+
+
+def payload_drift(messages: DataFrame) -> DataFrame:
+    """The leaves that the customer record does not declare, by path and type: in how many messages, and when."""
+    declared = [*RECORD_SCHEMA.names, *DATA_FIELDS]
+    suspects = messages.where(~plainly_fits(F.col(VALUE), RECORD_SCHEMA, MAX_POSTAL_CODE))
+    kinds = F.transform("leaves", lambda leaf: leaf.dropFields("positions", "leaf_value"))
+    return (
+        once_each(suspects, RECEIVED_AT, VALUE)
+        .withColumn("leaves", json_leaves(F.col(VALUE)))
+        .select(RECEIVED_AT, F.inline_outer(F.array_distinct(kinds)))
+        .where(~F.col("path").isin(declared))
+        .groupBy("path", "json_type")
+        .agg(
+            F.count("*").alias("messages"),
+            F.min(RECEIVED_AT).alias("first_seen"),
+            F.max(RECEIVED_AT).alias("last_seen"),
+        )
+    )

@@ -1,4 +1,4 @@
-"""Session set-up, scoped settings and caches, and running Spark jobs side by side."""
+"""Session set-up, scoped settings and caches, and keeping the cluster's cores busy."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -9,14 +9,27 @@ from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+_DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Streams and caches clone the session. Unless each clone has its own class loader, they share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression triples the time it takes to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 _JOBS_AT_ONCE = 4
 
 
 def build_session(app_name: str = "landfall", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session that shows times in UTC. Master, memory and shuffle width are the launcher's."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
+    """Return a session that shows times in UTC. Master, memory and shuffle width are the launcher's.
+
+    No result depends on these settings, so the library works as well in a session of your own.
+    """
+    return SparkSession.builder.appName(app_name).config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager
@@ -47,12 +60,20 @@ def persisted(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def side_by_side(spark: SparkSession, work: Callable[[Item], None], items: Iterable[Item]) -> None:
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a ``scan`` that has fewer splits than the cluster has cores, ahead of costly work.
+
+    A larger scan keeps every core busy as it is, and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.isStreaming or scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+
+
+def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Do ``work`` for all ``items`` concurrently, so that one table's last tasks do not idle the cluster.
 
     A failure does not stop the other items. The first one is raised when all have ended.
     """
     with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-    for outcome in outcomes:
-        outcome.result()
+    return [outcome.result() for outcome in outcomes]

@@ -1,43 +1,34 @@
-"""XML records, from files or from a column of whole documents.
+"""XML files, as a batch or a stream, with one row per record and the file that it came from.
 
-Every reader gives one row per record: the columns of the schema, with attributes prefixed by ``_``, and
-``_corrupt_record``, which holds the text of a record that is malformed or breaks the XSD and is null
-otherwise. A bad record never takes its neighbours with it.
+:func:`read_xml` and :func:`stream_xml` use Spark's XML source, which gives each file to one task.
+:func:`read_records` and :func:`stream_records` share a file of any size among tasks and return the records'
+text, for :mod:`landfall.operators.xml_records` to check and decode. Under an XSD that is several times faster.
 """
 
-import re
 from pathlib import PurePosixPath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from landfall.functions.expressions import computed_once
-from landfall.functions.names import column
-from landfall.functions.text import parse_integer
-from landfall.functions.xml import WHITE_SPACE
 from landfall.operators.lineage import with_source_file
-from landfall.operators.quarantine import CORRUPT_RECORD
+from landfall.operators.xml_records import CONTENT, KEEP_BAD_RECORDS, RECORD_INDEX, split_records, with_corrupt_record
 
-CONTENT = "content"
-RECORD = "record"
-RECORD_INDEX = "record_index"
+_Reader = DataFrameReader | DataStreamReader
 
 
 def read_xml(
     spark: SparkSession, path: str, row_tag: str, schema: StructType | None = None, xsd_path: str | None = None
 ) -> DataFrame:
-    """The ``row_tag`` elements of the XML files under ``path``, each with the file that it came from.
+    """The ``row_tag`` elements of the files under ``path`` as columns; bad ones as text in ``_corrupt_record``.
 
     Args:
         schema: the record's layout. Without it Spark infers one, which reads everything twice and may take an
             id made of digits for a number.
         xsd_path: an XSD for one record, on shared storage or as returned by :func:`ship_xsd`.
     """
-    reader = spark.read.format("xml").options(**_file_options(row_tag, xsd_path))
-    if schema is not None:
-        reader = reader.schema(_with_corrupt_record(schema))
-    return with_source_file(reader.load(path))
+    return _parsed(spark.read, path, row_tag, schema, xsd_path)
 
 
 def stream_xml(
@@ -49,24 +40,20 @@ def stream_xml(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Like :func:`read_xml`, as a stream of the files that are in ``path`` or land there later."""
-    reader = spark.readStream.format("xml").options(**_file_options(row_tag, xsd_path))
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return with_source_file(reader.schema(_with_corrupt_record(schema)).load(path))
+    return _parsed(_paced(spark, max_files_per_trigger), path, row_tag, schema, xsd_path)
 
 
-def read_large_xml(
-    spark: SparkSession, path: str, row_tag: str, schema: StructType, xsd_path: str | None = None
-) -> DataFrame:
-    """Like :func:`read_xml`, for UTF-8 files too large for one task each.
+def read_records(spark: SparkSession, path: str, row_tag: str) -> DataFrame:
+    """The text of each ``row_tag`` element in the UTF-8 files under ``path``, as ``record``.
 
-    The XML source cannot split a file. The text source can, at any line separator, so the record's end tag
-    serves as one.
+    The rest of a file that is cut off inside a record is given an end tag, so that it reaches quarantine.
     """
-    end_tag = f"</{row_tag}>"
-    pieces = with_source_file(spark.read.text(path, lineSep=end_tag, recursiveFileLookup=True))
-    documents = pieces.withColumn(CONTENT, F.concat("value", F.lit(end_tag))).drop("value")
-    return parse_records(split_records(documents, row_tag).drop(RECORD_INDEX), schema, xsd_path)
+    return _cut_out(spark.read, path, row_tag)
+
+
+def stream_records(spark: SparkSession, path: str, row_tag: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Like :func:`read_records`, as a stream of the files that are in ``path`` or land there later."""
+    return _cut_out(_paced(spark, max_files_per_trigger), path, row_tag)
 
 
 def ship_xsd(spark: SparkSession, path: str) -> str:
@@ -75,82 +62,25 @@ def ship_xsd(spark: SparkSession, path: str) -> str:
     return PurePosixPath(path).name
 
 
-def split_records(documents: DataFrame, row_tag: str) -> DataFrame:
-    """Replace each document's ``content`` by one row per record: ``record_index`` and the exact ``record``.
-
-    A record runs from a ``row_tag`` start tag through the next end tag, whatever surrounds it, so the
-    finished records of a broken document are kept. ``documents`` should be a scan. If it has fewer splits
-    than the cluster has cores, the records are dealt out, since parsing costs far more than that shuffle.
-    """
-    records = documents.select("*", F.posexplode(_records(F.col(CONTENT), row_tag)).alias(RECORD_INDEX, RECORD))
-    records = records.drop(CONTENT)
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    if not documents.isStreaming and documents.rdd.getNumPartitions() < cores:
-        return records.repartition(cores)
-    return records
-
-
-def parse_records(records: DataFrame, schema: StructType, xsd_path: str | None = None) -> DataFrame:
-    """Replace each ``record`` by the columns of ``schema`` and ``_corrupt_record``."""
-    parsed = F.from_xml(RECORD, _with_corrupt_record(schema), _record_options(xsd_path))
-    return records.withColumn("__parsed", computed_once(parsed)).drop(RECORD).select("*", "__parsed.*").drop("__parsed")
-
-
-def as_text(data_type: DataType) -> DataType:
-    """The same layout with every value as text.
-
-    Spark rejects a whole record over one value that does not fit its type. Reading text and applying
-    :func:`with_types` afterwards loses that value only.
-    """
-    match data_type:
-        case StructType():
-            return StructType([StructField(field.name, as_text(field.dataType)) for field in data_type])
-        case ArrayType():
-            return ArrayType(as_text(data_type.elementType))
-        case _:
-            return StringType()
-
+def _paced(spark: SparkSession, max_files_per_trigger: int | None) -> DataStreamReader:
+    reader = spark.readStream
+    return reader if max_files_per_trigger is None else reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
-def with_types(records: DataFrame, schema: StructType) -> DataFrame:
-    """Give records that were read :func:`as_text` the types of ``schema``. A value that does not fit is null."""
-    return records.withColumns({field.name: _typed(column(field.name), field.dataType) for field in schema})
 
-
-def _typed(text: Column, data_type: DataType) -> Column:
-    match data_type:
-        case _ if data_type == as_text(data_type):
-            return text
-        case StructType():
-            fields = [_typed(text[field.name], field.dataType).alias(field.name) for field in data_type]
-            return F.when(text.isNotNull(), F.struct(*fields))
-        case ArrayType():
-            return F.transform(text, lambda element: _typed(element, data_type.elementType))
-        case LongType():
-            return parse_integer(text)
-        case _:
-            return text.try_cast(data_type)
-
-
-def _records(content: Column, row_tag: str) -> Column:
-    tag, space = re.escape(row_tag), f"[{WHITE_SPACE}]"
-    start, end = f"<{tag}(?:{space}|>)", f"</{tag}{space}*>"
-    # The second branch consumes an unfinished tail at once, which keeps the search linear.
-    found = F.regexp_extract_all(content, F.lit(f"(?s)({start}.*?{end})|{start}.*"), 1)
-    return F.array_remove(found, "")
-
-
-def _with_corrupt_record(schema: StructType) -> StructType:
-    fields = [field for field in schema if field.name != CORRUPT_RECORD]
-    return StructType([*fields, StructField(CORRUPT_RECORD, StringType())])
-
-
-def _record_options(xsd_path: str | None) -> dict[str, str]:
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD}
-    return options if xsd_path is None else {**options, "rowValidationXSDPath": xsd_path}
-
-
-def _file_options(row_tag: str, xsd_path: str | None) -> dict[str, str]:
+def _parsed(reader: _Reader, path: str, row_tag: str, schema: StructType | None, xsd_path: str | None) -> DataFrame:
     # Spark's default file parser gives up the rest of a file at the first malformed record. The legacy one
     # cuts out each record first.
-    file_options = {"rowTag": row_tag, "useLegacyXMLParser": "true", "recursiveFileLookup": "true"}
-    return _record_options(xsd_path) | file_options
+    reader = reader.options(rowTag=row_tag, useLegacyXMLParser=True, recursiveFileLookup=True, **KEEP_BAD_RECORDS)
+    if schema is not None:
+        reader = reader.schema(with_corrupt_record(schema))
+    if xsd_path is not None:
+        reader = reader.option("rowValidationXSDPath", xsd_path)
+    return with_source_file(reader.format("xml").load(path))
+
+
+def _cut_out(reader: _Reader, path: str, row_tag: str) -> DataFrame:
+    # The text source can split a file at any line separator, so the record's end tag serves as one.
+    end_tag = f"</{row_tag}>"
+    pieces = with_source_file(reader.text(path, lineSep=end_tag, recursiveFileLookup=True))
+    documents = pieces.withColumn(CONTENT, F.concat("value", F.lit(end_tag))).drop("value")
+    return split_records(documents, row_tag).drop(RECORD_INDEX)

@@ -1,13 +1,11 @@
-"""XML Schemas: fetching one, handing it to executors, and listing what it declares.
-
-Validation itself is Spark's. The list of declarations only serves to explain a rejection.
-"""
+"""XML Schemas: fetching one, handing it to executors, and listing what it declares."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
-from xml.etree import ElementTree
+from xml.etree.ElementTree import Element, fromstring
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +13,49 @@ from pyspark.sql import functions as F
 from landfall.sources import storage
 
 _XS = {"xs": "http://www.w3.org/2001/XMLSchema"}
-_UNLISTED = ("choice", "all", "any", "group", "attributeGroup", "complexContent", "simpleContent", "*[@ref]")
+
+# Constructs whose content is not one fixed sequence of elements and a set of attributes.
+_UNLISTED = (
+    "choice",
+    "all",
+    "any",
+    "group",
+    "attributeGroup",
+    "complexContent",
+    "simpleContent",
+    "sequence/xs:sequence",
+    "attribute[@use='prohibited']",
+    "*[@ref]",
+)
+
+# Constructs, each with its attributes, that say nothing beyond what a Declaration holds.
+_PLAIN = {
+    "schema": {"attributeFormDefault", "elementFormDefault"},
+    "element": {"name", "type", "minOccurs", "maxOccurs"},
+    "complexType": {"name"},
+    "sequence": set(),
+    "attribute": {"name", "type", "use"},
+    "annotation": set(),
+    "documentation": set(),
+}
 
 
 class Declaration(NamedTuple):
-    """An element or attribute that a record may hold, at a location such as ``Address/City`` or ``@Id``."""
+    """An element or attribute that a record may hold, at a location such as ``Address/City`` or ``@Id``.
+
+    ``type_name`` is the type of its text; it is empty for an element that has attributes or children instead.
+    """
 
     location: str
     type_name: str
     min_occurs: int
     max_occurs: float
 
+    @property
+    def name(self) -> str:
+        """Its name as written in a record."""
+        return self.location.rpartition("/")[2].lstrip("@")
+
     @property
     def parent(self) -> str:
         """The location of the enclosing element; empty for the record itself."""
@@ -48,6 +78,11 @@ class Xsd:
 
     text: str
 
+    @classmethod
+    def from_file(cls, spark: SparkSession, path: str) -> "Xsd":
+        """The schema in the file at ``path``, which the executors need not be able to reach."""
+        return cls(storage.read_text(spark, path))
+
     @classmethod
     def from_registry(cls, schemas: DataFrame, name: str) -> "Xsd":
         """The schema called ``name`` in a table of ``schema_name`` and ``xsd``."""
@@ -62,29 +97,54 @@ class Xsd:
         storage.write_text(spark, path, self.text)
         return path
 
+    @property
+    def row_tags(self) -> list[str]:
+        """The names of the elements that may be a whole record."""
+        return [element.get("name") for element in self._root.findall("xs:element", _XS)]
+
+    @property
+    def is_plain(self) -> bool:
+        """Whether the schema has no namespaces, facets, defaults or other rules that a declaration leaves out."""
+        constructs = [(node.tag.rpartition("}")[2], node.attrib.keys()) for node in self._root.iter()]
+        return all(name in _PLAIN and attributes <= _PLAIN[name] for name, attributes in constructs)
+
     def declarations(self, row_tag: str) -> list[Declaration]:
-        """Everything declared below ``row_tag``, in order, for a schema of sequences and attributes."""
-        root = ElementTree.fromstring(self.text)
-        if used := [construct for construct in _UNLISTED if root.findall(f".//xs:{construct}", _XS)]:
+        """Everything declared below ``row_tag``, in order.
+
+        Raises:
+            ValueError: unless the record consists of attributes and sequences of elements, to a fixed depth.
+        """
+        if used := [construct for construct in _UNLISTED if self._root.findall(f".//xs:{construct}", _XS)]:
             raise ValueError(f"Cannot list the declarations of a schema that uses {used}")
-        record = root.find(f"xs:element[@name='{row_tag}']", _XS)
+        record = self._root.find(f"xs:element[@name='{row_tag}']", _XS)
         if record is None:
             raise ValueError(f"The schema does not declare the element {row_tag!r}")
-        return list(_declared_in(record, "", root))
-
-
-def _declared_in(element: ElementTree.Element, prefix: str, root: ElementTree.Element) -> Iterator[Declaration]:
-    inline = element.findall("xs:complexType", _XS)
-    for content in inline or root.findall(f"xs:complexType[@name='{_type_name(element)}']", _XS):
-        for attribute in content.findall("xs:attribute", _XS):
-            required = attribute.get("use") == "required"
-            yield Declaration(f"{prefix}@{attribute.get('name')}", _type_name(attribute), int(required), 1)
-        for child in content.findall("xs:sequence/xs:element", _XS):
-            location, most = prefix + child.get("name"), child.get("maxOccurs", "1")
-            most = math.inf if most == "unbounded" else int(most)
-            yield Declaration(location, _type_name(child), int(child.get("minOccurs", "1")), most)
-            yield from _declared_in(child, location + "/", root)
-
-
-def _type_name(declaration: ElementTree.Element) -> str:
+        return list(self._declared_in([record]))
+
+    @cached_property
+    def _root(self) -> Element:
+        return fromstring(self.text)
+
+    def _declared_in(self, way_down: Sequence[Element]) -> Iterator[Declaration]:
+        """What is declared inside the last of the elements that lead down from the record."""
+        if way_down[-1] in way_down[:-1]:
+            raise ValueError(f"Cannot list the declarations of {way_down[-1].get('name')!r}, which holds itself")
+        prefix = "".join(element.get("name") + "/" for element in way_down[1:])
+        for content in self._complex_types(way_down[-1]):
+            for attribute in content.findall("xs:attribute", _XS):
+                required = attribute.get("use") == "required"
+                yield Declaration(f"{prefix}@{attribute.get('name')}", _type_name(attribute), int(required), 1)
+            for child in content.findall("xs:sequence/xs:element", _XS):
+                type_name = "" if self._complex_types(child) else _type_name(child)
+                most = math.inf if child.get("maxOccurs") == "unbounded" else int(child.get("maxOccurs", "1"))
+                yield Declaration(prefix + child.get("name"), type_name, int(child.get("minOccurs", "1")), most)
+                yield from self._declared_in([*way_down, child])
+
+    def _complex_types(self, element: Element) -> list[Element]:
+        """The element's complex type, inline or named, as a list of one; none if it holds only text."""
+        named = f"xs:complexType[@name='{_type_name(element)}']"
+        return element.findall("xs:complexType", _XS) or self._root.findall(named, _XS)
+
+
+def _type_name(declaration: Element) -> str:
     return declaration.get("type", "").rpartition(":")[2]

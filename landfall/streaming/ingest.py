@@ -8,13 +8,14 @@ from landfall.jobs import topic_to_raw, xml_to_raw
 from landfall.operators.dedupe import drop_duplicates
 from landfall.operators.messages import KEY, SENT_AT, VALUE
 from landfall.sources.tables import Table
+from landfall.sources.xsd import Xsd
 from landfall.streaming.runner import StreamRun
 from landfall.warehouse import Warehouse
 
 
-def ingest_xml(parsed: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
-    """Append a stream of checked XML records to the raw table, and its rejects to quarantine."""
-    return run.start(parsed, lambda batch, label: xml_to_raw.load_records(batch, warehouse, label))
+def ingest_xml(records: DataFrame, xsd: Xsd, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
+    """Append a stream of XML ``records`` to the raw table if they conform to ``xsd``, and else to quarantine."""
+    return run.start(records, lambda batch, label: xml_to_raw.load_records(batch, xsd, warehouse, label))
 
 
 def ingest_topic(messages: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:

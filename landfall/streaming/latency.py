@@ -38,12 +38,13 @@ class CommitLatency:
 
     An outer join of two streams needs watermarks: it would drop late rows and hold back the last unmatched
     ones. So each batch is matched against what both streams delivered before, as far as that lies near it in
-    time, and a message keeps the earliest commit that any batch found.
+    time, and a message keeps the earliest commit that any batch found. Both tables are stored in time order,
+    so Parquet's statistics skip the rest.
     """
 
     def __init__(self, spark: SparkSession, folder: str, horizon: timedelta = HORIZON):
         self._horizon = horizon
-        self._commits = FolderTable(spark, f"{folder}/commits", _COMMITS_SCHEMA)
+        self._commits = FoldedView(FolderTable(spark, f"{folder}/commits", _COMMITS_SCHEMA), _distinct)
         self._matches = FoldedView(FolderTable(spark, f"{folder}/matches", _MATCHES_SCHEMA), _earliest)
 
     def follow(self, messages: DataFrame, feed: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -64,7 +65,7 @@ class CommitLatency:
             if first is None:
                 return
             nearby = instant(first) - self._horizon, instant(last) + self._horizon
-            old_commits = self._commits.read().where(F.col(_COMMITTED_AT).between(*nearby))
+            old_commits = self._commits.table.read().where(F.col(_COMMITTED_AT).between(*nearby))
             old_messages = self._matches.table.read().where(F.col(SENT_AT).between(*nearby)).select(*_MESSAGE)
             new_commits = events.where(F.isnotnull(_COMMITTED_AT)).select(KEY, _COMMITTED_AT)
             new_messages = events.where(F.isnotnull(SENT_AT)).select(*_MESSAGE)
@@ -72,11 +73,15 @@ class CommitLatency:
             found = self._match(new_messages, new_commits.union(old_commits))
             found_late = self._match(old_messages, new_commits).where(F.isnotnull(_COMMITTED_AT))
             self._matches.update(found.unionByName(found_late), label)
-            self._commits.append(new_commits.distinct(), label)
+            self._commits.update(new_commits, label)
 
     def _match(self, messages: DataFrame, commits: DataFrame) -> DataFrame:
         return with_next_event(messages, commits, KEY, SENT_AT, _COMMITTED_AT, self._horizon)
 
 
+def _distinct(commits: DataFrame) -> DataFrame:
+    return commits.distinct().sortWithinPartitions(_COMMITTED_AT)
+
+
 def _earliest(matches: DataFrame) -> DataFrame:
-    return matches.groupBy(*_MESSAGE).agg(F.min(_COMMITTED_AT).alias(_COMMITTED_AT))
+    return matches.groupBy(*_MESSAGE).agg(F.min(_COMMITTED_AT).alias(_COMMITTED_AT)).sortWithinPartitions(SENT_AT)

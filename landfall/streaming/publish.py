@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall.customers import CUSTOMER_ID, MESSAGE_SCHEMA, ROW_TAG
 from landfall.jobs.xml_to_raw import split_for_quarantine
 from landfall.operators.messages import to_messages
+from landfall.operators.xml_records import as_text, with_types
 from landfall.session import persisted, scoped_settings
 from landfall.sources.tables import Table
 from landfall.sources.topics import Topic
-from landfall.sources.xml import as_text, stream_xml, with_types
+from landfall.sources.xml import stream_xml
 from landfall.streaming.runner import StreamRun
 
 

@@ -10,7 +10,8 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 from landfall.customers import CUSTOMER_ID
 from landfall.functions.times import micros, micros_between
 from landfall.operators.merge import MergeRule
-from landfall.operators.messages import KEY, RECEIVED_AT, SENT_AT, VALUE, has_string_member, once_each
+from landfall.operators.messages import KEY, RECEIVED_AT, SENT_AT, VALUE, once_each
+from landfall.operators.payloads import has_string_member
 from landfall.sources.tables import Table
 from landfall.streaming.runner import StreamRun
 

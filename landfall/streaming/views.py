@@ -1,35 +1,49 @@
-"""Stored results that a stream keeps up to date at a cost that follows the batch, not the table."""
+"""Stored results that a stream keeps up to date without rewriting them for every batch."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from landfall.sources import storage
 from landfall.sources.tables import FolderTable
 
+_BATCHES_PER_SIZE_CHECK = 5
+
 
 @dataclass(frozen=True)
 class FoldedView:
     """A table of partial results and the ``fold`` that combines them.
 
-    Each batch appends its own partial result, and every ``compact_every`` batches they are folded into one.
+    Each batch appends its own partial result. They are folded into one when they have doubled the table's size,
+    which keeps the rewriting in proportion to the input, or when readers would face ``max_commits`` of them.
+
     ``fold`` keeps the table's columns, and must not care how its input is ordered or whether parts of it were
     folded before. That is what makes the view independent of batch sizes and arrival order.
     """
 
     table: FolderTable
     fold: Callable[[DataFrame], DataFrame]
-    compact_every: int = 20
+    max_commits: int = 200
 
     def update(self, rows: DataFrame, label: str) -> None:
         """Fold ``rows`` into the view, unless a batch with this label is in it already."""
-        if 0 < len(self.table.live_commits()) < self.compact_every:
-            self.table.append(self.fold(rows), label)
-        else:
+        if self._is_due_for_folding():
             self.table.replace(self.fold(rows.unionByName(self.table.read())), label)
+        else:
+            self.table.append(self.fold(rows), label)
 
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
         commits, stored = self.table.live_commits(), self.table.read()
         is_folded = len(commits) <= 1 and commits == self.table.live_commits()
         return stored if is_folded else self.fold(stored)
+
+    def _is_due_for_folding(self) -> bool:
+        commits = self.table.live_commits()
+        if len(commits) >= self.max_commits:
+            return True
+        if not commits or len(commits) % _BATCHES_PER_SIZE_CHECK:
+            return False
+        folded, *appended = (storage.size_in_bytes(self.table.spark, commit.folder) for commit in commits)
+        return sum(appended) >= folded

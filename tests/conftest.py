@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from landfall.session import build_session
+from landfall.sources.xsd import Xsd
 from tests.support import awkward
 from tests.support.rows import read_rows
 
@@ -14,6 +15,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -47,11 +50,6 @@ def data_dir(request):
 
 
 @pytest.fixture(scope="session")
-def xsd_paths(sample_dir, tmp_path_factory):
-    """The path of each customer schema by its name."""
-    folder, paths = tmp_path_factory.mktemp("schemas"), {}
-    for row in read_rows(sample_dir, "xml_schemas"):
-        path = folder / f"{row['schema_name']}.xsd"
-        path.write_text(row["xsd"])
-        paths[row["schema_name"]] = str(path)
-    return paths
+def xsds(sample_dir):
+    """Each customer schema by its name."""
+    return {row["schema_name"]: Xsd(row["xsd"]) for row in read_rows(sample_dir, "xml_schemas")}

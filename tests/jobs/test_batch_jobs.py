@@ -31,11 +31,11 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture
-def deliver(spark, tmp_path, warehouse, xsd_paths):
+def deliver(spark, tmp_path, warehouse, xsds):
     def deliver(name, *records):
         path = tmp_path / f"{name}.xml"
         path.write_text(document(*records))
-        xml_to_raw.run(spark, str(path), xsd_paths["customer_v1"], warehouse, label=name)
+        xml_to_raw.run(spark, str(path), xsds["customer_v1"], warehouse, label=name)
 
     return deliver
 
@@ -73,9 +73,9 @@ def test_ingest_stopped_between_its_two_writes(warehouse, deliver):
     assert (warehouse.raw.read().count(), warehouse.quarantine.read().count()) == (1, 1)
 
 
-def test_replay_stopped_between_its_two_writes(warehouse, deliver, xsd_paths):
+def test_replay_stopped_between_its_two_writes(warehouse, deliver, xsds):
     deliver("first", WITH_FAX, MALFORMED)
-    replay = partial(xml_to_raw.replay_quarantine, warehouse.quarantine, warehouse.raw, xsd_paths["customer_v2"], "v2")
+    replay = partial(xml_to_raw.replay_quarantine, warehouse.quarantine, warehouse.raw, xsds["customer_v2"], "v2")
     with stopped_at("quarantined_records"):
         replay()
     replay()
@@ -148,8 +148,8 @@ def test_open_map_tables_hold_every_entry(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "colliding")), [(1, "k", "3"), (2, "K", None)])
 
 
-def test_command_line_from_landing_to_processed(spark, tmp_path, warehouse, xsd_paths, capsys):
-    landing = tmp_path / "landing"
+def test_command_line_from_landing_to_processed(spark, tmp_path, warehouse, xsds, capsys):
+    landing, xsd_path = tmp_path / "landing", xsds["customer_v1"].publish(spark)
     landing.mkdir()
     (landing / "one.xml").write_text(document(customer_xml("FIRST"), MALFORMED))
 
@@ -157,10 +157,10 @@ def test_command_line_from_landing_to_processed(spark, tmp_path, warehouse, xsd_
         main([*map(str, arguments), "--warehouse", str(tmp_path / "warehouse")], spark)
         return capsys.readouterr().out
 
-    assert "FIRST" in printed("ingest", landing, "--xsd", xsd_paths["customer_v1"])
+    assert "FIRST" in printed("ingest", landing, "--xsd", xsd_path)
     assert "FIRST" in printed("refine")
     assert "raw_customer_table" in printed("show", "control")
-    watch = ["watch", landing, "--xsd", xsd_paths["customer_v1"], "--checkpoint", tmp_path / "watch"]
+    watch = ["watch", landing, "--xsd", xsd_path, "--checkpoint", tmp_path / "watch"]
     assert printed(*watch).count("FIRST") == printed(*watch).count("FIRST") == 2
     printed("produce", landing, "--topic-folder", tmp_path / "topics", "--checkpoint", tmp_path / "produce")
     assert rows_of(FolderTopic(spark, str(tmp_path / "topics")).read().select("msg_key")) == [("FIRST",)]

@@ -8,14 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.customers import RECORD_SCHEMA
 from landfall.operators.flatten import flatten_all_structs
 from landfall.plans import streams
 from landfall.plans.inputs import FEED, MESSAGES, processed_customers
 from landfall.sources.datasets import stream_table
 from landfall.sources.tables import FolderTable
 from landfall.sources.topics import FolderTopic
-from landfall.sources.xml import stream_xml
+from landfall.sources.xml import stream_records
 from landfall.streaming.bursts import UpdateBursts
 from landfall.streaming.compaction import CompactedTopic
 from landfall.streaming.ingest import ingest_topic, ingest_xml, store_first_copies
@@ -127,7 +126,7 @@ def test_commit_latency(spark, trickle, awkward_dir, stop_after):
 
 def test_a_view_is_the_same_before_and_after_compaction(spark, tmp_path):
     table = FolderTable(spark, str(tmp_path), StructType().add("id", "long"))
-    view = FoldedView(table, lambda rows: rows.agg(F.sum("id").alias("id")), compact_every=2)
+    view = FoldedView(table, lambda rows: rows.agg(F.sum("id").alias("id")), max_commits=2)
     for batch in range(1, 6):
         for _ in range(2):
             view.update(spark.range(5), label=f"batch-{batch}")
@@ -135,7 +134,17 @@ def test_a_view_is_the_same_before_and_after_compaction(spark, tmp_path):
         assert len(table.live_commits()) <= 2
 
 
-def test_xml_ingest_loads_each_landed_file_once(spark, tmp_path, xsd_paths):
+def test_a_large_view_is_not_rewritten_until_its_batches_have_doubled_it(spark, tmp_path):
+    view = FoldedView(FolderTable(spark, str(tmp_path), StructType().add("id", "long")), lambda rows: rows.distinct())
+    live_commits = []
+    for batch, size in enumerate([100_000, *[1] * 8, 200_000, 1]):
+        view.update(spark.range(size, numPartitions=1), label=f"batch-{batch}")
+        live_commits.append(len(view.table.live_commits()))
+    assert live_commits == [*range(1, 11), 1]
+    assert view.read().count() == 200_000
+
+
+def test_xml_ingest_loads_each_landed_file_once(spark, tmp_path, xsds):
     landing, warehouse = tmp_path / "landing", Warehouse.in_folder(spark, str(tmp_path / "warehouse"))
 
     def land(name):
@@ -143,8 +152,8 @@ def test_xml_ingest_loads_each_landed_file_once(spark, tmp_path, xsd_paths):
         (landing / name / "customers.xml").write_text(document(customer_xml(name), customer_xml(PostalCode="x")))
 
     def catch_up():
-        records = stream_xml(spark, str(landing), "Customer", RECORD_SCHEMA, xsd_paths["customer_v1"], 1)
-        ingest_xml(records, warehouse, StreamRun(str(tmp_path / "checkpoint"))).awaitTermination()
+        records = stream_records(spark, str(landing), "Customer", max_files_per_trigger=1)
+        ingest_xml(records, xsds["customer_v1"], warehouse, StreamRun(str(tmp_path / "checkpoint"))).awaitTermination()
 
     land("a")
     land("b")

@@ -21,6 +21,7 @@ STATEMENTS = {
     feed.changed_rows: feed.CHANGED_ROWS_SQL,
     feed.newest_change_per_customer: feed.NEWEST_CHANGE_PER_CUSTOMER_SQL,
     feed.field_change_log: feed.FIELD_CHANGE_LOG_SQL,
+    feed.customer_history: feed.CUSTOMER_HISTORY_SQL,
     feed.commit_history: feed.COMMIT_HISTORY_SQL,
     feed.approx_hot_customers: feed.APPROX_HOT_CUSTOMERS_SQL,
     merges.merge_source: merges.MERGE_SOURCE_SQL,
@@ -30,12 +31,14 @@ STATEMENTS = {
     merges.merge_dry_run: merges.MERGE_DRY_RUN_SQL,
     merges.merge_source_conflicts: merges.MERGE_SOURCE_CONFLICTS_SQL,
     merges.processed_reconciliation: merges.PROCESSED_RECONCILIATION_SQL,
+    merges.processed_repair: merges.REPAIRED_CUSTOMERS_SQL,
     merges.cataloged_customers: merges.CATALOGED_CUSTOMERS_SQL,
     extracts.source_backlog: extracts.SOURCE_BACKLOG_SQL,
     extracts.incremental_extract_all: extracts.INCREMENTAL_EXTRACT_ALL_SQL,
     governance.restamped_customers: governance.RESTAMPED_CUSTOMERS_SQL,
     governance.lineage_audit: governance.LINEAGE_AUDIT_SQL,
     governance.processed_column_profile: governance.PROCESSED_COLUMN_PROFILE_SQL,
+    governance.customer_link_audit: governance.CUSTOMER_LINK_AUDIT_SQL,
     governance.customer_erasure: governance.CUSTOMER_ERASURE_SQL,
     topic.distinct_messages: topic.DISTINCT_MESSAGES_SQL,
     topic.processed_to_topic: topic.PROCESSED_TO_TOPIC_SQL,

@@ -2,12 +2,10 @@
 
 import math
 from datetime import UTC, datetime, timedelta
-from pathlib import Path
 from random import Random
 
 from landfall.plans import deliveries
 from landfall.reports.anomalies import score_deliveries
-from landfall.sources.xsd import Xsd
 from tests.support.awkward import customer_xml, document
 from tests.support.rows import dicts_of, read_rows, rows_of
 
@@ -16,7 +14,7 @@ def delivery(sender, hour, good, bad=0):
     return sender, hour, document(*[customer_xml()] * good, *[customer_xml(PostalCode="x")] * bad)
 
 
-def test_planted_deliveries_are_flagged_for_the_right_reason_and_no_others(spark, xsd_paths):
+def test_planted_deliveries_are_flagged_for_the_right_reason_and_no_others(spark, xsds):
     random = Random(1)
     ordinary = [
         *(delivery("nightly", random.choice([23, 0, 1]), random.randint(8, 14), random.randint(0, 1)) for _ in range(60)),
@@ -38,7 +36,7 @@ def test_planted_deliveries_are_flagged_for_the_right_reason_and_no_others(spark
         for file_id, (sender, hour, content) in enumerate([file for _, file in planted] + ordinary)
     ]
     files = spark.createDataFrame(rows, "file_id long, sender string, landed_at timestamp, content string")
-    scores = score_deliveries(files, Xsd(Path(xsd_paths["customer_v1"]).read_text()))
+    scores = score_deliveries(files, xsds["customer_v1"])
     flagged = rows_of(scores.where("is_anomaly").select("file_id", "main_signal"))
     assert sorted(flagged) == list(enumerate(signal for signal, _ in planted))
 

@@ -34,6 +34,18 @@ def test_json_leaves(spark, data_dir):
     assert_rows(topic.topic_json_leaves(spark, data_dir), expected)
 
 
+def test_undeclared_leaves_are_counted_once_per_message(spark, data_dir):
+    declared = {*plain_json.TOP, *(f"FullAddress.{name}" for name in plain_json.ADDRESS)}
+    receipts = defaultdict(dict)
+    for message in with_payload(data_dir):
+        for name, value in (plain_json.strict_object(message["msg_value"]) or {}).items():
+            for path, _, json_type, _ in plain_json.leaves(value, name):
+                if path not in declared:
+                    receipts[path, json_type][position(message)] = message["received_at"]
+    expected = [(*leaf, len(times), min(times.values()), max(times.values())) for leaf, times in receipts.items()]
+    assert_rows(topic.topic_schema_drift(spark, data_dir), expected)
+
+
 def test_quality_windows(spark, data_dir):
     assert_rows(streams.stream_quality_windows(spark, data_dir), plain_json.hourly_quality(data_dir))
 

@@ -1,14 +1,13 @@
 """Reading XML files. The records are made up for the tests, and some are broken on purpose."""
 
-from pathlib import Path
-
 import pytest
 
 from landfall.customers import RECORD_SCHEMA
 from landfall.jobs import onboarding
 from landfall.operators.quarantine import split_valid
+from landfall.operators.xml_records import parse_records, split_records
 from landfall.session import persisted, scoped_settings
-from landfall.sources.xml import parse_records, read_large_xml, read_xml, ship_xsd, split_records
+from landfall.sources.xml import read_records, read_xml, ship_xsd
 from landfall.sources.xsd import Declaration, Xsd
 from tests.support.awkward import PHONE, customer_xml, document
 from tests.support.rows import assert_rows, executed_plan, rows_of
@@ -25,21 +24,29 @@ def land(folder, **documents):
     return str(folder)
 
 
-@pytest.mark.parametrize("read", [read_xml, read_large_xml])
-def test_bad_records_do_not_take_good_ones_with_them(spark, tmp_path, xsd_paths, read):
+def with_the_xml_source(spark, landing, xsd=None):
+    return read_xml(spark, landing, "Customer", RECORD_SCHEMA, xsd and xsd.publish(spark))
+
+
+def as_text_records(spark, landing, xsd=None):
+    return parse_records(read_records(spark, landing, "Customer"), RECORD_SCHEMA, xsd)
+
+
+@pytest.mark.parametrize("read", [with_the_xml_source, as_text_records])
+def test_bad_records_do_not_take_good_ones_with_them(spark, tmp_path, xsds, read):
     mixed = document(MALFORMED, customer_xml("007", PostalCode="00501"), WITH_FAX, NEGATIVE, customer_xml("last"))
     landing = land(tmp_path, mixed=mixed, empty="", none=document())
-    with persisted(read(spark, landing, "Customer", RECORD_SCHEMA, xsd_paths["customer_v1"])) as parsed:
+    with persisted(read(spark, landing, xsds["customer_v1"])) as parsed:
         verified, quarantined = split_valid(parsed)
         assert_rows(verified.select("_CustomerID", "FullAddress.PostalCode"), [("007", 501), ("last", 89073)])
         assert_rows(quarantined, [(MALFORMED,), (WITH_FAX,), (NEGATIVE,)])
         assert rows_of(parsed.select("meta_source_file_path").distinct()) == [(f"file:{landing}/mixed.xml",)]
 
 
-@pytest.mark.parametrize("read", [read_xml, read_large_xml])
+@pytest.mark.parametrize("read", [with_the_xml_source, as_text_records])
 def test_the_rest_of_a_cut_off_file_is_quarantined(spark, tmp_path, read):
     landing = land(tmp_path, cut=document(customer_xml("whole"), customer_xml("half"))[:-120])
-    with persisted(read(spark, landing, "Customer", RECORD_SCHEMA)) as parsed:
+    with persisted(read(spark, landing)) as parsed:
         verified, quarantined = split_valid(parsed)
         assert rows_of(verified.select("_CustomerID")) == [("whole",)]
         assert [text[:28] for (text,) in rows_of(quarantined)] == ['<Customer CustomerID="half">']
@@ -48,7 +55,7 @@ def test_the_rest_of_a_cut_off_file_is_quarantined(spark, tmp_path, read):
 def test_one_large_file_is_shared_among_tasks(spark, tmp_path):
     landing = land(tmp_path, large=document(*(customer_xml(f"é{number}") for number in range(1000))))
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        records = read_large_xml(spark, landing, "Customer", RECORD_SCHEMA).select("_CustomerID")
+        records = as_text_records(spark, landing).select("_CustomerID")
         assert records.rdd.getNumPartitions() > 50
         assert_rows(records, [(f"é{number}",) for number in range(1000)])
 
@@ -59,9 +66,9 @@ def test_an_inferred_schema_needs_no_bad_record_to_be_split(spark, tmp_path):
     assert quarantined.isEmpty()
 
 
-def test_a_shipped_schema_is_found_by_its_name(spark, tmp_path, xsd_paths):
+def test_a_shipped_schema_is_found_by_its_name(spark, tmp_path, xsds):
     local = tmp_path / "only_on_this_machine.xsd"
-    local.write_text(Path(xsd_paths["customer_v1"]).read_text())
+    local.write_text(xsds["customer_v1"].text)
     landing = land(tmp_path / "landing", one=document(customer_xml("good"), WITH_FAX))
     records = read_xml(spark, landing, "Customer", RECORD_SCHEMA, ship_xsd(spark, str(local)))
     assert_rows(records.select("_CustomerID", "_corrupt_record"), [("good", None), (None, WITH_FAX)])

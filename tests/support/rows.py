@@ -19,7 +19,7 @@ def dicts_of(df):
 
 def rows_of(df):
     """The rows of ``df`` as tuples."""
-    return [tuple(row.values()) for row in dicts_of(df)]
+    return list(zip(*(values.to_pylist() for values in df.toArrow().columns), strict=True))
 
 
 def assert_rows(df, expected):
