@@ -1,7 +1,6 @@
 """Command line: run a job against a warehouse and show the table that it wrote, or run a named query."""
 
 import argparse
-import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -11,19 +10,24 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.customers import ROW_TAG
-from landfall.jobs import raw_to_processed, xml_to_raw
+from landfall.jobs import onboarding, raw_to_processed, republish, xml_to_raw
+from landfall.plans import deliveries, duplicates, extracts, feed, governance, merges, nested, streams, topic
 from landfall.session import build_session
-from landfall.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic
-from landfall.sources.xml import stream_records
+from landfall.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
+from landfall.sources.xml import read_records, stream_records
 from landfall.sources.xsd import Xsd
 from landfall.streaming.ingest import ingest_topic, ingest_xml
 from landfall.streaming.publish import publish_xml
 from landfall.streaming.runner import StreamRun
 from landfall.warehouse import Warehouse
 
-Query = Callable[[SparkSession, str], DataFrame]
+_QUERY_MODULES = (deliveries, feed, merges, extracts, nested, governance, topic, streams, duplicates)
 
-_QUERY_MODULES = "deliveries duplicates extracts feed governance merges nested streams topic".split()
+# The optional arguments that a named query may have.
+_QUERY_OPTIONS = {
+    "folder": "where to store the output; give a stopped run's folder to carry on",
+    "topic_name": "the topic to publish to",
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -34,12 +38,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     options.command(spark or build_session(), options).show(options.rows)
 
 
-def named_queries() -> dict[str, Query]:
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of :mod:`landfall.plans` by name."""
-    modules = [importlib.import_module(f"landfall.plans.{name}") for name in _QUERY_MODULES]
     return {
         name: function
-        for module in modules
+        for module in _QUERY_MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -48,7 +51,7 @@ def named_queries() -> dict[str, Query]:
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load XML files into the raw table, and their rejects into quarantine."""
     warehouse, xsd = _warehouse(spark, options), Xsd.from_file(spark, options.xsd)
-    xml_to_raw.run(spark, options.landing, xsd, warehouse, options.label)
+    xml_to_raw.run(spark, options.landing, xsd, warehouse, options.label, options.split_files)
     return warehouse.raw.read()
 
 
@@ -60,14 +63,17 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return warehouse.raw.read()
 
 
+def _replay(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Move the quarantined records that a newer XSD allows to the raw table, and show those that remain."""
+    warehouse, xsd = Warehouse.in_folder(spark, options.warehouse), Xsd.from_file(spark, options.xsd)
+    xml_to_raw.replay_quarantine(warehouse.quarantine, warehouse.raw, xsd, options.label)
+    return warehouse.quarantine.read()
+
+
 def _produce(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Publish landed XML records to a topic, and show those that had to be quarantined."""
-    if options.brokers:
-        topic = KafkaTopic(options.brokers, options.topic)
-    else:
-        topic = FolderTopic(spark, options.topic_folder, options.topic)
-    quarantine = _warehouse(spark, options).quarantine
-    publish_xml(options.landing, topic, quarantine, _stream_run(options), options.batch_size).awaitTermination()
+    quarantine, run = _warehouse(spark, options).quarantine, _stream_run(options)
+    publish_xml(options.landing, _topic(spark, options), quarantine, run, options.batch_size).awaitTermination()
     return quarantine.read()
 
 
@@ -86,6 +92,18 @@ def _refine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return warehouse.processed.read()
 
 
+def _republish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Publish the whole processed table to a topic, to fill a new consumer."""
+    processed = _warehouse(spark, options).processed.read()
+    republish.run(processed, _topic(spark, options))
+    return processed
+
+
+def _onboard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Infer the schema of unknown XML files, and store their records as one flat table."""
+    return onboarding.run(read_records(spark, options.landing, options.row_tag), options.folder)
+
+
 def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Show a table of the warehouse."""
     return getattr(_warehouse(spark, options), options.table).read()
@@ -93,7 +111,8 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a named query over a folder of tables."""
-    return named_queries()[options.name](spark, options.data_dir)
+    given = {name: getattr(options, name) for name in _QUERY_OPTIONS if name in options}
+    return options.query(spark, options.data_dir, **given)
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
@@ -102,12 +121,19 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse.in_folder(spark, options.warehouse)
 
 
+def _topic(spark: SparkSession, options: argparse.Namespace) -> Topic:
+    if options.brokers:
+        return KafkaTopic(options.brokers, options.topic)
+    return FolderTopic(spark, options.topic_folder, options.topic)
+
+
 def _stream_run(options: argparse.Namespace) -> StreamRun:
     return StreamRun(options.checkpoint, options.interval)
 
 
 def _parser() -> argparse.ArgumentParser:
-    tables, landing, xsd, stream = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    shown, tables, landing, xsd, stream, sink = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    shown.add_argument("--rows", type=int, default=20, help="rows to show")
     where = tables.add_mutually_exclusive_group(required=True)
     where.add_argument("--warehouse", help="folder of the Parquet tables")
     where.add_argument("--database", help="catalog database of the Delta tables")
@@ -116,37 +142,61 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress")
     stream.add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'")
     stream.add_argument("--batch-size", type=int, help="most files or messages in one batch")
+    sink.add_argument("--topic", default=DEFAULT_TOPIC)
+    where = sink.add_mutually_exclusive_group(required=True)
+    where.add_argument("--brokers", help="Kafka bootstrap servers")
+    where.add_argument("--topic-folder", help="folder that stands in for a broker")
 
     parser = argparse.ArgumentParser(prog="landfall", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(function: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(function.__name__.lstrip("_"), parents=parents, help=function.__doc__)
-        subparser.add_argument("--rows", type=int, default=20, help="rows to show")
+        subparser = commands.add_parser(function.__name__.lstrip("_"), parents=parents, **_help(function))
         subparser.set_defaults(command=function)
         return subparser
 
-    ingest = command(_ingest, landing, xsd, tables)
+    ingest = command(_ingest, landing, xsd, tables, shown)
     ingest.add_argument("--label", help="name of this delivery; a second run with it loads nothing")
+    ingest.add_argument("--split-files", action="store_true", help="share each very large file among many tasks")
+
+    command(_watch, landing, xsd, tables, stream, shown)
 
-    command(_watch, landing, xsd, tables, stream)
+    replay = command(_replay, xsd, shown)
+    replay.add_argument("--warehouse", required=True, help="folder of the Parquet tables")
+    replay.add_argument("--label", required=True, help="name of this replay, to finish it after a stop")
 
-    produce = command(_produce, landing, tables, stream)
-    produce.add_argument("--topic", default=DEFAULT_TOPIC)
-    sink = produce.add_mutually_exclusive_group(required=True)
-    sink.add_argument("--brokers", help="Kafka bootstrap servers")
-    sink.add_argument("--topic-folder", help="folder that stands in for a broker")
+    command(_produce, landing, sink, tables, stream, shown)
 
-    consume = command(_consume, tables, stream)
+    consume = command(_consume, tables, stream, shown)
     consume.add_argument("--topic", default=DEFAULT_TOPIC)
     consume.add_argument("--brokers", required=True, help="Kafka bootstrap servers")
 
-    refine = command(_refine, tables)
+    refine = command(_refine, tables, shown)
     refine.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time, UTC unless it names a zone")
 
-    command(_show, tables).add_argument("table", choices=[field.name for field in fields(Warehouse)])
+    command(_republish, tables, sink, shown)
+
+    onboard = command(_onboard, landing, shown)
+    onboard.add_argument("--row-tag", required=True, help="the element that is one record")
+    onboard.add_argument("--folder", required=True, help="new folder for the schema and the tables")
+
+    command(_show, tables, shown).add_argument("table", choices=[field.name for field in fields(Warehouse)])
 
-    query = command(_query)
-    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
-    query.add_argument("data_dir", help="folder of the input tables")
+    _add_named_queries(command(_query), shown)
     return parser
+
+
+def _add_named_queries(parser: argparse.ArgumentParser, shown: argparse.ArgumentParser) -> None:
+    names = parser.add_subparsers(required=True, metavar="name")
+    for name, query in named_queries().items():
+        subparser = names.add_parser(name, parents=[shown], **_help(query))
+        subparser.set_defaults(query=query)
+        subparser.add_argument("data_dir", help="folder of the input tables")
+        for option, purpose in _QUERY_OPTIONS.items():
+            if option in inspect.signature(query).parameters:
+                subparser.add_argument("--" + option.replace("_", "-"), default=argparse.SUPPRESS, help=purpose)
+
+
+def _help(function: Callable) -> dict[str, str]:
+    text = inspect.getdoc(function)
+    return {"help": text.partition("\n")[0].replace("%", "%%"), "description": text}

@@ -14,12 +14,21 @@ from landfall.sources.xsd import Xsd
 from landfall.warehouse import QUARANTINED_AT, Warehouse
 
 
-def run(spark: SparkSession, landing: str, xsd: Xsd, warehouse: Warehouse, label: str | None = None) -> None:
+def run(
+    spark: SparkSession,
+    landing: str,
+    xsd: Xsd,
+    warehouse: Warehouse,
+    label: str | None = None,
+    split_files: bool = False,
+) -> None:
     """Ingest all XML files under ``landing``.
 
-    ``label`` names this delivery, so that running again after a stop loads nothing twice.
+    Args:
+        label: names this delivery, so that running again after a stop loads nothing twice.
+        split_files: share each file among many tasks, for files of more than a few hundred megabytes.
     """
-    load_records(read_records(spark, landing, ROW_TAG), xsd, warehouse, label)
+    load_records(read_records(spark, landing, ROW_TAG, split_files), xsd, warehouse, label)
 
 
 def load_records(records: DataFrame, xsd: Xsd, warehouse: Warehouse, label: str | None = None) -> None:

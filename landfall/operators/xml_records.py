@@ -25,15 +25,16 @@ RECORD_INDEX = "record_index"
 KEEP_BAD_RECORDS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD}
 
 
-def split_records(documents: DataFrame, row_tag: str) -> DataFrame:
+def split_records(documents: DataFrame, row_tag: str, keep_unfinished: bool = False) -> DataFrame:
     """Replace each document's ``content`` by one row per record: ``record_index`` and the exact ``record``.
 
     A record runs from a ``row_tag`` start tag through the next end tag, whatever surrounds it, so the
-    finished records of a broken document are kept.
+    finished records of a broken document are kept. With ``keep_unfinished``, so is the rest of a document from
+    a start tag that no end tag follows.
     """
     start, end = f"<{re.escape(row_tag)}(?:{SPACE}|>)", f"</{re.escape(row_tag)}{SPACE}*>"
     # The second branch consumes an unfinished tail at once, which keeps the search linear.
-    found = F.regexp_extract_all(CONTENT, F.lit(f"(?s)({start}.*?{end})|{start}.*"), 1)
+    found = F.regexp_extract_all(CONTENT, F.lit(f"(?s)({start}.*?{end})|{start}.*"), 0 if keep_unfinished else 1)
     return documents.select("*", F.posexplode(F.array_remove(found, "")).alias(RECORD_INDEX, RECORD)).drop(CONTENT)
 
 

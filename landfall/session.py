@@ -54,8 +54,11 @@ def persisted(df: DataFrame) -> Iterator[DataFrame]:
     if df.storageLevel != StorageLevel.NONE:
         yield df
         return
+    # Otherwise a cache keeps the full shuffle width however few its rows, and so do the files written from it.
+    with scoped_settings(df.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        df.persist()
     try:
-        yield df.persist()
+        yield df
     finally:
         df.unpersist()
 

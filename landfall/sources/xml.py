@@ -1,76 +1,57 @@
-"""XML files, as a batch or a stream, with one row per record and the file that it came from.
+"""XML files, with one row per record and the file that it came from.
 
-:func:`read_xml` and :func:`stream_xml` use Spark's XML source, which gives each file to one task.
-:func:`read_records` and :func:`stream_records` share a file of any size among tasks and return the records'
-text, for :mod:`landfall.operators.xml_records` to check and decode. Under an XSD that is several times faster.
+The jobs use :func:`read_records` and :func:`stream_records`, and then check and decode the records' text with
+:mod:`landfall.operators.xml_records`. :func:`read_xml` is Spark's XML source, which suits well-behaved files: after
+an end tag that is missing, or that holds a space, it runs the rest of a file into one record.
 """
 
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from landfall.operators.lineage import with_source_file
+from landfall.operators.lineage import SOURCE_FILE, with_source_file
 from landfall.operators.xml_records import CONTENT, KEEP_BAD_RECORDS, RECORD_INDEX, split_records, with_corrupt_record
 
-_Reader = DataFrameReader | DataStreamReader
 
+def read_records(spark: SparkSession, path: str, row_tag: str, split_files: bool = False) -> DataFrame:
+    """The text of each ``row_tag`` element in the UTF-8 files under ``path``, as ``record``.
 
-def read_xml(
-    spark: SparkSession, path: str, row_tag: str, schema: StructType | None = None, xsd_path: str | None = None
-) -> DataFrame:
-    """The ``row_tag`` elements of the files under ``path`` as columns; bad ones as text in ``_corrupt_record``.
+    The rest of a file that is cut off inside a record is kept too, so that it reaches quarantine.
 
     Args:
-        schema: the record's layout. Without it Spark infers one, which reads everything twice and may take an
-            id made of digits for a number.
-        xsd_path: an XSD for one record, on shared storage or as returned by :func:`ship_xsd`.
+        split_files: share each file among many tasks, for files too large to hold in memory. They are split at
+            the end tag, which a cut-off record is then given as well; use an XSD to tell that it is incomplete.
     """
-    return _parsed(spark.read, path, row_tag, schema, xsd_path)
-
-
-def stream_xml(
-    spark: SparkSession,
-    path: str,
-    row_tag: str,
-    schema: StructType,
-    xsd_path: str | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Like :func:`read_xml`, as a stream of the files that are in ``path`` or land there later."""
-    return _parsed(_paced(spark, max_files_per_trigger), path, row_tag, schema, xsd_path)
-
-
-def read_records(spark: SparkSession, path: str, row_tag: str) -> DataFrame:
-    """The text of each ``row_tag`` element in the UTF-8 files under ``path``, as ``record``.
-
-    The rest of a file that is cut off inside a record is given an end tag, so that it reaches quarantine.
-    """
-    return _cut_out(spark.read, path, row_tag)
+    reader = spark.read.option("recursiveFileLookup", True)
+    if split_files:
+        end_tag = f"</{row_tag}>"
+        return _records(reader.text(path, lineSep=end_tag), row_tag, removed=end_tag)
+    return _records(reader.text(path, wholetext=True), row_tag)
 
 
 def stream_records(spark: SparkSession, path: str, row_tag: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Like :func:`read_records`, as a stream of the files that are in ``path`` or land there later."""
-    return _cut_out(_paced(spark, max_files_per_trigger), path, row_tag)
-
-
-def ship_xsd(spark: SparkSession, path: str) -> str:
-    """Send an XSD file that only this machine can read to every executor, and return its name there."""
-    spark.sparkContext.addFile(path)
-    return PurePosixPath(path).name
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _records(reader.text(path, wholetext=True), row_tag)
 
 
-def _paced(spark: SparkSession, max_files_per_trigger: int | None) -> DataStreamReader:
-    reader = spark.readStream
-    return reader if max_files_per_trigger is None else reader.option("maxFilesPerTrigger", max_files_per_trigger)
-
+def read_xml(
+    spark: SparkSession, path: str, row_tag: str, schema: StructType | None = None, xsd_path: str | None = None
+) -> DataFrame:
+    """The ``row_tag`` elements of the files under ``path`` as columns; bad ones as text in ``_corrupt_record``.
 
-def _parsed(reader: _Reader, path: str, row_tag: str, schema: StructType | None, xsd_path: str | None) -> DataFrame:
+    Args:
+        schema: the record's layout. Without it Spark infers one, which reads everything twice and may take an
+            id made of digits for a number.
+        xsd_path: an XSD for one record, on shared storage or as returned by :func:`ship_xsd`.
+    """
     # Spark's default file parser gives up the rest of a file at the first malformed record. The legacy one
     # cuts out each record first.
-    reader = reader.options(rowTag=row_tag, useLegacyXMLParser=True, recursiveFileLookup=True, **KEEP_BAD_RECORDS)
+    reader = spark.read.options(rowTag=row_tag, useLegacyXMLParser=True, recursiveFileLookup=True, **KEEP_BAD_RECORDS)
     if schema is not None:
         reader = reader.schema(with_corrupt_record(schema))
     if xsd_path is not None:
@@ -78,9 +59,12 @@ def _parsed(reader: _Reader, path: str, row_tag: str, schema: StructType | None,
     return with_source_file(reader.format("xml").load(path))
 
 
-def _cut_out(reader: _Reader, path: str, row_tag: str) -> DataFrame:
-    # The text source can split a file at any line separator, so the record's end tag serves as one.
-    end_tag = f"</{row_tag}>"
-    pieces = with_source_file(reader.text(path, lineSep=end_tag, recursiveFileLookup=True))
-    documents = pieces.withColumn(CONTENT, F.concat("value", F.lit(end_tag))).drop("value")
-    return split_records(documents, row_tag).drop(RECORD_INDEX)
+def ship_xsd(spark: SparkSession, path: str) -> str:
+    """Send an XSD file that only this machine can read to every executor, and return its name there."""
+    spark.sparkContext.addFile(path)
+    return PurePosixPath(path).name
+
+
+def _records(texts: DataFrame, row_tag: str, removed: str = "") -> DataFrame:
+    documents = with_source_file(texts).select(SOURCE_FILE, F.concat("value", F.lit(removed)).alias(CONTENT))
+    return split_records(documents, row_tag, keep_unfinished=True).drop(RECORD_INDEX)

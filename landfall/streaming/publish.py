@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall.customers import CUSTOMER_ID, MESSAGE_SCHEMA, ROW_TAG
 from landfall.jobs.xml_to_raw import split_for_quarantine
 from landfall.operators.messages import to_messages
-from landfall.operators.xml_records import as_text, with_types
+from landfall.operators.xml_records import as_text, parse_records, with_types
 from landfall.session import persisted, scoped_settings
 from landfall.sources.tables import Table
 from landfall.sources.topics import Topic
-from landfall.sources.xml import stream_xml
+from landfall.sources.xml import stream_records
 from landfall.streaming.runner import StreamRun
 
 
@@ -24,10 +24,11 @@ def publish_xml(
 ) -> StreamingQuery:
     """The producer: publish every well-formed customer record that lands, and quarantine the malformed ones.
 
-    No XSD applies. Undeclared content is dropped, and so is a postal code that is not an integer.
+    The XML files under ``landing`` are read by their row tag with the declared message schema, and no XSD
+    applies. Undeclared content is dropped, and so is a postal code that is not an integer.
     """
     spark = quarantine.spark
-    parsed = stream_xml(spark, landing, ROW_TAG, as_text(MESSAGE_SCHEMA), None, max_files_per_trigger)
+    parsed = parse_records(stream_records(spark, landing, ROW_TAG, max_files_per_trigger), as_text(MESSAGE_SCHEMA))
 
     def publish(batch: DataFrame, label: str) -> None:
         with persisted(batch):

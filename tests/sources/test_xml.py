@@ -28,11 +28,15 @@ def with_the_xml_source(spark, landing, xsd=None):
     return read_xml(spark, landing, "Customer", RECORD_SCHEMA, xsd and xsd.publish(spark))
 
 
-def as_text_records(spark, landing, xsd=None):
+def as_whole_files(spark, landing, xsd=None):
     return parse_records(read_records(spark, landing, "Customer"), RECORD_SCHEMA, xsd)
 
 
-@pytest.mark.parametrize("read", [with_the_xml_source, as_text_records])
+def as_split_files(spark, landing, xsd=None):
+    return parse_records(read_records(spark, landing, "Customer", split_files=True), RECORD_SCHEMA, xsd)
+
+
+@pytest.mark.parametrize("read", [with_the_xml_source, as_whole_files, as_split_files])
 def test_bad_records_do_not_take_good_ones_with_them(spark, tmp_path, xsds, read):
     mixed = document(MALFORMED, customer_xml("007", PostalCode="00501"), WITH_FAX, NEGATIVE, customer_xml("last"))
     landing = land(tmp_path, mixed=mixed, empty="", none=document())
@@ -43,7 +47,7 @@ def test_bad_records_do_not_take_good_ones_with_them(spark, tmp_path, xsds, read
         assert rows_of(parsed.select("meta_source_file_path").distinct()) == [(f"file:{landing}/mixed.xml",)]
 
 
-@pytest.mark.parametrize("read", [with_the_xml_source, as_text_records])
+@pytest.mark.parametrize("read", [with_the_xml_source, as_whole_files, as_split_files])
 def test_the_rest_of_a_cut_off_file_is_quarantined(spark, tmp_path, read):
     landing = land(tmp_path, cut=document(customer_xml("whole"), customer_xml("half"))[:-120])
     with persisted(read(spark, landing)) as parsed:
@@ -52,10 +56,22 @@ def test_the_rest_of_a_cut_off_file_is_quarantined(spark, tmp_path, read):
         assert [text[:28] for (text,) in rows_of(quarantined)] == ['<Customer CustomerID="half">']
 
 
+def test_a_record_cut_off_between_two_elements_is_not_taken_for_complete(spark, tmp_path):
+    unfinished = customer_xml().partition(PHONE)[0]
+    assert_rows(split_valid(as_whole_files(spark, land(tmp_path, cut=unfinished))).quarantined, [(unfinished,)])
+
+
+@pytest.mark.parametrize("read", [as_whole_files, as_split_files])
+def test_a_space_in_an_end_tag_loses_no_later_record(spark, tmp_path, read):
+    spaced = customer_xml("first").replace("</Customer>", "</Customer >")
+    records = read(spark, land(tmp_path, one=document(spaced, customer_xml("second"))))
+    assert_rows(records.select("_CustomerID", "_corrupt_record"), [("first", None), ("second", None)])
+
+
 def test_one_large_file_is_shared_among_tasks(spark, tmp_path):
     landing = land(tmp_path, large=document(*(customer_xml(f"é{number}") for number in range(1000))))
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        records = as_text_records(spark, landing).select("_CustomerID")
+        records = as_split_files(spark, landing).select("_CustomerID")
         assert records.rdd.getNumPartitions() > 50
         assert_rows(records, [(f"é{number}",) for number in range(1000)])
 
