@@ -14,11 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.customers import CUSTOMER_ID, DATA_FIELDS, PARTITION_DATE
-from landfall.functions.expressions import let
-from landfall.functions.names import column, columns
+from landfall.functions.names import column
 from landfall.functions.text import jaccard, phone_digits, squeeze_spaces, trigrams
 from landfall.functions.times import as_utc
-from landfall.operators.dedupe import latest_by_key
 from landfall.operators.joins import lookup
 from landfall.session import spread
 from landfall.sources import storage
@@ -53,16 +51,19 @@ def load_model(folder: str) -> LogisticRegressionModel:
 
 
 def compare(pairs: DataFrame, processed: DataFrame) -> DataFrame:
-    """Add to each pair of ``left_id`` and ``right_id`` whether both are stored, and their ``agreement``."""
+    """Add to each pair of ``left_id`` and ``right_id`` whether both are stored, and their ``agreement``.
+
+    An id that is stored several times is represented by its oldest and its newest row.
+    """
     wanted = pairs.select(F.explode(F.array("left_id", "right_id")).alias(CUSTOMER_ID)).distinct()
-    stored = processed.select(CUSTOMER_ID, PARTITION_DATE, *columns(DATA_FIELDS))
-    latest = latest_by_key(lookup(stored, wanted, [CUSTOMER_ID], "left_semi"), [CUSTOMER_ID], [PARTITION_DATE])
-    profiles = latest.select(CUSTOMER_ID, F.struct(*(_normalised(name).alias(name) for name in DATA_FIELDS)))
+    row = F.struct(PARTITION_DATE, *(_normalised(name).alias(name) for name in DATA_FIELDS)).alias("row")
+    stored = lookup(processed, wanted, [CUSTOMER_ID], "left_semi").select(CUSTOMER_ID, row)
+    profiles = stored.groupBy(CUSTOMER_ID).agg(F.array_distinct(F.array(F.min("row"), F.max("row"))))
     for side in ("left", "right"):
         pairs = lookup(pairs, profiles.toDF(f"{side}_id", side), [f"{side}_id"])
     added = {
         "scorable": F.isnotnull("left") & F.isnotnull("right"),
-        "agreement": F.concat(*map(_agreement, DATA_FIELDS)),
+        "agreement": F.array(*map(_agreement, DATA_FIELDS)),
     }
     return pairs.withColumns(added).drop("left", "right")
 
@@ -75,10 +76,10 @@ def train(compared: DataFrame) -> LogisticRegressionModel:
     """
     judged = compared.where(F.col("scorable") & F.isnotnull("is_same"))
     verdict = F.col("id").cast("double")
-    extreme = F.flatten(F.array_repeat(F.array(verdict, F.lit(0.0)), len(DATA_FIELDS)))
-    prior = compared.sparkSession.range(2, numPartitions=1).select(verdict, extreme)
+    prior = compared.sparkSession.range(2, numPartitions=1).select(verdict, F.array_repeat(verdict, len(DATA_FIELDS)))
     examples = judged.select(F.col("is_same").cast("double").alias("label"), "agreement").union(prior)
-    return LogisticRegression(regParam=0.01, tol=1e-4).fit(examples.withColumn("features", array_to_vector("agreement")))
+    learner = LogisticRegression(regParam=0.01, tol=1e-4)
+    return learner.fit(examples.withColumn("features", array_to_vector("agreement")))
 
 
 def score(model: LogisticRegressionModel, compared: DataFrame) -> DataFrame:
@@ -100,7 +101,10 @@ def _normalised(name: str) -> Column:
 
 
 def _agreement(name: str) -> Column:
-    """Two features: how far the pair agrees in a field, and whether a missing value leaves that unknown."""
-    left, right = F.col("left")[name], F.col("right")[name]
-    degree = jaccard(trigrams(left), trigrams(right)) if name in _SPELLED_FREELY else left == right
-    return let(degree.cast("double"), lambda known: F.array(F.zeroifnull(known), known.isNull().cast("double")))
+    """How far the two sides' rows agree in a field at best, from 0 to 1; halfway if it is missing on one side."""
+
+    def degree(left: Column, right: Column) -> Column:
+        return jaccard(trigrams(left), trigrams(right)) if name in _SPELLED_FREELY else (left == right).cast("double")
+
+    degrees = F.transform("left", lambda left: F.transform("right", lambda right: degree(left[name], right[name])))
+    return F.coalesce(F.array_max(F.flatten(degrees)), F.lit(0.5))
