@@ -16,7 +16,7 @@ WHITE_SPACE = " \t\r\n"
 # tests listed characters far faster than ranges), and what may follow an ampersand in any text.
 SPACE = r"[ \t\r\n]"
 FORBIDDEN = "".join(rf"\x{code:02x}" for code in range(32) if chr(code) not in WHITE_SPACE) + r"\ufffe-\uffff"
-KNOWN_REFERENCE = "(?:amp|lt|gt|quot|apos|#[1-9][0-9]{2,3});"
+KNOWN_ESCAPE = "(?:amp|lt|gt|quot|apos|#[1-9][0-9]{2,3});"
 
 # A value follows a tag or an attribute's opening quote, and ends before the next tag or quote.
 _VALUE_START = f"[>\"'](?<=>|=.)(?<=(.)){SPACE}*+"
@@ -24,7 +24,7 @@ _VALUE_END = f"{SPACE}*+(?=[<\"'])"
 
 # A stand-in for each kind of value: text, a fraction, a 32-bit unsigned integer, and another 64-bit integer.
 _STAND_INS = {
-    "x": rf"(?!(?:[+-]?[0-9]++(?:\.[0-9]++)?|true|false){_VALUE_END})(?:[^<>=&\"'{FORBIDDEN}]++|&{KNOWN_REFERENCE})++",
+    "x": rf"(?!(?:[+-]?[0-9]++(?:\.[0-9]++)?|true|false){_VALUE_END})(?:[^<>=&\"'{FORBIDDEN}]++|&{KNOWN_ESCAPE})++",
     "1.5": r"[+-]?[0-9]++\.[0-9]++",
     "1": r"\+?0*[0-9]{1,9}+",
     "-1": r"-[1-9][0-9]{0,17}+|\+?[1-9][0-9]{10,17}+",

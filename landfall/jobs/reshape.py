@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.names import colliding_names, column
+from landfall.functions.names import colliding_names, column, quote
 from landfall.operators.flatten import KEY_SEPARATOR, MAX_MAP_KEYS, flatten_maps, take_keys
 from landfall.operators.nesting import split_into_tables
 from landfall.session import persisted, side_by_side, spread
@@ -44,8 +44,8 @@ def spread_open_map(
     """Spread a map with free-form text keys into the table ``folder/wide``, and report on every key.
 
     Keys that differ only in case cannot be columns of one table, so their entries go to ``folder/colliding``,
-    one per row. The report has each key's ``column_name``, its ``column_position`` in the wide table as read
-    back unless it ``collides``, the ``rows`` that have the key, and how many of those are ``filled``.
+    one per row. The report has each key's ``column_name``, its ``column_position`` unless it ``collides``, the
+    ``rows`` that have the key, and how many of those are ``filled``, counted in the wide table as read back.
 
     Raises:
         TooManyKeysError: before anything is written, if there are more than ``max_keys`` keys.
@@ -62,10 +62,16 @@ def spread_open_map(
     }
     side_by_side(spark, lambda table: tables[table].write.parquet(f"{folder}/{table}"), tables)
 
-    positions = {name: place for place, name in enumerate(spark.read.parquet(f"{folder}/wide").columns)}
-    report = []
+    stored, report = _filled_cells(spark.read.parquet(f"{folder}/wide")), []
+    positions = {name: place for place, name in enumerate(stored)}
     for key, rows, filled in counts:
-        name, collides = map_column + KEY_SEPARATOR + key, key in colliding
-        figures = name, None if collides else positions[name], collides, rows, filled
-        report.append(dict(zip(_KEY_REPORT.names, figures, strict=True)))
+        name = map_column + KEY_SEPARATOR + key
+        figures = (None, True, rows, filled) if key in colliding else (positions[name], False, rows, stored[name])
+        report.append(dict(zip(_KEY_REPORT.names, (name, *figures), strict=True)))
     return spark.createDataFrame(pa.Table.from_pylist(report, _KEY_REPORT))
+
+
+def _filled_cells(table: DataFrame) -> dict[str, int]:
+    """The number of non-null cells in each column."""
+    counts = table.selectExpr(*(f"count({quote(name)})" for name in table.columns)).first()
+    return dict(zip(table.columns, counts, strict=True))

@@ -12,20 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.names import column, columns
+from landfall.operators.flatten import get_complex_fields
 
 
 def drop_duplicates(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep any one row per key, of a batch or a stream. Use it where rows with the same key are copies."""
-    names = list(keys)
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(names)).append_column("__row", pa.array(np.arange(len(batch))))
-            firsts = numbered.group_by(names, use_threads=False).aggregate([("__row", "min")])
-            yield batch.take(firsts["__row_min"].combine_chunks())
-
-    # On a stream Spark shuffles every copy to the task that holds the key's state, unless they are thinned first.
-    return (df.mapInArrow(thin_out, df.schema) if df.isStreaming else df).dropDuplicates(names)
+    return (_thinned(df, keys) if df.isStreaming else df).dropDuplicates(list(keys))
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
@@ -44,3 +36,20 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
     return winners.select(
         [column(name) if name in keys else F.col("__winner")[name].alias(name) for name in df.columns]
     )
+
+
+def _thinned(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key and Arrow batch. Spark itself would shuffle every copy to the task with the key's state."""
+    if get_complex_fields(stream).keys() & keys:
+        return stream
+    # The columns go by their places, because mapInArrow cannot take names with dots.
+    placed = stream.toDF(*map(str, range(len(stream.columns))))
+    key_places = [str(stream.columns.index(key)) for key in keys]
+
+    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key_places)).append_column("row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(key_places, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return placed.mapInArrow(first_of_each_key, placed.schema).toDF(*stream.columns)

@@ -7,13 +7,15 @@ A flat name spells out the way to its value, and the parts nest freely (``subjec
     parent_index    position of that element, from 0, if asked for
     parent->key     value of a map under one key
 
-Flattening never shuffles the data. The only job it starts finds the keys of all maps, at all depths, in a
-single pass; give the keys yourself to skip it. Sibling arrays multiply each other's rows: see
+Flattening never shuffles the data. The only job it starts finds the keys of all maps, at all depths, and reads
+nothing else; give the keys yourself to skip it. Sibling arrays multiply each other's rows: see
 :mod:`landfall.operators.nesting` for ways to measure and to avoid that.
 """
 
 from collections import defaultdict, deque
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -86,7 +88,7 @@ def flatten_dataframe(
             Needed on a stream, and wherever the output schema must not depend on the data.
         max_keys: the most keys to discover, over all maps, before raising :class:`TooManyKeysError`.
     """
-    found = _find_map_keys(df, _parts(df), max_keys) if map_keys is None else None
+    found = _find_map_keys(df, max_keys) if map_keys is None else None
     rows, leaves, queue = df, [], deque(_parts(df))
     while queue:
         part = queue.popleft()
@@ -155,8 +157,8 @@ def flatten_maps(
     """
     mapping, others = _single_out(df, col_name, MapType)
     if keys is None:
-        found = _find_map_keys(df, [mapping], max_keys, inside_values=False)
-        keys = _in_key_order(found[col_name], mapping.data_type)
+        outermost = next(_key_listings(df, F.lit(col_name), mapping.value, mapping.data_type))
+        keys = _in_key_order(_distinct_keys([outermost], max_keys)[col_name], mapping.data_type)
     return _project(df, others + mapping.entries(keys, sep))
 
 
@@ -195,58 +197,43 @@ def _in_key_order(keys: Sequence[str], map_type: MapType) -> list[str]:
     return sorted(keys, key=int if isinstance(map_type.keyType, IntegralType) else str)
 
 
-def _find_map_keys(
-    df: DataFrame, parts: Sequence[_Part], max_keys: int, inside_values: bool = True
-) -> dict[str, list[str]]:
-    """The keys, as text, of every map in ``parts`` by the map's flat name.
+def _find_map_keys(df: DataFrame, max_keys: int) -> dict[str, list[str]]:
+    """The keys, as text, of every map in ``df`` by the map's flat name."""
+    listings = (_key_listings(df, F.lit(part.name), part.value, part.data_type) for part in _parts(df))
+    return _distinct_keys(list(chain.from_iterable(listings)), max_keys)
 
-    Keys are listed inside each row, so sibling arrays do not multiply the work, and each task removes its
-    own repeats before the shuffle.
+
+def _key_listings(df: DataFrame, name: Column, value: Column, data_type: DataType) -> Iterator[DataFrame]:
+    """For each map inside ``value``, outermost first, a row per entry with the map's flat name and the key.
+
+    Each map is reached on its own, so sibling arrays do not multiply the work.
     """
-    found = defaultdict(list)
-    listings = [
-        _list_keys(F.lit(part.name), part.value, part.data_type, inside_values)
-        for part in parts
-        if _holds_map(part.data_type)
-    ]
-    if not listings:
-        return found
-    if df.isStreaming:
+    if not _holds_map(data_type):
+        return
+    df, name, value = df.select(name.alias("name"), value.alias("value")), F.col("name"), F.col("value")
+    match data_type:
+        case StructType():
+            for field in data_type:
+                field_name = F.concat(name, F.lit(FIELD_SEPARATOR + field.name))
+                yield from _key_listings(df, field_name, value[field.name], field.dataType)
+        case ArrayType(elementType=element_type):
+            yield from _key_listings(df, F.concat(name, F.lit(ELEMENT_SUFFIX)), F.explode(value), element_type)
+        case MapType(valueType=value_type):
+            entries, key = df.select(name, F.explode(value).alias("key", "value")), F.col("key").cast("string")
+            yield entries.select(name, key)
+            yield from _key_listings(entries, F.concat(name, F.lit(KEY_SEPARATOR), key), value, value_type)
+
+
+def _distinct_keys(listings: Sequence[DataFrame], max_keys: int) -> dict[str, list[str]]:
+    if any(listing.isStreaming for listing in listings):
         raise ValueError("The map keys of a stream cannot be discovered; name them")
-    entries = df.select(F.inline(F.concat(*listings))).select("map_name", F.explode("keys"))
-    for map_name, key in take_keys(entries.distinct(), max_keys):
-        found[map_name].append(key)
+    found = defaultdict(list)
+    if listings:
+        for map_name, key in take_keys(reduce(DataFrame.union, listings).distinct(), max_keys):
+            found[map_name].append(key)
     return found
 
 
-def _list_keys(name: Column, value: Column, data_type: DataType, inside_values: bool = True) -> Column:
-    """An array, never null, with the flat name and the keys of each map inside ``value``."""
-    if isinstance(data_type, StructType):
-        listings = [
-            _list_keys(F.concat(name, F.lit(FIELD_SEPARATOR + field.name)), value[field.name], field.dataType)
-            for field in data_type
-            if _holds_map(field.dataType)
-        ]
-        return F.concat(*listings)
-
-    def of_each(items: Column, listing: Callable[[Column], Column]) -> Column:
-        return F.coalesce(F.flatten(F.transform(items, listing)), F.array())
-
-    def of_element(element: Column) -> Column:
-        return _list_keys(F.concat(name, F.lit(ELEMENT_SUFFIX)), element, data_type.elementType)
-
-    def of_entry(entry: Column) -> Column:
-        inner_name = F.concat(name, F.lit(KEY_SEPARATOR), entry.key.cast("string"))
-        return _list_keys(inner_name, entry.value, data_type.valueType)
-
-    if isinstance(data_type, ArrayType):
-        return of_each(value, of_element)
-    own = F.array(F.struct(name.alias("map_name"), F.map_keys(value).cast("array<string>").alias("keys")))
-    if inside_values and _holds_map(data_type.valueType):
-        return F.concat(own, of_each(F.map_entries(value), of_entry))
-    return own
-
-
 def _holds_map(data_type: DataType) -> bool:
     if isinstance(data_type, StructType):
         return any(_holds_map(field.dataType) for field in data_type)

@@ -1,4 +1,4 @@
-"""Upsert, with the rules of SQL's ``MERGE``, as a pure transformation.
+"""Upsert, with the rules of SQL's ``MERGE``, as a transformation that writes nothing.
 
 A source row updates every target row with its key and is inserted if there is none. Null keys match
 nothing. Target rows without a source row stay. Several source rows for one stored key are an error.
@@ -56,10 +56,13 @@ def require_unambiguous(target: DataFrame, source: DataFrame, keys: Sequence[str
 def merge_frames(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
     """The rows of ``target`` after merging ``source`` into it.
 
-    ``source`` must have one row per key or have passed :func:`require_unambiguous`. It is read twice: a left
-    join and an anti join stand in for one full outer join, which Spark can neither broadcast nor split at a hot
-    key.
+    A left join and an anti join stand in for one full outer join, which Spark can neither broadcast nor split at
+    a hot key. ``source`` is read several times, so store or cache a costly one.
+
+    Raises:
+        AmbiguousMergeError: if a stored key has several source rows.
     """
+    require_unambiguous(target, source, rule.keys)
     new_values = F.col("__new")
     updates = source.select(*columns(rule.keys), F.struct(*columns(rule.update)).alias("__new"))
 

@@ -15,20 +15,20 @@ from pyspark.sql import functions as F
 
 from landfall.functions.expressions import any_of
 from landfall.functions.text import digits_up_to
-from landfall.functions.xml import FORBIDDEN, KNOWN_REFERENCE, SPACE
+from landfall.functions.xml import FORBIDDEN, KNOWN_ESCAPE, SPACE
 from landfall.operators.quarantine import CORRUPT_RECORD
 from landfall.sources.xsd import Declaration, Xsd
 
 # The text of the XML Schema types that the pattern knows.
 _TEXT_PATTERNS = {
-    "string": rf"(?:[^<&\]{FORBIDDEN}]++|&{KNOWN_REFERENCE}|\](?!\]>)|<!\[CDATA\[[^\]{FORBIDDEN}]*+\]\]>)*+",
+    "string": rf"(?:[^<&\]{FORBIDDEN}]++|&{KNOWN_ESCAPE}|\](?!\]>)|<!\[CDATA\[[^\]{FORBIDDEN}]*+\]\]>)*+",
     "unsignedInt": rf"{SPACE}*+(?:\+?0*{digits_up_to(2**32 - 1)}|-0+){SPACE}*+",
 }
-_QUOTED_STRING = "|".join(f"{mark}(?:[^<&{mark}{FORBIDDEN}]++|&{KNOWN_REFERENCE})*+{mark}" for mark in "\"'")
+_QUOTED_STRING = "|".join(f"{mark}(?:[^<&{mark}{FORBIDDEN}]++|&{KNOWN_ESCAPE})*+{mark}" for mark in "\"'")
 
 # Only with one of these can a record conform without matching the pattern: a comment, a CDATA section that is
-# not plain words, a processing instruction, a reference to a rare character, or a namespace.
-_UNUSUAL_MARKUP = (r"<!(?!\[CDATA\[[-+0-9\s]*+[^\]]++\]\]>)", r"<\?", f"&(?=#)(?!{KNOWN_REFERENCE})", "xmlns")
+# not plain words, a processing instruction, an escaped rare character, or a namespace.
+_UNUSUAL_MARKUP = (r"<!(?!\[CDATA\[[-+0-9\s]*+[^\]]++\]\]>)", r"<\?", f"&(?=#)(?!{KNOWN_ESCAPE})", "xmlns")
 
 # The pattern spells out every order in which an element's attributes can be written.
 _MAX_ATTRIBUTES = 4

@@ -38,10 +38,10 @@ def split_records(documents: DataFrame, row_tag: str, keep_unfinished: bool = Fa
     return documents.select("*", F.posexplode(F.array_remove(found, "")).alias(RECORD_INDEX, RECORD)).drop(CONTENT)
 
 
-def judge_records(records: DataFrame, xsd: Xsd) -> DataFrame:
-    """Replace each ``record`` by ``_corrupt_record``: its text if it breaks ``xsd``, else null. Decodes nothing."""
+def check_records(records: DataFrame, xsd: Xsd) -> DataFrame:
+    """Add ``_corrupt_record``: the text of a ``record`` that breaks ``xsd``, else null. Nothing is decoded."""
     rejected = F.when(~conforms(records.sparkSession, F.col(RECORD), xsd), F.col(RECORD))
-    return records.withColumn(CORRUPT_RECORD, computed_once(rejected)).drop(RECORD)
+    return records.withColumn(CORRUPT_RECORD, computed_once(rejected))
 
 
 def parse_records(records: DataFrame, schema: StructType, xsd: Xsd | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from landfall.customers import PROCESSED_TABLE, RAW_TABLE, with_flat_names
 from landfall.operators.changes import changes_since
 from landfall.sources import storage
 from landfall.sources.control import CONTROL_TABLE, get_watermark
-from landfall.sources.datasets import read_table, table_path
+from landfall.sources.datasets import read_table, stream_table, table_path
 from landfall.sources.xsd import Xsd
 from landfall.streaming.runner import StreamRun
 
@@ -29,7 +29,9 @@ RUN_TIME = datetime(2025, 4, 1, tzinfo=UTC)
 # The input tables are read-only, so a job that updates one works on a copy, loaded once under this label.
 FIRST_LOAD = "first-load"
 
-_BYTES_PER_STREAM_PARTITION = 64 * 1024 * 1024
+# A stream that catches up on a large table does so in batches, so that a stop costs one of them and not all.
+_BATCH_BYTES_PER_CORE = 1 << 30
+_MAX_PARTITIONS_PER_CORE = 8
 
 
 def processed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +54,15 @@ def customer_xsd(spark: SparkSession, data_dir: str, name: str = SCHEMA_IN_FORCE
     return Xsd.from_registry(read_table(spark, data_dir, SCHEMAS), name)
 
 
+def paced_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` as a stream, in batches that grow with the cluster."""
+    return stream_table(spark, data_dir, name, _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 def catch_up_run(spark: SparkSession, folder: str, data_dir: str, *tables: str) -> StreamRun:
-    """A run that stops at the end of ``tables``, with a shuffle as wide as the cluster or their size asks."""
+    """A run that stops at the end of ``tables``, with one state partition per core, or several if they are large."""
+    cores = spark.sparkContext.defaultParallelism
     size = sum(storage.size_in_bytes(spark, table_path(data_dir, name)) for name in tables)
-    partitions = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_STREAM_PARTITION)
+    batch_size = min(size, _BATCH_BYTES_PER_CORE * cores)
+    partitions = max(cores, batch_size * _MAX_PARTITIONS_PER_CORE // _BATCH_BYTES_PER_CORE)
     return StreamRun(f"{folder}/checkpoint", settings={"spark.sql.shuffle.partitions": str(partitions)})

@@ -59,7 +59,7 @@ MERGE_SOURCE_SQL = f"WITH {MERGE_SIDES_SQL} SELECT {_INSERTED_COLUMNS_SQL} FROM
 
 
 def merged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The processed table as the next merge would leave it, computed without writing anything."""
+    """The processed table as the next merge would leave it. The table itself is not touched."""
     target = processed_customers(spark, data_dir).select(columns(PROCESSED_SCHEMA.names))
     return merge_frames(target, materialize(merge_source(spark, data_dir), "merge-source"), MERGE_RULE)
 
@@ -112,7 +112,10 @@ GROUP BY _CustomerID, _change_type
 
 
 def merge_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored customers for which the pending changes, not deduplicated, would make a merge ambiguous."""
+    """The stored customers for which the pending changes, not deduplicated, would make a merge ambiguous.
+
+    Given such a source, a merge raises ``AmbiguousMergeError`` before it writes anything.
+    """
     return merges.source_conflicts(pending_changes(spark, data_dir), processed_customers(spark, data_dir))
 
 

@@ -6,8 +6,7 @@ from landfall.customers import CUSTOMER_ID
 from landfall.operators.flatten import flatten_all_structs
 from landfall.operators.lineage import SOURCE_FILE
 from landfall.operators.messages import KEY, SENT_AT, VALUE
-from landfall.plans.inputs import FEED, MESSAGES, catch_up_run, processed_customers
-from landfall.sources.datasets import stream_table
+from landfall.plans.inputs import FEED, MESSAGES, catch_up_run, paced_stream, processed_customers
 from landfall.sources.storage import new_work_folder
 from landfall.sources.tables import FolderTable
 from landfall.sources.topics import DEFAULT_TOPIC, FolderTopic
@@ -28,7 +27,7 @@ def stream_feed_to_topic(
     folder = folder or new_work_folder(spark, "feed-to-topic")
     topic = FolderTopic(spark, f"{folder}/topics", topic_name)
     run = catch_up_run(spark, folder, data_dir, FEED)
-    publish_rows(stream_table(spark, data_dir, FEED), CUSTOMER_ID, topic, run).awaitTermination()
+    publish_rows(paced_stream(spark, data_dir, FEED), CUSTOMER_ID, topic, run).awaitTermination()
     return topic.read().select(KEY, VALUE)
 
 
@@ -58,13 +57,13 @@ def stream_topic_to_raw(spark: SparkSession, data_dir: str, folder: str | None =
     folder = folder or new_work_folder(spark, "topic-to-raw")
     warehouse = Warehouse.in_folder(spark, f"{folder}/warehouse")
     run = catch_up_run(spark, folder, data_dir, MESSAGES)
-    ingest_topic(stream_table(spark, data_dir, MESSAGES), warehouse, run).awaitTermination()
+    ingest_topic(paced_stream(spark, data_dir, MESSAGES), warehouse, run).awaitTermination()
     return flatten_all_structs(warehouse.raw.read().drop(SOURCE_FILE))
 
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The topic without producer retries and rereads."""
-    folder, messages = folder or new_work_folder(spark, "first-copies"), stream_table(spark, data_dir, MESSAGES)
+    folder, messages = folder or new_work_folder(spark, "first-copies"), paced_stream(spark, data_dir, MESSAGES)
     output = FolderTable(spark, f"{folder}/messages", messages.select(KEY, VALUE, SENT_AT).schema)
     store_first_copies(messages, output, catch_up_run(spark, folder, data_dir, MESSAGES)).awaitTermination()
     return output.read()
@@ -77,7 +76,7 @@ def stream_latest_per_key(spark: SparkSession, data_dir: str, folder: str | None
     """The latest payload of each key that no tombstone has removed."""
     folder = folder or new_work_folder(spark, "compacted-topic")
     view, run = CompactedTopic(spark, f"{folder}/view"), catch_up_run(spark, folder, data_dir, MESSAGES)
-    view.follow(stream_table(spark, data_dir, MESSAGES), run).awaitTermination()
+    view.follow(paced_stream(spark, data_dir, MESSAGES), run).awaitTermination()
     return view.read()
 
 
@@ -94,7 +93,7 @@ def stream_quality_windows(spark: SparkSession, data_dir: str, folder: str | Non
     folder = folder or new_work_folder(spark, "topic-quality")
     figures = FolderTable(spark, f"{folder}/figures", QUALITY_SCHEMA)
     run = catch_up_run(spark, folder, data_dir, MESSAGES)
-    monitor_quality(stream_table(spark, data_dir, MESSAGES), figures, run).awaitTermination()
+    monitor_quality(paced_stream(spark, data_dir, MESSAGES), figures, run).awaitTermination()
     return figures.read()
 
 
@@ -102,7 +101,7 @@ def stream_update_bursts(spark: SparkSession, data_dir: str, folder: str | None
     """Each key's messages grouped into bursts with gaps of at most 30 minutes."""
     folder = folder or new_work_folder(spark, "bursts")
     bursts, run = UpdateBursts(spark, f"{folder}/view"), catch_up_run(spark, folder, data_dir, MESSAGES)
-    bursts.follow(stream_table(spark, data_dir, MESSAGES), run).awaitTermination()
+    bursts.follow(paced_stream(spark, data_dir, MESSAGES), run).awaitTermination()
     return bursts.read()
 
 
@@ -124,7 +123,7 @@ def stream_known_customers(spark: SparkSession, data_dir: str, folder: str | Non
     """Every message tagged with whether its customer is stored and flagged as personal data."""
     folder = folder or new_work_folder(spark, "tagged-messages")
     output = FolderTable(spark, f"{folder}/messages", TAGGED_SCHEMA)
-    messages, run = stream_table(spark, data_dir, MESSAGES), catch_up_run(spark, folder, data_dir, MESSAGES)
+    messages, run = paced_stream(spark, data_dir, MESSAGES), catch_up_run(spark, folder, data_dir, MESSAGES)
     tag_known_customers(messages, processed_customers(spark, data_dir), output, run).awaitTermination()
     return output.read()
 
@@ -141,7 +140,7 @@ def stream_commit_latency(spark: SparkSession, data_dir: str, folder: str | None
     """Every message with the first commit of its customer within two hours of sending, if there was one."""
     folder = folder or new_work_folder(spark, "commit-latency")
     latency, run = CommitLatency(spark, folder), catch_up_run(spark, folder, data_dir, MESSAGES, FEED)
-    messages, feed = stream_table(spark, data_dir, MESSAGES), stream_table(spark, data_dir, FEED)
+    messages, feed = paced_stream(spark, data_dir, MESSAGES), paced_stream(spark, data_dir, FEED)
     latency.follow(messages, feed, run).awaitTermination()
     return latency.read()
 

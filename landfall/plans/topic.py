@@ -8,6 +8,7 @@ from landfall.operators.dedupe import drop_duplicates
 from landfall.operators.messages import KEY, POSITION, VALUE, to_messages
 from landfall.plans.inputs import CONTACTS, MESSAGES, processed_customers
 from landfall.reports import topic
+from landfall.session import spread
 from landfall.sources.datasets import read_table
 from landfall.sources.storage import new_work_folder, write_and_reread
 from landfall.sources.topics import DEFAULT_TOPIC, FolderTopic, to_kafka_records
@@ -54,7 +55,7 @@ FROM processed_customer_table
 
 def topic_dead_letters(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the unusable messages with their position and the reason, and return what was stored."""
-    rejected = dead_letters(read_table(spark, data_dir, MESSAGES))
+    rejected = dead_letters(spread(read_table(spark, data_dir, MESSAGES)))
     return write_and_reread(rejected, folder or new_work_folder(spark, "dead-letters"))
 
 

@@ -11,7 +11,7 @@ from landfall.operators.lineage import SOURCE_FILE
 from landfall.operators.quarantine import CORRUPT_RECORD
 from landfall.operators.sampling import sample_per_group
 from landfall.operators.validation import plainly_conforms
-from landfall.operators.xml_records import CONTENT, RECORD, RECORD_INDEX, judge_records
+from landfall.operators.xml_records import CONTENT, RECORD, RECORD_INDEX, check_records
 from landfall.operators.xml_schema import record_nodes, violation_reason
 from landfall.sources.deliveries import delivered_records, rejected_records, valid_records
 from landfall.sources.storage import materialize
@@ -28,7 +28,7 @@ def with_record_counts(details: DataFrame, files: DataFrame, xsd: Xsd) -> DataFr
         "valid_records": F.count_if(F.isnull(CORRUPT_RECORD)),
         "quarantined_records": F.count(CORRUPT_RECORD),
     }
-    per_file = judge_records(delivered_records(files, "file_id"), xsd).groupBy("file_id")
+    per_file = check_records(delivered_records(files, "file_id"), xsd).groupBy("file_id")
     counted = per_file.agg(*(count.alias(name) for name, count in counts.items()))
     return details.join(counted, "file_id", "left").fillna(0, list(counts))
 

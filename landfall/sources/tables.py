@@ -16,7 +16,7 @@ from landfall.functions.names import column, columns
 from landfall.functions.times import as_utc
 from landfall.operators.changes import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, INSERT
 from landfall.operators.joins import lookup
-from landfall.operators.merge import MergeRule, merge_frames, require_unambiguous
+from landfall.operators.merge import MergeRule, merge_frames
 from landfall.session import persisted
 from landfall.sources import storage
 
@@ -42,7 +42,7 @@ class Table(Protocol):
         """Add ``rows``, all or none."""
 
     def merge(self, source: DataFrame, rule: MergeRule, label: str | None = None) -> None:
-        """Upsert ``source``, all or none."""
+        """Upsert ``source``, all or none. Several source rows for one stored key are an error."""
 
     def changes_since(self, watermark: datetime | None) -> DataFrame:
         """The change feed from ``watermark`` on, or from the beginning."""
@@ -94,7 +94,6 @@ class FolderTable:
             return
         target = self.read()
         with persisted(source):
-            require_unambiguous(target, source, rule.keys)
             if self.partition_by is not None:
                 target = target.where(self._in_touched_partition(target, source, rule))
             self._commit(merge_frames(target, source, rule), PATCH if self.partition_by else REPLACE, label)

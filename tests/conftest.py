@@ -11,9 +11,12 @@ from tests.support.rows import read_rows
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a time zone with an odd offset, so that any reliance on UTC settings shows."""
+    """A session in a time zone with an odd offset, so that any reliance on UTC settings shows.
+
+    As on a cluster, a failed task is tried again. The JVM is tuned for many short jobs.
+    """
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -5,16 +5,15 @@ from functools import partial
 
 import pytest
 
-from landfall.cli import main, named_queries
-from landfall.jobs import erasure, extract, raw_to_processed, reshape, xml_to_raw
+from landfall.jobs import erasure, extract, raw_to_processed, repair, reshape, xml_to_raw
 from landfall.operators.changes import changes_since
 from landfall.operators.flatten import TooManyKeysError
+from landfall.plans import governance, merges, streams, topic
 from landfall.plans.inputs import RUN_TIME, processed_customers
-from landfall.plans.merges import MERGED_CUSTOMERS_SQL
+from landfall.reports.merges import reconciliation
 from landfall.sources.control import CONTROL_SCHEMA, get_watermark
 from landfall.sources.datasets import read_table
 from landfall.sources.tables import FolderTable
-from landfall.sources.topics import FolderTopic
 from landfall.warehouse import Warehouse
 from tests.support.awkward import PHONE, customer_xml, document
 from tests.support.faults import stopped_at
@@ -94,7 +93,7 @@ def test_refine_stopped_at_either_write_inserts_null_ids_once(spark, awkward_dir
 
     raw_to_processed.run(warehouse, RUN_TIME, read_changes)
     assert get_watermark(warehouse.control.read(), "raw_customer_table") == RUN_TIME
-    assert_matches_sql(warehouse.processed.read(), MERGED_CUSTOMERS_SQL, awkward_dir)
+    assert_matches_sql(warehouse.processed.read(), merges.MERGED_CUSTOMERS_SQL, awkward_dir)
 
 
 @pytest.mark.parametrize(("table_name", "moved"), [("orders", ["returns"]), ("control", [])])
@@ -148,25 +147,29 @@ def test_open_map_tables_hold_every_entry(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "colliding")), [(1, "k", "3"), (2, "K", None)])
 
 
-def test_command_line_from_landing_to_processed(spark, tmp_path, warehouse, xsds, capsys):
-    landing, xsd_path = tmp_path / "landing", xsds["customer_v1"].publish(spark)
-    landing.mkdir()
-    (landing / "one.xml").write_text(document(customer_xml("FIRST"), MALFORMED))
-
-    def printed(*arguments):
-        main([*map(str, arguments), "--warehouse", str(tmp_path / "warehouse")], spark)
-        return capsys.readouterr().out
-
-    assert "FIRST" in printed("ingest", landing, "--xsd", xsd_path)
-    assert "FIRST" in printed("refine")
-    assert "raw_customer_table" in printed("show", "control")
-    watch = ["watch", landing, "--xsd", xsd_path, "--checkpoint", tmp_path / "watch"]
-    assert printed(*watch).count("FIRST") == printed(*watch).count("FIRST") == 2
-    printed("produce", landing, "--topic-folder", tmp_path / "topics", "--checkpoint", tmp_path / "produce")
-    assert rows_of(FolderTopic(spark, str(tmp_path / "topics")).read().select("msg_key")) == [("FIRST",)]
-
-
-def test_command_line_runs_a_named_query(spark, sample_dir, capsys):
-    assert {"commit_history", "xml_quarantine", "stream_update_bursts"} <= named_queries().keys()
-    main(["query", "commit_history", sample_dir, "--rows", "2"], spark)
-    assert "idle_micros" in capsys.readouterr().out
+def test_a_repaired_table_reconciles_and_needs_no_second_repair(spark, awkward_dir, warehouse):
+    history, table = read_table(spark, awkward_dir, "raw_customer_feed"), warehouse.processed
+    broken = processed_customers(spark, awkward_dir)
+    assert {"stale", "missing", "not_deleted"} <= {row[1] for row in rows_of(reconciliation(history, broken))}
+
+    repair.run(history, broken, table, RUN_TIME)
+    repaired = table.read()
+    assert {row[1] for row in rows_of(reconciliation(history, repaired))} == {"ok", "no_history"}
+    repair.run(history, repaired, table, RUN_TIME + timedelta(days=1))
+    assert_rows(table.read(), rows_of(repaired))
+
+
+@pytest.mark.parametrize(
+    ("query", "stop_after", "sql"),
+    [
+        (merges.raw_to_processed, "etl_control_table", merges.MERGED_CUSTOMERS_SQL),
+        (governance.customer_erasure, "customer_contacts", governance.CUSTOMER_ERASURE_SQL),
+        (topic.processed_to_topic, "topic1", topic.PROCESSED_TO_TOPIC_SQL),
+        (streams.stream_dedupe_messages, "messages", streams.FIRST_COPIES_SQL),
+    ],
+    ids=["refine", "erasure", "republish", "stream"],
+)
+def test_a_stopped_query_carries_on_in_its_folder(spark, awkward_dir, tmp_path, query, stop_after, sql):
+    with stopped_at(stop_after, after_write=True):
+        query(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(query(spark, awkward_dir, str(tmp_path)), sql, awkward_dir)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.operators.dedupe import latest_by_key
+from landfall.operators.dedupe import drop_duplicates, latest_by_key
 from landfall.operators.joins import lookup, sliced_join
 from landfall.operators.merge import MergeRule, merge_frames
 from landfall.operators.sampling import sample_per_group
@@ -56,6 +56,16 @@ def test_a_lookup_in_a_stateful_stream_is_split(spark, facts, tmp_path):
     assert "skew=true" in plans[0]
 
 
+def test_copies_in_a_stream_are_thinned_out_before_the_shuffle(spark, facts, tmp_path):
+    facts.write.parquet(str(tmp_path / "facts"))
+    flat = spark.readStream.schema(facts.schema).parquet(str(tmp_path / "facts")).toDF("a.key", "a.value")
+    stream, counts = drop_duplicates(flat, ["a.key"]), []
+    query = StreamRun(str(tmp_path / "checkpoint")).start(stream, lambda batch, label: counts.append(batch.count()))
+    query.awaitTermination()
+    assert counts == [20_001]
+    assert query.lastProgress["stateOperators"][0]["customMetrics"]["numDroppedDuplicateRows"] < 10
+
+
 def test_the_pairs_of_one_large_group_are_made_by_many_tasks(spark):
     group = spark.range(2000).select(F.lit("g").alias("group"), F.lit(2000).alias("size"), "id").repartition(3)
     pairs = sliced_join(group.withColumnRenamed("id", "other"), group, on="group", group_size="size", item="id")

@@ -15,10 +15,10 @@ def delivery(sender, hour, good, bad=0):
 
 
 def test_planted_deliveries_are_flagged_for_the_right_reason_and_no_others(spark, xsds):
-    random = Random(1)
+    between = Random(1).randint
     ordinary = [
-        *(delivery("nightly", random.choice([23, 0, 1]), random.randint(8, 14), random.randint(0, 1)) for _ in range(60)),
-        *(delivery("sloppy", random.randrange(24), random.randint(40, 60), random.randint(40, 60)) for _ in range(60)),
+        *(delivery("nightly", between(23, 25) % 24, between(8, 14), between(0, 1)) for _ in range(60)),
+        *(delivery("sloppy", between(0, 23), between(40, 60), between(40, 60)) for _ in range(60)),
         *(delivery(None, 9, 2) for _ in range(20)),
         delivery("newcomer", 1, 1),
         delivery("newcomer", 13, 0, 300),
@@ -43,7 +43,8 @@ def test_planted_deliveries_are_flagged_for_the_right_reason_and_no_others(spark
 
 def test_every_file_gets_a_finite_score(spark, data_dir):
     scores = dicts_of(deliveries.ingest_anomaly_scores(spark, data_dir))
-    assert sorted(row["file_id"] for row in scores) == sorted(row["file_id"] for row in read_rows(data_dir, "xml_files"))
+    files = read_rows(data_dir, "xml_files")
+    assert sorted(row["file_id"] for row in scores) == sorted(file["file_id"] for file in files)
     assert all(math.isfinite(row["anomaly_score"]) for row in scores)
 
 

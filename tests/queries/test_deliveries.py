@@ -25,7 +25,8 @@ def counts(files):
 
 
 def test_valid_records_are_decoded(spark, data_dir):
-    expected = [(one.file["file_id"], one.index, *one.flat_values()) for one in records_in(data_dir) if not one.reason()]
+    valid = [record for record in records_in(data_dir) if not record.reason()]
+    expected = [(one.file["file_id"], one.index, *one.flat_values()) for one in valid]
     assert_rows(deliveries.valid_xml_records(spark, data_dir), expected)
 
 

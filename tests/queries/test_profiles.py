@@ -26,7 +26,8 @@ def test_nested_column_profile(spark, data_dir):
 
 
 def test_changed_customers_are_estimated_closely(spark, data_dir):
-    changes = [(str(row["_commit_timestamp"].date()), row["_CustomerID"]) for row in read_rows(data_dir, "raw_customer_feed")]
+    feed_rows = read_rows(data_dir, "raw_customer_feed")
+    changes = [(str(row["_commit_timestamp"].date()), row["_CustomerID"]) for row in feed_rows]
     report = sorted(rows_of(feed.approx_changed_customers(spark, data_dir)))
     assert [row[0] for row in report] == sorted({day for day, _ in changes})
     for today, change_rows, customers, so_far in report:
@@ -40,9 +41,9 @@ def test_changed_customers_are_estimated_closely(spark, data_dir):
 def test_default_lineage(spark, data_dir):
     started = datetime.now(UTC)
     stamped = governance.lineage_defaults(spark, data_dir)
-    rows = rows_of(stamped)
+    rows, accounts = rows_of(stamped), read_rows(data_dir, "customer_accounts")
     assert stamped.dtypes[2:] == list(LINEAGE_COLUMNS.items())
-    assert sorted(row[0] for row in rows) == sorted(row["account_id"] for row in read_rows(data_dir, "customer_accounts"))
+    assert sorted(row[0] for row in rows) == sorted(account["account_id"] for account in accounts)
     assert len({row[2:] for row in rows}) <= 1
     for *constants, inserted, updated, path in {row[2:] for row in rows}:
         assert constants == [False, "Restricted Use", None, "customer_accounts", None]

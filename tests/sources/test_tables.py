@@ -1,4 +1,5 @@
 from datetime import UTC, datetime, timedelta
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from landfall.sources.catalog import CatalogTable
 from landfall.sources.control import CONTROL_SCHEMA, get_watermark, set_watermarks
 from landfall.sources.tables import FolderTable
 from landfall.warehouse import Warehouse
+from tests.support.faults import losing_first_attempts
 from tests.support.rows import assert_rows, rows_of
 
 SCHEMA = StructType().add("id", "integer").add("day", "string").add("a.b", "string")
@@ -65,6 +67,16 @@ def test_a_failed_write_is_invisible_and_can_be_repeated(table, frame):
     assert table.read().count() == 6
 
 
+def test_lost_tasks_neither_lose_nor_repeat_rows(table, frame):
+    rows = [(number, None, "new") for number in range(10, 50)]
+    stored, measured = storage.materialize_and_measure(
+        losing_first_attempts(frame(*rows).coalesce(2)), "test", F.count("*").alias("rows")
+    )
+    assert measured == {"rows": len(rows)}
+    table.merge(losing_first_attempts(stored), RULE)
+    assert_rows(table.read(), STORED + rows)
+
+
 def test_a_merge_rewrites_only_the_partitions_that_it_touches(table, frame):
     before = table.read()
     table.merge(frame((2, "2025-03-09", "2"), (4, "2025-03-09", "4"), (9, "2025-03-09", "9")), RULE)
@@ -140,7 +152,14 @@ def test_a_delta_raw_table_is_declared_with_its_change_feed(spark):
 def test_work_folders_are_unique_and_under_the_shared_root(spark):
     first, second = (storage.new_work_folder(spark, "test") for _ in range(2))
     assert first != second
-    assert first.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+    assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = mock.Mock(**{"conf.get.return_value": None})
+    cluster.sparkContext = mock.Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage.new_work_folder(cluster, "test")
 
 
 def test_small_files_are_never_overwritten(spark, tmp_path):

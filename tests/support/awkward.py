@@ -19,7 +19,9 @@ WATERMARK = START + timedelta(hours=8)
 IDS = [None, "", "a", "A", "A ", "007", "7", "é", "😀", "～", *(f"C{number}" for number in range(30))]
 TEXTS = [None, "", " ", "Ark", "ark", "Ark ", 'a "b" \\ /', "two\nlines\t", "é", "é", "😀", "～"]
 
-ADDRESS = "<Address>1 Way</Address><City>Ulm</City><Region>BW</Region><PostalCode>89073</PostalCode><Country>DE</Country>"
+ADDRESS = (
+    "<Address>1 Way</Address><City>Ulm</City><Region>BW</Region><PostalCode>89073</PostalCode><Country>DE</Country>"
+)
 NAMES = "<CompanyName>Ark</CompanyName><ContactName>Bo</ContactName><ContactTitle>Lead</ContactTitle>"
 PHONE = "<Phone>555-0100</Phone>"
 

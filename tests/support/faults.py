@@ -1,12 +1,15 @@
-"""Making a job stop at a chosen write."""
+"""Making a job stop at a chosen write, or lose its tasks."""
 
 from contextlib import contextmanager
 from unittest import mock
 
 import pytest
+from pyspark import TaskContext
 
 from landfall.sources.tables import FolderTable
 
+_MESSAGE = "stopped by the test"
+
 
 @contextmanager
 def stopped_at(table_name, after_write=False):
@@ -18,7 +21,19 @@ def stopped_at(table_name, after_write=False):
         if after_write or not is_chosen:
             write(table, *arguments)
         if is_chosen:
-            raise OSError("stopped by the test")
+            raise OSError(_MESSAGE)
 
-    with mock.patch.object(FolderTable, "_commit", write_and_stop), pytest.raises(Exception, match="stopped by the test"):
+    with mock.patch.object(FolderTable, "_commit", write_and_stop), pytest.raises(Exception, match=_MESSAGE):
         yield
+
+
+def losing_first_attempts(df):
+    """The rows of ``df``, from tasks that each fail once after they have handed on all of them."""
+
+    def fail_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError(_MESSAGE)
+
+    packed = df.selectExpr("struct(*) AS row")
+    return packed.mapInArrow(fail_at_the_end, packed.schema).select("row.*")

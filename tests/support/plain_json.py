@@ -7,7 +7,14 @@ from decimal import Context, Decimal
 
 from tests.support.rows import read_rows
 
-TOP = {"CompanyName": str, "ContactName": str, "ContactTitle": str, "FullAddress": dict, "Phone": str, "_CustomerID": str}
+TOP = {
+    "CompanyName": str,
+    "ContactName": str,
+    "ContactTitle": str,
+    "FullAddress": dict,
+    "Phone": str,
+    "_CustomerID": str,
+}
 ADDRESS = {"Address": str, "City": str, "Country": str, "PostalCode": int, "Region": str}
 
 

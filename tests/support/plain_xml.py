@@ -32,7 +32,8 @@ class Record:
 
     def fits_next_schema(self):
         """The next schema also allows a status, and one fax and any e-mails after the phone."""
-        if self.tree is None or not re.fullmatch("((?!Fax|Email).)*Phone (Fax )?(Email )*FullAddress ", self._children()):
+        order = "((?!Fax|Email).)*Phone (Fax )?(Email )*FullAddress "
+        if self.tree is None or not re.fullmatch(order, self._children()):
             return False
         reduced = ElementTree.fromstring(self.text)
         reduced.attrib.pop("Status", None)
