@@ -47,12 +47,14 @@ def element_count(collection: Column) -> Column:
     return F.when(collection.isNotNull(), F.size(collection))
 
 
-def map_texts(function: Callable[[str], object], result_type: DataType, text: Column) -> Column:
-    """Apply a Python ``function`` to every non-null text, once per distinct text of an Arrow batch.
-
-    The function's code travels with the task, so executors need not have this package installed.
-    """
+def send_with_tasks(function: Callable) -> None:
+    """Make what ``function`` uses of its module travel with tasks, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+
+
+def map_texts(function: Callable[[str], object], result_type: DataType, text: Column) -> Column:
+    """Apply a Python ``function`` to every non-null text, once per distinct text of an Arrow batch."""
+    send_with_tasks(function)
     arrow_type = to_arrow_type(result_type)
 
     def apply(texts: pa.Array) -> pa.Array:

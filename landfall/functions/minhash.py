@@ -1,13 +1,17 @@
 """Short summaries of a text's trigrams, by which similar texts meet and dissimilar ones are told apart."""
 
 import math
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+
+from landfall.functions.expressions import send_with_tasks
 
 # Unrelated names and addresses have about this Jaccard index, from common words such as "Ltd" and "Street".
 _CHANCE_SIMILARITY = 0.1
@@ -15,8 +19,12 @@ _STRANGERS_PER_BAND = 10
 _MIN_ROWS = 4
 _SEED = 1
 
-_PRINT = StructType().add("trigrams", "long").add("low", "long").add("high", "long")
-_SKETCH = StructType().add("buckets", ArrayType(LongType())).add("fingerprint", _PRINT)
+# A fingerprint is the number of a text's trigrams and 256 bits, of which each trigram flips one.
+_WORDS = [f"bits_{word}" for word in range(4)]
+_FINGERPRINT = StructType([StructField(name, LongType()) for name in ("size", *_WORDS)])
+
+_LONGS = ArrayType(LongType())
+_SKETCH = StructType().add("trigrams", _LONGS).add("buckets", _LONGS).add("fingerprint", _FINGERPRINT)
 
 
 class Banding(NamedTuple):
@@ -35,51 +43,61 @@ class Banding(NamedTuple):
 
 
 def trigram_sketch(text: Column, banding: Banding) -> Column:
-    """A struct of ``buckets``, one per band, and a ``fingerprint``, for a ``text`` of three code points or more.
+    """A struct of the distinct ``trigrams`` as numbers, ``buckets`` (one per band) and a ``fingerprint``.
 
-    A whole Arrow batch is hashed at a time, which is far faster than a hundred array functions per row.
+    ``text`` has three code points or more. A whole Arrow batch is hashed at a time, which is far faster than a
+    hundred array functions per row.
     """
-    multipliers = np.random.default_rng(_SEED).integers(2**63, size=(banding.bands, banding.rows), dtype=np.uint64)
-    multipliers = multipliers * np.uint64(2) + np.uint64(1)
-
-    def scramble(values: np.ndarray) -> np.ndarray:
-        for multiplier in multipliers[0, :2]:
-            values = (values ^ (values >> np.uint64(31))) * multiplier
-        return values ^ (values >> np.uint64(31))
-
-    def hashed_trigrams(strings: list[str], ends: np.ndarray) -> np.ndarray:
-        points = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        # Three code points of 21 bits fit in one integer. The last two of a text start no trigram.
-        packed = (points << np.uint64(42)) | (np.roll(points, -1) << np.uint64(21)) | np.roll(points, -2)
-        return scramble(np.delete(packed, np.concatenate([ends - 2, ends - 1])))
-
-    def buckets(grams: np.ndarray, starts: np.ndarray) -> pa.Array:
-        keys = np.zeros((len(multipliers), len(starts)), np.uint64)
-        for key, band in zip(keys, multipliers, strict=True):
-            for multiplier in band:
-                key[:] = scramble(key + np.minimum.reduceat(grams * multiplier, starts))
-        offsets = np.arange(len(starts) + 1, dtype=np.int32) * len(keys)
-        return pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
-
-    def bitmaps(grams: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
-        bits, is_high = np.uint64(1) << (grams & np.uint64(63)), (grams & np.uint64(64)) > 0
-        return [np.bitwise_or.reduceat(bits * half, starts).view(np.int64) for half in (~is_high, is_high)]
+    numbers = np.random.default_rng(_SEED).integers(2**63, size=(banding.bands, banding.rows), dtype=np.uint64)
 
     def sketch(texts: pa.Array) -> pa.Array:
-        strings = texts.to_pylist()
-        counts = np.array([len(string) - 2 for string in strings], dtype=np.int64)
-        grams, starts = hashed_trigrams(strings, np.cumsum(counts + 2)), np.cumsum(counts) - counts
-        fingerprints = pa.StructArray.from_arrays([counts, *bitmaps(grams, starts)], _PRINT.names)
-        return pa.StructArray.from_arrays([buckets(grams, starts), fingerprints], _SKETCH.names)
+        return _sketches(texts, multipliers=numbers * 2 + 1)
 
+    send_with_tasks(sketch)
     return F.arrow_udf(sketch, _SKETCH)(text)
 
 
 def may_be_similar(one: Column, other: Column, threshold: float) -> Column:
     """False if two fingerprints prove that the Jaccard index of their texts is below ``threshold``.
 
-    Each trigram sets one of 128 bits, so a bit that differs stands for a trigram that only one text has
-    (Sandes et al., "Bitmap Filter", 2020).
+    Every bit that differs stands for a trigram that only one text has (Sandes et al., "Bitmap Filter", 2020).
     """
-    unshared = F.bit_count(one.low.bitwiseXOR(other.low)) + F.bit_count(one.high.bitwiseXOR(other.high))
-    return unshared <= F.ceil((one.trigrams + other.trigrams) * ((1 - threshold) / (1 + threshold)))
+    unshared = sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in _WORDS)
+    return unshared <= (one["size"] + other["size"]) * ((1 - threshold) / (1 + threshold) + 1e-9)
+
+
+def _sketches(texts: pa.Array, multipliers: np.ndarray) -> pa.Array:
+    owners, trigrams = _distinct_trigrams(texts.to_pylist())
+    bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
+    starts, scramble = bounds[:-1], partial(_scramble, multipliers=multipliers[0, :2])
+    hashes = scramble(trigrams)
+
+    buckets = np.zeros((len(multipliers), len(texts)), np.uint64)
+    for bucket, band in zip(buckets, multipliers, strict=True):
+        for multiplier in band:
+            bucket[:] = scramble(bucket + np.minimum.reduceat(hashes * multiplier, starts))
+
+    bits, words = np.uint64(1) << (hashes & 63), (hashes >> 6) % len(_WORDS)
+    bitmap = [np.bitwise_xor.reduceat(bits * (words == word), starts).view(np.int64) for word in range(len(_WORDS))]
+
+    fields = [
+        pa.ListArray.from_arrays(bounds, trigrams.view(np.int64)),
+        pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(buckets), buckets.T.ravel().view(np.int64)),
+        pa.StructArray.from_arrays([np.diff(bounds), *bitmap], _FINGERPRINT.names),
+    ]
+    return pa.StructArray.from_arrays(fields, _SKETCH.names)
+
+
+def _distinct_trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The place of the text and the number of each of its trigrams: three code points of 21 bits, side by side."""
+    owners = np.repeat(np.arange(len(texts)), list(map(len, texts)))
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    runs = pd.DataFrame({"owner": owners[2:], "trigram": points[:-2] << 42 | points[1:-1] << 21 | points[2:]})
+    distinct = runs[owners[:-2] == owners[2:]].drop_duplicates()
+    return distinct["owner"].to_numpy(), distinct["trigram"].to_numpy()
+
+
+def _scramble(values: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+    for multiplier in multipliers:
+        values = (values ^ (values >> 31)) * multiplier
+    return values ^ (values >> 31)

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from landfall.functions.expressions import computed_once
 from landfall.functions.minhash import Banding, may_be_similar, trigram_sketch
-from landfall.functions.text import jaccard, trigrams
+from landfall.functions.text import jaccard
 from landfall.operators.joins import lookup, sliced_join
 from landfall.sources.storage import materialize, materialize_and_measure
 
 MISS_RATE = 0.01
-CROWDED_BUCKET = 1000
+
+# From about this size, splitting a bucket costs less than comparing its fingerprints.
+CROWDED_BUCKET = 2500
 
 _SIDES = ("left", "right")
 
@@ -61,9 +63,7 @@ def _split_by_rare_trigrams(entries: DataFrame, texts: DataFrame, threshold: flo
     A partner shares at least ``threshold`` of a text's trigrams, so the rarest shared one is among the first
     ``1 - threshold`` of them, plus one, in both texts (Chaudhuri et al., 2006). So no pair is lost.
     """
-    grams = texts.join(entries.select("text_id"), "text_id", "left_semi").select(
-        "text_id", F.explode(trigrams(F.col("text"))).alias("gram")
-    )
+    grams = _among(texts, entries.select("text_id")).select("text_id", F.explode("sketch.trigrams").alias("gram"))
     grams = materialize(grams, "trigrams")
     of_text = Window.partitionBy("text_id")
     total = F.count("*").over(of_text)
@@ -88,14 +88,20 @@ def _candidates(shared: DataFrame, threshold: float) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    pairs = candidates
+    pairs = materialize(candidates, "candidates")
+    involved = _among(texts, pairs.select(F.explode(F.array("left_text", "right_text"))))
+    details = involved.select("text_id", "text", "copies", "sketch.trigrams")
     for side in _SIDES:
-        details = texts.select("text_id", "text", "copies").toDF(f"{side}_text", side, f"{side}_copies")
-        pairs = lookup(pairs, details, [f"{side}_text"], "inner")
-    similarity = computed_once(jaccard(trigrams(F.col("left")), trigrams(F.col("right")))).alias("similarity")
+        text_id = f"{side}_text"
+        pairs = lookup(pairs, details.toDF(text_id, side, f"{side}_copies", f"{side}_grams"), [text_id], "inner")
+    similarity = computed_once(jaccard(F.col("left_grams"), F.col("right_grams"))).alias("similarity")
     return pairs.select(*_SIDES, "left_copies", "right_copies", similarity).where(F.col("similarity") >= threshold)
 
 
+def _among(texts: DataFrame, text_ids: DataFrame) -> DataFrame:
+    return texts.join(text_ids.toDF("text_id").distinct(), "text_id", "left_semi")
+
+
 def _pairs_of_ids(text_pairs: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame:
     repeated = texts.select("text", "copies").where("copies > 1")
     pairs = text_pairs.union(repeated.select("text", "text", "copies", "copies", F.lit(1.0)))

@@ -179,7 +179,8 @@ class FolderTable:
     def _in_touched_partition(self, target: DataFrame, source: DataFrame, rule: MergeRule) -> Column:
         """A filter that prunes untouched partitions. Finding them reads only the target's key columns."""
         partition = column(self.partition_by)
-        matched = lookup(target, source.select(columns(rule.keys)).distinct(), rule.keys, "left_semi")
+        stored = target.select(columns({*rule.keys, self.partition_by})).distinct()
+        matched = lookup(stored, source.select(columns(rule.keys)).distinct(), rule.keys, "left_semi")
         arriving = source.select(partition if rule.inserts(self.partition_by) else F.lit(None))
         values = [row[0] for row in matched.select(partition).union(arriving).distinct().collect()]
         return partition.isin(values) | (partition.isNull() & F.lit(None in values))

@@ -68,7 +68,7 @@ class CommitLatency:
             old_commits = self._commits.table.read().where(F.col(_COMMITTED_AT).between(*nearby))
             old_messages = self._matches.table.read().where(F.col(SENT_AT).between(*nearby)).select(*_MESSAGE)
             new_commits = events.where(F.isnotnull(_COMMITTED_AT)).select(KEY, _COMMITTED_AT)
-            new_messages = events.where(F.isnotnull(SENT_AT)).select(*_MESSAGE)
+            new_messages = events.where(F.isnotnull(SENT_AT)).select(*_MESSAGE).distinct()
 
             found = self._match(new_messages, new_commits.union(old_commits))
             found_late = self._match(old_messages, new_commits).where(F.isnotnull(_COMMITTED_AT))
