@@ -49,12 +49,12 @@ def run(
 
 
 def _receipt(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], requests: DataFrame) -> DataFrame:
-    erased = lookup(stacked_ids(before), requests, [CUSTOMER_ID], "left_semi")
+    customers = rows_per_key(stacked_ids(before), [TABLE_NAME, CUSTOMER_ID], "rows_before")
+    marked = lookup(customers, requests.withColumn("customers_erased", F.lit(1)), [CUSTOMER_ID])
     parts = [
         requests.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(before))).alias(TABLE_NAME)),
-        stacked_ids(before).select(TABLE_NAME, F.lit(1).alias("rows_before")),
+        marked.withColumn("rows_erased", F.col("rows_before") * F.col("customers_erased")),
         stacked_ids(after).select(TABLE_NAME, F.lit(1).alias("rows_after")),
-        rows_per_key(erased, [TABLE_NAME, CUSTOMER_ID], "rows_erased").withColumn("customers_erased", F.lit(1)),
     ]
     counted = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     return counted.groupBy(TABLE_NAME).agg(*(F.zeroifnull(F.sum(figure)).alias(figure) for figure in _FIGURES))

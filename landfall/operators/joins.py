@@ -20,19 +20,20 @@ def lookup(
     """Join ``facts``, which may have hot keys, to a ``dimension`` that has few rows per key.
 
     Adaptive execution broadcasts the dimension if its measured size is small, and otherwise splits each
-    oversized partition of ``facts`` over many tasks. It can split only when both sides come straight out of a
-    shuffle, which is not so for a dimension that was just aggregated on the join key. Joining on a computed
-    copy of the dimension's key gives it a shuffle of its own.
+    oversized partition of ``facts`` over many tasks. It does not split a join that shares its shuffle with an
+    aggregation on the same key, before or after. Joining on computed copies of the keys keeps the shuffles apart.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``. Null keys match nothing.
         condition: what a pair must satisfy besides equal keys.
     """
+
+    def copy_of(name: str) -> Column:
+        return F.greatest(column(name), column(name))
+
     copies = {name: f"__lookup_key_{place}" for place, name in enumerate(on)}
-    rekeyed = dimension.withColumns(
-        {copy: F.greatest(column(name), column(name)) for name, copy in copies.items()}
-    ).drop(*on)
-    matches = [column(name) == F.col(copy) for name, copy in copies.items()]
+    rekeyed = dimension.withColumns({copy: copy_of(name) for name, copy in copies.items()}).drop(*on)
+    matches = [copy_of(name) == F.col(copy) for name, copy in copies.items()]
     if condition is not None:
         matches.append(condition)
     return facts.join(rekeyed, matches, how).drop(*copies.values())

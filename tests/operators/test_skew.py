@@ -39,6 +39,12 @@ def test_a_lookup_in_a_fresh_aggregate_is_split(facts, how):
     assert "skew=true" in executed_plan(lookup(facts, counts, ["key"], how))
 
 
+def test_a_lookup_before_an_aggregate_on_the_same_key_is_split(spark, facts):
+    wanted = spark.range(1000).toDF("key")
+    assert "skew=true" not in executed_plan(facts.join(wanted, "key").groupBy("key").agg(F.max("value")))
+    assert "skew=true" in executed_plan(lookup(facts, wanted, ["key"], "inner").groupBy("key").agg(F.max("value")))
+
+
 def test_a_merge_into_a_hot_key_is_split(facts):
     source = facts.dropDuplicates(["key"])
     assert "skew=true" in executed_plan(merge_frames(facts, source, MergeRule(["key"], ["value"])))
