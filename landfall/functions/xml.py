@@ -18,7 +18,7 @@ SPACE = r"[ \t\r\n]"
 FORBIDDEN = "".join(rf"\x{code:02x}" for code in range(32) if chr(code) not in WHITE_SPACE) + r"\ufffe-\uffff"
 KNOWN_ESCAPE = "(?:amp|lt|gt|quot|apos|#[1-9][0-9]{2,3});"
 
-# A value follows a tag or an attribute's opening quote, and ends before the next tag or quote.
+# A value follows a tag's ">" or an attribute's opening quote, captured as group 1, up to the next tag or quote.
 _VALUE_START = f"[>\"'](?<=>|=.)(?<=(.)){SPACE}*+"
 _VALUE_END = f"{SPACE}*+(?=[<\"'])"
 
@@ -63,7 +63,7 @@ def outline(record: Column) -> Column:
     ``text``        its decoded and trimmed value; empty if it has child elements
     ``is_nested``   whether it has child elements or attributes
     ``follows``     the location of the element just before it under its parent
-    ``occurrence``  the how-manieth of its name it is under its parent, from 1
+    ``occurrence``  its number among those of its name under its parent, from 1
     ``is_first``    true for exactly one node of each path in the record
     ==============  ===========================================================
 

@@ -14,13 +14,7 @@ from landfall.session import persisted, side_by_side, spread
 from landfall.sources.storage import write_and_reread
 
 _KEY_REPORT = pa.schema(
-    {
-        "column_name": pa.string(),
-        "column_position": pa.int32(),
-        "collides": pa.bool_(),
-        "rows": pa.int64(),
-        "filled": pa.int64(),
-    }
+    {"column_name": "string", "column_position": "int32", "collides": "bool", "rows": "int64", "filled": "int64"}
 )
 
 
@@ -62,8 +56,9 @@ def spread_open_map(
     }
     side_by_side(spark, lambda table: tables[table].write.parquet(f"{folder}/{table}"), tables)
 
-    stored, report = _filled_cells(spark.read.parquet(f"{folder}/wide")), []
+    stored = _filled_cells(spark.read.parquet(f"{folder}/wide"))
     positions = {name: place for place, name in enumerate(stored)}
+    report = []
     for key, rows, filled in counts:
         name = map_column + KEY_SEPARATOR + key
         figures = (None, True, rows, filled) if key in colliding else (positions[name], False, rows, stored[name])

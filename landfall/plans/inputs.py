@@ -31,7 +31,7 @@ FIRST_LOAD = "first-load"
 
 # A stream that catches up on a large table does so in batches, so that a stop costs one of them and not all.
 _BATCH_BYTES_PER_CORE = 1 << 30
-_MAX_PARTITIONS_PER_CORE = 8
+_BYTES_PER_PARTITION = 128 << 20
 
 
 def processed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +60,8 @@ def paced_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def catch_up_run(spark: SparkSession, folder: str, data_dir: str, *tables: str) -> StreamRun:
-    """A run that stops at the end of ``tables``, with one state partition per core, or several if they are large."""
+    """A run that stops at the end of ``tables``, with a shuffle as wide as the cluster or one batch asks."""
     cores = spark.sparkContext.defaultParallelism
     size = sum(storage.size_in_bytes(spark, table_path(data_dir, name)) for name in tables)
-    batch_size = min(size, _BATCH_BYTES_PER_CORE * cores)
-    partitions = max(cores, batch_size * _MAX_PARTITIONS_PER_CORE // _BATCH_BYTES_PER_CORE)
+    partitions = max(cores, min(size, _BATCH_BYTES_PER_CORE * cores) // _BYTES_PER_PARTITION)
     return StreamRun(f"{folder}/checkpoint", settings={"spark.sql.shuffle.partitions": str(partitions)})

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
-from landfall.customers import CUSTOMER_ID
+from landfall.customers import CUSTOMER_ID, MAX_POSTAL_CODE, RECORD_SCHEMA
 from landfall.functions.times import micros, micros_between
 from landfall.operators.merge import MergeRule
 from landfall.operators.messages import KEY, RECEIVED_AT, SENT_AT, VALUE, once_each
-from landfall.operators.payloads import has_string_member
+from landfall.operators.payloads import has_string_member, plainly_fits
 from landfall.sources.tables import Table
 from landfall.streaming.runner import StreamRun
 
@@ -37,9 +37,11 @@ def hourly_quality(messages: DataFrame, late_after: timedelta = LATE_AFTER) -> D
 
     Payloads are reduced to flags before anything is shuffled. Works on a batch or a stream.
     """
+    payload = F.col(VALUE)
+    is_readable = plainly_fits(payload, RECORD_SCHEMA, MAX_POSTAL_CODE) | has_string_member(payload, CUSTOMER_ID)
     flags = {
-        "tombstones": F.isnull(VALUE),
-        "unreadable": F.isnotnull(VALUE) & ~has_string_member(F.col(VALUE), CUSTOMER_ID),
+        "tombstones": payload.isNull(),
+        "unreadable": payload.isNotNull() & ~is_readable,
         "keyless": F.isnull(KEY),
         "late": micros_between(SENT_AT, RECEIVED_AT) > micros(late_after),
     }

@@ -45,6 +45,12 @@ def test_columns_keep_their_order_and_dates_stay_text(table):
     assert_rows(table.read(), STORED)
 
 
+def test_partition_values_may_hold_any_character(table, frame):
+    rows = [(5, "a/b\nc %20=d", "five")]
+    table.merge(frame(*rows), RULE)
+    assert_rows(table.read(), STORED + rows)
+
+
 def test_a_labelled_write_happens_once(table, frame):
     for _ in range(2):
         table.append(frame((5, "2025-03-01", "five")), label="batch-1")
