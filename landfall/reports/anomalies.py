@@ -5,11 +5,13 @@ become the norm. Every signal is a z-score, the number of usual deviations by wh
 
 * size: the length of the document, too small or too large, on a logarithmic scale;
 * timing: how far the time of day lies from the sender's usual one, on a clock face where 23:00 is next to 0:00;
+* lateness: how long after the day in its path, if that names one as ``yyyy-MM-dd``, the file landed;
 * rejects: how far the rejected records exceed what the sender's rate explains for a file of that size.
 """
 
 import math
 from datetime import timedelta
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,41 +21,48 @@ from landfall.functions.times import micros
 from landfall.operators.joins import lookup
 from landfall.operators.xml_records import CONTENT
 from landfall.reports.deliveries import with_record_counts
-from landfall.sources.storage import materialize
+from landfall.sources.storage import materialize, write_and_reread
 from landfall.sources.xsd import Xsd
 
 THRESHOLD = 3.5
 MIN_HISTORY = 5
 
-# The quartiles of a normal distribution lie this many standard deviations apart.
-_QUARTILE_SPAN = 1.349
-
-# Even a sender whose files are all alike may vary by a quarter in size and by half an hour in time, and may
-# have one record in a hundred rejected.
+# Even a sender whose files are all alike may vary by a quarter in size, by half an hour in time of day and by a
+# quarter of a day in lateness, and may have one record in a hundred rejected.
 _MIN_SIZE_SPREAD = math.log(1.25)
 _MIN_CLOCK_SPREAD = math.tau / 48
+_MIN_DELAY_SPREAD = 0.25
 _MIN_REJECT_RATE = 0.01
 
 
-def score_deliveries(
-    files: DataFrame, xsd: Xsd, threshold: float = THRESHOLD, min_history: int = MIN_HISTORY
-) -> DataFrame:
-    """One row per file with its three scores, their greatest as ``anomaly_score``, and the verdict.
+def learn_and_score(files: DataFrame, xsd: Xsd, folder: str) -> DataFrame:
+    """Learn the senders' habits from ``files``, save them as the table ``folder``, and score those same files."""
+    facts = materialize(_file_facts(files, xsd), "delivery-facts")
+    return _scored(facts, write_and_reread(_habits(facts), folder), THRESHOLD)
+
 
-    ``main_signal`` names the score that flagged a file. A sender with fewer than ``min_history`` files has no
-    habits yet: its files are scored but not flagged. Files without a sender are judged as one group.
+def score_deliveries(files: DataFrame, xsd: Xsd, folder: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Score new ``files`` against the habits that :func:`learn_and_score` saved in ``folder``.
+
+    Each file gets its four scores and their greatest as ``anomaly_score``. From ``threshold`` on it ``is_anomaly``,
+    and ``main_signal`` says why. A sender with fewer than ``MIN_HISTORY`` earlier files has no habits yet, and is
+    never flagged. Files without a sender count as one sender's.
     """
-    facts = materialize(_file_facts(files, xsd), "delivery-facts")
+    return _scored(_file_facts(files, xsd), files.sparkSession.read.parquet(folder), threshold)
+
+
+def _scored(facts: DataFrame, habits: DataFrame, threshold: float) -> DataFrame:
     scores = {
-        "size": F.abs(F.col("log_size") - F.col("usual_log_size")) / F.col("size_spread"),
+        "size": F.abs(F.col("log_size") - F.col("usual_log_size")) / F.col("log_size_spread"),
         "timing": F.acos(F.cos(F.col("clock_angle") - F.col("usual_clock_angle"))) / F.col("clock_spread"),
+        "lateness": F.greatest((F.col("delay") - F.col("usual_delay")) / F.col("delay_spread"), F.lit(0.0)),
         "rejects": _excess_rejects(F.col("quarantined_records"), F.col("records"), F.col("usual_reject_rate")),
     }
     scores = {name: F.round(score, 4) for name, score in scores.items()}
     worst = F.greatest(*scores.values())
-    flagged = (worst >= threshold) & (F.col("sender_files") >= min_history)
+    flagged = (F.zeroifnull("sender_files") >= MIN_HISTORY) & (worst >= threshold)
     main_signal = first_label(**{name: score == worst for name, score in scores.items()})
-    return lookup(facts, _habits(facts), ["group"]).select(
+    return lookup(facts, habits, ["group"]).select(
         "file_id",
         "sender",
         "landed_at",
@@ -69,12 +78,15 @@ def score_deliveries(
 
 def _file_facts(files: DataFrame, xsd: Xsd) -> DataFrame:
     size = F.zeroifnull(F.octet_length(CONTENT)).cast("bigint")
+    landed_days = F.unix_micros("landed_at") / micros(timedelta(days=1))
+    named_day = F.regexp_substr("file_path", F.lit(r"\d{4}-\d\d-\d\d")).try_cast("date")
     details = files.select(
         "file_id",
         "sender",
         "landed_at",
         F.struct("sender").alias("group"),
-        (F.unix_micros("landed_at") / micros(timedelta(days=1)) % 1 * math.tau).alias("clock_angle"),
+        (landed_days % 1 * math.tau).alias("clock_angle"),
+        (landed_days - F.unix_date(named_day)).alias("delay"),
         size.alias("size_bytes"),
         F.log1p(size).alias("log_size"),
     )
@@ -83,20 +95,28 @@ def _file_facts(files: DataFrame, xsd: Xsd) -> DataFrame:
 
 def _habits(facts: DataFrame) -> DataFrame:
     """One row per sender. One that delivers at all hours gets so wide a clock spread that no time stands out."""
-    quartiles = F.percentile_approx("log_size", [0.25, 0.5, 0.75])
     sine, cosine = F.avg(F.sin("clock_angle")), F.avg(F.cos("clock_angle"))
     circular_deviation = F.sqrt(2 * F.abs(F.log(F.greatest(F.hypot(sine, cosine), F.lit(1e-9)))))
     reject_rate = F.avg(F.try_divide("quarantined_records", "records"))
     return facts.groupBy("group").agg(
         F.count("*").alias("sender_files"),
-        quartiles[1].alias("usual_log_size"),
-        F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN, F.lit(_MIN_SIZE_SPREAD)).alias("size_spread"),
+        *_median_and_spread("log_size", (0.25, 0.75), _MIN_SIZE_SPREAD),
+        # Delays have a long tail on the late side only, so that is where their spread is measured.
+        *_median_and_spread("delay", (0.5, 0.95), _MIN_DELAY_SPREAD),
         F.atan2(sine, cosine).alias("usual_clock_angle"),
         F.greatest(circular_deviation, F.lit(_MIN_CLOCK_SPREAD)).alias("clock_spread"),
         F.greatest(reject_rate, F.lit(_MIN_REJECT_RATE)).alias("usual_reject_rate"),
     )
 
 
+def _median_and_spread(name: str, shares: tuple[float, float], least_spread: float) -> list[Column]:
+    """A column's median, and the deviation of a normal distribution whose quantiles at ``shares`` are as far apart."""
+    quantiles = F.percentile_approx(name, [0.5, *shares])
+    low, high = map(NormalDist().inv_cdf, shares)
+    spread = F.greatest((quantiles[2] - quantiles[1]) / (high - low), F.lit(least_spread))
+    return [quantiles[0].alias(f"usual_{name}"), spread.alias(f"{name}_spread")]
+
+
 def _excess_rejects(rejected: Column, records: Column, usual_rate: Column) -> Column:
     """The root of the binomial deviance, which is close to a z-score even for files of a few records."""
 

@@ -5,16 +5,31 @@ from datetime import UTC, datetime, timedelta
 from random import Random
 
 from landfall.plans import deliveries
-from landfall.reports.anomalies import score_deliveries
+from landfall.reports.anomalies import learn_and_score, score_deliveries
 from tests.support.awkward import customer_xml, document
 from tests.support.rows import dicts_of, read_rows, rows_of
 
 
 def delivery(sender, hour, good, bad=0):
+    """A file that lands ``hour`` hours after the start of the day in its path."""
     return sender, hour, document(*[customer_xml()] * good, *[customer_xml(PostalCode="x")] * bad)
 
 
-def test_planted_deliveries_are_flagged_for_the_right_reason_and_no_others(spark, xsds):
+def as_files(spark, delivered):
+    days = [datetime(2025, 1, 1, tzinfo=UTC) + timedelta(days=number) for number in range(len(delivered))]
+    rows = [
+        (file_id, f"in/{days[file_id].date()}/a.xml", sender, days[file_id] + timedelta(hours=hour), content)
+        for file_id, (sender, hour, content) in enumerate(delivered)
+    ]
+    schema = "file_id long, file_path string, sender string, landed_at timestamp, content string"
+    return spark.createDataFrame(rows, schema)
+
+
+def flagged(scores):
+    return sorted(rows_of(scores.where("is_anomaly").select("file_id", "main_signal")))
+
+
+def test_planted_deliveries_are_flagged_for_the_right_reason_and_no_others(spark, xsds, tmp_path):
     between = Random(1).randint
     ordinary = [
         *(delivery("nightly", between(23, 25) % 24, between(8, 14), between(0, 1)) for _ in range(60)),
@@ -28,17 +43,16 @@ def test_planted_deliveries_are_flagged_for_the_right_reason_and_no_others(spark
         ("size", ("sloppy", 5, None)),
         ("size", delivery(None, 9, 60)),
         ("timing", delivery("nightly", 13, 11)),
+        ("lateness", delivery("sloppy", 80, 50, 50)),
         ("rejects", delivery("nightly", 0, 2, 9)),
     ]
-    start = datetime(2025, 1, 1, tzinfo=UTC)
-    rows = [
-        (file_id, sender, start + timedelta(days=file_id, hours=hour), content)
-        for file_id, (sender, hour, content) in enumerate([file for _, file in planted] + ordinary)
-    ]
-    files = spark.createDataFrame(rows, "file_id long, sender string, landed_at timestamp, content string")
-    scores = score_deliveries(files, xsds["customer_v1"])
-    flagged = rows_of(scores.where("is_anomaly").select("file_id", "main_signal"))
-    assert sorted(flagged) == list(enumerate(signal for signal, _ in planted))
+    expected, xsd = list(enumerate(signal for signal, _ in planted)), xsds["customer_v1"]
+    unusual = [file for _, file in planted]
+    assert flagged(learn_and_score(as_files(spark, unusual + ordinary), xsd, str(tmp_path / "all"))) == expected
+
+    learn_and_score(as_files(spark, ordinary), xsd, str(tmp_path / "earlier"))
+    arriving = as_files(spark, [*unusual, delivery("nightly", 0, 10), delivery("stranger", 3, 0, 50)])
+    assert flagged(score_deliveries(arriving, xsd, str(tmp_path / "earlier"))) == expected
 
 
 def test_every_file_gets_a_finite_score(spark, data_dir):
