@@ -140,6 +140,15 @@ def test_catalog_tables_are_created_and_appended_to(spark, frame, tmp_path):
         table.merge(frame(*STORED), RULE)
 
 
+def test_a_catalog_merge_resolves_all_its_names(spark, frame):
+    CatalogTable(spark, "default.merged", SCHEMA, "day", "parquet").create()
+    taken_for_delta = CatalogTable(spark, "default.merged", SCHEMA, "day")
+    with pytest.raises(Exception, match="UNRESOLVED_COLUMN"):
+        taken_for_delta.merge(frame(*STORED), MergeRule(keys=["id"], update=["absent"]))
+    with pytest.raises(Exception, match="does not support MERGE INTO"):
+        taken_for_delta.merge(frame(*STORED), RULE)
+
+
 def test_a_warehouse_creates_its_tables_in_a_database(spark):
     spark.sql("CREATE DATABASE sales")
     warehouse = Warehouse.in_catalog(spark, "sales", provider="parquet")
