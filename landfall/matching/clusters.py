@@ -28,10 +28,11 @@ def customer_clusters(processed: DataFrame) -> DataFrame:
 
     followers = connected_components(links).toDF(CUSTOMER_ID, "cluster_id")
     sizes = followers.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    labelled = (
+    members = followers.union(sizes.select("cluster_id", "cluster_id"))
+    return (
         customers.select(CUSTOMER_ID)
         .distinct()
-        .join(followers, CUSTOMER_ID, "left")
+        .join(lookup(members, sizes, ["cluster_id"], "inner"), CUSTOMER_ID, "left")
         .withColumn("cluster_id", F.coalesce("cluster_id", CUSTOMER_ID))
+        .fillna({"cluster_size": 1})
     )
-    return lookup(labelled, sizes, ["cluster_id"]).fillna({"cluster_size": 1})

@@ -25,8 +25,8 @@ RECORD_INDEX = "record_index"
 KEEP_BAD_RECORDS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD}
 
 
-def split_records(documents: DataFrame, row_tag: str, keep_unfinished: bool = False) -> DataFrame:
-    """Replace each document's ``content`` by one row per record: ``record_index`` and the exact ``record``.
+def record_texts(content: Column, row_tag: str, keep_unfinished: bool = False) -> Column:
+    """An array with the exact text of each record in the document ``content``.
 
     A record runs from a ``row_tag`` start tag through the next end tag, whatever surrounds it, so the
     finished records of a broken document are kept. With ``keep_unfinished``, so is the rest of a document from
@@ -34,8 +34,14 @@ def split_records(documents: DataFrame, row_tag: str, keep_unfinished: bool = Fa
     """
     start, end = f"<{re.escape(row_tag)}(?:{SPACE}|>)", f"</{re.escape(row_tag)}{SPACE}*>"
     # The second branch consumes an unfinished tail at once, which keeps the search linear.
-    found = F.regexp_extract_all(CONTENT, F.lit(f"(?s)({start}.*?{end})|{start}.*"), 0 if keep_unfinished else 1)
-    return documents.select("*", F.posexplode(F.array_remove(found, "")).alias(RECORD_INDEX, RECORD)).drop(CONTENT)
+    found = F.regexp_extract_all(content, F.lit(f"(?s)({start}.*?{end})|{start}.*"), 0 if keep_unfinished else 1)
+    return F.array_remove(found, "")
+
+
+def split_records(documents: DataFrame, row_tag: str, keep_unfinished: bool = False) -> DataFrame:
+    """Replace each ``content`` by a row per one of its :func:`record_texts`: ``record_index`` and ``record``."""
+    texts = record_texts(F.col(CONTENT), row_tag, keep_unfinished)
+    return documents.select("*", F.posexplode(texts).alias(RECORD_INDEX, RECORD)).drop(CONTENT)
 
 
 def check_records(records: DataFrame, xsd: Xsd) -> DataFrame:

@@ -20,7 +20,7 @@ from landfall.functions.expressions import first_label
 from landfall.functions.times import micros
 from landfall.operators.joins import lookup
 from landfall.operators.xml_records import CONTENT
-from landfall.reports.deliveries import with_record_counts
+from landfall.reports.deliveries import describe_files
 from landfall.sources.storage import materialize, write_and_reread
 from landfall.sources.xsd import Xsd
 
@@ -80,8 +80,9 @@ def _file_facts(files: DataFrame, xsd: Xsd) -> DataFrame:
     size = F.zeroifnull(F.octet_length(CONTENT)).cast("bigint")
     landed_days = F.unix_micros("landed_at") / micros(timedelta(days=1))
     named_day = F.regexp_substr("file_path", F.lit(r"\d{4}-\d\d-\d\d")).try_cast("date")
-    details = files.select(
-        "file_id",
+    return describe_files(
+        files,
+        xsd,
         "sender",
         "landed_at",
         F.struct("sender").alias("group"),
@@ -90,7 +91,6 @@ def _file_facts(files: DataFrame, xsd: Xsd) -> DataFrame:
         size.alias("size_bytes"),
         F.log1p(size).alias("log_size"),
     )
-    return with_record_counts(details, files, xsd)
 
 
 def _habits(facts: DataFrame) -> DataFrame:

@@ -2,18 +2,20 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from landfall.customers import CUSTOMER_ID, ROOT_TAG, ROW_TAG
 from landfall.functions.expressions import first_label
 from landfall.functions.xml import WHITE_SPACE, outline, shape
 from landfall.operators.joins import lookup
 from landfall.operators.lineage import SOURCE_FILE
-from landfall.operators.quarantine import CORRUPT_RECORD
+from landfall.operators.quarantine import CORRUPT_RECORD, split_valid
 from landfall.operators.sampling import sample_per_group
 from landfall.operators.validation import plainly_conforms
-from landfall.operators.xml_records import CONTENT, RECORD, RECORD_INDEX, check_records
+from landfall.operators.xml_records import CONTENT, RECORD, RECORD_INDEX, check_records, parse_records, record_texts
 from landfall.operators.xml_schema import record_nodes, violation_reason
-from landfall.sources.deliveries import delivered_records, rejected_records, valid_records
+from landfall.session import spread
+from landfall.sources.deliveries import delivered_records, rejected_records
 from landfall.sources.storage import materialize
 from landfall.sources.xsd import Xsd
 
@@ -21,16 +23,22 @@ from landfall.sources.xsd import Xsd
 _CUSTOMER_REASONS = {"missing_attribute": "missing_id", "bad_unsigned_int": "bad_postal_code"}
 
 
-def with_record_counts(details: DataFrame, files: DataFrame, xsd: Xsd) -> DataFrame:
-    """Add ``records``, ``valid_records`` and ``quarantined_records`` to ``details``, a row per ``file_id``."""
-    counts = {
-        "records": F.count("*"),
-        "valid_records": F.count_if(F.isnull(CORRUPT_RECORD)),
-        "quarantined_records": F.count(CORRUPT_RECORD),
-    }
-    per_file = check_records(delivered_records(files, "file_id"), xsd).groupBy("file_id")
-    counted = per_file.agg(*(count.alias(name) for name, count in counts.items()))
-    return details.join(counted, "file_id", "left").fillna(0, list(counts))
+def describe_files(files: DataFrame, xsd: Xsd, *details: Column | str) -> DataFrame:
+    """Each ``file_id`` with its ``details`` and its ``records``, ``valid_records`` and ``quarantined_records``.
+
+    The documents are read once for all of these.
+    """
+    described = spread(files).select("file_id", *details, CONTENT)
+    records = described.withColumn(RECORD, F.explode_outer(record_texts(F.col(CONTENT), ROW_TAG)))
+    return (
+        check_records(records, xsd)
+        .groupBy(described.drop(CONTENT).columns)
+        .agg(
+            F.count(RECORD).alias("records"),
+            (F.count(RECORD) - F.count(CORRUPT_RECORD)).alias("valid_records"),
+            F.count(CORRUPT_RECORD).alias("quarantined_records"),
+        )
+    )
 
 
 def file_audit(files: DataFrame, xsd: Xsd) -> DataFrame:
@@ -45,12 +53,10 @@ def file_audit(files: DataFrame, xsd: Xsd) -> DataFrame:
         cut_off=~trimmed.endswith(f"</{ROOT_TAG}>"),
         otherwise="complete",
     )
-    details = files.select(
-        "file_id", "file_path", "landed_at", state.alias("file_state"), F.sha2(CONTENT, 256).alias("digest")
-    )
-    details = materialize(details, "file-digests")
-    originals = details.groupBy("digest").agg(F.min(_arrival()).file_id.alias("original"))
-    audited = with_record_counts(lookup(details, originals, ["digest"]), files, xsd)
+    details = "file_path", "landed_at", state.alias("file_state"), F.sha2(CONTENT, 256).alias("digest")
+    described = materialize(describe_files(files, xsd, *details), "file-details")
+    originals = described.groupBy("digest").agg(F.min(_arrival()).file_id.alias("original"))
+    audited = lookup(described, originals, ["digest"])
     return audited.withColumn("copy_of", F.nullif("original", "file_id")).drop("landed_at", "digest", "original")
 
 
@@ -89,7 +95,8 @@ def schema_drift(files: DataFrame, xsd: Xsd) -> DataFrame:
 
 def source_trace(files: DataFrame, xsd: Xsd) -> DataFrame:
     """Each customer among the valid records, with the files that first and last delivered it."""
-    valid = valid_records(files, xsd, "file_id", "file_path", "landed_at")
+    records = delivered_records(files, "file_id", "file_path", "landed_at")
+    valid = split_valid(parse_records(records, StructType().add(CUSTOMER_ID, "string"), xsd)).verified
     per_file = valid.groupBy(CUSTOMER_ID, "landed_at", "file_id", "file_path").count()
     first, last = F.min(_arrival("file_path")), F.max(_arrival("file_path"))
     return per_file.groupBy(CUSTOMER_ID).agg(

@@ -11,11 +11,13 @@ from landfall.operators.lineage import Classification
 def lineage_audit(processed: DataFrame) -> DataFrame:
     """Rows, customers and dates per combination of lineage values, and whether it is complete and allowed."""
     allowed = F.col("meta_data_classification").isin([level.value for level in Classification])
+    # The least and greatest of a text would force a sort of all rows; those of a date do not.
+    day = F.col(PARTITION_DATE).cast("date")
     return processed.groupBy(*STORED_LINEAGE).agg(
         F.count("*").alias("row_count"),
         F.count_distinct(CUSTOMER_ID).alias("customers"),
-        F.min(PARTITION_DATE).alias("first_date"),
-        F.max(PARTITION_DATE).alias("last_date"),
+        F.min(day).cast("string").alias("first_date"),
+        F.max(day).cast("string").alias("last_date"),
         allowed.eqNullSafe(True).alias("classification_ok"),
         (~any_of(map(F.isnull, STORED_LINEAGE))).alias("lineage_complete"),
     )
