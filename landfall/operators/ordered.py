@@ -48,10 +48,10 @@ def over_earlier_rows(
 ) -> DataFrame:
     """Add ``results``, each aggregated over the rows of the same key at a lower ``position``.
 
-    ``position`` is an integer that is unique within a key, and no key is null. Positions are cut into blocks
-    of ``block_size`` that are processed apart. Only one summary row per block passes through a window over
-    the whole key, to tell each block what came before it. That step is left out if all positions are known to
-    lie within a ``span`` that fits in one block.
+    ``position`` is a counter, such as an offset or a version, that is unique within a key; no key is null.
+    Positions are cut into blocks of ``block_size`` that are processed apart. Only one summary row per block passes
+    through a window over the whole key, to tell each block what came before it. That step is left out if all
+    positions are known to lie within a ``span`` that fits in one block.
     """
 
     def before(partition: Sequence[Column], order: Column) -> WindowSpec:

@@ -13,9 +13,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from landfall.functions.times import instant
 
 
+def work_folder(spark: SparkSession, name: str) -> str:
+    """The path of the folder ``name`` under the shared folder named by ``spark.checkpoint.dir``."""
+    return f"{_shared_root(spark).rstrip('/')}/landfall/{name}"
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new, unique folder under the shared folder named by ``spark.checkpoint.dir``."""
-    return f"{_shared_root(spark).rstrip('/')}/landfall/{purpose}-{uuid.uuid4().hex}"
+    """The path of a :func:`work_folder` that nothing has used yet."""
+    return work_folder(spark, f"{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """XML Schemas: fetching one, handing it to executors, and listing what it declares."""
 
 import math
+import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -92,9 +93,13 @@ class Xsd:
         return cls(row.xsd)
 
     def publish(self, spark: SparkSession) -> str:
-        """Write the schema to shared storage, where every executor can load it, and return the path."""
-        path = f"{storage.new_work_folder(spark, 'xsd')}/record.xsd"
-        storage.write_text(spark, path, self.text)
+        """Put the schema on shared storage, where every executor can load it, and return the path.
+
+        Executors keep each path's schema for good, so a stream that asks for every batch gets the same path.
+        """
+        path = f"{storage.work_folder(spark, self._folder_name)}/record.xsd"
+        if storage.modified_at(spark, path) is None:
+            storage.write_text(spark, path, self.text)
         return path
 
     @property
@@ -121,6 +126,10 @@ class Xsd:
             raise ValueError(f"The schema does not declare the element {row_tag!r}")
         return list(self._declared_in([record]))
 
+    @cached_property
+    def _folder_name(self) -> str:
+        return f"xsd-{uuid.uuid4().hex}"
+
     @cached_property
     def _root(self) -> Element:
         return fromstring(self.text)

@@ -8,10 +8,13 @@ from pyspark.sql.types import StructType
 from landfall.customers import CUSTOMER_ID, PARTITION_DATE
 from landfall.operators.joins import lookup
 from landfall.operators.messages import KEY, OFFSET, PARTITION, once_each
-from landfall.sources.storage import materialize
+from landfall.session import persisted
+from landfall.sources.storage import materialize_and_measure
 from landfall.sources.tables import Table
 from landfall.streaming.runner import StreamRun, in_session
 
+SMALL_BYTES = 32 << 20
+
 TAGGED_SCHEMA = (
     StructType()
     .add(PARTITION, "long")
@@ -23,21 +26,33 @@ TAGGED_SCHEMA = (
 )
 
 
-def tag_known_customers(messages: DataFrame, processed: DataFrame, output: Table, run: StreamRun) -> StreamingQuery:
+def tag_known_customers(
+    messages: DataFrame, processed: DataFrame, output: Table, run: StreamRun, small_bytes: int = SMALL_BYTES
+) -> StreamingQuery:
     """Append each message to ``output`` once, with whether its key is stored, since when, and if it is personal.
 
-    A customer counts as personal data unless every stored row says otherwise. ``processed`` is summarised
-    once per start, not once per batch.
+    A customer counts as personal data unless every stored row says otherwise. ``processed`` is summarised once
+    per start. If its keys exceed ``small_bytes`` and a batch's do not, those are broadcast to pick out their
+    customers, so that a small batch does not shuffle a large summary.
     """
     summary = processed.groupBy(F.col(CUSTOMER_ID).alias(KEY)).agg(
         F.lit(True).alias("known"),
         F.min(PARTITION_DATE).alias("first_date"),
         F.bool_or(F.coalesce("meta_pii_flag", F.lit(True))).alias("pii"),
     )
-    stored = materialize(summary, "known-customers")
-
-    def tag(batch: DataFrame, label: str) -> None:
-        tagged = lookup(in_session(batch, stored.sparkSession), stored, [KEY])
-        output.append(tagged.fillna({"known": False}), label)
-
-    return run.start(once_each(messages, KEY), tag)
+    key_bytes = F.zeroifnull(F.sum(F.octet_length(KEY))).alias("key_bytes")
+    stored, measured = materialize_and_measure(summary, "known-customers", key_bytes)
+
+    def tag(batch: DataFrame, customers: DataFrame, label: str) -> None:
+        output.append(lookup(batch, customers, [KEY]).fillna({"known": False}), label)
+
+    def handle(batch: DataFrame, label: str) -> None:
+        batch = in_session(batch, stored.sparkSession)
+        if measured["key_bytes"] <= small_bytes:
+            tag(batch, stored, label)
+            return
+        with persisted(batch):
+            picked = stored.join(F.broadcast(batch.select(KEY).distinct()), KEY, "left_semi")
+            tag(batch, picked if batch.agg(key_bytes).first()[0] <= small_bytes else stored, label)
+
+    return run.start(once_each(messages, KEY), handle)

@@ -21,7 +21,7 @@ from landfall.streaming.ingest import ingest_topic, ingest_xml, store_first_copi
 from landfall.streaming.latency import CommitLatency
 from landfall.streaming.publish import publish_rows, publish_xml
 from landfall.streaming.quality import QUALITY_SCHEMA, monitor_quality
-from landfall.streaming.routing import TAGGED_SCHEMA, tag_known_customers
+from landfall.streaming.routing import SMALL_BYTES, TAGGED_SCHEMA, tag_known_customers
 from landfall.streaming.runner import StreamRun
 from landfall.streaming.views import FoldedView
 from landfall.warehouse import Warehouse
@@ -111,9 +111,12 @@ def test_update_bursts(spark, trickle, awkward_dir):
     assert_matches_sql(bursts.read(), streams.UPDATE_BURSTS_SQL, awkward_dir)
 
 
-def test_tagged_messages(spark, trickle, awkward_dir):
+@pytest.mark.parametrize("small_bytes", [0, 2000, SMALL_BYTES], ids=["both large", "small batches", "small table"])
+def test_tagged_messages(spark, trickle, awkward_dir, small_bytes):
     output, processed = FolderTable(spark, trickle.output, TAGGED_SCHEMA), processed_customers(spark, awkward_dir)
-    trickle.feed(lambda: tag_known_customers(trickle.stream(MESSAGES), processed, output, trickle.run))
+    silent = spark.range(1000).selectExpr("concat('silent-', id) AS _CustomerID")
+    customers = processed.unionByName(silent, allowMissingColumns=True)
+    trickle.feed(lambda: tag_known_customers(trickle.stream(MESSAGES), customers, output, trickle.run, small_bytes))
     assert_matches_sql(output.read(), streams.TAGGED_MESSAGES_SQL, awkward_dir)
 
 

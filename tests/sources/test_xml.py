@@ -90,6 +90,12 @@ def test_a_shipped_schema_is_found_by_its_name(spark, tmp_path, xsds):
     assert_rows(records.select("_CustomerID", "_corrupt_record"), [("good", None), (None, WITH_FAX)])
 
 
+def test_a_schema_is_published_once(spark, xsds):
+    xsd = xsds["customer_v1"]
+    assert xsd.publish(spark) == xsd.publish(spark) != xsds["customer_v2"].publish(spark)
+    assert Xsd.from_file(spark, xsd.publish(spark)) == xsd
+
+
 def test_many_start_tags_without_an_end_tag_are_no_records(spark):
     documents = spark.createDataFrame([(customer_xml() + "<Customer >" * 200_000,)], "content string")
     assert_rows(split_records(documents, "Customer"), [(0, customer_xml())])
