@@ -21,7 +21,11 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_bytes_per_trigger: int | None = None
 ) -> DataFrame:
     """The table ``name`` as a stream of its files, oldest first, at a bounded rate if one is given."""
-    path = table_path(data_dir, name)
+    return stream_parquet(spark, table_path(data_dir, name), max_bytes_per_trigger)
+
+
+def stream_parquet(spark: SparkSession, path: str, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet file, or a folder of them, as a stream."""
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_bytes_per_trigger is not None:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)

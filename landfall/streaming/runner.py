@@ -14,7 +14,7 @@ from landfall.sources import storage
 
 # No job here drops late rows, so state never expires. RocksDB keeps it on disk rather than on the heap, and
 # with a changelog each batch uploads only what it changed.
-_STATE_SETTINGS = {
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -58,7 +58,7 @@ class StreamRun:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        with scoped_settings(spark, {**_STATE_SETTINGS, **self.settings}):
+        with scoped_settings(spark, {**STATE_SETTINGS, **self.settings}):
             return writer.outputMode("update").foreachBatch(handle).start()
 
 
