@@ -1,5 +1,7 @@
 """Named queries: each applies one operator, with its production settings, to a whole table in ``data_dir``."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +9,22 @@ from landfall.llm.corpus import in_fold
 from landfall.llm.exact_dedup import find_exact_duplicates
 from landfall.llm.language_id import identify_languages, train_language_model
 from landfall.llm.line_dedup import apply_keep_bitmaps, keep_bitmaps
+from landfall.llm.lm_scoring import score_texts, train_maxent
 from landfall.llm.mixing import cyclic_weights, document_sizes, mix_sources
+from landfall.llm.near_dedup import find_near_duplicates
+from landfall.llm.neighbours import build_index
+from landfall.llm.packing import cut_pieces, pack_pieces, pool_count
+from landfall.llm.quality import score_quality, train_quality_model
+from landfall.llm.shingles import Similarity
 from landfall.sources.datasets import read_table, table_path
 
 DOCUMENTS = "documents"
+EMBEDDINGS = "embeddings"
+LABELS = "labels"
 
 SOURCE_WEIGHTS = (3, 1, 2)
+TOKENIZER = "byte_bpe_50k.json"
+END_ID = 2
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +82,40 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
 FROM judged GROUP BY doc_id
 """
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where 85% of shared three-word shingles link two documents."""
+    return find_near_duplicates(read_table(spark, data_dir, DOCUMENTS), Similarity(words=3, percent=85))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document, by a model that has not seen the held-out fifth."""
+    docs, held_out = read_table(spark, data_dir, DOCUMENTS), in_fold(5, 1)
+    model = train_maxent(docs.where(~held_out))
+    counts = "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings to each one whose id is divisible by 100."""
+    embeddings = read_table(spark, data_dir, EMBEDDINGS)
+    return build_index(embeddings).search(embeddings.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens."""
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    return pack_pieces(cut_pieces(docs, tokenizer_file(), END_ID).drop("token_ids"), pool_count(docs))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of each document, by a classifier that has not seen the labels of the held-out third."""
+    docs, held_out = read_table(spark, data_dir, DOCUMENTS), in_fold(3, 1)
+    model = train_quality_model(docs, read_table(spark, data_dir, LABELS).where(~held_out))
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def tokenizer_file(folder: str | None = None) -> str:
+    """The tokenizer in ``folder``, by default in the one that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
