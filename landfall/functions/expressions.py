@@ -52,14 +52,15 @@ def send_with_tasks(function: Callable) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
 
 
-def map_texts(function: Callable[[str], object], result_type: DataType, text: Column) -> Column:
-    """Apply a Python ``function`` to every non-null text, once per distinct text of an Arrow batch."""
+def map_texts(function: Callable[..., object], result_type: DataType, text: Column, *arguments: object) -> Column:
+    """Call a Python ``function`` with every non-null text and ``arguments``, once per distinct text of a batch."""
     send_with_tasks(function)
     arrow_type = to_arrow_type(result_type)
 
     def apply(texts: pa.Array) -> pa.Array:
         encoded = texts.dictionary_encode()
-        return pa.array(list(map(function, encoded.dictionary.to_pylist())), arrow_type).take(encoded.indices)
+        results = [function(one, *arguments) for one in encoded.dictionary.to_pylist()]
+        return pa.array(results, arrow_type).take(encoded.indices)
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, result_type)(text)

@@ -1,22 +1,20 @@
 """Strict JSON. Spark's own readers forgive single quotes and trailing text; a gatekeeper must not."""
 
-import json
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from landfall.functions import json_text
 from landfall.functions.expressions import let, map_texts
 
-_LEAF = StructType([StructField(name, StringType()) for name in ("path", "positions", "json_type", "leaf_value")])
+LEAF = StructType([StructField(name, StringType()) for name in ("path", "positions", "json_type", "leaf_value")])
 
 _COMPACT = {"ignoreNullFields": "true", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"}
 
 _MEMBERS = "map<string, variant>"
 
-# A number with a longer exponent stays as written: ten bytes must not expand into a gigabyte of zeros.
-_MAX_EXPONENT_DIGITS = 4
+# Spark's parser gives up at 1,000 levels or digits, and at very long names. No shorter text can reach a limit.
+_SHORTEST_AT_A_LIMIT = 1000
 
 
 def compact_json(value: Column) -> Column:
@@ -24,6 +22,16 @@ def compact_json(value: Column) -> Column:
     return F.to_json(value, _COMPACT)
 
 
+def within_limits(text: Column, levels: int) -> Column:
+    """``text``, or a stand-in where it is a valid object that Spark's parser refuses for its size.
+
+    The stand-in has the same members and kinds of value down to ``levels``. Only long texts that were refused go to
+    Python. Make the result a column of its own before the functions below read it.
+    """
+    refused = F.when((F.length(text) >= _SHORTEST_AT_A_LIMIT) & object_members(text).isNull(), text)
+    return F.coalesce(map_texts(json_text.skeleton, StringType(), refused, levels), text)
+
+
 def object_members(text: Column) -> Column:
     """The members of ``text`` as a map of variants, or null unless it is exactly one strict JSON object."""
     return _strictly_get(text, "", _MEMBERS)
@@ -60,9 +68,10 @@ def json_leaves(text: Column) -> Column:
     ``path`` joins member names with ``.`` and marks each array with ``[]``. ``positions`` lists the places in
     those arrays. ``leaf_value`` is the scalar as text, numbers in exact plain decimals.
 
-    Built-in functions descend one level per step, so any depth in a single pass needs Python.
+    Built-in functions descend one level per step, so any depth in a single pass needs Python. Keep it for payloads
+    whose shape is not known.
     """
-    return map_texts(_leaves, ArrayType(_LEAF), text)
+    return map_texts(json_text.leaves, ArrayType(LEAF), text)
 
 
 def _strictly_get(text: Column, path: str, data_type: str) -> Column:
@@ -79,58 +88,3 @@ def _strictly_get(text: Column, path: str, data_type: str) -> Column:
         return F.when(is_whole, F.try_variant_get(items, f"$[0]{path}", data_type))
 
     return let(sealed, unseal)
-
-
-def _leaves(text: str) -> list[tuple] | None:
-    try:
-        document = json.loads(text, parse_int=_integer, parse_float=_fraction, parse_constant=_refuse)
-    except (ValueError, RecursionError):
-        return None
-    if not isinstance(document, dict):
-        return None
-    leaves, unvisited = [], [(name, "", value) for name, value in document.items()]
-    while unvisited:
-        path, places, value = unvisited.pop()
-        if isinstance(value, str):
-            leaves.append((path, places, "string", value))
-        elif value and isinstance(value, dict):
-            unvisited += [(f"{path}.{name}", places, member) for name, member in value.items()]
-        elif value and isinstance(value, list):
-            unvisited += [(f"{path}[]", f"{places},{place}".lstrip(","), item) for place, item in enumerate(value)]
-        else:
-            leaves.append((path, places, *_type_and_text(value)))
-    return [tuple(map(_storable, leaf)) for leaf in leaves] if "\\u" in text else leaves
-
-
-def _type_and_text(leaf: object) -> tuple[str, str | None]:
-    match leaf:
-        case ("number", str()):
-            return leaf
-        case bool():
-            return "boolean", "true" if leaf else "false"
-        case list():
-            return "array", None
-        case dict():
-            return "object", None
-        case _:
-            return "null", None
-
-
-def _integer(literal: str) -> tuple[str, str]:
-    return "number", "0" if literal == "-0" else literal
-
-
-def _fraction(literal: str) -> tuple[str, str]:
-    if len(literal.lower().partition("e")[2].lstrip("+-0")) > _MAX_EXPONENT_DIGITS:
-        return "number", literal
-    plain = format(Decimal(literal) or Decimal(0), "f")
-    return "number", plain.rstrip("0").rstrip(".") if "." in plain else plain
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _storable(text: str | None) -> str | None:
-    """JSON can escape half a surrogate pair, which UTF-8 cannot hold; it becomes ``?``, as in Spark."""
-    return text and text.encode(errors="replace").decode()

@@ -7,7 +7,7 @@ from landfall.customers import CUSTOMER_ID, MAX_POSTAL_CODE, RECORD_SCHEMA
 from landfall.functions.expressions import computed_once
 from landfall.operators.lineage import SOURCE_FILE
 from landfall.operators.messages import KEY, POSITION, VALUE, once_each
-from landfall.operators.payloads import rejection_reason
+from landfall.operators.payloads import parsable, rejection_reason
 from landfall.session import persisted
 from landfall.warehouse import Warehouse
 
@@ -30,5 +30,6 @@ def dead_letters(messages: DataFrame) -> DataFrame:
 
 def _judged(messages: DataFrame) -> DataFrame:
     with_payload = messages.where(F.isnotnull(VALUE)).select(*POSITION, KEY, VALUE)
-    reason = rejection_reason(F.col(VALUE), RECORD_SCHEMA, CUSTOMER_ID, MAX_POSTAL_CODE)
-    return with_payload.withColumn("reason", computed_once(reason))
+    prepared = with_payload.withColumn("parsable", parsable(F.col(VALUE), RECORD_SCHEMA))
+    reason = rejection_reason(F.col("parsable"), RECORD_SCHEMA, CUSTOMER_ID, MAX_POSTAL_CODE)
+    return prepared.withColumn("reason", computed_once(reason)).drop("parsable")

@@ -9,18 +9,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
 from landfall.functions import json
-from landfall.functions.expressions import any_of, first_label, let
+from landfall.functions.expressions import any_of, computed_once, first_label, let
 from landfall.functions.text import digits_up_to
 
 _CONTROL_CHARACTERS = "".join(rf"\x{code:02x}" for code in range(32))
 _STRING = rf'"(?:[^"\\{_CONTROL_CHARACTERS}]++|\\["\\nrt])*+"'
 
 
+def parsable(payload: Column, schema: StructType) -> Column:
+    """What to judge in place of ``payload``, so that no limit of the parser passes for a verdict.
+
+    The result must stand at the top level of a ``select`` or ``withColumn``.
+    """
+    return computed_once(json.within_limits(payload, _levels(schema)))
+
+
+def declared_leaves(payload: Column, schema: StructType) -> Column:
+    """The same as :func:`json.json_leaves`, with built-in functions, for a payload that :func:`plainly_fits`."""
+
+    def leaves(value: Column, data_type: DataType, path: list[str]) -> list[Column]:
+        if isinstance(data_type, StructType):
+            return [leaf for one in data_type for leaf in leaves(value[one.name], one.dataType, [*path, one.name])]
+        kind = "string" if isinstance(data_type, StringType) else "number"
+        return [F.struct(F.lit(".".join(path)), F.lit(""), F.lit(kind), value).cast(json.LEAF)]
+
+    return let(F.from_json(payload, schema), lambda record: F.array(*leaves(record, schema, [])))
+
+
 def rejection_reason(payload: Column, schema: StructType, id_member: str, max_integer: int) -> Column:
     """The first way in which ``payload`` differs from ``schema``; null if it fits exactly or is null.
 
     In order: ``not_object``, ``missing_id``, ``undeclared``, ``missing_member`` and ``bad_value``. JSON null
-    counts as missing, and integers run from 0 to ``max_integer``.
+    counts as missing, and integers run from 0 to ``max_integer``. Make the payload :func:`parsable` first.
     """
 
     def judge(members: Column) -> Column:
@@ -45,6 +65,10 @@ def has_string_member(payload: Column, name: str) -> Column:
     return json.is_string(json.object_member(payload, name))
 
 
+def _levels(data_type: DataType) -> int:
+    return 1 + max(_levels(field.dataType) for field in data_type) if isinstance(data_type, StructType) else 0
+
+
 def _compact_pattern(data_type: DataType, max_integer: int) -> str:
     match data_type:
         case StringType():

@@ -8,7 +8,7 @@ from landfall.functions.json import json_leaves
 from landfall.functions.times import micros_between, utc_date
 from landfall.operators.messages import OFFSET, PARTITION, POSITION, RECEIVED_AT, SENT_AT, VALUE, once_each
 from landfall.operators.ordered import over_earlier_rows, running_max
-from landfall.operators.payloads import plainly_fits
+from landfall.operators.payloads import declared_leaves, plainly_fits
 
 _LAG_QUANTILES = {"p50_lag": 0.5, "p95_lag": 0.95, "p99_lag": 0.99}
 
@@ -53,9 +53,15 @@ def delivery_lag(messages: DataFrame) -> DataFrame:
 
 
 def payload_leaves(messages: DataFrame) -> DataFrame:
-    """One row per message and leaf of its payload, for payloads that are a JSON object of any shape."""
-    payloads = once_each(messages.where(F.isnotnull(VALUE)), VALUE)
-    return payloads.select(*POSITION, F.inline_outer(json_leaves(F.col(VALUE)))).where(F.isnotnull("path"))
+    """One row per message and leaf of its payload, for payloads that are a JSON object of any shape.
+
+    Ordinary customer records are taken apart by built-in functions. Only the other payloads go to Python.
+    """
+    payload = F.col(VALUE)
+    is_ordinary = plainly_fits(payload, RECORD_SCHEMA, MAX_POSTAL_CODE)
+    ordinary, odd = (once_each(messages.where(kind), VALUE) for kind in (is_ordinary, ~is_ordinary))
+    odd_leaves = odd.select(*POSITION, F.inline_outer(json_leaves(payload))).where(F.isnotnull("path"))
+    return ordinary.select(*POSITION, F.inline(declared_leaves(payload, RECORD_SCHEMA))).union(odd_leaves)
 
 
 def payload_drift(messages: DataFrame) -> DataFrame:
