@@ -46,7 +46,7 @@ def score_deliveries(files: DataFrame, xsd: Xsd, folder: str, threshold: float =
 
     Each file gets its four scores and their greatest as ``anomaly_score``. From ``threshold`` on it ``is_anomaly``,
     and ``main_signal`` says why. A sender with fewer than ``MIN_HISTORY`` earlier files has no habits yet, and is
-    never flagged. Files without a sender count as one sender's.
+    held to those of all senders together. Files without a sender count as one sender's.
     """
     return _scored(_file_facts(files, xsd), files.sparkSession.read.parquet(folder), threshold)
 
@@ -60,9 +60,9 @@ def _scored(facts: DataFrame, habits: DataFrame, threshold: float) -> DataFrame:
     }
     scores = {name: F.round(score, 4) for name, score in scores.items()}
     worst = F.greatest(*scores.values())
-    flagged = (F.zeroifnull("sender_files") >= MIN_HISTORY) & (worst >= threshold)
+    flagged = worst >= threshold
     main_signal = first_label(**{name: score == worst for name, score in scores.items()})
-    return lookup(facts, habits, ["group"]).select(
+    return _with_habits(facts, habits).select(
         "file_id",
         "sender",
         "landed_at",
@@ -76,6 +76,13 @@ def _scored(facts: DataFrame, habits: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _with_habits(facts: DataFrame, habits: DataFrame) -> DataFrame:
+    """Give each file the habits of its sender, and where those are not known, the habits of all senders."""
+    common = habits.where(F.isnull("group")).drop("group").first()
+    own = lookup(facts, habits.where(F.col("sender_files") >= MIN_HISTORY), ["group"])
+    return own.fillna({name: value for name, value in common.asDict().items() if value is not None}) if common else own
+
+
 def _file_facts(files: DataFrame, xsd: Xsd) -> DataFrame:
     size = F.zeroifnull(F.octet_length(CONTENT)).cast("bigint")
     landed_days = F.unix_micros("landed_at") / micros(timedelta(days=1))
@@ -94,11 +101,14 @@ def _file_facts(files: DataFrame, xsd: Xsd) -> DataFrame:
 
 
 def _habits(facts: DataFrame) -> DataFrame:
-    """One row per sender. One that delivers at all hours gets so wide a clock spread that no time stands out."""
+    """One row per sender, and one with a null ``group`` for all senders together.
+
+    A sender that delivers at all hours gets so wide a clock spread that no time stands out.
+    """
     sine, cosine = F.avg(F.sin("clock_angle")), F.avg(F.cos("clock_angle"))
     circular_deviation = F.sqrt(2 * F.abs(F.log(F.greatest(F.hypot(sine, cosine), F.lit(1e-9)))))
     reject_rate = F.avg(F.try_divide("quarantined_records", "records"))
-    return facts.groupBy("group").agg(
+    return facts.rollup("group").agg(
         F.count("*").alias("sender_files"),
         *_median_and_spread("log_size", (0.25, 0.75), _MIN_SIZE_SPREAD),
         # Delays have a long tail on the late side only, so that is where their spread is measured.

@@ -36,7 +36,6 @@ def test_planted_deliveries_are_flagged_for_the_right_reason_and_no_others(spark
         *(delivery("sloppy", between(0, 23), between(40, 60), between(40, 60)) for _ in range(60)),
         *(delivery(None, 9, 2) for _ in range(20)),
         delivery("newcomer", 1, 1),
-        delivery("newcomer", 13, 0, 300),
     ]
     planted = [
         ("size", delivery("nightly", 0, 200)),
@@ -45,13 +44,15 @@ def test_planted_deliveries_are_flagged_for_the_right_reason_and_no_others(spark
         ("timing", delivery("nightly", 13, 11)),
         ("lateness", delivery("sloppy", 80, 50, 50)),
         ("rejects", delivery("nightly", 0, 2, 9)),
+        ("rejects", delivery("newcomer", 13, 0, 300)),
+        ("rejects", delivery("stranger", 3, 0, 50)),
     ]
     expected, xsd = list(enumerate(signal for signal, _ in planted)), xsds["customer_v1"]
     unusual = [file for _, file in planted]
     assert flagged(learn_and_score(as_files(spark, unusual + ordinary), xsd, str(tmp_path / "all"))) == expected
 
     learn_and_score(as_files(spark, ordinary), xsd, str(tmp_path / "earlier"))
-    arriving = as_files(spark, [*unusual, delivery("nightly", 0, 10), delivery("stranger", 3, 0, 50)])
+    arriving = as_files(spark, [*unusual, delivery("nightly", 0, 10), delivery("stranger", 3, 50)])
     assert flagged(score_deliveries(arriving, xsd, str(tmp_path / "earlier"))) == expected
 
 
