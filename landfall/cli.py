@@ -14,7 +14,7 @@ from landfall.jobs import onboarding, raw_to_processed, republish, xml_to_raw
 from landfall.plans import deliveries, duplicates, extracts, feed, governance, merges, nested, streams, topic
 from landfall.session import build_session
 from landfall.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
-from landfall.sources.xml import read_records, stream_records
+from landfall.sources.xml import read_records, stream_documents
 from landfall.sources.xsd import Xsd
 from landfall.streaming.ingest import ingest_topic, ingest_xml
 from landfall.streaming.publish import publish_xml
@@ -25,8 +25,11 @@ _QUERY_MODULES = (deliveries, feed, merges, extracts, nested, governance, topic,
 
 # The optional arguments that a named query may have.
 _QUERY_OPTIONS = {
-    "folder": "where to store the output; give a stopped run's folder to carry on",
-    "topic_name": "the topic to publish to",
+    "folder": {"help": "where to store the output; give a stopped run's folder to carry on"},
+    "topic_name": {"help": "the topic to publish to"},
+    "max_keys": {"type": int, "help": "the most map keys that may become columns"},
+    "batch_bytes": {"type": int, "help": "the most bytes of input files in one batch"},
+    "restore_time": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless it names a zone"},
 }
 
 
@@ -58,8 +61,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Like ingest, as a stream that loads each landed file once."""
     warehouse, xsd = _warehouse(spark, options), Xsd.from_file(spark, options.xsd)
-    records = stream_records(spark, options.landing, ROW_TAG, options.batch_size)
-    ingest_xml(records, xsd, warehouse, _stream_run(options)).awaitTermination()
+    ingest_xml(_landing_stream(spark, options), xsd, warehouse, _stream_run(options)).awaitTermination()
     return warehouse.raw.read()
 
 
@@ -73,7 +75,7 @@ def _replay(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _produce(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Publish landed XML records to a topic, and show those that had to be quarantined."""
     quarantine, run = _warehouse(spark, options).quarantine, _stream_run(options)
-    publish_xml(options.landing, _topic(spark, options), quarantine, run, options.batch_size).awaitTermination()
+    publish_xml(_landing_stream(spark, options), _topic(spark, options), quarantine, run).awaitTermination()
     return quarantine.read()
 
 
@@ -101,7 +103,7 @@ def _republish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _onboard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Infer the schema of unknown XML files, and store their records as one flat table."""
-    return onboarding.run(read_records(spark, options.landing, options.row_tag), options.folder)
+    return onboarding.run(read_records(spark, options.landing, options.row_tag, options.split_files), options.folder)
 
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -127,6 +129,10 @@ def _topic(spark: SparkSession, options: argparse.Namespace) -> Topic:
     return FolderTopic(spark, options.topic_folder, options.topic)
 
 
+def _landing_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return stream_documents(spark, options.landing, ROW_TAG, options.split_files, options.batch_size)
+
+
 def _stream_run(options: argparse.Namespace) -> StreamRun:
     return StreamRun(options.checkpoint, options.interval)
 
@@ -138,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     where.add_argument("--warehouse", help="folder of the Parquet tables")
     where.add_argument("--database", help="catalog database of the Delta tables")
     landing.add_argument("landing", help="folder of XML files")
+    landing.add_argument("--split-files", action="store_true", help="share each very large file among many tasks")
     xsd.add_argument("--xsd", required=True, help="XML Schema of one record")
     stream.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress")
     stream.add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'")
@@ -157,7 +164,6 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = command(_ingest, landing, xsd, tables, shown)
     ingest.add_argument("--label", help="name of this delivery; a second run with it loads nothing")
-    ingest.add_argument("--split-files", action="store_true", help="share each very large file among many tasks")
 
     command(_watch, landing, xsd, tables, stream, shown)
 
@@ -192,9 +198,9 @@ def _add_named_queries(parser: argparse.ArgumentParser, shown: argparse.Argument
         subparser = names.add_parser(name, parents=[shown], **_help(query))
         subparser.set_defaults(query=query)
         subparser.add_argument("data_dir", help="folder of the input tables")
-        for option, purpose in _QUERY_OPTIONS.items():
+        for option, details in _QUERY_OPTIONS.items():
             if option in inspect.signature(query).parameters:
-                subparser.add_argument("--" + option.replace("_", "-"), default=argparse.SUPPRESS, help=purpose)
+                subparser.add_argument("--" + option.replace("_", "-"), default=argparse.SUPPRESS, **details)
 
 
 def _help(function: Callable) -> dict[str, str]:

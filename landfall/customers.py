@@ -70,8 +70,9 @@ STORED_LINEAGE = tuple(field.name for field in _STORED_LINEAGE)
 
 PROCESSED_SCHEMA = StructType([*_FLAT_DATA, *_texts(CUSTOMER_ID, PARTITION_DATE), *_STORED_LINEAGE])
 
-# A stored customer takes new data fields, but keeps the date and lineage of its first load.
-MERGE_RULE = MergeRule(keys=(CUSTOMER_ID,), update=DATA_FIELDS)
+# A stored customer takes new data fields, but keeps the date and lineage of its first load. Every job reduces
+# its source to the newest row per id first.
+MERGE_RULE = MergeRule(keys=(CUSTOMER_ID,), update=DATA_FIELDS, unique_source=True)
 
 
 def with_flat_names(processed: DataFrame) -> DataFrame:
@@ -79,6 +80,11 @@ def with_flat_names(processed: DataFrame) -> DataFrame:
     return processed.withColumnsRenamed({name.replace(".", "_"): name for name in DATA_FIELDS if "." in name})
 
 
+def with_export_names(flat: DataFrame) -> DataFrame:
+    """Rename the ``FullAddress.X`` columns to ``FullAddress_X``, for readers that cannot take dots."""
+    return flat.withColumnsRenamed({name: name.replace(".", "_") for name in DATA_FIELDS if "." in name})
+
+
 def stacked_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The customer id of every row of all ``tables``, beside its ``table_name``."""
     ids = (rows.select(F.lit(name).alias(TABLE_NAME), CUSTOMER_ID) for name, rows in tables.items())

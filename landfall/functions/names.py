@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from itertools import count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,19 @@ def columns(names: Iterable[str]) -> list[Column]:
     return [column(name) for name in names]
 
 
+def numbered_apart(names: Sequence[str], case_sensitive: bool = False) -> list[str]:
+    """``names``, where one that collides with an earlier one gets the first free ending of ``#2``, ``#3`` and so on."""
+    fold = str if case_sensitive else str.lower
+    taken, seen, result = set(map(fold, names)), set(), []
+    for name in names:
+        if fold(name) in seen:
+            name += next(f"#{number}" for number in count(2) if fold(f"{name}#{number}") not in taken)
+        seen.add(fold(name))
+        taken.add(fold(name))
+        result.append(name)
+    return result
+
+
 def colliding_names(names: Sequence[str], case_sensitive: bool = False) -> set[str]:
     """The names that cannot stand beside another of ``names`` in one table."""
     fold = str if case_sensitive else str.lower

@@ -39,6 +39,8 @@ _NODE = (
     .add("follows", "string")
     .add("occurrence", "integer")
     .add("is_first", "boolean")
+    .add("repeats_path", "boolean")
+    .add("is_mixed", "boolean")
 )
 
 
@@ -57,21 +59,28 @@ def shape(record: Column) -> Column:
 def outline(record: Column) -> Column:
     """An array with a struct per element and attribute below the record's root; null if it is malformed.
 
-    ==============  ===========================================================
-    ``path``        its flat column name, such as ``Address.City`` or ``_Id``
-    ``location``    the same without ambiguity: ``Address/City`` or ``@Id``
-    ``text``        its decoded and trimmed value; empty if it has child elements
-    ``is_nested``   whether it has child elements or attributes
-    ``follows``     the location of the element just before it under its parent
-    ``occurrence``  its number among those of its name under its parent, from 1
-    ``is_first``    true for exactly one node of each path in the record
-    ==============  ===========================================================
+    ================  ===========================================================
+    ``path``          its flat column name, such as ``Address.City`` or ``_Id``
+    ``location``      the same without ambiguity: ``Address/City`` or ``@Id``
+    ``text``          its decoded and trimmed value; empty if it has child elements
+    ``is_nested``     whether it has child elements or attributes
+    ``follows``       the location of the element just before it under its parent
+    ``occurrence``    its number among those of its location under its parent, from 1
+    ``is_first``      true for exactly one node of each path in the record
+    ``repeats_path``  whether an earlier node under its parent has its path
+    ``is_mixed``      whether it has text between its child elements
+    ================  ===========================================================
 
     ``from_xml`` needs a schema and forgets order and repeats, so this one step runs in Python.
     """
     return map_texts(_outline, ArrayType(_NODE), record)
 
 
+def location_path(location: str) -> str:
+    """The flat column name of a location: ``Box._id`` for ``Box/@id``."""
+    return location.replace("/", ".").replace("@", "_")
+
+
 def _outline(record: str) -> list[tuple] | None:
     root = _parse(record)
     if root is None:
@@ -80,28 +89,34 @@ def _outline(record: str) -> list[tuple] | None:
     while unvisited:
         prefix, parent = unvisited.pop()
         members = [
-            (f"{prefix}@{name}", value, False, None)
+            (f"{prefix}@{name}", value, False, None, False)
             for name, value in parent.items()
             if name.partition(":")[0] != "xmlns"
         ]
         follows = None
         for child in parent:
             location, is_nested = prefix + child.tag, bool(len(child) or child.keys())
-            members.append((location, "" if len(child) else child.text or "", is_nested, follows))
+            members.append((location, "" if len(child) else child.text or "", is_nested, follows, _is_mixed(child)))
             follows = location
             if is_nested:
                 unvisited.append((location + "/", child))
 
-        siblings = Counter()
-        for location, text, is_nested, follows in members:
-            path = location.replace("/", ".").replace("@", "_")
-            siblings[path] += 1
-            value = text.strip(WHITE_SPACE)
-            nodes.append((path, location, value, is_nested, follows, siblings[path], path not in paths))
+        siblings, sibling_paths = Counter(), Counter()
+        for location, text, is_nested, follows, is_mixed in members:
+            path = location_path(location)
+            siblings[location] += 1
+            sibling_paths[path] += 1
+            counts = siblings[location], path not in paths, sibling_paths[path] > 1
+            nodes.append((path, location, text.strip(WHITE_SPACE), is_nested, follows, *counts, is_mixed))
             paths.add(path)
     return nodes
 
 
+def _is_mixed(element: Element) -> bool:
+    texts = [element.text, *(child.tail for child in element)] if len(element) else []
+    return any(text and text.strip(WHITE_SPACE) for text in texts)
+
+
 def _parse(record: str) -> Element | None:
     """Parse without resolving namespaces, as Spark's reader does: a prefix may be bound outside the record."""
     builder, parser = TreeBuilder(), expat.ParserCreate()

@@ -15,7 +15,7 @@ from landfall.operators.joins import lookup
 from landfall.operators.merge import rows_per_key
 from landfall.operators.messages import KEY, VALUE
 from landfall.session import side_by_side
-from landfall.sources.tables import FolderTable
+from landfall.sources.tables import ParquetTable
 
 _FIGURES = ("rows_before", "rows_erased", "rows_after", "customers_erased")
 
@@ -35,13 +35,13 @@ def run(
     one. Returns the receipt, a row per table, with ``rows_after`` counted from what was written.
     """
     spark, requests = messages.sparkSession, removal_requests(messages)
-    frozen = FolderTable(spark, f"{folder}/requests", requests.schema)
-    frozen.replace(requests, label="frozen")
+    frozen = ParquetTable(spark, f"{folder}/requests", requests.schema)
+    frozen.append(requests, label="frozen")
     requests = frozen.read()
 
     def erase(name: str) -> DataFrame:
-        copy = FolderTable(spark, f"{folder}/tables/{name}", tables[name].schema, partition_by.get(name))
-        copy.replace(lookup(tables[name], requests, [CUSTOMER_ID], "left_anti"), label="erased")
+        copy = ParquetTable(spark, f"{folder}/tables/{name}", tables[name].schema, partition_by.get(name))
+        copy.append(lookup(tables[name], requests, [CUSTOMER_ID], "left_anti"), label="erased")
         return copy.read()
 
     copies = dict(zip(tables, side_by_side(spark, erase, tables), strict=True))

@@ -11,10 +11,10 @@ from landfall.operators.changes import DELETE, is_change, newest_changes
 from landfall.operators.joins import lookup
 from landfall.operators.merge import merge_frames
 from landfall.sources.storage import materialize
-from landfall.sources.tables import FolderTable
+from landfall.sources.tables import ParquetTable
 
 
-def run(history: DataFrame, processed: DataFrame, target: FolderTable, run_time: datetime) -> None:
+def run(history: DataFrame, processed: DataFrame, target: ParquetTable, run_time: datetime) -> None:
     """Make ``target`` hold ``processed`` as it should be after ``history``, the changes merged so far.
 
     Stale customers are updated, missing ones inserted as of ``run_time``, and deleted ones removed, which the

@@ -8,7 +8,7 @@ from landfall.operators.lineage import SOURCE_FILE
 from landfall.operators.quarantine import CORRUPT_RECORD, Split, split_valid
 from landfall.operators.xml_records import RECORD, parse_records
 from landfall.session import persisted
-from landfall.sources.tables import FolderTable, Table
+from landfall.sources.tables import ParquetTable, Table
 from landfall.sources.xml import read_records
 from landfall.sources.xsd import Xsd
 from landfall.warehouse import QUARANTINED_AT, Warehouse
@@ -34,9 +34,15 @@ def run(
 def load_records(records: DataFrame, xsd: Xsd, warehouse: Warehouse, label: str | None = None) -> None:
     """Append the ``records`` that conform to ``xsd`` to the raw table and the others to quarantine, parsing once."""
     with persisted(parse_records(records, RECORD_SCHEMA, xsd)) as parsed:
-        verified, quarantined = split_for_quarantine(parsed)
-        warehouse.quarantine.append(quarantined, label)
-        warehouse.raw.append(verified, label)
+        load_parsed(parsed, warehouse, label)
+
+
+def load_parsed(parsed: DataFrame, warehouse: Warehouse, label: str | None = None) -> DataFrame:
+    """Append the rejects among the ``parsed`` records to quarantine and the rest to the raw table; return the rest."""
+    verified, quarantined = split_for_quarantine(parsed)
+    warehouse.quarantine.append(quarantined, label)
+    warehouse.raw.append(verified, label)
+    return verified
 
 
 def split_for_quarantine(parsed: DataFrame) -> Split:
@@ -45,7 +51,7 @@ def split_for_quarantine(parsed: DataFrame) -> Split:
     return Split(verified, quarantined.withColumn(QUARANTINED_AT, F.current_timestamp()))
 
 
-def replay_quarantine(quarantine: FolderTable, raw: Table, xsd: Xsd, label: str) -> None:
+def replay_quarantine(quarantine: ParquetTable, raw: Table, xsd: Xsd, label: str) -> None:
     """Check the quarantined records against a newer XSD, and move those that now pass to the raw table.
 
     They are appended before they leave quarantine, both under ``label``, so a stop loses and repeats none.

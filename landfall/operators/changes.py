@@ -1,17 +1,17 @@
 """Work on a change feed: a table's rows with the kind of change and the commit that made it."""
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.expressions import any_of
 from landfall.functions.names import column, columns
-from landfall.functions.times import as_utc
+from landfall.functions.times import as_utc, micros
 from landfall.operators.dedupe import latest_by_key
 from landfall.operators.flatten import flatten_all_structs
-from landfall.operators.ordered import over_earlier_rows, running_max, running_min
+from landfall.operators.ordered import over_earlier_rows, running_max, running_min, running_sum
 
 # The columns that a change feed adds to a table's own.
 CHANGE_TYPE = "_change_type"
@@ -99,6 +99,45 @@ def validity_periods(feed: DataFrame, key: str) -> DataFrame:
     )
 
 
+def as_of(rows: DataFrame, feed: DataFrame, key: str, time: str, slot: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Add ``state`` to ``rows``: the flat change that decided their key's state at their ``time``, or null.
+
+    Rows and changes are laid on one time line per key, and each row takes the last change at or before it. So no
+    pairs are formed, and the line of a hot key is shared among tasks by ``slot``. A null key matches nothing.
+    """
+    states = newest_changes(feed.where(column(key).isNotNull()), [key, COMMIT_VERSION])
+    state = F.struct(COMMIT_VERSION, CHANGE_TYPE, *columns(_data_fields(states, [key]))).alias("__change")
+    changes = states.select(column(key), (2 * F.unix_micros(COMMIT_TIMESTAMP)).alias("__place"), state)
+    asking = rows.withColumn("__place", 2 * F.unix_micros(column(time)) + 1)
+    line = asking.unionByName(changes, allowMissingColumns=True)
+    known = over_earlier_rows(line, [key], "__place", {"state": running_max(F.col("__change"))}, 2 * micros(slot))
+    return known.where(F.isnull("__change")).drop("__place", "__change")
+
+
+def replay_copies(feed: DataFrame, moments: Mapping[str, datetime | None]) -> DataFrame:
+    """For a table without a key: each distinct flat row, with its number of copies at each of ``moments``.
+
+    ``None`` stands for the end of the feed. A commit first removes a copy for each delete and pre-image, while there
+    are any, and then adds one for each other change. The copies are thus the sum of all changes, raised by the most
+    that this sum ever fell below zero, since those removals found nothing.
+    """
+    flat, is_removal = flatten_all_structs(feed), is_change(DELETE, PREIMAGE)
+    content = F.struct(*columns(_data_fields(flat, []))).alias("content")
+    commits = flat.groupBy(content, COMMIT_VERSION, COMMIT_TIMESTAMP).agg(
+        F.count_if(is_removal).alias("removed"), F.sum(F.when(is_removal, -1).otherwise(1)).alias("net")
+    )
+    earlier = {"before": running_sum(F.col("net"))}
+    commits = over_earlier_rows(commits, ["content"], COMMIT_VERSION, earlier, span=_commit_span(feed))
+
+    def copies(moment: datetime | None) -> Column:
+        counts = F.lit(True) if moment is None else F.col(COMMIT_TIMESTAMP) <= as_utc(moment)
+        lowest = F.min(F.when(counts, F.col("before") - F.col("removed")))
+        return F.zeroifnull(F.sum(F.when(counts, F.col("net")))) - F.least(lowest, F.lit(0))
+
+    counted = commits.groupBy("content").agg(*(copies(moment).alias(name) for name, moment in moments.items()))
+    return counted.select("content.*", *moments)
+
+
 def _steps(feed: DataFrame, key: str, span: int) -> tuple[DataFrame, list[str]]:
     """The state of each non-null key in each commit, with the one before as ``__before``; and its data fields."""
     states = newest_changes(feed.where(column(key).isNotNull()), [key, COMMIT_VERSION])

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, IntegralType, MapType, StringType, StructType
 
-from landfall.functions.names import colliding_names, column, quote
+from landfall.functions.names import colliding_names, column, numbered_apart, quote
 
 FIELD_SEPARATOR = "."
 ELEMENT_SUFFIX = "[]"
@@ -75,6 +75,7 @@ def flatten_dataframe(
     *,
     map_keys: Mapping[str, Sequence] | None = None,
     max_keys: int = MAX_MAP_KEYS,
+    number_collisions: bool = False,
 ) -> DataFrame:
     """Flatten every struct, array and map of ``df``, however deep.
 
@@ -87,6 +88,8 @@ def flatten_dataframe(
         map_keys: the keys of every map by its flat name, such as ``{"m": ["a"], "m->a": ["x", "y"]}``.
             Needed on a stream, and wherever the output schema must not depend on the data.
         max_keys: the most keys to discover, over all maps, before raising :class:`TooManyKeysError`.
+        number_collisions: where flat names collide, as keys that differ only in case do, let the first column keep
+            its name and end the later ones in ``#2``, ``#3`` and so on, instead of raising :class:`NameCollisionError`.
     """
     found = _find_map_keys(df, max_keys) if map_keys is None else None
     rows, leaves, queue = df, [], deque(_parts(df))
@@ -109,6 +112,9 @@ def flatten_dataframe(
                 queue.append(_Part(part.name + ELEMENT_SUFFIX, F.col(element), element_type))
             case _:
                 leaves.append(part)
+    if number_collisions:
+        names = numbered_apart([leaf.name for leaf in leaves], _is_case_sensitive(df))
+        leaves = [leaf._replace(name=name) for leaf, name in zip(leaves, names, strict=True)]
     if sort_columns:
         leaves.sort(key=lambda leaf: quote(leaf.name))
     return _project(rows, leaves)
@@ -187,9 +193,12 @@ def _project(df: DataFrame, parts: Sequence[_Part]) -> DataFrame:
     return df.select([part.value.alias(part.name) for part in parts])
 
 
+def _is_case_sensitive(df: DataFrame) -> bool:
+    return df.sparkSession.conf.get("spark.sql.caseSensitive").lower() == "true"
+
+
 def _require_distinct(df: DataFrame, names: Sequence[str]) -> None:
-    case_sensitive = df.sparkSession.conf.get("spark.sql.caseSensitive").lower() == "true"
-    if clashes := colliding_names(names, case_sensitive):
+    if clashes := colliding_names(names, _is_case_sensitive(df)):
         raise NameCollisionError(f"Flattening would give several columns the same name: {sorted(clashes)}")
 
 

@@ -27,18 +27,19 @@ def lookup(
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``. Null keys match nothing.
         condition: what a pair must satisfy besides equal keys.
     """
-
-    def copy_of(name: str) -> Column:
-        return F.greatest(column(name), column(name))
-
     copies = {name: f"__lookup_key_{place}" for place, name in enumerate(on)}
-    rekeyed = dimension.withColumns({copy: copy_of(name) for name, copy in copies.items()}).drop(*on)
-    matches = [copy_of(name) == F.col(copy) for name, copy in copies.items()]
+    rekeyed = dimension.withColumns({copy: split_key(column(name)) for name, copy in copies.items()}).drop(*on)
+    matches = [split_key(column(name)) == F.col(copy) for name, copy in copies.items()]
     if condition is not None:
         matches.append(condition)
     return facts.join(rekeyed, matches, how).drop(*copies.values())
 
 
+def split_key(key: Column) -> Column:
+    """A computed copy of a join key, which gives the join shuffles of its own; see :func:`lookup`."""
+    return F.greatest(key, key)
+
+
 def sliced_join(left: DataFrame, right: DataFrame, on: str, group_size: str, item: str) -> DataFrame:
     """Inner join where both sides may have many rows for one key.
 

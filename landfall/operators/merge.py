@@ -1,34 +1,69 @@
-"""Upsert, with the rules of SQL's ``MERGE``, as a transformation that writes nothing.
+"""Upsert, with the rules of SQL's ``MERGE``, as transformations that write nothing.
 
-A source row updates every target row with its key and is inserted if there is none. Null keys match
-nothing. Target rows without a source row stay. Several source rows for one stored key are an error.
+A source row updates every target row that it matches and is inserted if there is none. Null keys match
+nothing. Target rows without a source row stay. Several source rows for one target row are an error.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
-from landfall.functions.names import column, columns
-from landfall.operators.joins import lookup
+from landfall.functions.expressions import any_of
+from landfall.functions.names import columns, quote
+from landfall.operators.joins import lookup, split_key
+
+SOURCE, TARGET = "source", "target"
+
+Assignments = Sequence[str] | Mapping[str, str]
+
+_MATCHED = "__matched"
+_IDENTITY = "__identity"
 
 
 @dataclass(frozen=True)
 class MergeRule:
-    """Which columns match rows, which a match overwrites, and which a new row is given.
-
-    ``insert`` defaults to all columns of the target; those it leaves out are null in new rows.
+    """Which rows match, and what becomes of them. Expressions are SQL over ``source.column`` and ``target.column``.
+
+    Attributes:
+        keys: columns that are equal in matching rows. There may be none if ``match_condition`` says it all.
+        update: the expression for each column that a match overwrites, or just names to copy from the source.
+        insert: the same for a new row, whose other columns are null. By default all columns are copied.
+        match_condition: what else must hold for two rows to match. Include an equality, or the join is all pairs.
+        update_condition: a match that fails it stays as it is, and its source row is not inserted either.
+        delete_condition: a match that meets it is removed rather than updated.
+        insert_condition: an unmatched source row that fails it is ignored.
+        unique_source: the caller vouches that no target row has two matches, which spares the check.
     """
 
     keys: Sequence[str]
-    update: Sequence[str]
-    insert: Sequence[str] | None = None
+    update: Assignments
+    insert: Assignments | None = None
+    match_condition: str | None = None
+    update_condition: str = "true"
+    delete_condition: str = "false"
+    insert_condition: str = "true"
+    unique_source: bool = False
 
-    def inserts(self, name: str) -> bool:
-        """Whether a new row takes the column ``name`` from the source."""
-        return self.insert is None or name in self.insert
+    def __post_init__(self) -> None:
+        if not self.keys and self.match_condition is None:
+            raise ValueError("A merge needs keys or a match condition")
+
+    @property
+    def on(self) -> str:
+        """The whole condition under which two rows match."""
+        terms = [f"{TARGET}.{quote(key)} = {SOURCE}.{quote(key)}" for key in self.keys]
+        return " AND ".join(terms + ([] if self.match_condition is None else [f"({self.match_condition})"]))
+
+    def updates(self, target_columns: Sequence[str]) -> dict[str, str]:
+        """The expression for each column that a match overwrites."""
+        return _expressions(self.update, target_columns)
+
+    def inserts(self, target_columns: Sequence[str]) -> dict[str, str]:
+        """The expression for each column that a new row is given."""
+        return _expressions(target_columns if self.insert is None else self.insert, target_columns)
 
 
 class AmbiguousMergeError(ValueError):
@@ -40,13 +75,19 @@ def rows_per_key(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return df.groupBy(*columns(keys)).agg(F.count("*").alias(name))
 
 
-def require_unambiguous(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
-    """Raise :class:`AmbiguousMergeError`, with examples, if a stored key has several source rows."""
-    repeated = rows_per_key(source, keys, "source_rows").where("source_rows > 1")
+def require_unambiguous(target: DataFrame, source: DataFrame, rule: MergeRule) -> None:
+    """Raise :class:`AmbiguousMergeError`, with examples, if a target row has several matches."""
+    if rule.unique_source:
+        return
+    repeated = rows_per_key(source, rule.keys, "source_rows").where("source_rows > 1")
     if repeated.isEmpty():
         return
-    stored = target.select(*columns(keys)).distinct()
-    if examples := lookup(repeated, stored, keys, "left_semi").take(5):
+    if rule.match_condition is None:
+        contested = lookup(repeated, target.select(*columns(rule.keys)).distinct(), rule.keys, "left_semi")
+    else:
+        pairs = _joined(target.distinct(), source, rule, "inner").select(f"{TARGET}.*")
+        contested = rows_per_key(pairs, target.columns, "source_rows").where("source_rows > 1")
+    if examples := contested.take(5):
         raise AmbiguousMergeError(
             f"Several source rows match one target row, for example {[row.asDict() for row in examples]}. "
             "Keep one source row per key."
@@ -60,21 +101,77 @@ def merge_frames(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataF
     a hot key. ``source`` is read several times, so store or cache a costly one.
 
     Raises:
-        AmbiguousMergeError: if a stored key has several source rows.
+        AmbiguousMergeError: if a target row has several matches.
     """
-    require_unambiguous(target, source, rule.keys)
-    new_values = F.col("__new")
-    updates = source.select(*columns(rule.keys), F.struct(*columns(rule.update)).alias("__new"))
-
-    def updated(name: str) -> Column:
-        if name not in rule.update:
-            return column(name)
-        return F.when(new_values.isNotNull(), new_values[name]).otherwise(column(name)).alias(name)
-
-    def inserted(field: StructField) -> Column:
-        value = column(field.name) if rule.inserts(field.name) else F.lit(None)
-        return value.cast(field.dataType).alias(field.name)
-
-    old_rows = lookup(target, updates, rule.keys)
-    new_rows = lookup(source, target.select(*columns(rule.keys)).distinct(), rule.keys, "left_anti")
-    return old_rows.select(*map(updated, target.columns)).union(new_rows.select(*map(inserted, target.schema)))
+    require_unambiguous(target, source, rule)
+    stored = target.select(*columns(rule.keys)).distinct() if rule.match_condition is None else target
+    unmatched = source.alias(SOURCE).join(stored.alias(TARGET), F.expr(rule.on), "left_anti")
+    return updated_rows(target, source, rule).union(_inserted(unmatched, target.schema, rule))
+
+
+def classify_matches(target: DataFrame, source: DataFrame, rule: MergeRule, location: str) -> DataFrame:
+    """Which source rows have a match, and in ``location`` where a match changes a target row; else null there.
+
+    Of ``target``, only the columns that the rule compares or assigns are read, besides ``location``.
+    """
+    changes = _holds(rule.delete_condition) | any_of(
+        ~_new_value(target.schema[name], rule, target.columns).eqNullSafe(_stored(name))
+        for name in rule.updates(target.columns)
+    )
+    outcome = _identity(source, rule).alias(_IDENTITY), F.when(changes, _stored(location)).alias(location)
+    return _joined(target, source, rule, "inner").select(*outcome).distinct()
+
+
+def updated_rows(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
+    """The rows of ``target`` after the updates and deletes."""
+    pairs = _joined(target, source, rule, "left").where(~_holds(rule.delete_condition))
+    return pairs.select([_new_value(field, rule, target.columns).alias(field.name) for field in target.schema])
+
+
+def new_rows(source: DataFrame, matches: DataFrame | None, schema: StructType, rule: MergeRule) -> DataFrame:
+    """The rows to insert, given the result of :func:`classify_matches`, or ``None`` if there is no target yet."""
+    unmatched = source.alias(SOURCE)
+    if matches is not None:
+        unmatched = unmatched.join(matches.select(_IDENTITY), _identity(source, rule) == F.col(_IDENTITY), "left_anti")
+    return _inserted(unmatched, schema, rule)
+
+
+def _expressions(assignments: Assignments, target_columns: Sequence[str]) -> dict[str, str]:
+    if unknown := [name for name in assignments if name not in target_columns]:
+        raise ValueError(f"The target has no columns {unknown} to assign to")
+    if isinstance(assignments, Mapping):
+        return dict(assignments)
+    return {name: f"{SOURCE}.{quote(name)}" for name in assignments}
+
+
+def _joined(target: DataFrame, source: DataFrame, rule: MergeRule, how: str) -> DataFrame:
+    """Pairs of matching rows, by a join that can be split at a hot key of the target."""
+    terms = [split_key(_stored(key)) == split_key(F.col(f"{SOURCE}.{quote(key)}")) for key in rule.keys]
+    marked = source.withColumn(_MATCHED, F.lit(True)).alias(SOURCE)
+    return target.alias(TARGET).join(marked, [*terms, F.expr(rule.match_condition or "true")], how)
+
+
+def _identity(source: DataFrame, rule: MergeRule) -> Column:
+    """All that decides whether a source row matches."""
+    return F.struct(*(f"{SOURCE}.{quote(name)}" for name in (source.columns if rule.match_condition else rule.keys)))
+
+
+def _stored(name: str) -> Column:
+    return F.col(f"{TARGET}.{quote(name)}")
+
+
+def _holds(condition: str) -> Column:
+    return F.expr(f"{_MATCHED} IS NOT NULL AND ({condition}) <=> true")
+
+
+def _new_value(field: StructField, rule: MergeRule, target_columns: Sequence[str]) -> Column:
+    assigned = rule.updates(target_columns).get(field.name)
+    if assigned is None:
+        return _stored(field.name)
+    return F.when(_holds(rule.update_condition), F.expr(assigned).cast(field.dataType)).otherwise(_stored(field.name))
+
+
+def _inserted(unmatched: DataFrame, schema: StructType, rule: MergeRule) -> DataFrame:
+    assigned = rule.inserts(schema.names)
+    values = [F.expr(assigned.get(field.name, "NULL")).cast(field.dataType).alias(field.name) for field in schema]
+    return unmatched.where(rule.insert_condition).select(values)

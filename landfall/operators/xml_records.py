@@ -1,6 +1,10 @@
 """From XML documents to the text of their records, and from that text to columns.
 
 Records are cut out before anything is parsed, so a bad record never takes its neighbours with it.
+
+In a schema, a field is the child element of its name, and ``_name`` is an attribute. ``_VALUE`` is the text of an
+element that has no child elements, and ``_TEXT`` the texts between those of one that has. A field whose metadata
+has the entry ``xml`` is what that says instead: an element's name, ``@name``, ``#value`` or ``#text``.
 """
 
 import re
@@ -9,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
-from landfall.functions.expressions import computed_once
-from landfall.functions.names import column
+from landfall.functions.expressions import any_of, computed_once, let
+from landfall.functions.names import column, columns
 from landfall.functions.text import parse_integer
-from landfall.functions.xml import SPACE
+from landfall.functions.xml import FORBIDDEN, SPACE, WHITE_SPACE
 from landfall.operators.quarantine import CORRUPT_RECORD
 from landfall.operators.validation import conforms
 from landfall.sources.xsd import Xsd
@@ -21,8 +25,22 @@ CONTENT = "content"
 RECORD = "record"
 RECORD_INDEX = "record_index"
 
-# Makes Spark's XML parser hand back the text of a bad record instead of failing.
-KEEP_BAD_RECORDS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD}
+# No element's name can start with one of these marks.
+ATTRIBUTE, OWN_VALUE, LOOSE_TEXT = "@", "#value", "#text"
+TEXT_FIELDS = {OWN_VALUE: "_VALUE", LOOSE_TEXT: "_TEXT"}
+NODE_NAME = "xml"
+
+_UNPARSED = "#unparsed"
+_PARSER_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _UNPARSED,
+    "attributePrefix": ATTRIBUTE,
+    "valueTag": LOOSE_TEXT,
+    "ignoreSurroundingSpaces": "false",
+}
+
+# What Spark's parser lets pass: a forbidden character, and anything after a record that is one empty tag.
+_OVERLOOKED = rf"""[{FORBIDDEN}]|\A<(?:[^>"'/]++|"[^"]*+"|'[^']*+')*+/>{SPACE}*+[\s\S]"""
 
 
 def record_texts(content: Column, row_tag: str, keep_unfinished: bool = False) -> Column:
@@ -51,33 +69,42 @@ def check_records(records: DataFrame, xsd: Xsd) -> DataFrame:
 
 
 def parse_records(records: DataFrame, schema: StructType, xsd: Xsd | None = None) -> DataFrame:
-    """Replace each ``record`` by the columns of ``schema``, attributes prefixed by ``_``, and ``_corrupt_record``.
+    """Replace each ``record`` by the columns of ``schema`` and by ``_corrupt_record``.
 
-    That holds the text of a record that is malformed, does not fit ``schema`` or breaks ``xsd``, else null.
+    That holds the text of a record that is malformed, breaks ``xsd`` or has a value that does not fit its type; its
+    other columns are then null. Values are trimmed, and what ``schema`` does not name is dropped, also within a text.
+    Like Spark's own reader, this tells names that differ in case apart only under ``spark.sql.caseSensitive``.
     """
-    layout = with_corrupt_record(schema)
-    parsed = F.from_xml(RECORD, layout, KEEP_BAD_RECORDS)
-    if xsd is not None:
-        only_text = F.struct(*(F.lit(None) for _ in layout.fields[:-1]), RECORD).cast(layout)
-        parsed = F.when(conforms(records.sparkSession, F.col(RECORD), xsd), parsed).otherwise(only_text)
-    return records.withColumn("__parsed", computed_once(parsed)).drop(RECORD).select("*", "__parsed.*").drop("__parsed")
+    schema = StructType([field for field in schema.toNullable() if field.name != CORRUPT_RECORD])
+    # Where the XSD rules out markup within texts, they can be read as plain strings, which is faster.
+    layout = _parser_layout(schema, plain_texts=xsd is not None and xsd.is_plain).add(_UNPARSED, "string")
+    record = F.col(RECORD)
+    is_acceptable = ~record.rlike(_OVERLOOKED) if xsd is None else conforms(records.sparkSession, record, xsd)
+    parsed = F.when(is_acceptable, F.from_xml(record, layout, _PARSER_OPTIONS))
+    texts = let(parsed, lambda nodes: F.when(nodes[_UNPARSED].isNull(), _texts(nodes, layout, schema)))
 
+    decoded = records.withColumn("__texts", computed_once(texts))
+    is_good = F.isnotnull("__texts") & ~_has_misfit(F.col("__texts"), schema)
+    values = [F.when(is_good, _typed(F.col("__texts")[one.name], one.dataType)).alias(one.name) for one in schema]
+    carried = columns(name for name in records.columns if name != RECORD)
+    return decoded.select(*carried, *values, F.when(~is_good, record).alias(CORRUPT_RECORD))
 
-def with_corrupt_record(schema: StructType) -> StructType:
-    """``schema`` with ``_corrupt_record`` as its last field."""
-    fields = [field for field in schema.toNullable() if field.name != CORRUPT_RECORD]
-    return StructType([*fields, StructField(CORRUPT_RECORD, StringType())])
+
+def node_name(field: StructField) -> str:
+    """What a field stands for: an element's name, ``@name``, ``#value`` or ``#text``."""
+    by_name = {name: node for node, name in TEXT_FIELDS.items()}.get(field.name, re.sub("^_", ATTRIBUTE, field.name))
+    return field.metadata.get(NODE_NAME, by_name)
 
 
 def as_text(data_type: DataType) -> DataType:
     """The same layout with every value as text.
 
-    Spark rejects a whole record over one value that does not fit its type. Reading text and applying
+    A record with one value that does not fit its type is rejected whole. Reading text and applying
     :func:`with_types` afterwards loses that value only.
     """
     match data_type:
         case StructType():
-            return StructType([StructField(field.name, as_text(field.dataType)) for field in data_type])
+            return StructType([StructField(one.name, as_text(one.dataType), True, one.metadata) for one in data_type])
         case ArrayType():
             return ArrayType(as_text(data_type.elementType))
         case _:
@@ -89,6 +116,55 @@ def with_types(records: DataFrame, schema: StructType) -> DataFrame:
     return records.withColumns({field.name: _typed(column(field.name), field.dataType) for field in schema})
 
 
+def _parser_layout(data_type: DataType, plain_texts: bool) -> DataType:
+    """What to ask Spark's parser for: nodes by their own names, and each element's text apart from its children."""
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_parser_layout(data_type.elementType, plain_texts))
+    if not isinstance(data_type, StructType):
+        return StringType() if plain_texts else StructType().add(LOOSE_TEXT, ArrayType(StringType()))
+    layout = StructType()
+    for field in data_type:
+        if (node := node_name(field)) not in TEXT_FIELDS:
+            layout.add(node, StringType() if node[0] == ATTRIBUTE else _parser_layout(field.dataType, plain_texts))
+    return layout if len(layout) == len(data_type) else layout.add(LOOSE_TEXT, ArrayType(StringType()))
+
+
+def _texts(parsed: Column, layout: DataType, data_type: DataType) -> Column:
+    """What the parser gave in its ``layout``, in the shape of ``data_type`` and with trimmed texts as values."""
+    if isinstance(data_type, ArrayType):
+        return F.transform(parsed, lambda item: _texts(item, layout.elementType, data_type.elementType))
+    if isinstance(layout, StringType):
+        return _trimmed(parsed)
+    if not isinstance(data_type, StructType):
+        return F.when(parsed.isNotNull(), _trimmed(F.concat_ws("", parsed[LOOSE_TEXT])))
+
+    def value_of(field: StructField) -> Column:
+        if (node := node_name(field)) not in TEXT_FIELDS:
+            return _texts(parsed[node], layout[node].dataType, field.dataType)
+        has_children = any_of(parsed[name].isNotNull() for name in layout.names if name[0] not in "@#")
+        if node == OWN_VALUE:
+            return F.when(~has_children, _texts(parsed, layout, StringType()))
+        return F.when(has_children, F.transform(parsed[LOOSE_TEXT], _trimmed))
+
+    return F.when(parsed.isNotNull(), F.struct(*(value_of(field).alias(field.name) for field in data_type)))
+
+
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
+def _has_misfit(text: Column, data_type: DataType) -> Column:
+    """Whether a text that is not empty would become null."""
+    match data_type:
+        case StructType():
+            typed = [field for field in data_type if field.dataType != as_text(field.dataType)]
+            return any_of(_has_misfit(text[field.name], field.dataType) for field in typed)
+        case ArrayType():
+            return text.isNotNull() & F.exists(text, lambda element: _has_misfit(element, data_type.elementType))
+        case _:
+            return text.isNotNull() & (text != "") & _typed(text, data_type).isNull()
+
+
 def _typed(text: Column, data_type: DataType) -> Column:
     match data_type:
         case _ if data_type == as_text(data_type):

@@ -1,25 +1,37 @@
 """Infer the layout of XML records, and explain how a record departs from a declared one."""
 
-from collections.abc import Sequence
-from itertools import groupby
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, NumericType, StringType, StructType
 
 from landfall.functions.expressions import any_of, first_label
+from landfall.functions.names import column, numbered_apart
 from landfall.functions.text import parse_integer
-from landfall.functions.xml import outline, shape
-from landfall.operators.xml_records import RECORD
+from landfall.functions.xml import location_path, outline, shape
+from landfall.operators.quarantine import CORRUPT_RECORD
+from landfall.operators.xml_records import (
+    ATTRIBUTE,
+    LOOSE_TEXT,
+    NODE_NAME,
+    OWN_VALUE,
+    RECORD,
+    TEXT_FIELDS,
+    node_name,
+    parse_records,
+)
+from landfall.session import scoped_settings
+from landfall.sources.storage import materialize
 from landfall.sources.xsd import Declaration
 
-MAX_PATHS = 10_000
+# XML names are case-sensitive, but Spark matches them to a schema as it matches column names.
+EXACT_NAMES = {"spark.sql.caseSensitive": "true"}
 
 _VALUE_TYPES = {"bigint": LongType(), "double": DoubleType(), "boolean": BooleanType(), "string": StringType()}
 _UNSIGNED_INT_RANGE = (0, 2**32 - 1)
-
-# Spark's name for the text of an element that also has attributes.
-_VALUE_FIELD = "_VALUE"
+_LEAVES = "array<struct<path string, item_index int, text_value string, number_value double>>"
 
 
 def record_nodes(records: DataFrame) -> DataFrame:
@@ -29,47 +41,81 @@ def record_nodes(records: DataFrame) -> DataFrame:
     return nodes.where(F.isnotnull("path"))
 
 
-def infer_paths(records: DataFrame) -> DataFrame:
-    """One row per path that occurs in any well-formed record; nothing is sampled.
+def infer_nodes(records: DataFrame) -> DataFrame:
+    """One row per ``location`` that occurs in any well-formed record. Nothing is sampled, and there may be any number.
 
-    ``value_type`` is the narrowest of bigint, double, boolean and string that fits all non-empty values, null
-    if there are none. ``data_type`` is ``struct`` if the path ever has children or attributes. ``is_array``
-    says whether it ever repeats under one parent, and ``records`` counts the records that hold it.
+    ``value_type`` is the narrowest of bigint, double, boolean and string that fits all non-empty values of its
+    ``path``, null if there are none. The flags of :func:`outline` say whether they ever hold, and ``is_array`` whether
+    the location ever repeats under one parent. ``records`` adds up, over a path, to the records that hold it.
 
     Records are counted by their shape first, and only the distinct shapes are taken apart.
     """
     shapes = records.groupBy(shape(F.col(RECORD)).alias(RECORD)).agg(F.count("*").alias("copies"))
     value = F.nullif(F.col("text"), F.lit(""))
+    fits = {
+        "bigint": parse_integer(value).isNotNull(),
+        "double": value.rlike(r"\A[+-]?[0-9]+(\.[0-9]+)?\z"),
+        "boolean": value.isin("true", "false"),
+        "string": F.lit(True),
+    }
+    figures = [
+        *(F.bool_or(flag).alias(flag) for flag in ("is_nested", "is_mixed", "repeats_path")),
+        (F.max("occurrence") > 1).alias("is_array"),
+        F.sum(F.when(F.col("is_first"), F.col("copies"))).alias("records"),
+        *(F.bool_and(F.when(value.isNotNull(), holds)).alias(kind) for kind, holds in fits.items()),
+    ]
+    nodes = record_nodes(shapes).groupBy("path", "location").agg(*figures)
+    value_type = first_label(**{kind: F.bool_and(kind).over(Window.partitionBy("path")) for kind in fits})
+    return nodes.withColumn("value_type", value_type).drop(*fits)
+
+
+def describe_paths(nodes: DataFrame) -> DataFrame:
+    """The result of :func:`infer_nodes` by ``path``: ``data_type``, ``is_array`` and ``records``."""
+    data_type = F.when(F.bool_or("is_nested"), "struct").otherwise(F.coalesce(F.min("value_type"), F.lit("string")))
+    return nodes.groupBy("path").agg(
+        data_type.alias("data_type"), F.bool_or("repeats_path").alias("is_array"), F.sum("records").alias("records")
+    )
 
-    def all_values(fits: Column) -> Column:
-        return F.bool_and(F.when(value.isNotNull(), fits))
 
-    value_type = first_label(
-        bigint=all_values(parse_integer(value).isNotNull()),
-        double=all_values(value.rlike(r"\A[+-]?[0-9]+(\.[0-9]+)?\z")),
-        boolean=all_values(value.isin("true", "false")),
-        string=F.count(value) > 0,
-    )
-    data_type = F.when(F.bool_or("is_nested"), "struct").otherwise(F.coalesce(value_type, F.lit("string")))
-    return (
-        record_nodes(shapes)
-        .groupBy("path")
-        .agg(
-            data_type.alias("data_type"),
-            (F.max("occurrence") > 1).alias("is_array"),
-            F.sum(F.when(F.col("is_first"), F.col("copies"))).alias("records"),
-            value_type.alias("value_type"),
-            F.min("location").alias("location"),
-        )
-    )
+def to_read_schema(nodes: DataFrame, taken: Collection[str] = ()) -> StructType:
+    """The result of :func:`infer_nodes` as a schema for the XML readers, with fields in name order.
+
+    Every location gets a field of its own. Where names collide, as an attribute's and an element's may, or those that
+    differ only in case, or one with a ``taken`` column, the later ones are numbered; metadata keeps the true name.
+    """
+    children = defaultdict(dict)
+    for row in nodes.collect():
+        parent, _, name = row.location.rpartition("/")
+        children[parent][name] = row
+    return _struct_of(_member_types(children, ""), [CORRUPT_RECORD, *taken])
+
+
+def decode_exactly(records: DataFrame, schema: StructType) -> DataFrame:
+    """:func:`parse_records` with case-sensitive names in any session. The rows are computed at once, and stored."""
+    with scoped_settings(records.sparkSession, EXACT_NAMES):
+        return materialize(parse_records(records, schema), "decoded-records")
+
+
+def leaf_values(schema: StructType) -> Column:
+    """For a record decoded into the columns of ``schema``, an array with a struct per value that is not empty.
+
+    ``item_index`` numbers the values of a ``path`` in the record. A number is ``number_value``, and anything else
+    ``text_value``. Text between child elements is no value.
+    """
+
+    def described(path: str, values: Column, is_number: bool) -> Column:
+        def leaf(value: Column, index: Column) -> Column:
+            text, number = (F.lit(None), value) if is_number else (value, F.lit(None))
+            typed = text.cast("string").alias("text_value"), number.cast("double").alias("number_value")
+            return F.struct(F.lit(path).alias("path"), index.alias("item_index"), *typed)
 
+        return F.transform(F.filter(values, lambda value: value != ""), leaf)
 
-def to_read_schema(paths: DataFrame, max_paths: int = MAX_PATHS) -> StructType:
-    """The result of :func:`infer_paths` as a schema for the XML readers, with fields in name order."""
-    rows = paths.take(max_paths + 1)
-    if len(rows) > max_paths:
-        raise ValueError(f"The records hold over {max_paths} distinct paths; their names probably carry data")
-    return _struct_of([(row.location.replace("@", "_").split("/"), row) for row in rows])
+    by_path = defaultdict(list)
+    for location, (name, *steps), is_number in _ways_to_values(schema):
+        by_path[location_path(location), is_number].append(_values_along(column(name), steps))
+    leaves = [described(path, F.concat(*values), is_number) for (path, is_number), values in by_path.items()]
+    return F.concat(F.array().cast(_LEAVES), *leaves)
 
 
 def violation_reason(nodes: Column, declarations: Sequence[Declaration]) -> Column:
@@ -111,23 +157,45 @@ def violation_reason(nodes: Column, declarations: Sequence[Declaration]) -> Colu
     )
 
 
-def _struct_of(paths: Sequence[tuple[list[str], Row]]) -> StructType:
-    """Build a struct from paths, each given by its remaining names. Names that differ in case only share a field."""
-
-    def first_name(path: tuple[list[str], Row]) -> str:
-        return path[0][0].lower()
-
-    fields = []
-    for _, group in groupby(sorted(paths, key=first_name), first_name):
-        family = list(group)
-        own = [row for names, row in family if len(names) == 1]
-        below = [(names[1:], row) for names, row in family if len(names) > 1]
-        kinds = {row.value_type for row in own if row.value_type}
-        data_type = _VALUE_TYPES[min(kinds) if len(kinds) == 1 else "string"]
-        if below:
-            inner = _struct_of(below)
-            data_type = inner.add(_VALUE_FIELD, data_type) if kinds else inner
-        if any(row.is_array for row in own):
-            data_type = ArrayType(data_type)
-        fields.append(StructField(min(names[0] for names, _ in family), data_type))
-    return StructType(sorted(fields, key=lambda field: field.name))
+def _member_types(children: Mapping[str, Mapping[str, Row]], parent: str) -> dict[str, DataType]:
+    """The type of each attribute and child element of the location ``parent``."""
+    types = {}
+    for name, row in children.get(parent, {}).items():
+        data_type = _VALUE_TYPES[row.value_type or "string"]
+        if members := _member_types(children, row.location):
+            members |= {OWN_VALUE: data_type} if row.value_type else {}
+            members |= {LOOSE_TEXT: ArrayType(StringType())} if row.is_mixed else {}
+            data_type = _struct_of(members)
+        types[name] = ArrayType(data_type) if row.is_array else data_type
+    return types
+
+
+def _struct_of(members: Mapping[str, DataType], taken: Sequence[str] = ()) -> StructType:
+    wanted = sorted((TEXT_FIELDS.get(node) or location_path(node), node) for node in members)
+    names, struct = numbered_apart([*taken, *(name for name, _ in wanted)])[len(taken) :], StructType()
+    for name, (_, node) in zip(names, wanted, strict=True):
+        struct.add(name, members[node], metadata={NODE_NAME: node})
+    return struct
+
+
+def _ways_to_values(data_type: DataType) -> list[tuple[str, list[str | None], bool]]:
+    """Each value's location, the fields on the way to it (``None`` enters an array), and whether it is a number."""
+    if isinstance(data_type, ArrayType):
+        return [(place, [None, *steps], kind) for place, steps, kind in _ways_to_values(data_type.elementType)]
+    if not isinstance(data_type, StructType):
+        return [("", [], isinstance(data_type, NumericType))]
+    nodes = {node_name(field): field for field in data_type if node_name(field) != LOOSE_TEXT}
+    return [
+        ("" if node == OWN_VALUE else f"{node}/{place}".rstrip("/"), [nodes[node].name, *steps], kind)
+        for node in sorted(nodes, key=lambda node: node[0] != ATTRIBUTE)
+        for place, steps, kind in _ways_to_values(nodes[node].dataType)
+    ]
+
+
+def _values_along(value: Column, steps: Sequence[str | None]) -> Column:
+    """An array of all that lies at the end of ``steps``, as text and in order."""
+    if not steps:
+        return F.array(value.cast("string"))
+    if steps[0] is not None:
+        return _values_along(value[steps[0]], steps[1:])
+    return F.coalesce(F.flatten(F.transform(value, lambda item: _values_along(item, steps[1:]))), F.array())

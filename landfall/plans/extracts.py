@@ -11,8 +11,8 @@ from landfall.operators.messages import RECEIVED_AT
 from landfall.plans.inputs import CONTACTS, FEED, FILES, FIRST_LOAD, MESSAGES, RUN_TIME
 from landfall.sources.control import CONTROL_SCHEMA, CONTROL_TABLE
 from landfall.sources.datasets import read_table
-from landfall.sources.storage import new_work_folder
-from landfall.sources.tables import FolderTable
+from landfall.sources.storage import materialize, new_work_folder
+from landfall.sources.tables import ParquetTable
 
 # Each source by its name in the control table: its input table, and the column that dates its rows.
 SOURCES = {
@@ -43,10 +43,10 @@ SOURCE_BACKLOG_SQL = "UNION ALL".join(
 def incremental_extract_all(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Extract what is new in every source, and return the control table with what the run did to it."""
     folder, sources = folder or new_work_folder(spark, "extracts"), _sources(spark, data_dir)
-    control = FolderTable(spark, f"{folder}/{CONTROL_TABLE}", CONTROL_SCHEMA)
+    control = ParquetTable(spark, f"{folder}/{CONTROL_TABLE}", CONTROL_SCHEMA)
     control.append(read_table(spark, data_dir, CONTROL_TABLE), FIRST_LOAD)
-    before = control.read()
-    targets = {source.name: FolderTable(spark, f"{folder}/{source.name}", source.rows.schema) for source in sources}
+    before = materialize(control.read(), "earlier-watermarks")
+    targets = {source.name: ParquetTable(spark, f"{folder}/{source.name}", source.rows.schema) for source in sources}
     pending_rows = extract.run(sources, targets, control, RUN_TIME)
     return extract.run_report(before, control.read(), pending_rows)
 

@@ -1,14 +1,22 @@
 """Queries on the raw table's change feed."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.customers import CUSTOMER_ID, DATA_FIELDS
+from landfall.customers import CUSTOMER_ID, DATA_FIELDS, RECORD_SCHEMA, with_export_names
+from landfall.jobs import restore
 from landfall.operators.changes import drop_feed_columns, field_changes, newest_changes, validity_periods
 from landfall.operators.flatten import flatten_all_structs
-from landfall.plans.inputs import FEED, pending_changes
-from landfall.reports import feed
+from landfall.plans.inputs import CONTACTS, FEED, pending_changes
+from landfall.reports import contacts, feed
 from landfall.sources.datasets import read_table
+from landfall.sources.storage import new_work_folder
+from landfall.sources.tables import ParquetTable
+
+RESTORE_TIME = datetime(2025, 3, 24, tzinfo=UTC)
 
+EXPORTED_FIELDS_SQL = ", ".join(f'"{name}" AS {name.replace(".", "_")}' for name in DATA_FIELDS)
 DATA_FIELDS_SQL = ", ".join(f'"{name}"' for name in DATA_FIELDS)
 
 NEWEST_FIRST_SQL = "_commit_version DESC, _change_type = 'delete', " + ", ".join(
@@ -95,6 +103,52 @@ QUALIFY new_values IS NOT NULL
 """
 
 
+def contacts_as_of_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contact revision with its customer's data as it stood at that moment, and nothing learned later."""
+    revisions, changes = read_table(spark, data_dir, CONTACTS), read_table(spark, data_dir, FEED)
+    return with_export_names(contacts.with_customers_of_the_time(revisions, changes))
+
+
+_LIVE_FIELDS_SQL = ", ".join(
+    f"if(customer_state = 'live', \"{name}\", NULL) AS {name.replace('.', '_')}" for name in DATA_FIELDS
+)
+
+CONTACTS_AS_OF_JOIN_SQL = f"""
+WITH {FEED_PARTS_SQL}, revisions AS (SELECT DISTINCT contact_id, updated_at, _CustomerID FROM customer_contacts)
+SELECT contact_id, updated_at, revisions._CustomerID,
+       CASE WHEN _change_type IS NULL THEN 'unknown' WHEN _change_type = 'delete' THEN 'deleted' ELSE 'live' END
+           AS customer_state,
+       _commit_version, {_LIVE_FIELDS_SQL}
+FROM revisions LEFT JOIN (FROM feed WHERE _change_type != 'update_preimage') changes
+    ON revisions._CustomerID = changes._CustomerID AND _commit_timestamp <= updated_at
+QUALIFY row_number() OVER (PARTITION BY contact_id, updated_at ORDER BY {NEWEST_FIRST_SQL}) = 1
+"""
+
+
+def raw_table_restore(
+    spark: SparkSession, data_dir: str, folder: str | None = None, restore_time: datetime = RESTORE_TIME
+) -> DataFrame:
+    """Store the raw table as it stood at a past time, and return how many copies of each row it held then and now."""
+    target = ParquetTable(spark, folder or new_work_folder(spark, "restored-raw"), RECORD_SCHEMA)
+    return with_export_names(restore.run(read_table(spark, data_dir, FEED), restore_time, target))
+
+
+RAW_TABLE_RESTORE_SQL = f"""
+WITH {FEED_PARTS_SQL}, steps AS (
+    SELECT *, if(_change_type IN ('delete', 'update_preimage'), -1, 1)::BIGINT AS step FROM feed
+), replayed AS (
+    SELECT _CustomerID, {EXPORTED_FIELDS_SQL},
+           list(if(_commit_timestamp <= TIMESTAMPTZ '{RESTORE_TIME}', step, 0) ORDER BY _commit_version, step) AS past,
+           list(step ORDER BY _commit_version, step) AS whole
+    FROM steps GROUP BY ALL
+)
+SELECT * EXCLUDE (past, whole),
+       list_reduce([0] || past, lambda copies, step: greatest(copies + step, 0)) AS copies_then,
+       list_reduce([0] || whole, lambda copies, step: greatest(copies + step, 0)) AS copies_now
+FROM replayed WHERE copies_then > 0 OR copies_now > 0
+"""
+
+
 def commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each commit did to the raw table, and how long the table stood still before it."""
     return feed.commit_history(read_table(spark, data_dir, FEED))

@@ -54,9 +54,10 @@ def customer_xsd(spark: SparkSession, data_dir: str, name: str = SCHEMA_IN_FORCE
     return Xsd.from_registry(read_table(spark, data_dir, SCHEMAS), name)
 
 
-def paced_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` as a stream, in batches that grow with the cluster."""
-    return stream_table(spark, data_dir, name, _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+def paced_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
+    """The table ``name`` as a stream, in batches of files up to ``batch_bytes``, or as suits the cluster."""
+    batch_bytes = batch_bytes or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return stream_table(spark, data_dir, name, batch_bytes)
 
 
 def catch_up_run(spark: SparkSession, folder: str, data_dir: str, *tables: str) -> StreamRun:

@@ -5,14 +5,30 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.customers import MERGE_RULE, PARTITION_DATE, PROCESSED_SCHEMA
+from landfall.customers import (
+    CUSTOMER_ID,
+    DATA_FIELDS,
+    MERGE_RULE,
+    PARTITION_DATE,
+    PROCESSED_SCHEMA,
+    STORED_LINEAGE,
+    with_export_names,
+)
 from landfall.functions.names import columns
+from landfall.jobs import contacts_to_processed, repair
 from landfall.jobs import raw_to_processed as refine
-from landfall.jobs import repair
 from landfall.operators.changes import changes_before, changes_since
 from landfall.operators.merge import merge_frames
 from landfall.plans.feed import DATA_FIELDS_SQL, FEED_PARTS_SQL, NEWEST_FIRST_SQL
-from landfall.plans.inputs import FEED, FIRST_LOAD, RUN_TIME, pending_changes, processed_customers, raw_watermark
+from landfall.plans.inputs import (
+    CONTACTS,
+    FEED,
+    FIRST_LOAD,
+    RUN_TIME,
+    pending_changes,
+    processed_customers,
+    raw_watermark,
+)
 from landfall.reports import merges
 from landfall.sources.catalog import CatalogTable
 from landfall.sources.control import CONTROL_TABLE
@@ -93,6 +109,31 @@ FROM etl_control_table FULL JOIN moved USING (table_name)
 """
 
 
+def contacts_merge_if_newer(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge each customer's newest contact into a copy of the processed table where it is newer; return that table."""
+    target = Warehouse.in_folder(spark, folder or new_work_folder(spark, "warehouse")).processed
+    target.append(processed_customers(spark, data_dir), FIRST_LOAD)
+    contacts_to_processed.run(read_table(spark, data_dir, CONTACTS), target, RUN_TIME)
+    merged = target.read().select(columns([CUSTOMER_ID, *DATA_FIELDS, PARTITION_DATE, *STORED_LINEAGE]))
+    return with_export_names(merged)
+
+
+CONTACTS_MERGE_IF_NEWER_SQL = f"""
+WITH newest AS (
+    SELECT DISTINCT ON (_CustomerID) _CustomerID, name, details.title,
+           strftime(make_timestamp(epoch_us(updated_at)), '%Y-%m-%d') AS day
+    FROM customer_contacts WHERE _CustomerID IS NOT NULL
+    ORDER BY _CustomerID, updated_at DESC, contact_id DESC
+)
+SELECT stored.* REPLACE (coalesce(name, ContactName) AS ContactName, coalesce(title, ContactTitle) AS ContactTitle)
+FROM processed_customer_table stored LEFT JOIN newest ON stored._CustomerID = newest._CustomerID AND day > "Date"
+UNION ALL BY NAME
+SELECT _CustomerID, name AS ContactName, title AS ContactTitle, '{RUN_TIME.date()}' AS "Date",
+       'customer_contacts' AS meta_source_table, false AS meta_pii_flag, 'Restricted Use' AS meta_data_classification
+FROM newest ANTI JOIN processed_customer_table USING (_CustomerID)
+"""
+
+
 def merge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next merge would do to each changed customer, and in which partitions."""
     return merges.dry_run(pending_changes(spark, data_dir), processed_customers(spark, data_dir))

@@ -119,9 +119,10 @@ FROM hours
 """
 
 
-def account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_scores(spark: SparkSession, data_dir: str, max_keys: int = flatten.MAX_MAP_KEYS) -> DataFrame:
     """A row per account with a column per kind of score that any account has."""
-    return flatten.flatten_maps(read_table(spark, data_dir, ACCOUNTS).select("account_id", "scores"), "scores")
+    scores = read_table(spark, data_dir, ACCOUNTS).select("account_id", "scores")
+    return flatten.flatten_maps(scores, "scores", max_keys=max_keys)
 
 
 ACCOUNT_SCORES_SQL = """
@@ -131,34 +132,20 @@ FROM customer_accounts
 """
 
 
-def flat_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts flattened: a map in a struct, a map of maps, integer keys, odd characters in names, an array.
+def flat_accounts(spark: SparkSession, data_dir: str, max_keys: int = flatten.MAX_MAP_KEYS) -> DataFrame:
+    """All of every account flattened: maps in structs and in maps, odd keys, and arrays beside arrays of arrays.
 
-    The delivery hours and the free-form extras have queries of their own.
+    Of free-form keys that differ only in case, the later ones in code point order get a number after their name.
     """
-    return flatten.flatten_dataframe(read_table(spark, data_dir, ACCOUNTS).drop("slots", "extras"))
-
-
-FLAT_ACCOUNTS_SQL = """
-SELECT account_id, parent_account_id, _CustomerID,
-       holder.name AS "holder.name", holder."tax.code" AS "holder.tax.code",
-       scores['credit'] AS "scores->credit", scores['loyalty'] AS "scores->loyalty",
-       scores['risk'] AS "scores->risk",
-       unnest(if(len(tags) > 0, tags, [NULL])) AS "tags[]",
-       codes['bin#'] AS "codes->bin#", codes['desk@'] AS "codes->desk@", codes['v1.0'] AS "codes->v1.0",
-       spend[2023] AS "spend->2023", spend[2024] AS "spend->2024", spend[2025] AS "spend->2025",
-       holder.consents['mail'] AS "holder.consents->mail", holder.consents['phone'] AS "holder.consents->phone",
-       quotas['api']['burst'] AS "quotas->api->burst", quotas['api']['daily'] AS "quotas->api->daily",
-       quotas['storage']['daily'] AS "quotas->storage->daily",
-       quotas['storage']['total'] AS "quotas->storage->total"
-FROM customer_accounts
-"""
+    return flatten.flatten_dataframe(read_table(spark, data_dir, ACCOUNTS), max_keys=max_keys, number_collisions=True)
 
 
-def flatten_open_map(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def flatten_open_map(
+    spark: SparkSession, data_dir: str, folder: str | None = None, max_keys: int = flatten.MAX_MAP_KEYS
+) -> DataFrame:
     """Store the accounts' free-form extras as a wide table, and report how each key fared."""
     folder = folder or new_work_folder(spark, "open-map")
-    report = reshape.spread_open_map(read_table(spark, data_dir, ACCOUNTS), "account_id", "extras", folder)
+    report = reshape.spread_open_map(read_table(spark, data_dir, ACCOUNTS), "account_id", "extras", folder, max_keys)
     return report.withColumnRenamed("rows", "accounts")
 
 

@@ -2,16 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.customers import CUSTOMER_ID
+from landfall.customers import CUSTOMER_ID, DATA_FIELDS, PARTITION_DATE, with_export_names
+from landfall.functions.names import columns
 from landfall.operators.flatten import flatten_all_structs
 from landfall.operators.lineage import SOURCE_FILE
 from landfall.operators.messages import KEY, SENT_AT, VALUE
-from landfall.plans.inputs import FEED, MESSAGES, catch_up_run, paced_stream, processed_customers
+from landfall.plans.inputs import (
+    FEED,
+    FILES,
+    FIRST_LOAD,
+    MESSAGES,
+    RUN_TIME,
+    catch_up_run,
+    customer_xsd,
+    paced_stream,
+    processed_customers,
+)
 from landfall.sources.storage import new_work_folder
-from landfall.sources.tables import FolderTable
+from landfall.sources.tables import ParquetTable
 from landfall.sources.topics import DEFAULT_TOPIC, FolderTopic
 from landfall.streaming.bursts import UpdateBursts
 from landfall.streaming.compaction import CompactedTopic
+from landfall.streaming.end_to_end import ARRIVALS_SCHEMA, merge_deliveries
 from landfall.streaming.ingest import ingest_topic, store_first_copies
 from landfall.streaming.latency import CommitLatency
 from landfall.streaming.publish import publish_rows
@@ -52,6 +64,19 @@ FROM raw_customer_feed
 """
 
 
+def stream_files_to_processed(
+    spark: SparkSession, data_dir: str, folder: str | None = None, batch_bytes: int | None = None
+) -> DataFrame:
+    """Ingest the deliveries batch by batch and merge each batch into a copy of the processed table; return that."""
+    folder = folder or new_work_folder(spark, "files-to-processed")
+    warehouse = Warehouse.in_folder(spark, f"{folder}/warehouse")
+    warehouse.processed.append(processed_customers(spark, data_dir), FIRST_LOAD)
+    arrivals = ParquetTable(spark, f"{folder}/arrivals", ARRIVALS_SCHEMA)
+    files, run = paced_stream(spark, data_dir, FILES, batch_bytes), catch_up_run(spark, folder, data_dir, FILES)
+    merge_deliveries(files, customer_xsd(spark, data_dir), warehouse, arrivals, run, RUN_TIME).awaitTermination()
+    return with_export_names(warehouse.processed.read().select(columns([CUSTOMER_ID, *DATA_FIELDS, PARTITION_DATE])))
+
+
 def stream_topic_to_raw(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Ingest the topic into a new warehouse, without retries and dead letters; return its raw table, flat."""
     folder = folder or new_work_folder(spark, "topic-to-raw")
@@ -64,7 +89,7 @@ def stream_topic_to_raw(spark: SparkSession, data_dir: str, folder: str | None =
 def stream_dedupe_messages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The topic without producer retries and rereads."""
     folder, messages = folder or new_work_folder(spark, "first-copies"), paced_stream(spark, data_dir, MESSAGES)
-    output = FolderTable(spark, f"{folder}/messages", messages.select(KEY, VALUE, SENT_AT).schema)
+    output = ParquetTable(spark, f"{folder}/messages", messages.select(KEY, VALUE, SENT_AT).schema)
     store_first_copies(messages, output, catch_up_run(spark, folder, data_dir, MESSAGES)).awaitTermination()
     return output.read()
 
@@ -91,7 +116,7 @@ QUALIFY row_number() OVER (PARTITION BY msg_key ORDER BY sent_at DESC, partition
 def stream_quality_windows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Volume, tombstones, unreadable payloads, missing keys and late arrivals, hour by hour."""
     folder = folder or new_work_folder(spark, "topic-quality")
-    figures = FolderTable(spark, f"{folder}/figures", QUALITY_SCHEMA)
+    figures = ParquetTable(spark, f"{folder}/figures", QUALITY_SCHEMA)
     run = catch_up_run(spark, folder, data_dir, MESSAGES)
     monitor_quality(paced_stream(spark, data_dir, MESSAGES), figures, run).awaitTermination()
     return figures.read()
@@ -122,7 +147,7 @@ GROUP BY msg_key, burst
 def stream_known_customers(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every message tagged with whether its customer is stored and flagged as personal data."""
     folder = folder or new_work_folder(spark, "tagged-messages")
-    output = FolderTable(spark, f"{folder}/messages", TAGGED_SCHEMA)
+    output = ParquetTable(spark, f"{folder}/messages", TAGGED_SCHEMA)
     messages, run = paced_stream(spark, data_dir, MESSAGES), catch_up_run(spark, folder, data_dir, MESSAGES)
     tag_known_customers(messages, processed_customers(spark, data_dir), output, run).awaitTermination()
     return output.read()

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.customers import CUSTOMER_ID, PARTITION_DATE
+from landfall.customers import CUSTOMER_ID, DATA_FIELDS, PARTITION_DATE
+from landfall.functions.expressions import first_label
 from landfall.functions.names import column
+from landfall.operators.changes import CHANGE_TYPE, COMMIT_VERSION, DELETE, as_of
 from landfall.operators.dedupe import latest_by_key
 from landfall.operators.flatten import flatten_dataframe
 from landfall.operators.joins import lookup
@@ -47,3 +49,19 @@ def grades_by_country(contacts: DataFrame, processed: DataFrame) -> DataFrame:
         .groupBy("country", "subject", "grade")
         .agg(F.count("*").alias("answers"), F.count_distinct("contact_id").alias("contacts"))
     )
+
+
+def with_customers_of_the_time(contacts: DataFrame, feed: DataFrame) -> DataFrame:
+    """Each revision once, with its customer as the change feed had it at the time of the revision.
+
+    ``customer_state`` is ``live``, ``deleted`` or ``unknown``, and only a live customer has data fields.
+    """
+    revisions = contacts.select("contact_id", "updated_at", CUSTOMER_ID).distinct()
+    state = F.col("state")
+    is_live = state[CHANGE_TYPE] != DELETE
+    return as_of(revisions, feed, CUSTOMER_ID, "updated_at").select(
+        *revisions.columns,
+        first_label(live=is_live, deleted=~is_live, otherwise="unknown").alias("customer_state"),
+        state[COMMIT_VERSION].alias(COMMIT_VERSION),
+        *(F.when(is_live, state[name]).alias(name) for name in DATA_FIELDS),
+    )

@@ -4,20 +4,19 @@ Creating, reading and appending work with every table format. Merging, labelled
 are done by the format itself and need Delta Lake on the cluster.
 """
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.functions.names import columns, quote
 from landfall.functions.times import as_utc
 from landfall.operators.changes import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION
-from landfall.operators.merge import MergeRule
-from landfall.sources.tables import balanced_writer
+from landfall.operators.merge import SOURCE, TARGET, MergeRule
+from landfall.sources.tables import BatchLabel, balanced_writer
 
 DELTA = "delta"
 
@@ -61,27 +60,29 @@ class CatalogTable:
         writer = balanced_writer(rows.select(columns(self.read().columns)), self.partition_by)
         if label is not None:
             self._require_delta("A write that happens at most once")
-            application, version = _transaction(label)
+            application, version = transaction_of(label)
             writer = writer.options(txnAppId=application, txnVersion=version)
         writer.format(self.provider).mode("append").saveAsTable(self.name)
 
     def merge(self, source: DataFrame, rule: MergeRule, label: str | None = None) -> None:
         """Upsert ``source`` with ``MERGE INTO``. The label is not kept: a repeat only re-adds null keys."""
         self._require_delta("A merge")
-
-        def incoming(name: str) -> Column:
-            return F.col(f"incoming.{quote(name)}")
-
-        matches = reduce(and_, (F.col(f"{self.name}.{quote(key)}") == incoming(key) for key in rule.keys))
-        (
-            source.alias("incoming")
-            .mergeInto(self.name, matches)
-            .whenMatched()
-            .update({quote(name): incoming(name) for name in rule.update})
-            .whenNotMatched()
-            .insert({quote(name): incoming(name) for name in self.read().columns if rule.inserts(name)})
-            .merge()
-        )
+        names = self.read().columns
+        updates = ", ".join(f"{quote(name)} = {value}" for name, value in rule.updates(names).items())
+        inserts = rule.inserts(names)
+        clauses = [
+            f"ON {rule.on}",
+            *([f"WHEN MATCHED AND ({rule.delete_condition}) THEN DELETE"] if rule.delete_condition != "false" else []),
+            *([f"WHEN MATCHED AND ({rule.update_condition}) THEN UPDATE SET {updates}"] if updates else []),
+            f"WHEN NOT MATCHED AND ({rule.insert_condition})",
+            f"THEN INSERT ({', '.join(map(quote, inserts))}) VALUES ({', '.join(inserts.values())})",
+        ]
+        view = f"merge_source_{uuid.uuid4().hex}"
+        source.createTempView(view)
+        try:
+            source.sparkSession.sql(f"MERGE INTO {self.name} AS {TARGET} USING {view} AS {SOURCE} {' '.join(clauses)}")
+        finally:
+            source.sparkSession.catalog.dropTempView(view)
 
     def changes_since(self, watermark: datetime | None) -> DataFrame:
         """The table's change feed from the first commit at or after ``watermark``; empty if there is none.
@@ -100,10 +101,13 @@ class CatalogTable:
 
     def _require_delta(self, feature: str) -> None:
         if self.provider != DELTA:
-            raise ValueError(f"{feature} needs a Delta table or a FolderTable; {self.name} is {self.provider}")
+            raise ValueError(f"{feature} needs a Delta table or a ParquetTable; {self.name} is {self.provider}")
+
 
+def transaction_of(label: str) -> tuple[str, int]:
+    """A label as Delta's application id and version.
 
-def _transaction(label: str) -> tuple[str, str]:
-    """A label as Delta's application id and version: ``name-7`` is version 7 of ``name``."""
-    name, _, number = label.rpartition("-")
-    return (name, number) if name and number.isdecimal() else (label, "0")
+    Delta ignores a version below one that it has seen. So only the batches of a stream share an application, and any
+    other label is one of its own, whatever it looks like.
+    """
+    return (label.stream, label.batch) if isinstance(label, BatchLabel) else (label, 0)

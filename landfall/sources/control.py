@@ -33,4 +33,4 @@ def set_watermarks(control: Table, sources: Collection[str], watermark: datetime
         return
     values = F.explode(F.lit(sorted(set(sources)))).alias(SOURCE_NAME), F.lit(as_utc(watermark)).alias(WATERMARK)
     rows = control.spark.range(1, numPartitions=1).select(*values)
-    control.merge(rows, MergeRule(keys=[SOURCE_NAME], update=[WATERMARK]))
+    control.merge(rows, MergeRule(keys=[SOURCE_NAME], update=[WATERMARK], unique_source=True))

@@ -6,12 +6,11 @@ Nothing here overwrites or removes anything.
 
 import tempfile
 import uuid
-from datetime import datetime
+from collections.abc import Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from landfall.functions.times import instant
-
 
 def work_folder(spark: SparkSession, name: str) -> str:
     """The path of the folder ``name`` under the shared folder named by ``spark.checkpoint.dir``."""
@@ -77,12 +76,31 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def modified_at(spark: SparkSession, path: str) -> datetime | None:
-    """When ``path`` was last written, or ``None`` if it does not exist."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return None
-    return instant(file_system.getFileStatus(location).getModificationTime() * 1000)
+    return file_system.exists(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and those above it, unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, destinations: Mapping[str, str]) -> None:
+    """Give files or folders of one file system new paths, in order. One that has been moved already is skipped."""
+    file_system, _ = _locate(spark, next(iter(destinations)))
+    as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    for old, new in destinations.items():
+        source, target, cause = as_path(old), as_path(new), None
+        try:
+            if file_system.mkdirs(target.getParent()) and not file_system.exists(target):
+                file_system.rename(source, target)
+        except Py4JJavaError as error:
+            cause = error
+        if file_system.exists(source):
+            raise OSError(f"Could not move {old} to {new}") from cause
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -1,30 +1,38 @@
-"""Tables that jobs write to, and their form on plain Parquet."""
+"""Tables that jobs write to, and their form as a plain folder of Parquet files."""
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from datetime import datetime
-from itertools import takewhile
-from typing import NamedTuple, Protocol
+from datetime import UTC, datetime
+from typing import Protocol
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from landfall.functions.names import column, columns
-from landfall.functions.times import as_utc
-from landfall.operators.changes import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, INSERT
-from landfall.operators.joins import lookup
-from landfall.operators.merge import MergeRule, merge_frames
+from landfall.operators.changes import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, INSERT, changes_since
+from landfall.operators.merge import MergeRule, classify_matches, new_rows, require_unambiguous, updated_rows
 from landfall.session import persisted
 from landfall.sources import storage
 
-# What a commit does to the rows before it: keep them, supersede them all, or supersede its own partitions.
-APPEND, REPLACE, PATCH = "append", "replace", "patch"
+_FILE = "__file"
+_REPLACED = "_replaced.txt"
+_COMMIT_FIELDS = (StructField(COMMIT_VERSION, LongType()), StructField(COMMIT_TIMESTAMP, TimestampType()))
 
-_COMMIT = "_commit"
-_COMMIT_FOLDER = re.compile(rf"{_COMMIT}=(\d+)\.({APPEND}|{REPLACE}|{PATCH})(?:\.([\w-]+))?", re.ASCII)
+
+class BatchLabel(str):
+    """The label of a stream's batch. Unlike other labels, those of one ``stream`` come in rising order."""
+
+    stream: str
+    batch: int
+
+    def __new__(cls, stream: str, batch: int) -> "BatchLabel":
+        label = super().__new__(cls, f"{stream}-{batch}")
+        label.stream, label.batch = stream, batch
+        return label
 
 
 class Table(Protocol):
@@ -42,148 +50,143 @@ class Table(Protocol):
         """Add ``rows``, all or none."""
 
     def merge(self, source: DataFrame, rule: MergeRule, label: str | None = None) -> None:
-        """Upsert ``source``, all or none. Several source rows for one stored key are an error."""
+        """Upsert ``source``, all or none. Several source rows for one stored row are an error."""
 
     def changes_since(self, watermark: datetime | None) -> DataFrame:
         """The change feed from ``watermark`` on, or from the beginning."""
 
 
-class Commit(NamedTuple):
-    """One finished write to a :class:`FolderTable`."""
-
-    version: int
-    mode: str
-    label: str | None
-    folder: str
-    time: datetime
-
-
 @dataclass(frozen=True)
-class FolderTable:
-    """A :class:`Table` on plain Parquet, for clusters without a transactional table format.
+class ParquetTable:
+    """A :class:`Table` that is an ordinary Parquet folder: ``spark.read.parquet(path)`` gives its current rows.
+
+    Spark writes new rows to a staging folder under ``_writes``, which Parquet readers skip. The finished files are
+    then moved in, and those that they replace are moved out to ``_writes/done/<label>``; nothing is deleted. Moves
+    that a stop interrupted are completed the next time the table is used. Appends may overlap. A table that is
+    merged into or rewritten belongs to one job, and a frame read before such a write is stale after it.
 
-    Every write goes to a new numbered folder under ``path`` and counts once Spark has put its ``_SUCCESS``
-    marker there. So readers never see half a write, a failed job leaves the table as it was, and nothing is
-    overwritten or removed. A table has one writer at a time.
+    Attributes:
+        change_feed: the table only grows, and each append is a partition by commit version and commit time.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: str | None = None
+    change_feed: bool = False
 
     def read(self) -> DataFrame:
-        """The rows as of now; later commits do not change the returned frame."""
-        return self._scan(self._live_folders()).drop(_COMMIT)
+        """The current rows, with the declared columns and types."""
+        return self._scan().select(columns(self.schema.names))
+
+    def changes_since(self, watermark: datetime | None) -> DataFrame:
+        """The rows appended at or after ``watermark``, as inserts. Older partitions are pruned.
+
+        An append is stamped when it is moved in, not when it starts, so a slow one cannot slip behind a watermark.
+        """
+        if not self.change_feed:
+            raise ValueError(f"{self.path} has no change feed")
+        kind = F.lit(INSERT).alias(CHANGE_TYPE)
+        feed = self._scan().select(*columns(self.schema.names), kind, COMMIT_VERSION, COMMIT_TIMESTAMP)
+        return changes_since(feed, watermark)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``. Columns are matched by name, and those that the table lacks are left out."""
         if not self.has_label(label):
-            self._commit(rows, APPEND, label)
+            self._write(rows, label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows``, which may be derived from this table, its whole content."""
         if not self.has_label(label):
-            self._commit(rows, REPLACE, label)
+            self._write(rows, label, self._scan().inputFiles())
 
     def merge(self, source: DataFrame, rule: MergeRule, label: str | None = None) -> None:
-        """Upsert ``source``, rewriting only the partitions that hold a matched row or may get a new one."""
-        if self.partition_by in rule.update:
-            raise ValueError(f"A merge cannot update the partition column {self.partition_by!r}")
+        """Upsert ``source``. One narrow pass finds the files in which a row really changes; only they are rewritten."""
         if self.has_label(label):
             return
-        target = self.read()
+        if not self._has_files():
+            self._write(new_rows(source, None, self.schema, rule), label)
+            return
+        stored, names = self._scan(), columns(self.schema.names)
         with persisted(source):
-            if self.partition_by is not None:
-                target = target.where(self._in_touched_partition(target, source, rule))
-            self._commit(merge_frames(target, source, rule), PATCH if self.partition_by else REPLACE, label)
-
-    def changes_since(self, watermark: datetime | None) -> DataFrame:
-        """The rows appended at or after ``watermark`` as inserts. Older commits are not even listed.
-
-        A commit's time is when it became visible, so a long write cannot slip behind a reader's watermark.
-        """
-        commits = list(takewhile(lambda one: watermark is None or one.time >= as_utc(watermark), self.history()))
-        if any(commit.mode != APPEND for commit in commits):
-            raise ValueError(f"{self.path} was rewritten in that time; only appends have a change feed")
-        version = F.substring_index(_COMMIT, ".", 1).cast("bigint")
-        changes = self._scan([commit.folder for commit in commits]).withColumns(
-            {CHANGE_TYPE: F.lit(INSERT), COMMIT_VERSION: version, COMMIT_TIMESTAMP: _time_of(version, commits)}
-        )
-        return changes.drop(_COMMIT)
-
-    def history(self) -> Iterator[Commit]:
-        """The finished commits, newest first."""
-        for attempt in reversed(self._attempts()):
-            folder = f"{self.path}/{attempt[0]}"
-            if finished := storage.modified_at(self.spark, f"{folder}/_SUCCESS"):
-                yield Commit(int(attempt[1]), attempt[2], attempt[3], folder, finished)
-
-    def live_commits(self) -> list[Commit]:
-        """The commits from the last full rewrite on, oldest first."""
-        commits = []
-        for commit in self.history():
-            commits.append(commit)
-            if commit.mode == REPLACE:
-                break
-        return commits[::-1]
+            require_unambiguous(stored.select(names), source, rule)
+            matches = classify_matches(stored, source, rule, _FILE)
+            matches, found = storage.materialize_and_measure(matches, "matches", F.collect_set(_FILE).alias("files"))
+            changed = updated_rows(stored.where(_in_files(found["files"])).select(names), source, rule)
+            self._write(changed.union(new_rows(source, matches, self.schema, rule)), label, found["files"])
+
+    def rewrite(
+        self,
+        affected: Callable[[DataFrame], DataFrame],
+        change: Callable[[DataFrame], DataFrame],
+        label: str | None = None,
+    ) -> None:
+        """Replace the files that hold a row which the filter ``affected`` keeps, by ``change`` of all their rows."""
+        if not self.has_label(label):
+            stored = self._scan()
+            files = affected(stored).agg(F.collect_set(_FILE)).first()[0] if self._has_files() else []
+            self._write(change(stored.where(_in_files(files)).select(columns(self.schema.names))), label, files)
 
     def has_label(self, label: str | None) -> bool:
         """Whether a write with this label has finished."""
-        return label is not None and any(
-            storage.modified_at(self.spark, f"{self.path}/{attempt[0]}/_SUCCESS")
-            for attempt in self._attempts()
-            if attempt[3] == label
-        )
-
-    def superseded_folders(self) -> list[str]:
-        """Committed data that new readers no longer need, for the storage's retention policy to expire."""
-        written = {folder for commit in self.history() for folder in self._partitions(commit).values()}
-        return sorted(written - set(self._live_folders()))
-
-    def _attempts(self) -> list[re.Match]:
-        return list(filter(None, map(_COMMIT_FOLDER.fullmatch, storage.list_names(self.spark, self.path))))
-
-    def _partitions(self, commit: Commit) -> dict[str, str]:
-        if self.partition_by is None:
-            return {"": commit.folder}
-        names = storage.list_names(self.spark, commit.folder)
-        return {name: f"{commit.folder}/{name}" for name in names if "=" in name}
-
-    def _live_folders(self) -> list[str]:
-        live = defaultdict(list)
-        for commit in self.live_commits():
-            for partition, folder in self._partitions(commit).items():
-                if commit.mode == PATCH:
-                    live[partition].clear()
-                live[partition].append(folder)
-        return [folder for folders in live.values() for folder in folders]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType([*self.schema, StructField(_COMMIT, StringType())])
-        if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(nulls).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(columns(schema.names))
-
-    def _commit(self, rows: DataFrame, mode: str, label: str | None) -> None:
-        version = max((int(attempt[1]) + 1 for attempt in self._attempts()), default=0)
-        name = f"{_COMMIT}={version:012d}.{mode}" + (f".{label}" if label else "")
-        if not _COMMIT_FOLDER.fullmatch(name):
+        if label is not None and not re.fullmatch(r"[\w-]+", label, re.ASCII):
             raise ValueError(f"A label may hold letters, digits, '_' and '-' only, not {label!r}")
-        rows = rows.select(columns(self.schema.names)).to(self.schema.toNullable())
-        writer = balanced_writer(rows, self.partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path}/{name}")
+        self._finish_writes()
+        return label is not None and storage.exists(self.spark, self._folder("done", label))
+
+    def _scan(self) -> DataFrame:
+        """All stored columns, and each row's file."""
+        self._finish_writes()
+        schema = StructType([*self.schema, *(_COMMIT_FIELDS if self.change_feed else ())])
+        if not self._has_files():
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(*nulls, F.lit("").alias(_FILE)).limit(0)
+        return self.spark.read.schema(schema).parquet(self.path).withColumn(_FILE, F.col("_metadata.file_path"))
+
+    def _has_files(self) -> bool:
+        return bool(_visible_names(self.spark, self.path))
+
+    def _folder(self, state: str, name: str = "") -> str:
+        return f"{self.path}/_writes/{state}/{name}"
+
+    def _write(self, rows: DataFrame, label: str | None, replaced: Collection[str] = ()) -> None:
+        if replaced and self.change_feed:
+            raise ValueError(f"{self.path} has a change feed, so rows can only be added to it")
+        attempt = uuid.uuid4().hex
+        staging, rows = self._folder("open", attempt), rows.select(columns(self.schema.names))
+        balanced_writer(rows.to(self.schema.toNullable()), self.partition_by).parquet(staging)
+        if replaced:
+            depth = 2 if self.partition_by else 1
+            names = ("/".join(uri.split("/")[-depth:]) for uri in replaced)
+            storage.write_text(self.spark, f"{staging}/{_REPLACED}", "\n".join(names))
+        storage.move(self.spark, {staging: self._folder("ready", label or attempt)})
+        self._finish_writes()
+
+    def _finish_writes(self) -> None:
+        """Move the files of all complete writes into place. Any number of processes may try at once."""
+        for name in storage.list_names(self.spark, self._folder("ready")):
+            staging, moves = self._folder("ready", name), {}
+            if storage.exists(self.spark, f"{staging}/{_REPLACED}"):
+                for file in storage.read_text(self.spark, f"{staging}/{_REPLACED}").split("\n"):
+                    moves[f"{self.path}/{unquote(file)}"] = f"{staging}/_{quote(file, safe='')}"
+            if self.change_feed:
+                storage.make_folder(self.spark, self._folder("done", name))
+                moves[staging] = self._next_commit()
+            else:
+                moves |= {f"{staging}/{file}": f"{self.path}/{file}" for file in self._files_in(staging)}
+                moves[staging] = self._folder("done", name)
+            storage.move(self.spark, moves)
+
+    def _files_in(self, folder: str) -> list[str]:
+        names = _visible_names(self.spark, folder)
+        if self.partition_by is None:
+            return names
+        return [f"{name}/{file}" for name in names for file in _visible_names(self.spark, f"{folder}/{name}")]
 
-    def _in_touched_partition(self, target: DataFrame, source: DataFrame, rule: MergeRule) -> Column:
-        """A filter that prunes untouched partitions. Finding them reads only the target's key columns."""
-        partition = column(self.partition_by)
-        stored = target.select(columns({*rule.keys, self.partition_by})).distinct()
-        matched = lookup(stored, source.select(columns(rule.keys)).distinct(), rule.keys, "left_semi")
-        arriving = source.select(partition if rule.inserts(self.partition_by) else F.lit(None))
-        values = [row[0] for row in matched.select(partition).union(arriving).distinct().collect()]
-        return partition.isin(values) | (partition.isNull() & F.lit(None in values))
+    def _next_commit(self) -> str:
+        versions = [int(name.partition("=")[2]) for name in _visible_names(self.spark, self.path)]
+        now = quote(f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%S.%fZ}")
+        return f"{self.path}/{COMMIT_VERSION}={max(versions, default=-1) + 1}/{COMMIT_TIMESTAMP}={now}"
 
 
 def balanced_writer(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
@@ -193,10 +196,11 @@ def balanced_writer(rows: DataFrame, partition_by: str | None) -> DataFrameWrite
     return rows.hint("rebalance", column(partition_by)).write.partitionBy(partition_by)
 
 
-def _time_of(version: Column, newest_first: Sequence[Commit]) -> Column:
-    """The time of each version, from a literal array indexed by how far it lies behind the newest."""
-    if not newest_first:
-        return F.lit(None).cast("timestamp")
-    newest, oldest = newest_first[0].version, newest_first[-1].version
-    times = {commit.version: commit.time for commit in newest_first}
-    return F.lit([times.get(number) for number in range(newest, oldest - 1, -1)])[newest - version]
+def _visible_names(spark: SparkSession, folder: str) -> list[str]:
+    """The data files and partitions in ``folder``, as Spark's readers see them."""
+    return [name for name in storage.list_names(spark, folder) if name[0] not in "._" or (name[0] == "_" and "=" in name)]
+
+
+def _in_files(files: Sequence[str]) -> Column:
+    """A filter on file metadata, by which Spark skips all other files."""
+    return F.col(_FILE).isin(list(files))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from landfall.operators.messages import KEY, OFFSET, PARTITION, RECEIVED_AT, SENT_AT, VALUE
-from landfall.sources.tables import FolderTable
+from landfall.sources.tables import ParquetTable
 
 DEFAULT_TOPIC = "topic1"
 
@@ -39,8 +39,8 @@ class FolderTopic:
         """Everything published so far: ``topic``, ``msg_key`` and ``msg_value``."""
         return self._table().read().select(F.lit(self.name).alias("topic"), KEY, VALUE)
 
-    def _table(self) -> FolderTable:
-        return FolderTable(self.spark, f"{self.root}/{self.name}", _MESSAGE_SCHEMA)
+    def _table(self) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self.root}/{self.name}", _MESSAGE_SCHEMA)
 
 
 @dataclass(frozen=True)

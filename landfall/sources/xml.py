@@ -1,70 +1,108 @@
 """XML files, with one row per record and the file that it came from.
 
-The jobs use :func:`read_records` and :func:`stream_records`, and then check and decode the records' text with
-:mod:`landfall.operators.xml_records`. :func:`read_xml` is Spark's XML source, which suits well-behaved files: after
-an end tag that is missing, or that holds a space, it runs the rest of a file into one record.
+There is one reader. It takes UTF-8 files as text, cuts out their records, and leaves checking and decoding to
+:mod:`landfall.operators.xml_records`. Spark's XML file source is not used, because it loses the rest of a file after an
+end tag that is missing or holds a space.
 """
 
-from pathlib import PurePosixPath
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from landfall.operators.lineage import SOURCE_FILE, with_source_file
-from landfall.operators.xml_records import CONTENT, KEEP_BAD_RECORDS, RECORD_INDEX, split_records, with_corrupt_record
+from landfall.operators.joins import lookup
+from landfall.operators.lineage import SOURCE_FILE, source_file
+from landfall.operators.xml_records import CONTENT, RECORD_INDEX, parse_records, split_records
+from landfall.operators.xml_schema import decode_exactly, infer_nodes, to_read_schema
+from landfall.sources.storage import materialize
+from landfall.sources.xsd import Xsd
 
+BATCH_BYTES_PER_CORE = 128 << 20
 
-def read_records(spark: SparkSession, path: str, row_tag: str, split_files: bool = False) -> DataFrame:
-    """The text of each ``row_tag`` element in the UTF-8 files under ``path``, as ``record``.
+_BLOCK_START, _FILE_SIZE = "block_start", "file_size"
 
-    The rest of a file that is cut off inside a record is kept too, so that it reaches quarantine.
+
+def read_documents(spark: SparkSession, path: str, row_tag: str, split_files: bool = False) -> DataFrame:
+    """The ``content`` of each file under ``path``, for :func:`records_in`.
 
     Args:
-        split_files: share each file among many tasks, for files too large to hold in memory. They are split at
-            the end tag, which a cut-off record is then given as well; use an XSD to tell that it is incomplete.
+        split_files: give each file in parts, cut at the end tag of ``row_tag``, so that many tasks share it and none
+            holds it in memory. The records are the same; the price is a second pass over the files.
     """
-    reader = spark.read.option("recursiveFileLookup", True)
-    if split_files:
-        end_tag = f"</{row_tag}>"
-        return _records(reader.text(path, lineSep=end_tag), row_tag, removed=end_tag)
-    return _records(reader.text(path, wholetext=True), row_tag)
+    return _documents(spark.read, path, row_tag, split_files)
+
 
+def stream_documents(
+    spark: SparkSession,
+    path: str,
+    row_tag: str,
+    split_files: bool = False,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
+) -> DataFrame:
+    """Like :func:`read_documents`, as a stream of the files that are in ``path`` or land there later.
+
+    A batch has whole files and is always bounded: by one of the two limits, or else by ``BATCH_BYTES_PER_CORE``.
+    """
+    if max_files_per_trigger is None and max_bytes_per_trigger is None:
+        max_bytes_per_trigger = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    limits = {"maxFilesPerTrigger": max_files_per_trigger, "maxBytesPerTrigger": max_bytes_per_trigger}
+    reader = spark.readStream.options(**{name: limit for name, limit in limits.items() if limit is not None})
+    return _documents(reader, path, row_tag, split_files)
 
-def stream_records(spark: SparkSession, path: str, row_tag: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Like :func:`read_records`, as a stream of the files that are in ``path`` or land there later."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _records(reader.text(path, wholetext=True), row_tag)
+
+def records_in(documents: DataFrame, row_tag: str) -> DataFrame:
+    """The text of each ``row_tag`` element in a batch of documents, as ``record``.
+
+    The rest of a file that is cut off inside a record is kept too, so that it reaches quarantine.
+    """
+    if _BLOCK_START in documents.columns:
+        documents = _with_end_tags(documents, f"</{row_tag}>")
+    return split_records(documents, row_tag, keep_unfinished=True).drop(RECORD_INDEX)
+
+
+def read_records(spark: SparkSession, path: str, row_tag: str, split_files: bool = False) -> DataFrame:
+    """The :func:`records_in` the files under ``path``."""
+    return records_in(read_documents(spark, path, row_tag, split_files), row_tag)
 
 
 def read_xml(
-    spark: SparkSession, path: str, row_tag: str, schema: StructType | None = None, xsd_path: str | None = None
+    spark: SparkSession,
+    path: str,
+    row_tag: str,
+    schema: StructType | None = None,
+    xsd: Xsd | None = None,
+    split_files: bool = False,
 ) -> DataFrame:
     """The ``row_tag`` elements of the files under ``path`` as columns; bad ones as text in ``_corrupt_record``.
 
     Args:
-        schema: the record's layout. Without it Spark infers one, which reads everything twice and may take an
-            id made of digits for a number.
-        xsd_path: an XSD for one record, on shared storage or as returned by :func:`ship_xsd`.
+        schema: the record's layout. Without it one is inferred from all records, which reads everything twice and
+            may take an id made of digits for a number.
+        xsd: the XML Schema that each record must conform to. It reaches the executors through shared storage.
     """
-    # Spark's default file parser gives up the rest of a file at the first malformed record. The legacy one
-    # cuts out each record first.
-    reader = spark.read.options(rowTag=row_tag, useLegacyXMLParser=True, recursiveFileLookup=True, **KEEP_BAD_RECORDS)
-    if schema is not None:
-        reader = reader.schema(with_corrupt_record(schema))
-    if xsd_path is not None:
-        reader = reader.option("rowValidationXSDPath", xsd_path)
-    return with_source_file(reader.format("xml").load(path))
+    records = read_records(spark, path, row_tag, split_files)
+    if schema is None:
+        schema = to_read_schema(infer_nodes(records), records.columns)
+    # Under an XSD, a name in another case fails the check, so the records can be decoded as they are read.
+    return decode_exactly(records, schema) if xsd is None else parse_records(records, schema, xsd)
 
 
-def ship_xsd(spark: SparkSession, path: str) -> str:
-    """Send an XSD file that only this machine can read to every executor, and return its name there."""
-    spark.sparkContext.addFile(path)
-    return PurePosixPath(path).name
+def _documents(reader: DataFrameReader | DataStreamReader, path: str, row_tag: str, split_files: bool) -> DataFrame:
+    cut = {"lineSep": f"</{row_tag}>"} if split_files else {"wholetext": True}
+    texts = reader.option("recursiveFileLookup", True).text(path, **cut)
+    facts = [F.col("_metadata.file_block_start").alias(_BLOCK_START), F.col("_metadata.file_size").alias(_FILE_SIZE)]
+    return texts.select(source_file(texts).alias(SOURCE_FILE), F.col("value").alias(CONTENT), *facts * split_files)
 
 
-def _records(texts: DataFrame, row_tag: str, removed: str = "") -> DataFrame:
-    documents = with_source_file(texts).select(SOURCE_FILE, F.concat("value", F.lit(removed)).alias(CONTENT))
-    return split_records(documents, row_tag, keep_unfinished=True).drop(RECORD_INDEX)
+def _with_end_tags(parts: DataFrame, end_tag: str) -> DataFrame:
+    """Give each part the end tag back at which it was cut.
+
+    Only a file's last part may have had none. That is so if the parts, each with a tag, would be longer than the file.
+    """
+    placed = parts.withColumn("place", F.struct(_BLOCK_START, F.monotonically_increasing_id()))
+    lacks_tag = F.sum(F.octet_length(CONTENT) + len(end_tag.encode())) > F.max(_FILE_SIZE)
+    endings = placed.groupBy(SOURCE_FILE).agg(F.when(lacks_tag, F.max("place")).alias("open_place"))
+    is_open = F.col("place") == F.col("open_place")
+    restored = F.when(is_open, F.col(CONTENT)).otherwise(F.concat(CONTENT, F.lit(end_tag))).alias(CONTENT)
+    return lookup(placed, materialize(endings, "file-endings"), [SOURCE_FILE]).select(SOURCE_FILE, restored)

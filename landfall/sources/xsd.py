@@ -98,7 +98,7 @@ class Xsd:
         Executors keep each path's schema for good, so a stream that asks for every batch gets the same path.
         """
         path = f"{storage.work_folder(spark, self._folder_name)}/record.xsd"
-        if storage.modified_at(spark, path) is None:
+        if not storage.exists(spark, path):
             storage.write_text(spark, path, self.text)
         return path
 

@@ -1,62 +1,76 @@
 """Bursts of activity per customer, to spot senders that flood or flip records."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from landfall.functions.times import instant, utc_date
 from landfall.operators.messages import KEY, SENT_AT, VALUE, once_each
 from landfall.operators.ordered import merge_close_intervals
-from landfall.sources.tables import FolderTable
+from landfall.sources.storage import materialize_and_measure
+from landfall.sources.tables import ParquetTable
 from landfall.streaming.runner import StreamRun
-from landfall.streaming.views import FoldedView
 
 MAX_GAP = timedelta(minutes=30)
 
+_START, _END, _DAY = "burst_start", "burst_end", "end_day"
+
 _SCHEMA = (
     StructType()
     .add(KEY, "string")
-    .add("burst_start", "timestamp")
-    .add("burst_end", "timestamp")
+    .add(_START, "timestamp")
+    .add(_END, "timestamp")
     .add("messages", "long")
     .add("tombstones", "long")
+    .add(_DAY, "date")
 )
 
 
 class UpdateBursts:
-    """Runs of a key's messages that were sent at most ``max_gap`` apart, stored under ``folder``.
+    """Runs of a key's messages that were sent at most ``max_gap`` apart, as the table ``folder``, by their last day.
 
     Spark's session windows need a watermark, drop what comes after it, and keep a hot key in one task. Here
     every message is a burst of its own that is merged with the stored ones, so a late message still counts
-    and can join two bursts.
+    and can join two bursts. A batch rewrites only the files that hold a burst which it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_gap: timedelta = MAX_GAP):
-        merge = partial(
-            merge_close_intervals,
-            key=KEY,
-            start="burst_start",
-            end="burst_end",
-            counts=["messages", "tombstones"],
-            max_gap=max_gap,
-        )
-        self._view = FoldedView(FolderTable(spark, folder, _SCHEMA), merge)
+        self._table, self._max_gap = ParquetTable(spark, folder, _SCHEMA, _DAY), max_gap
 
     def follow(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         """Update the bursts after each batch of ``messages``. Messages without a key are ignored."""
         distinct = once_each(messages.where(F.isnotnull(KEY)), KEY, SENT_AT, F.isnull(VALUE).alias("is_tombstone"))
         bursts_of_one = distinct.select(
             KEY,
-            F.col(SENT_AT).alias("burst_start"),
-            F.col(SENT_AT).alias("burst_end"),
+            F.col(SENT_AT).alias(_START),
+            F.col(SENT_AT).alias(_END),
             F.lit(1).alias("messages"),
             F.col("is_tombstone").cast("int").alias("tombstones"),
         )
-        return run.start(bursts_of_one, self._view.update)
+        return run.start(bursts_of_one, self._add_batch)
 
     def read(self) -> DataFrame:
         """One row per burst, the open ones included."""
-        return self._view.read()
+        return self._table.read().drop(_DAY)
+
+    def _add_batch(self, batch: DataFrame, label: str) -> None:
+        new, measured = materialize_and_measure(batch, "new-bursts", F.unix_micros(F.min(_START)).alias("earliest"))
+        if measured["earliest"] is None:
+            return
+
+        def touched(stored: DataFrame) -> DataFrame:
+            reach = self._merged(new).select(KEY, F.col(_START) - self._max_gap, F.col(_END) + self._max_gap)
+            is_near = (F.col(KEY) == F.col("key")) & (F.col(_END) >= F.col("since")) & (F.col(_START) <= F.col("until"))
+            recent = stored.where(F.col(_DAY) >= (instant(measured["earliest"]) - self._max_gap).date())
+            return recent.join(reach.toDF("key", "since", "until"), is_near, "left_semi")
+
+        def with_new(stored: DataFrame) -> DataFrame:
+            return self._merged(stored.drop(_DAY).unionByName(new)).withColumn(_DAY, utc_date(_END))
+
+        self._table.rewrite(touched, with_new, label)
+
+    def _merged(self, bursts: DataFrame) -> DataFrame:
+        return merge_close_intervals(bursts, KEY, _START, _END, ["messages", "tombstones"], self._max_gap)

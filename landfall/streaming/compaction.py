@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from landfall.operators.dedupe import latest_by_key
+from landfall.operators.merge import MergeRule
 from landfall.operators.messages import KEY, OFFSET, PARTITION, SENT_AT, VALUE
-from landfall.sources.tables import FolderTable
+from landfall.sources.tables import ParquetTable
 from landfall.streaming.runner import StreamRun
-from landfall.streaming.views import FoldedView
 
 _SCHEMA = (
     StructType()
@@ -20,25 +19,31 @@ _SCHEMA = (
     .add(OFFSET, "long")
 )
 
+_APPLY_LATEST = MergeRule(
+    keys=[KEY],
+    update=[VALUE, SENT_AT, PARTITION, OFFSET],
+    delete_condition=f"source.{VALUE} IS NULL",
+    insert_condition=f"source.{VALUE} IS NOT NULL",
+    unique_source=True,
+)
+
 
 class CompactedTopic:
-    """The latest message of each key, by send time, then partition, then offset, stored under ``folder``.
+    """The latest message of each key, by send time, then partition, then offset, as the table ``folder``.
 
-    Tombstones stay in the stored table and are hidden on reading, so that an older message that arrives late
-    cannot revive a removed key.
+    The stream's state remembers each key's latest message, tombstones too, so that an older message that arrives
+    late cannot revive a removed key. The table holds only the keys that have a payload.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._view = FoldedView(FolderTable(spark, folder, _SCHEMA), _latest)
+        self._table = ParquetTable(spark, folder, _SCHEMA)
 
     def follow(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
-        """Update the view after each batch of ``messages``. Messages without a key are ignored."""
-        return run.start(messages.where(F.isnotnull(KEY)).select(_SCHEMA.names), self._view.update)
+        """Update the table after each batch of ``messages``. Messages without a key are ignored."""
+        newest = F.max(F.struct(SENT_AT, PARTITION, OFFSET, KEY, VALUE)).alias("latest")
+        latest = messages.where(F.isnotnull(KEY)).groupBy(KEY).agg(newest).select("latest.*")
+        return run.start(latest, lambda changed, label: self._table.merge(changed, _APPLY_LATEST, label))
 
     def read(self) -> DataFrame:
         """One row per key whose latest message has a payload."""
-        return self._view.read().where(F.isnotnull(VALUE))
-
-
-def _latest(messages: DataFrame) -> DataFrame:
-    return latest_by_key(messages, [KEY], [SENT_AT, PARTITION, OFFSET])
+        return self._table.read()

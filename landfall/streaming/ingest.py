@@ -4,18 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from landfall.customers import ROW_TAG
 from landfall.jobs import topic_to_raw, xml_to_raw
 from landfall.operators.dedupe import drop_duplicates
 from landfall.operators.messages import KEY, SENT_AT, VALUE
 from landfall.sources.tables import Table
+from landfall.sources.xml import records_in
 from landfall.sources.xsd import Xsd
 from landfall.streaming.runner import StreamRun
 from landfall.warehouse import Warehouse
 
 
-def ingest_xml(records: DataFrame, xsd: Xsd, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
-    """Append a stream of XML ``records`` to the raw table if they conform to ``xsd``, and else to quarantine."""
-    return run.start(records, lambda batch, label: xml_to_raw.load_records(batch, xsd, warehouse, label))
+def ingest_xml(documents: DataFrame, xsd: Xsd, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
+    """Append the records of streamed ``documents`` to the raw table if they conform to ``xsd``, else to quarantine."""
+
+    def load(batch: DataFrame, label: str) -> None:
+        xml_to_raw.load_records(records_in(batch, ROW_TAG), xsd, warehouse, label)
+
+    return run.start(documents, load)
 
 
 def ingest_topic(messages: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:

@@ -1,5 +1,6 @@
 """How soon each message reached the raw table, from the topic stream and the change stream."""
 
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,28 +9,23 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from landfall.customers import CUSTOMER_ID
-from landfall.functions.times import instant, micros_between
+from landfall.functions.times import instant, micros, micros_between, time_slot, utc_date
 from landfall.operators.changes import COMMIT_TIMESTAMP, INSERT, POSTIMAGE, is_change
+from landfall.operators.merge import MergeRule
 from landfall.operators.messages import KEY, OFFSET, PARTITION, POSITION, SENT_AT, VALUE
 from landfall.operators.ordered import with_next_event
-from landfall.session import persisted
-from landfall.sources.tables import FolderTable
+from landfall.sources.storage import materialize_and_measure
+from landfall.sources.tables import ParquetTable
 from landfall.streaming.runner import StreamRun
-from landfall.streaming.views import FoldedView
 
 HORIZON = timedelta(hours=2)
 
-_COMMITTED_AT = "committed_at"
-_MESSAGE = (*POSITION, KEY, SENT_AT)
-
-_COMMITS_SCHEMA = StructType().add(KEY, "string").add(_COMMITTED_AT, "timestamp")
-_MATCHES_SCHEMA = (
-    StructType()
-    .add(PARTITION, "long")
-    .add(OFFSET, "long")
-    .add(KEY, "string")
-    .add(SENT_AT, "timestamp")
-    .add(_COMMITTED_AT, "timestamp")
+_COMMITTED_AT, _SLOT, _DAY = "committed_at", "slot", "day"
+_MESSAGE = (*POSITION, KEY, SENT_AT, _SLOT, _DAY)
+
+_COMMITS_SCHEMA = StructType().add(KEY, "string").add(_COMMITTED_AT, "timestamp").add(_SLOT, "long").add(_DAY, "date")
+_MATCHES_SCHEMA = StructType(
+    [*StructType().add(PARTITION, "long").add(OFFSET, "long").add(SENT_AT, "timestamp"), *_COMMITS_SCHEMA]
 )
 
 
@@ -37,51 +33,58 @@ class CommitLatency:
     """Each message with the first commit of its key within ``horizon`` of sending, stored under ``folder``.
 
     An outer join of two streams needs watermarks: it would drop late rows and hold back the last unmatched
-    ones. So each batch is matched against what both streams delivered before, as far as that lies near it in
-    time, and a message keeps the earliest commit that any batch found. Both tables are stored in time order,
-    so Parquet's statistics skip the rest.
+    ones. So each batch is matched against what both streams delivered before, and a message keeps the earliest
+    commit that any batch found. Rows are stored with their time slot, one horizon long, and partitioned by its day.
+    A batch reads only the slots next to its own, so a late message costs two slots and not the days in between.
     """
 
     def __init__(self, spark: SparkSession, folder: str, horizon: timedelta = HORIZON):
         self._horizon = horizon
-        self._commits = FoldedView(FolderTable(spark, f"{folder}/commits", _COMMITS_SCHEMA), _distinct)
-        self._matches = FoldedView(FolderTable(spark, f"{folder}/matches", _MATCHES_SCHEMA), _earliest)
+        self._commits = ParquetTable(spark, f"{folder}/commits", _COMMITS_SCHEMA, _DAY)
+        self._matches = ParquetTable(spark, f"{folder}/matches", _MATCHES_SCHEMA, _DAY)
 
     def follow(self, messages: DataFrame, feed: DataFrame, run: StreamRun) -> StreamingQuery:
         """Update the matches after each batch. Tombstones, keyless messages and removals are ignored."""
-        sent = messages.where(F.isnotnull(VALUE)).select(*_MESSAGE)
+        sent = messages.where(F.isnotnull(VALUE)).select(*POSITION, KEY, SENT_AT)
         committed = feed.where(is_change(INSERT, POSTIMAGE)).select(CUSTOMER_ID, COMMIT_TIMESTAMP)
         events = sent.unionByName(committed.toDF(KEY, _COMMITTED_AT), allowMissingColumns=True)
-        return run.start(events.where(F.isnotnull(KEY)), self._add_batch)
+        slot = time_slot(F.coalesce(SENT_AT, _COMMITTED_AT), self._horizon)
+        placed = {_SLOT: slot, _DAY: utc_date(F.timestamp_micros(slot * micros(self._horizon)))}
+        return run.start(events.where(F.isnotnull(KEY)).withColumns(placed), self._add_batch)
 
     def read(self) -> DataFrame:
         """One row per message; ``committed_at`` and ``latency_micros`` are null while it has no commit."""
-        return self._matches.read().withColumn("latency_micros", micros_between(SENT_AT, _COMMITTED_AT))
-
-    def _add_batch(self, events: DataFrame, label: str) -> None:
-        with persisted(events):
-            moment = F.unix_micros(F.coalesce(SENT_AT, _COMMITTED_AT))
-            first, last = events.agg(F.min(moment), F.max(moment)).first()
-            if first is None:
-                return
-            nearby = instant(first) - self._horizon, instant(last) + self._horizon
-            old_commits = self._commits.table.read().where(F.col(_COMMITTED_AT).between(*nearby))
-            old_messages = self._matches.table.read().where(F.col(SENT_AT).between(*nearby)).select(*_MESSAGE)
-            new_commits = events.where(F.isnotnull(_COMMITTED_AT)).select(KEY, _COMMITTED_AT)
-            new_messages = events.where(F.isnotnull(SENT_AT)).select(*_MESSAGE).distinct()
-
-            found = self._match(new_messages, new_commits.union(old_commits))
-            found_late = self._match(old_messages, new_commits).where(F.isnotnull(_COMMITTED_AT))
-            self._matches.update(found.unionByName(found_late), label)
-            self._commits.update(new_commits, label)
+        latency = micros_between(SENT_AT, _COMMITTED_AT).alias("latency_micros")
+        return self._matches.read().select(*POSITION, KEY, SENT_AT, _COMMITTED_AT, latency)
+
+    def _add_batch(self, batch: DataFrame, label: str) -> None:
+        used = (F.collect_set(F.when(F.isnotnull(time), F.col(_SLOT))).alias(time) for time in (SENT_AT, _COMMITTED_AT))
+        events, slots = materialize_and_measure(batch.distinct(), "latency-events", *used)
+        after_messages = {slot + step for slot in slots[SENT_AT] for step in (0, 1)}
+        before_commits = {slot - step for slot in slots[_COMMITTED_AT] for step in (0, 1)}
+
+        new_commits, new_messages = events.where(F.isnull(SENT_AT)), events.where(F.isnotnull(SENT_AT))
+        old_commits = self._commits.read().where(self._in_slots(after_messages))
+        old_messages = self._matches.read().where(self._in_slots(before_commits))
+        found = self._match(new_messages, new_commits.select(old_commits.columns).union(old_commits))
+        found_late = self._match(old_messages, new_commits).where(F.isnotnull(_COMMITTED_AT))
+        earliest = found.union(found_late).groupBy(*_MESSAGE).agg(F.min(_COMMITTED_AT).alias(_COMMITTED_AT))
+
+        rule = MergeRule(
+            keys=POSITION,
+            update={_COMMITTED_AT: f"least(source.{_COMMITTED_AT}, target.{_COMMITTED_AT})"},
+            match_condition=self._in_slots(before_commits.union(slots[SENT_AT]), "target."),
+            unique_source=True,
+        )
+        self._matches.merge(earliest, rule, label)
+        self._commits.append(new_commits, label)
 
     def _match(self, messages: DataFrame, commits: DataFrame) -> DataFrame:
-        return with_next_event(messages, commits, KEY, SENT_AT, _COMMITTED_AT, self._horizon)
-
-
-def _distinct(commits: DataFrame) -> DataFrame:
-    return commits.distinct().sortWithinPartitions(_COMMITTED_AT)
-
-
-def _earliest(matches: DataFrame) -> DataFrame:
-    return matches.groupBy(*_MESSAGE).agg(F.min(_COMMITTED_AT).alias(_COMMITTED_AT)).sortWithinPartitions(SENT_AT)
+        commits = commits.select(KEY, _COMMITTED_AT)
+        return with_next_event(messages.select(*_MESSAGE), commits, KEY, SENT_AT, _COMMITTED_AT, self._horizon)
+
+    def _in_slots(self, slots: Collection[int], table: str = "") -> str:
+        """A condition that prunes the partitions, and then the rows, of all other slots."""
+        days = {f"DATE '{instant(slot * micros(self._horizon)).date()}'" for slot in slots}
+        listed = {_DAY: sorted(days), _SLOT: map(str, sorted(slots))}
+        return " AND ".join(f"{table}{name} IN ({', '.join(listed[name])})" for name in listed) if slots else "false"

@@ -7,10 +7,11 @@ from landfall.customers import CUSTOMER_ID, MESSAGE_SCHEMA, ROW_TAG
 from landfall.jobs.xml_to_raw import split_for_quarantine
 from landfall.operators.messages import to_messages
 from landfall.operators.xml_records import as_text, parse_records, with_types
+from landfall.operators.xml_schema import EXACT_NAMES
 from landfall.session import persisted, scoped_settings
 from landfall.sources.tables import Table
 from landfall.sources.topics import Topic
-from landfall.sources.xml import stream_records
+from landfall.sources.xml import records_in
 from landfall.streaming.runner import StreamRun
 
 
@@ -19,24 +20,19 @@ def publish_rows(rows: DataFrame, key: str, topic: Topic, run: StreamRun) -> Str
     return run.start(to_messages(rows, key), topic.publish)
 
 
-def publish_xml(
-    landing: str, topic: Topic, quarantine: Table, run: StreamRun, max_files_per_trigger: int | None = None
-) -> StreamingQuery:
+def publish_xml(documents: DataFrame, topic: Topic, quarantine: Table, run: StreamRun) -> StreamingQuery:
     """The producer: publish every well-formed customer record that lands, and quarantine the malformed ones.
 
-    The XML files under ``landing`` are read by their row tag with the declared message schema, and no XSD
+    The streamed XML ``documents`` are read by their row tag with the declared message schema, and no XSD
     applies. Undeclared content is dropped, and so is a postal code that is not an integer.
     """
-    spark = quarantine.spark
-    parsed = parse_records(stream_records(spark, landing, ROW_TAG, max_files_per_trigger), as_text(MESSAGE_SCHEMA))
 
     def publish(batch: DataFrame, label: str) -> None:
-        with persisted(batch):
-            readable, malformed = split_for_quarantine(batch)
+        with persisted(parse_records(records_in(batch, ROW_TAG), as_text(MESSAGE_SCHEMA))) as parsed:
+            readable, malformed = split_for_quarantine(parsed)
             quarantine.append(malformed, label)
             customers = with_types(readable.select(MESSAGE_SCHEMA.names), MESSAGE_SCHEMA)
             topic.publish(to_messages(customers, CUSTOMER_ID), label)
 
-    # XML names are case-sensitive, but Spark matches them to the schema as it matches column names.
-    with scoped_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        return run.start(parsed, publish)
+    with scoped_settings(documents.sparkSession, EXACT_NAMES):
+        return run.start(documents, publish)

@@ -11,7 +11,7 @@ from landfall.customers import CUSTOMER_ID, MAX_POSTAL_CODE, RECORD_SCHEMA
 from landfall.functions.times import micros, micros_between
 from landfall.operators.merge import MergeRule
 from landfall.operators.messages import KEY, RECEIVED_AT, SENT_AT, VALUE, once_each
-from landfall.operators.payloads import has_string_member, plainly_fits
+from landfall.operators.payloads import has_string_member, parsable, plainly_fits
 from landfall.sources.tables import Table
 from landfall.streaming.runner import StreamRun
 
@@ -28,7 +28,7 @@ def monitor_quality(
     messages: DataFrame, figures: Table, run: StreamRun, late_after: timedelta = LATE_AFTER
 ) -> StreamingQuery:
     """Keep :func:`hourly_quality` in the table ``figures``; each batch corrects the hours that it touches."""
-    rule = MergeRule(keys=["window_start"], update=_COUNTS)
+    rule = MergeRule(keys=["window_start"], update=_COUNTS, unique_source=True)
     return run.start(hourly_quality(messages, late_after), lambda hours, label: figures.merge(hours, rule, label))
 
 
@@ -37,7 +37,7 @@ def hourly_quality(messages: DataFrame, late_after: timedelta = LATE_AFTER) -> D
 
     Payloads are reduced to flags before anything is shuffled. Works on a batch or a stream.
     """
-    payload = F.col(VALUE)
+    messages, payload = messages.withColumn("parsable", parsable(F.col(VALUE), RECORD_SCHEMA)), F.col("parsable")
     is_readable = plainly_fits(payload, RECORD_SCHEMA, MAX_POSTAL_CODE) | has_string_member(payload, CUSTOMER_ID)
     flags = {
         "tombstones": payload.isNull(),

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall.session import persisted, scoped_settings
 from landfall.sources import storage
+from landfall.sources.tables import BatchLabel
 
 # No job here drops late rows, so state never expires. RocksDB keeps it on disk rather than on the heap, and
 # with a changelog each batch uploads only what it changed.
@@ -44,11 +45,11 @@ class StreamRun:
         A batch that is run again after a stop has the same label, so tables ignore what they already have.
         """
         spark, metadata = stream.sparkSession, f"{self.checkpoint}/metadata"
-        may_be_repeat = storage.modified_at(spark, metadata) is not None
+        may_be_repeat = storage.exists(spark, metadata)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             nonlocal may_be_repeat
-            label = f"{json.loads(storage.read_text(spark, metadata))['id']}-{batch_id}"
+            label = BatchLabel(json.loads(storage.read_text(spark, metadata))["id"], batch_id)
             with ExitStack() as stack:
                 if may_be_repeat:
                     # State is saved as the batch is computed, which must happen even if every write is skipped.

@@ -12,7 +12,7 @@ from landfall.operators.messages import KEY, OFFSET, PARTITION, VALUE
 from landfall.operators.quarantine import CORRUPT_RECORD
 from landfall.sources.catalog import DELTA, CatalogTable
 from landfall.sources.control import CONTROL_SCHEMA, CONTROL_TABLE
-from landfall.sources.tables import FolderTable, Table
+from landfall.sources.tables import ParquetTable, Table
 
 QUARANTINED_AT = "quarantined_at"
 
@@ -44,8 +44,8 @@ class Warehouse:
     def in_folder(cls, spark: SparkSession, root: str) -> "Warehouse":
         """Parquet tables under ``root``. Each comes into being with its first write."""
 
-        def table(name: str, schema: StructType, partition_by: str | None = None) -> Table:
-            return FolderTable(spark, f"{root.rstrip('/')}/{name}", schema, partition_by)
+        def table(name: str, schema: StructType, **layout: str | bool) -> Table:
+            return ParquetTable(spark, f"{root.rstrip('/')}/{name}", schema, **layout)
 
         return cls._of(table)
 
@@ -53,20 +53,19 @@ class Warehouse:
     def in_catalog(cls, spark: SparkSession, database: str, provider: str = DELTA) -> "Warehouse":
         """Tables in an existing ``database``, created where they are missing."""
 
-        def table(name: str, schema: StructType, partition_by: str | None = None) -> Table:
-            feeds = name == customers.RAW_TABLE
-            return CatalogTable(
-                spark, f"{database}.{name}", schema, partition_by, provider, change_feed=feeds
-            ).create()
+        def table(name: str, schema: StructType, **layout: str | bool) -> Table:
+            return CatalogTable(spark, f"{database}.{name}", schema, provider=provider, **layout).create()
 
         return cls._of(table)
 
     @classmethod
     def _of(cls, table: Callable[..., Table]) -> "Warehouse":
         return cls(
-            raw=table(customers.RAW_TABLE, customers.RAW_SCHEMA),
+            raw=table(customers.RAW_TABLE, customers.RAW_SCHEMA, change_feed=True),
             quarantine=table("quarantined_records", QUARANTINE_SCHEMA),
             dead_letters=table("dead_letters", DEAD_LETTER_SCHEMA),
-            processed=table(customers.PROCESSED_TABLE, customers.PROCESSED_SCHEMA, customers.PARTITION_DATE),
+            processed=table(
+                customers.PROCESSED_TABLE, customers.PROCESSED_SCHEMA, partition_by=customers.PARTITION_DATE
+            ),
             control=table(CONTROL_TABLE, CONTROL_SCHEMA),
         )

@@ -6,7 +6,7 @@ import pytest
 from landfall.session import build_session
 from landfall.sources.xsd import Xsd
 from tests.support import awkward
-from tests.support.rows import read_rows
+from tests.support.layouts import XSDS
 
 
 @pytest.fixture(scope="session")
@@ -36,14 +36,13 @@ def sample_dir():
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(sample_dir, tmp_path_factory):
-    return awkward.write_tables(awkward.tables(), like=sample_dir, folder=tmp_path_factory.mktemp("awkward"))
+def awkward_dir(tmp_path_factory):
+    return awkward.write_tables(awkward.tables(), tmp_path_factory.mktemp("awkward"))
 
 
 @pytest.fixture(scope="session")
-def empty_dir(sample_dir, tmp_path_factory):
-    no_rows = {name: [] for name in awkward.tables()}
-    return awkward.write_tables(no_rows, like=sample_dir, folder=tmp_path_factory.mktemp("empty"))
+def empty_dir(tmp_path_factory):
+    return awkward.write_tables({name: [] for name in awkward.tables()}, tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
@@ -53,6 +52,6 @@ def data_dir(request):
 
 
 @pytest.fixture(scope="session")
-def xsds(sample_dir):
+def xsds():
     """Each customer schema by its name."""
-    return {row["schema_name"]: Xsd(row["xsd"]) for row in read_rows(sample_dir, "xml_schemas")}
+    return {name: Xsd(text) for name, text in XSDS.items()}

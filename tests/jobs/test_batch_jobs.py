@@ -2,20 +2,24 @@
 
 from datetime import UTC, datetime, timedelta
 from functools import partial
+from unittest import mock
 
 import pytest
 
+from landfall.customers import RECORD_SCHEMA
 from landfall.jobs import erasure, extract, raw_to_processed, repair, reshape, xml_to_raw
 from landfall.operators.changes import changes_since
-from landfall.operators.flatten import TooManyKeysError
-from landfall.plans import governance, merges, streams, topic
+from landfall.operators.flatten import TooManyKeysError, flatten_all_structs
+from landfall.plans import feed, governance, merges, streams, topic
 from landfall.plans.inputs import RUN_TIME, processed_customers
 from landfall.reports.merges import reconciliation
+from landfall.sources import storage
 from landfall.sources.control import CONTROL_SCHEMA, get_watermark
 from landfall.sources.datasets import read_table
-from landfall.sources.tables import FolderTable
+from landfall.sources.storage import materialize
+from landfall.sources.tables import ParquetTable
 from landfall.warehouse import Warehouse
-from tests.support.awkward import PHONE, customer_xml, document
+from tests.support.awkward import PHONE, WATERMARK, customer_xml, document
 from tests.support.faults import stopped_at
 from tests.support.rows import assert_matches_sql, assert_rows, rows_of
 
@@ -39,15 +43,11 @@ def deliver(spark, tmp_path, warehouse, xsds):
     return deliver
 
 
-def just_after_last_commit(warehouse):
-    return next(warehouse.raw.history()).time + timedelta(microseconds=1)
-
-
 def test_two_deliveries_from_landing_to_processed(warehouse, deliver):
     assert not raw_to_processed.run(warehouse)
 
     deliver("first", customer_xml("same"), customer_xml("moves"), WITH_FAX)
-    first_run = just_after_last_commit(warehouse)
+    first_run = datetime.now(UTC)
     assert raw_to_processed.run(warehouse, first_run)
 
     deliver("second", customer_xml("moves", City="Zell"), customer_xml("new"))
@@ -65,6 +65,43 @@ def test_two_deliveries_from_landing_to_processed(warehouse, deliver):
     assert rows_of(warehouse.quarantine.read().select("_corrupt_record")) == [(WITH_FAX,)]
 
 
+@pytest.mark.parametrize("state", ["open", "ready"])
+def test_an_append_that_another_one_and_a_refine_run_overtake_is_not_lost(warehouse, deliver, state):
+    move, overtaken = storage.move, []
+
+    def move_slowly(spark, destinations):
+        if not overtaken and f"raw_customer_table/_writes/{state}" in next(iter(destinations)):
+            overtaken.append(True)
+            deliver("fast", customer_xml("fast"))
+            assert raw_to_processed.run(warehouse, datetime.now(UTC))
+        move(spark, destinations)
+
+    with mock.patch.object(storage, "move", move_slowly):
+        deliver("slow", customer_xml("slow"))
+    raw_to_processed.run(warehouse, datetime.now(UTC))
+    for table in (warehouse.raw, warehouse.processed):
+        assert_rows(table.read().select("_CustomerID"), [("fast",), ("slow",)])
+
+
+def test_merging_the_same_contacts_again_changes_nothing(spark, awkward_dir, tmp_path):
+    files = merges.contacts_merge_if_newer(spark, awkward_dir, str(tmp_path)).inputFiles()
+    assert set(merges.contacts_merge_if_newer(spark, awkward_dir, str(tmp_path)).inputFiles()) == set(files)
+
+
+def test_the_restored_table_has_a_nested_row_per_copy(spark, awkward_dir, tmp_path):
+    counts = rows_of(feed.raw_table_restore(spark, awkward_dir, str(tmp_path), restore_time=WATERMARK))
+    assert any(row[10] != row[11] for row in counts)
+    restored = spark.read.parquet(str(tmp_path))
+    assert restored.schema == RECORD_SCHEMA
+    assert_rows(flatten_all_structs(restored), [(*row[1:10], row[0]) for row in counts for _ in range(row[10])])
+
+
+def test_erased_tables_are_plain_parquet_with_their_columns(spark, awkward_dir, tmp_path):
+    for name, _, _, rows_after, _ in rows_of(governance.customer_erasure(spark, awkward_dir, str(tmp_path))):
+        plain = spark.read.parquet(str(tmp_path / "tables" / name))
+        assert (plain.count(), set(plain.columns)) == (rows_after, set(read_table(spark, awkward_dir, name).columns))
+
+
 def test_ingest_stopped_between_its_two_writes(warehouse, deliver):
     with stopped_at("raw_customer_table"):
         deliver("first", customer_xml(), MALFORMED)
@@ -105,8 +142,8 @@ def test_extracts_stopped_and_run_again_later_copy_each_row_once(spark, tmp_path
         frame = spark.createDataFrame(rows, "id int, at timestamp")
         return [extract.Source(name, frame, "at") for name in ("orders", "returns")]
 
-    control = FolderTable(spark, str(tmp_path / "control"), CONTROL_SCHEMA)
-    extracts = {one.name: FolderTable(spark, str(tmp_path / one.name), one.rows.schema) for one in sources(early)}
+    control = ParquetTable(spark, str(tmp_path / "control"), CONTROL_SCHEMA)
+    extracts = {one.name: ParquetTable(spark, str(tmp_path / one.name), one.rows.schema) for one in sources(early)}
     with stopped_at(table_name):
         extract.run(sources(early), extracts, control, NOON)
     assert rows_of(control.read()) == [(name, NOON) for name in moved]
@@ -129,8 +166,8 @@ def test_erasure_restarted_finishes_the_remaining_tables_with_the_same_requests(
     with stopped_at("second"):
         erase("gone", "gone", "unknown", None)
     assert_rows(erase("gone", "later"), [("first", 5, 2, 3, 1), ("second", 5, 2, 3, 1)])
-    assert len(list(tmp_path.glob("tables/first/*"))) == 1
-    assert [path.name for path in tmp_path.glob("tables/second/*/day=*")] == ["day=mon"]
+    assert len(list(tmp_path.glob("tables/first/_writes/done/*"))) == 1
+    assert [path.name for path in tmp_path.glob("tables/second/day=*")] == ["day=mon"]
 
 
 def test_open_map_tables_hold_every_entry(spark, tmp_path):
@@ -153,9 +190,9 @@ def test_a_repaired_table_reconciles_and_needs_no_second_repair(spark, awkward_d
     assert {"stale", "missing", "not_deleted"} <= {row[1] for row in rows_of(reconciliation(history, broken))}
 
     repair.run(history, broken, table, RUN_TIME)
-    repaired = table.read()
+    repaired = materialize(table.read(), "test")
     assert {row[1] for row in rows_of(reconciliation(history, repaired))} == {"ok", "no_history"}
-    repair.run(history, repaired, table, RUN_TIME + timedelta(days=1))
+    repair.run(history, table.read(), table, RUN_TIME + timedelta(days=1))
     assert_rows(table.read(), rows_of(repaired))
 
 

@@ -3,6 +3,7 @@
 import pytest
 
 from landfall.cli import main, named_queries
+from landfall.operators.flatten import TooManyKeysError
 from landfall.sources.topics import FolderTopic
 from tests.support.awkward import PHONE, customer_xml, document
 from tests.support.rows import assert_rows
@@ -63,3 +64,9 @@ def test_named_queries(spark, printed, sample_dir, tmp_path):
     assert "idle_micros" in printed("query", "commit_history", sample_dir, "--rows", "2")
     printed("query", "processed_to_topic", sample_dir, "--folder", tmp_path, "--topic-name", "chosen")
     assert not FolderTopic(spark, str(tmp_path), "chosen").read().isEmpty()
+
+
+def test_the_limit_on_map_keys_can_be_set(printed, awkward_dir):
+    with pytest.raises(TooManyKeysError, match="Over 2 "):
+        printed("query", "account_scores", awkward_dir, "--max-keys", "2")
+    assert "scores->risk" in printed("query", "account_scores", awkward_dir, "--max-keys", "3")

@@ -1,34 +1,34 @@
 """Streams fed out of order, in small batches and with a stop, must end where a single batch does."""
 
 import json
-from pathlib import Path
+from datetime import timedelta
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from landfall.customers import DATA_FIELDS
+from landfall.functions.names import columns
 from landfall.operators.flatten import flatten_all_structs
 from landfall.plans import streams
-from landfall.plans.inputs import FEED, MESSAGES, processed_customers
+from landfall.plans.inputs import FEED, FILES, MESSAGES, RUN_TIME, processed_customers
 from landfall.sources.datasets import stream_table
-from landfall.sources.tables import FolderTable
+from landfall.sources.tables import ParquetTable
 from landfall.sources.topics import FolderTopic
-from landfall.sources.xml import stream_records
+from landfall.sources.xml import stream_documents
 from landfall.streaming.bursts import UpdateBursts
 from landfall.streaming.compaction import CompactedTopic
+from landfall.streaming.end_to_end import ARRIVALS_SCHEMA, merge_deliveries
 from landfall.streaming.ingest import ingest_topic, ingest_xml, store_first_copies
 from landfall.streaming.latency import CommitLatency
 from landfall.streaming.publish import publish_rows, publish_xml
 from landfall.streaming.quality import QUALITY_SCHEMA, monitor_quality
 from landfall.streaming.routing import SMALL_BYTES, TAGGED_SCHEMA, tag_known_customers
 from landfall.streaming.runner import StreamRun
-from landfall.streaming.views import FoldedView
 from landfall.warehouse import Warehouse
 from tests.support import plain_json
-from tests.support.awkward import customer_xml, document, write_file
+from tests.support.awkward import START, customer_xml, document, write_file
 from tests.support.faults import stopped_at
-from tests.support.plain_xml import records_in
+from tests.support.plain_xml import cut_off_tails, merged_deliveries, records_in
 from tests.support.rows import assert_matches_sql, assert_rows, read_rows
 
 PIECES = 4
@@ -59,11 +59,11 @@ class Trickle:
         assert query.lastProgress["batchId"] == PIECES - 1
 
     def _land(self, piece):
-        for table in (MESSAGES, FEED):
+        for table in (MESSAGES, FEED, FILES):
             rows, name = read_rows(self.source_dir, table), f"{table}.parquet"
             Random(table).shuffle(rows)
             (self.folder / name).mkdir(exist_ok=True)
-            write_file(rows[piece::PIECES], Path(self.source_dir) / name, self.folder / name / f"{piece}.parquet")
+            write_file(rows[piece::PIECES], table, self.folder / name / f"{piece}.parquet")
 
 
 @pytest.fixture
@@ -79,7 +79,7 @@ def test_feed_to_topic(spark, trickle, awkward_dir):
 
 def test_first_copies(spark, trickle, awkward_dir):
     schema = trickle.stream(MESSAGES).select("msg_key", "msg_value", "sent_at").schema
-    output = FolderTable(spark, trickle.output, schema)
+    output = ParquetTable(spark, trickle.output, schema)
     trickle.feed(lambda: store_first_copies(trickle.stream(MESSAGES), output, trickle.run))
     assert_matches_sql(output.read(), streams.FIRST_COPIES_SQL, awkward_dir)
 
@@ -97,10 +97,11 @@ def test_compacted_topic(spark, trickle, awkward_dir):
     view = CompactedTopic(spark, trickle.output)
     trickle.feed(lambda: view.follow(trickle.stream(MESSAGES), trickle.run))
     assert_matches_sql(view.read(), streams.LATEST_PER_KEY_SQL, awkward_dir)
+    assert_matches_sql(spark.read.parquet(trickle.output), streams.LATEST_PER_KEY_SQL, awkward_dir)
 
 
 def test_quality_figures(spark, trickle, awkward_dir):
-    figures = FolderTable(spark, trickle.output, QUALITY_SCHEMA)
+    figures = ParquetTable(spark, trickle.output, QUALITY_SCHEMA)
     trickle.feed(lambda: monitor_quality(trickle.stream(MESSAGES), figures, trickle.run))
     assert_rows(figures.read(), plain_json.hourly_quality(awkward_dir))
 
@@ -109,11 +110,12 @@ def test_update_bursts(spark, trickle, awkward_dir):
     bursts = UpdateBursts(spark, trickle.output)
     trickle.feed(lambda: bursts.follow(trickle.stream(MESSAGES), trickle.run))
     assert_matches_sql(bursts.read(), streams.UPDATE_BURSTS_SQL, awkward_dir)
+    assert_matches_sql(spark.read.parquet(trickle.output).drop("end_day"), streams.UPDATE_BURSTS_SQL, awkward_dir)
 
 
 @pytest.mark.parametrize("small_bytes", [0, 2000, SMALL_BYTES], ids=["both large", "small batches", "small table"])
 def test_tagged_messages(spark, trickle, awkward_dir, small_bytes):
-    output, processed = FolderTable(spark, trickle.output, TAGGED_SCHEMA), processed_customers(spark, awkward_dir)
+    output, processed = ParquetTable(spark, trickle.output, TAGGED_SCHEMA), processed_customers(spark, awkward_dir)
     silent = spark.range(1000).selectExpr("concat('silent-', id) AS _CustomerID")
     customers = processed.unionByName(silent, allowMissingColumns=True)
     trickle.feed(lambda: tag_known_customers(trickle.stream(MESSAGES), customers, output, trickle.run, small_bytes))
@@ -127,24 +129,48 @@ def test_commit_latency(spark, trickle, awkward_dir, stop_after):
     assert_matches_sql(latency.read(), streams.COMMIT_LATENCY_SQL, awkward_dir)
 
 
-def test_a_view_is_the_same_before_and_after_compaction(spark, tmp_path):
-    table = FolderTable(spark, str(tmp_path), StructType().add("id", "long"))
-    view = FoldedView(table, lambda rows: rows.agg(F.sum("id").alias("id")), max_commits=2)
-    for batch in range(1, 6):
-        for _ in range(2):
-            view.update(spark.range(5), label=f"batch-{batch}")
-        assert_rows(view.read(), [(10 * batch,)])
-        assert len(table.live_commits()) <= 2
-
+def test_a_late_message_does_not_make_the_latency_stream_read_the_days_in_between(spark, tmp_path):
+    latency, noon = CommitLatency(spark, str(tmp_path / "stored")), START.replace(hour=12)
+
+    def catch_up(piece, message_days, commit_days):
+        message = {"partition_id": piece, "msg_key": "k", "msg_value": "{}"}
+        commit = {"_CustomerID": "k", "_change_type": "insert"}
+        tables = {
+            MESSAGES: [message | {"msg_offset": day, "sent_at": noon + timedelta(day)} for day in message_days],
+            FEED: [commit | {"_commit_timestamp": noon + timedelta(day, seconds=1)} for day in commit_days],
+        }
+        for table, rows in tables.items():
+            (tmp_path / f"{table}.parquet").mkdir(exist_ok=True)
+            write_file(rows, table, tmp_path / f"{table}.parquet" / f"{piece}.parquet")
+        both = (stream_table(spark, str(tmp_path), table) for table in tables)
+        latency.follow(*both, StreamRun(str(tmp_path / "checkpoint"))).awaitTermination()
+
+    catch_up(0, range(6), range(5))
+    between = {path: path.read_bytes() for path in tmp_path.glob("stored/*/day=2025-03-2[1-4]/*.parquet")}
+    assert len(between) == 8
+    # The files are damaged on purpose, so that any attempt to read them fails.
+    for path, content in between.items():
+        path.write_bytes(bytes(len(content)))
+    catch_up(1, [0, 5], [5])
+    for path, content in between.items():
+        path.write_bytes(content)
+    assert_rows(latency.read().select("latency_micros"), [(1_000_000,)] * 8)
+
+
+@pytest.mark.parametrize("stop_after", ["processed_customer_table", "arrivals"])
+def test_files_to_processed(spark, trickle, awkward_dir, xsds, stop_after):
+    warehouse = Warehouse.in_folder(spark, trickle.output)
+    warehouse.processed.append(processed_customers(spark, awkward_dir))
+    tables = warehouse, ParquetTable(spark, f"{trickle.output}/arrivals", ARRIVALS_SCHEMA)
+    xsd = xsds["customer_v1"]
+    trickle.feed(lambda: merge_deliveries(trickle.stream(FILES), xsd, *tables, trickle.run, RUN_TIME), stop_after)
 
-def test_a_large_view_is_not_rewritten_until_its_batches_have_doubled_it(spark, tmp_path):
-    view = FoldedView(FolderTable(spark, str(tmp_path), StructType().add("id", "long")), lambda rows: rows.distinct())
-    live_commits = []
-    for batch, size in enumerate([100_000, *[1] * 8, 200_000, 1]):
-        view.update(spark.range(size, numPartitions=1), label=f"batch-{batch}")
-        live_commits.append(len(view.table.live_commits()))
-    assert live_commits == [*range(1, 11), 1]
-    assert view.read().count() == 200_000
+    processed, rejected = warehouse.processed.read(), [bool(record.reason()) for record in records_in(awkward_dir)]
+    assert_rows(processed.select(columns(["_CustomerID", *DATA_FIELDS, "Date"])), merged_deliveries(awkward_dir))
+    inserted = processed.count() - len(read_rows(awkward_dir, "processed_customer_table"))
+    assert processed.where("meta_pipeline_name = 'stream_files_to_processed'").count() == inserted > 0
+    assert warehouse.raw.read().count() == rejected.count(False)
+    assert warehouse.quarantine.read().count() == rejected.count(True) + len(cut_off_tails(awkward_dir))
 
 
 def test_xml_ingest_loads_each_landed_file_once(spark, tmp_path, xsds):
@@ -155,8 +181,8 @@ def test_xml_ingest_loads_each_landed_file_once(spark, tmp_path, xsds):
         (landing / name / "customers.xml").write_text(document(customer_xml(name), customer_xml(PostalCode="x")))
 
     def catch_up():
-        records = stream_records(spark, str(landing), "Customer", max_files_per_trigger=1)
-        ingest_xml(records, xsds["customer_v1"], warehouse, StreamRun(str(tmp_path / "checkpoint"))).awaitTermination()
+        files = stream_documents(spark, str(landing), "Customer", max_files_per_trigger=1)
+        ingest_xml(files, xsds["customer_v1"], warehouse, StreamRun(str(tmp_path / "checkpoint"))).awaitTermination()
 
     land("a")
     land("b")
@@ -165,7 +191,8 @@ def test_xml_ingest_loads_each_landed_file_once(spark, tmp_path, xsds):
     land("c")
     catch_up()
     assert_rows(warehouse.raw.read().select("_CustomerID"), zip("abc"))
-    assert warehouse.quarantine.read().count() == len(warehouse.raw.live_commits()) == 3
+    assert warehouse.quarantine.read().count() == 3
+    assert_rows(warehouse.raw.changes_since(None).select("_commit_version"), [(0,), (1,), (2,)])
 
 
 def test_the_producer_publishes_every_well_formed_record_despite_a_stop(spark, awkward_dir, tmp_path):
@@ -177,8 +204,8 @@ def test_the_producer_publishes_every_well_formed_record_despite_a_stop(spark, a
     quarantine = Warehouse.in_folder(spark, str(tmp_path)).quarantine
 
     def catch_up():
-        run = StreamRun(str(tmp_path / "checkpoint"))
-        publish_xml(str(tmp_path / "landing"), topic, quarantine, run, max_files_per_trigger=20).awaitTermination()
+        files = stream_documents(spark, str(tmp_path / "landing"), "Customer", max_files_per_trigger=20)
+        publish_xml(files, topic, quarantine, StreamRun(str(tmp_path / "checkpoint"))).awaitTermination()
 
     with stopped_at("customers"):
         catch_up()

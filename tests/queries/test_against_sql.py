@@ -22,12 +22,15 @@ STATEMENTS = {
     feed.newest_change_per_customer: feed.NEWEST_CHANGE_PER_CUSTOMER_SQL,
     feed.field_change_log: feed.FIELD_CHANGE_LOG_SQL,
     feed.customer_history: feed.CUSTOMER_HISTORY_SQL,
+    feed.contacts_as_of_join: feed.CONTACTS_AS_OF_JOIN_SQL,
+    feed.raw_table_restore: feed.RAW_TABLE_RESTORE_SQL,
     feed.commit_history: feed.COMMIT_HISTORY_SQL,
     feed.approx_hot_customers: feed.APPROX_HOT_CUSTOMERS_SQL,
     merges.merge_source: merges.MERGE_SOURCE_SQL,
     merges.merged_customers: merges.MERGED_CUSTOMERS_SQL,
     merges.raw_to_processed: merges.MERGED_CUSTOMERS_SQL,
     merges.watermarks_after_merge: merges.WATERMARKS_AFTER_MERGE_SQL,
+    merges.contacts_merge_if_newer: merges.CONTACTS_MERGE_IF_NEWER_SQL,
     merges.merge_dry_run: merges.MERGE_DRY_RUN_SQL,
     merges.merge_source_conflicts: merges.MERGE_SOURCE_CONFLICTS_SQL,
     merges.processed_reconciliation: merges.PROCESSED_RECONCILIATION_SQL,
@@ -55,7 +58,6 @@ STATEMENTS = {
 # These take their columns from the map keys in the data, so their statements hold only where the keys occur.
 MAP_STATEMENTS = {
     nested.account_scores: nested.ACCOUNT_SCORES_SQL,
-    nested.flat_accounts: nested.FLAT_ACCOUNTS_SQL,
 }
 
 

@@ -3,8 +3,12 @@
 import re
 from collections import Counter, defaultdict
 
+from landfall.functions.names import column, columns
+from landfall.jobs import onboarding
+from landfall.operators.xml_schema import describe_paths
 from landfall.plans import deliveries
-from tests.support.plain_xml import DECLARED_PATHS, SPACE, is_integer, records_in, records_of
+from landfall.warehouse import Warehouse
+from tests.support.plain_xml import DECLARED_PATHS, SPACE, cut_off_tails, is_integer, records_in, records_of
 from tests.support.rows import assert_rows, dicts_of, read_rows, rows_of
 
 
@@ -139,11 +143,35 @@ def test_onboarding_keeps_every_well_formed_record_and_its_values(spark, data_di
     rows = grouped(((row.pop("file_id"), row.pop("record_index")), row) for row in dicts_of(flat))
     records = {(one.file["file_id"], one.index): one for one in records_in(data_dir) if one.tree is not None}
     assert rows.keys() == records.keys()
+    paths = {name: re.sub(r"\[\]|#\d+", "", name.removesuffix("._VALUE")) for name in flat.columns}
     for identity, record in records.items():
-        cells = [(name.replace("[]", "").lower(), value) for row in rows[identity] for name, value in row.items()]
-        for path, text, is_nested, _ in record.nodes():
-            found = [value for name, value in cells if name == path.lower() and value is not None]
-            assert is_nested or not text or any(_spells(text, value) for value in found), (identity, path)
+        cells = [(paths[name], value) for row in rows[identity] for name, value in row.items()]
+        for path, text, _, _ in record.nodes():
+            found = [value for name, value in cells if name == path and value is not None]
+            assert not text or any(_spells(text, value) for value in found), (identity, path)
+
+
+def test_onboarding_keeps_names_that_collide_and_text_between_elements_apart(spark, awkward_dir):
+    flat = deliveries.xml_infer_and_flatten(spark, awkward_dir)
+
+    def values(*names):
+        return set(rows_of(flat.select(columns(names)).where(column(names[-1]).isNotNull())))
+
+    assert values("_CustomerID", "_CustomerID#2") == {("C1", "other")}
+    assert values("Zip", "zip#2", "file_id#2") == {(111, 222, -1)}
+    assert values("CompanyName.b", "CompanyName._TEXT_index", "CompanyName._TEXT[]") == {("x", 0, "A"), ("x", 1, "B")}
+
+
+def test_inference_has_no_limit_on_paths(spark, tmp_path):
+    records = spark.range(10_001).selectExpr("concat('<R><n', id, '>1</n', id, '></R>') AS record")
+    assert describe_paths(onboarding.infer_schema(records, str(tmp_path))).count() == 10_001
+    assert len(onboarding.load_schema(spark, str(tmp_path))) == 10_001
+
+
+def test_ingest_quarantines_the_tails_of_cut_off_files_too(spark, data_dir, tmp_path):
+    deliveries.xml_to_raw(spark, data_dir, str(tmp_path))
+    rejected = [record.text for record in records_in(data_dir) if record.reason()] + cut_off_tails(data_dir)
+    assert_rows(Warehouse.in_folder(spark, str(tmp_path)).quarantine.read().select("_corrupt_record"), zip(rejected))
 
 
 def _spells(text, value):

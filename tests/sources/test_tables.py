@@ -8,9 +8,9 @@ from pyspark.sql.types import StructType
 from landfall import customers
 from landfall.operators.merge import AmbiguousMergeError, MergeRule
 from landfall.sources import storage
-from landfall.sources.catalog import CatalogTable
+from landfall.sources.catalog import CatalogTable, transaction_of
 from landfall.sources.control import CONTROL_SCHEMA, get_watermark, set_watermarks
-from landfall.sources.tables import FolderTable
+from landfall.sources.tables import BatchLabel, ParquetTable
 from landfall.warehouse import Warehouse
 from tests.support.faults import losing_first_attempts
 from tests.support.rows import assert_rows, rows_of
@@ -28,13 +28,13 @@ def frame(spark):
 
 @pytest.fixture
 def table(spark, frame, tmp_path):
-    table = FolderTable(spark, str(tmp_path / "a table"), SCHEMA, partition_by="day")
+    table = ParquetTable(spark, str(tmp_path / "a table"), SCHEMA, partition_by="day")
     table.append(frame(*STORED))
     return table
 
 
 def test_a_table_without_commits_is_empty_but_typed(spark, tmp_path):
-    table = FolderTable(spark, str(tmp_path / "new"), SCHEMA)
+    table = ParquetTable(spark, str(tmp_path / "new"), SCHEMA, change_feed=True)
     assert table.read().schema == SCHEMA
     assert table.read().isEmpty()
     assert table.changes_since(None).isEmpty()
@@ -46,9 +46,12 @@ def test_columns_keep_their_order_and_dates_stay_text(table):
 
 
 def test_partition_values_may_hold_any_character(table, frame):
-    rows = [(5, "a/b\nc %20=d", "five")]
+    rows = [(5, "a/b\nc %20=d:é+[*]", "five")]
+    table.merge(frame((5, rows[0][1], "at first")), RULE)
     table.merge(frame(*rows), RULE)
     assert_rows(table.read(), STORED + rows)
+    table.replace(table.read())
+    assert_rows(table.read(), STORED + rows)
 
 
 def test_a_labelled_write_happens_once(table, frame):
@@ -83,14 +86,39 @@ def test_lost_tasks_neither_lose_nor_repeat_rows(table, frame):
     assert_rows(table.read(), STORED + rows)
 
 
-def test_a_merge_rewrites_only_the_partitions_that_it_touches(table, frame):
-    before = table.read()
-    table.merge(frame((2, "2025-03-09", "2"), (4, "2025-03-09", "4"), (9, "2025-03-09", "9")), RULE)
+def test_a_merge_rewrites_only_the_files_in_which_a_row_changes(spark, table, frame):
+    before = set(table.read().inputFiles())
+    source = frame((1, "2025-03-09", "one"), (2, "2025-03-09", "2"), (4, "2025-03-09", "4"), (9, "2025-03-01", "9"))
+    table.merge(source, RULE)
+
+    merged = [STORED[0], (2, "2025-03-02", "2"), STORED[2], (4, None, "4"), (9, "2025-03-01", "9")]
+    assert_rows(table.read(), merged)
+    after = set(table.read().inputFiles())
+    assert ["day=2025-03-01" in path for path in before & after] == [True]
+    table.merge(source, RULE)
+    assert set(table.read().inputFiles()) == after
+
+    plain = spark.read.parquet(table.path)
+    assert sorted(plain.columns) == sorted(SCHEMA.names)
+    assert_rows(plain.selectExpr("id", "string(day)", "`a.b`"), merged)
+
+
+@pytest.mark.parametrize("moves", range(5))
+def test_a_merge_that_is_stopped_between_two_moves_is_completed_by_the_next_use(table, frame, moves):
+    move = storage.move
 
-    assert_rows(table.read(), [STORED[0], (2, "2025-03-02", "2"), STORED[2], (4, None, "4"), (9, "2025-03-09", "9")])
-    assert ["day=2025-03-01" in path for path in set(before.inputFiles()) & set(table.read().inputFiles())] == [True]
-    assert len(table.superseded_folders()) == 2
-    assert_rows(before, STORED)
+    def move_some(spark, destinations):
+        if len(destinations) == 1:
+            return move(spark, destinations)
+        for old in list(destinations)[:moves]:
+            move(spark, {old: destinations[old]})
+        raise OSError("stopped")
+
+    source = frame((1, None, "1"), (2, None, "2"), (None, "2025-03-01", "new"))
+    with mock.patch.object(storage, "move", move_some), pytest.raises(OSError, match="stopped"):
+        table.merge(source, RULE, "once")
+    table.merge(source, RULE, "once")
+    assert_rows(table.read(), [(1, "2025-03-01", "1"), (2, "2025-03-02", "2"), *STORED[2:], (None, "2025-03-01", "new")])
 
 
 def test_inserts_join_the_rows_already_in_their_partition(table, frame):
@@ -105,25 +133,36 @@ def test_an_ambiguous_merge_leaves_the_table_unchanged(table, frame):
     assert_rows(table.read(), STORED)
 
 
-def test_a_merge_cannot_move_rows_between_partitions(table, frame):
-    with pytest.raises(ValueError, match="partition column"):
-        table.merge(frame(*STORED), MergeRule(keys=["id"], update=["day"]))
+def test_a_free_rule_may_move_and_delete_rows(table, frame):
+    rule = MergeRule([], ["day"], match_condition="target.id = -source.id", delete_condition="source.day IS NULL")
+    table.merge(frame((-1, "2025-03-02", "x"), (-4, None, "x"), (-9, "2025-03-09", "new")), rule)
+    assert_rows(table.read(), [(1, "2025-03-02", "one"), *STORED[1:3], (-9, "2025-03-09", "new")])
 
 
-def test_appends_form_a_change_feed(table, frame):
+def test_appends_form_a_change_feed(spark, frame, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), SCHEMA, change_feed=True)
+    table.append(frame(*STORED))
+    between = datetime.now(UTC)
     table.append(frame((5, "2025-03-01", "five")))
-    second, first = table.history()
-    assert rows_of(table.changes_since(second.time)) == [(5, "2025-03-01", "five", "insert", 1, second.time)]
-    assert_rows(table.changes_since(None).where("id < 5"), [(*row, "insert", 0, first.time) for row in STORED])
-    assert table.changes_since(second.time + timedelta(microseconds=1)).isEmpty()
 
-    table.replace(frame(*STORED))
-    with pytest.raises(ValueError, match="rewritten"):
-        table.changes_since(second.time)
+    ((*change, time),) = rows_of(table.changes_since(between))
+    assert change == [5, "2025-03-01", "five", "insert", 1]
+    assert between < time < datetime.now(UTC)
+    assert table.changes_since(time).count() == 1
+    assert table.changes_since(time + timedelta(microseconds=1)).isEmpty()
+    assert_rows(table.changes_since(None).where("id < 5").drop("_commit_timestamp"), [(*row, "insert", 0) for row in STORED])
+    assert spark.read.parquet(table.path).columns == [*SCHEMA.names, "_commit_version", "_commit_timestamp"]
+    with pytest.raises(ValueError, match="only be added"):
+        table.replace(frame(*STORED))
+
+
+def test_only_the_batches_of_a_stream_are_versions_of_one_delta_application():
+    assert transaction_of("2025-03-10") == ("2025-03-10", 0)
+    assert transaction_of(BatchLabel("a-stream", 7)) == ("a-stream", 7)
 
 
 def test_watermarks_are_added_and_moved(spark, tmp_path):
-    control, later = FolderTable(spark, str(tmp_path), CONTROL_SCHEMA), NOON + timedelta(microseconds=1)
+    control, later = ParquetTable(spark, str(tmp_path), CONTROL_SCHEMA), NOON + timedelta(microseconds=1)
     assert get_watermark(control.read(), "raw") is None
     set_watermarks(control, ["raw", "RAW"], NOON)
     set_watermarks(control, ["raw"], later)
@@ -144,7 +183,7 @@ def test_a_catalog_merge_resolves_all_its_names(spark, frame):
     CatalogTable(spark, "default.merged", SCHEMA, "day", "parquet").create()
     taken_for_delta = CatalogTable(spark, "default.merged", SCHEMA, "day")
     with pytest.raises(Exception, match="UNRESOLVED_COLUMN"):
-        taken_for_delta.merge(frame(*STORED), MergeRule(keys=["id"], update=["absent"]))
+        taken_for_delta.merge(frame(*STORED), MergeRule(keys=["id"], update={"day": "source.absent"}))
     with pytest.raises(Exception, match="does not support MERGE INTO"):
         taken_for_delta.merge(frame(*STORED), RULE)
 

@@ -7,8 +7,10 @@ from landfall.jobs import onboarding
 from landfall.operators.quarantine import split_valid
 from landfall.operators.xml_records import parse_records, split_records
 from landfall.session import persisted, scoped_settings
-from landfall.sources.xml import read_records, read_xml, ship_xsd
+from landfall.sources.storage import materialize, new_work_folder
+from landfall.sources.xml import read_xml, records_in, stream_documents
 from landfall.sources.xsd import Declaration, Xsd
+from landfall.streaming.runner import StreamRun
 from tests.support.awkward import PHONE, customer_xml, document
 from tests.support.rows import assert_rows, executed_plan, rows_of
 
@@ -24,19 +26,30 @@ def land(folder, **documents):
     return str(folder)
 
 
-def with_the_xml_source(spark, landing, xsd=None):
-    return read_xml(spark, landing, "Customer", RECORD_SCHEMA, xsd and xsd.publish(spark))
-
-
 def as_whole_files(spark, landing, xsd=None):
-    return parse_records(read_records(spark, landing, "Customer"), RECORD_SCHEMA, xsd)
+    return read_xml(spark, landing, "Customer", RECORD_SCHEMA, xsd)
 
 
 def as_split_files(spark, landing, xsd=None):
-    return parse_records(read_records(spark, landing, "Customer", split_files=True), RECORD_SCHEMA, xsd)
+    return read_xml(spark, landing, "Customer", RECORD_SCHEMA, xsd, split_files=True)
+
+
+def without_a_schema(spark, landing, xsd=None):
+    return read_xml(spark, landing, "Customer", xsd=xsd)
+
+
+def as_a_stream_of_parts(spark, landing, xsd=None):
+    batches, run = [], StreamRun(new_work_folder(spark, "test"))
+    parts = stream_documents(spark, landing, "Customer", split_files=True)
+    run.start(parts, lambda batch, _: batches.append(materialize(records_in(batch, "Customer"), "test"))).awaitTermination()
+    return parse_records(*batches, RECORD_SCHEMA, xsd)
+
+
+@pytest.fixture(params=[as_whole_files, as_split_files, without_a_schema, as_a_stream_of_parts])
+def read(request):
+    return request.param
 
 
-@pytest.mark.parametrize("read", [with_the_xml_source, as_whole_files, as_split_files])
 def test_bad_records_do_not_take_good_ones_with_them(spark, tmp_path, xsds, read):
     mixed = document(MALFORMED, customer_xml("007", PostalCode="00501"), WITH_FAX, NEGATIVE, customer_xml("last"))
     landing = land(tmp_path, mixed=mixed, empty="", none=document())
@@ -47,7 +60,6 @@ def test_bad_records_do_not_take_good_ones_with_them(spark, tmp_path, xsds, read
         assert rows_of(parsed.select("meta_source_file_path").distinct()) == [(f"file:{landing}/mixed.xml",)]
 
 
-@pytest.mark.parametrize("read", [with_the_xml_source, as_whole_files, as_split_files])
 def test_the_rest_of_a_cut_off_file_is_quarantined(spark, tmp_path, read):
     landing = land(tmp_path, cut=document(customer_xml("whole"), customer_xml("half"))[:-120])
     with persisted(read(spark, landing)) as parsed:
@@ -56,22 +68,31 @@ def test_the_rest_of_a_cut_off_file_is_quarantined(spark, tmp_path, read):
         assert [text[:28] for (text,) in rows_of(quarantined)] == ['<Customer CustomerID="half">']
 
 
-def test_a_record_cut_off_between_two_elements_is_not_taken_for_complete(spark, tmp_path):
-    unfinished = customer_xml().partition(PHONE)[0]
-    assert_rows(split_valid(as_whole_files(spark, land(tmp_path, cut=unfinished))).quarantined, [(unfinished,)])
+def test_a_record_that_lacks_only_its_end_tag_is_not_taken_for_complete(spark, tmp_path, xsds, read):
+    unfinished = customer_xml("cut").removesuffix("</Customer>")
+    landing = land(tmp_path, cut=f"\ufeff{customer_xml('é')}{unfinished}", exact=f"\ufeff{customer_xml('😀')}")
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        verified, quarantined = split_valid(read(spark, landing, xsds["customer_v1"]))
+        assert_rows(verified.select("_CustomerID"), [("é",), ("😀",)])
+        assert_rows(quarantined, [(unfinished,)])
 
 
-@pytest.mark.parametrize("read", [as_whole_files, as_split_files])
 def test_a_space_in_an_end_tag_loses_no_later_record(spark, tmp_path, read):
     spaced = customer_xml("first").replace("</Customer>", "</Customer >")
     records = read(spark, land(tmp_path, one=document(spaced, customer_xml("second"))))
     assert_rows(records.select("_CustomerID", "_corrupt_record"), [("first", None), ("second", None)])
 
 
-def test_one_large_file_is_shared_among_tasks(spark, tmp_path):
+def test_a_value_that_does_not_fit_its_declared_type_rejects_its_record(spark, tmp_path):
+    unfit = customer_xml(PostalCode="x")
+    records = as_whole_files(spark, land(tmp_path, one=document(unfit, customer_xml("blank", PostalCode=""))))
+    assert_rows(records.select("_CustomerID", "_corrupt_record"), [(None, unfit), ("blank", None)])
+
+
+def test_one_large_file_is_shared_among_tasks(spark, tmp_path, xsds):
     landing = land(tmp_path, large=document(*(customer_xml(f"é{number}") for number in range(1000))))
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        records = as_split_files(spark, landing).select("_CustomerID")
+        records = as_split_files(spark, landing, xsds["customer_v1"]).select("_CustomerID")
         assert records.rdd.getNumPartitions() > 50
         assert_rows(records, [(f"é{number}",) for number in range(1000)])
 
@@ -82,11 +103,11 @@ def test_an_inferred_schema_needs_no_bad_record_to_be_split(spark, tmp_path):
     assert quarantined.isEmpty()
 
 
-def test_a_shipped_schema_is_found_by_its_name(spark, tmp_path, xsds):
+def test_a_schema_file_of_this_machine_reaches_the_executors(spark, tmp_path, xsds):
     local = tmp_path / "only_on_this_machine.xsd"
     local.write_text(xsds["customer_v1"].text)
     landing = land(tmp_path / "landing", one=document(customer_xml("good"), WITH_FAX))
-    records = read_xml(spark, landing, "Customer", RECORD_SCHEMA, ship_xsd(spark, str(local)))
+    records = read_xml(spark, landing, "Customer", RECORD_SCHEMA, Xsd.from_file(spark, str(local)))
     assert_rows(records.select("_CustomerID", "_corrupt_record"), [("good", None), (None, WITH_FAX)])
 
 
@@ -111,10 +132,10 @@ def test_a_saved_schema_reads_later_files(spark, tmp_path):
     onboarding.infer_schema(spark.createDataFrame(zip(texts), "record string"), str(tmp_path / "saved"))
     schema = onboarding.load_schema(spark, str(tmp_path / "saved"))
     assert schema.simpleString() == (
-        "struct<Box:struct<Ok:boolean>,Sum:struct<_unit:string,_VALUE:double>,Tag:array<string>,_n:bigint>"
+        "struct<Box:struct<Ok:boolean>,Sum:struct<_VALUE:double,_unit:string>,Tag:array<string>,_n:bigint>"
     )
     later = read_xml(spark, land(tmp_path / "landing", one=f"<All>{''.join(texts)}</All>"), "R", schema)
-    assert_rows(later.select(schema.names), [(None, None, ["a", "b"], 1), ((True,), ("kg", 1.5), None, None)])
+    assert_rows(later.select(schema.names), [(None, None, ["a", "b"], 1), ((True,), (1.5, "kg"), None, None)])
 
 
 def schema_of(content):

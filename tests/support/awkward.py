@@ -5,14 +5,14 @@ purpose.
 """
 
 import json
-import shutil
 from datetime import UTC, datetime, timedelta
-from pathlib import Path
 from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.support.layouts import COLUMNS, XSDS
+
 START = datetime(2025, 3, 20, 22, tzinfo=UTC)
 WATERMARK = START + timedelta(hours=8)
 
@@ -62,17 +62,17 @@ def tables():
     return {name: build(Random(name)) for name, build in builders.items()}
 
 
-def write_tables(rows_by_table, like, folder):
-    """Write tables into ``folder`` with the column types, and the XML schemas, of the folder ``like``."""
-    shutil.copyfile(Path(like) / "xml_schemas.parquet", folder / "xml_schemas.parquet")
-    for name, rows in rows_by_table.items():
-        write_file(rows, Path(like) / f"{name}.parquet", folder / f"{name}.parquet")
+def write_tables(rows_by_table, folder):
+    """Write tables, and the XML schemas, into ``folder``."""
+    schemas = [{"schema_name": name, "xsd": text} for name, text in XSDS.items()]
+    for name, rows in {"xml_schemas": schemas, **rows_by_table}.items():
+        write_file(rows, name, folder / f"{name}.parquet")
     return str(folder)
 
 
-def write_file(rows, like, path):
-    """Write ``rows`` with the column types of the Parquet file ``like``."""
-    pq.write_table(pa.Table.from_pylist(rows, pq.read_schema(like)), path)
+def write_file(rows, table, path):
+    """Write ``rows`` with the column types of ``table``."""
+    pq.write_table(pa.Table.from_pylist(rows, pa.schema(COLUMNS[table])), path)
 
 
 def _records():
@@ -94,6 +94,14 @@ def _records():
         (PHONE, PHONE + '<Credit Checked=""><Days/><Rate>2</Rate></Credit><Note.Text/>'),
         (PHONE, PHONE + '<Limit Currency="EUR">500</Limit>'),
         (PHONE, PHONE + "stray text"),
+        (PHONE, PHONE + "<_CustomerID>other</_CustomerID><_Status>forged</_Status>"),
+        (PHONE, PHONE + "<Zip>111</Zip><zip>222</zip><file_id>-1</file_id><_corrupt_record>no</_corrupt_record>"),
+        (PHONE, PHONE + '<Limit _VALUE="1" VALUE="2"><_VALUE>3</_VALUE></Limit>'),
+        ("Ark", "A<b>x</b>B"),
+        ("Bo", "<i/> Bo <i>x<b/></i>"),
+        ("89073", "12<!--c-->345"),
+        ("Ark", "A\ufffek"),
+        ('"C1">', '"C1"/>'),
         (NAMES + PHONE, PHONE + NAMES),
         ("<City>Ulm</City><Region>BW</Region>", "<Region>BW</Region><City>Ulm</City>"),
         ("<City>Ulm</City>", ""),
@@ -150,7 +158,7 @@ def _payloads():
     deep = json.loads('{"a":[' * 40 + "1" + "]}" * 40)
     postal_codes = ["0", "-0", "4294967295", "4294967296", "-1", "7.0", "7e0", '"7"', "true", "null", "9" * 45]
     return [
-        *[good, None] * 4,
+        *[good, None, good.replace(", ", ",").replace(": ", ":").replace("Ark", r"\"é\\\n")] * 3,
         *["", " ", "null", "7", '"text"', "{}", "[]", "{", f"[{good}]", f" {good}\n", "﻿" + good],
         *[good + " x", good + good, good + "," + good, good + "]", good + ",1] x", good[:-1] + ",}"],
         *[good.replace('"', "'"), good.replace("89073", "089073"), good.replace("89073", "NaN")],

@@ -6,7 +6,7 @@ from unittest import mock
 import pytest
 from pyspark import TaskContext
 
-from landfall.sources.tables import FolderTable
+from landfall.sources.tables import ParquetTable
 
 _MESSAGE = "stopped by the test"
 
@@ -14,7 +14,7 @@ _MESSAGE = "stopped by the test"
 @contextmanager
 def stopped_at(table_name, after_write=False):
     """Expect the block to be stopped just before, or just after, it writes a table whose path ends so."""
-    write = FolderTable._commit
+    write = ParquetTable._write
 
     def write_and_stop(table, *arguments):
         is_chosen = table.path.endswith(table_name)
@@ -23,7 +23,7 @@ def stopped_at(table_name, after_write=False):
         if is_chosen:
             raise OSError(_MESSAGE)
 
-    with mock.patch.object(FolderTable, "_commit", write_and_stop), pytest.raises(Exception, match=_MESSAGE):
+    with mock.patch.object(ParquetTable, "_write", write_and_stop), pytest.raises(Exception, match=_MESSAGE):
         yield
 
 

@@ -52,7 +52,7 @@ class Record:
         """The members that the producer publishes for a well-formed record."""
         members = _last_texts(self.tree, [*TOP[:4], "Fax"])
         if emails := self.tree.findall("Email"):
-            members["Email"] = [_trim(email.text) for email in emails]
+            members["Email"] = list(map(_own_text, emails))
         if addresses := self.tree.findall("FullAddress"):
             address = _last_texts(addresses[-1], ADDRESS)
             if is_integer(code := address.pop("PostalCode", "")):
@@ -75,6 +75,22 @@ def records_of(file):
     return [Record(file, index, text, _parse(text)) for index, text in enumerate(texts)]
 
 
+def cut_off_tails(data_dir):
+    """The rest of each file from a start tag that no end tag follows."""
+    rests = (re.split(r"</Customer[ \t\r\n]*>", file["content"] or "")[-1] for file in read_rows(data_dir, "xml_files"))
+    return [tail for rest in rests for tail in re.findall(r"<Customer[ \t\r\n>].*", rest, re.DOTALL)]
+
+
+def merged_deliveries(data_dir):
+    """Id, data fields and date of each processed row, after each customer's newest valid record was merged."""
+    valid = [record for record in records_in(data_dir) if not record.reason()]
+    valid.sort(key=lambda record: (record.file["landed_at"], record.file["file_id"], record.index))
+    newest = {values[-1]: values[:-1] for values in map(Record.flat_values, valid)}
+    stored = [tuple(row.values()) for row in read_rows(data_dir, "processed_customer_table")]
+    added = [(new_id, *newest[new_id], "2025-04-01") for new_id in newest.keys() - {row[0] for row in stored}]
+    return added + [(row[0], *newest.get(row[0], row[1:10]), row[10]) for row in stored]
+
+
 def is_integer(text):
     return bool(re.fullmatch("[+-]?[0-9]+", text)) and -(2**63) <= int(text) < 2**63
 
@@ -90,16 +106,21 @@ def _trim(text):
     return (text or "").strip(SPACE)
 
 
+def _own_text(element):
+    return _trim("".join(text or "" for text in (element.text, *(child.tail for child in element))))
+
+
 def _last_texts(parent, names):
-    return {child.tag: _trim(child.text) for child in parent if child.tag in names}
+    return {child.tag: _own_text(child) for child in parent if child.tag in names}
 
 
 def _nodes(element, prefix):
     for name, value in element.items():
         yield f"{prefix}_{name}", _trim(value), False, False
-    uses = Counter(child.tag for child in element)
+    uses = Counter([*(child.tag for child in element), *(f"_{name}" for name in element.keys())])
     for child in element:
-        yield prefix + child.tag, _trim(child.text), bool(len(child) or child.attrib), uses[child.tag] > 1
+        text = "" if len(child) else _trim(child.text)
+        yield prefix + child.tag, text, bool(len(child) or child.attrib), uses[child.tag] > 1
         yield from _nodes(child, f"{prefix}{child.tag}.")
 
 
