@@ -143,7 +143,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
         corpus, whole_row = storage.new_work_folder(spark, "dedup-corpus"), F.col("row").withField("text", F.col("text"))
         docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")).write.parquet(corpus)
     dropped = find_exact_duplicates(spark, corpus).where("NOT kept").select("locator")
-    rows = spark.read.parquet(corpus).select(whole_row.alias("row"), locator().alias("locator"))
+    rows = spark.read.parquet(corpus).where(F.isnotnull("doc_id")).select(whole_row.alias("row"), locator().alias("locator"))
     dropped = join_side(dropped, "dedup-dropped", F.octet_length("locator.file"))
     return rows.join(dropped, "locator", "left_anti").select("row.*")
 
