@@ -19,8 +19,8 @@ def run(contacts: DataFrame, processed: Table, run_time: datetime) -> None:
     A stored row takes the contact's name and title, where those are not null, if the revision is from a later UTC day
     than the row. A customer that is not stored is inserted, with the date of ``run_time``.
     """
-    revisions = contacts.where(F.isnotnull(CUSTOMER_ID)).select(CUSTOMER_ID, "updated_at", "contact_id", "name", "details.title")
-    newest = latest_by_key(revisions, [CUSTOMER_ID], ["updated_at", "contact_id"])
+    revisions = contacts.select(CUSTOMER_ID, "updated_at", "contact_id", "name", "details.title")
+    newest = latest_by_key(revisions.where(F.isnotnull(CUSTOMER_ID)), [CUSTOMER_ID], ["updated_at", "contact_id"])
     rule = MergeRule(
         keys=[CUSTOMER_ID],
         update_condition=f"source.day > target.{PARTITION_DATE}",

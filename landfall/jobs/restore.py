@@ -24,8 +24,8 @@ def run(feed: DataFrame, restore_time: datetime, target: Table, label: str | Non
     counts = materialize(counts.where("copies_then > 0 OR copies_now > 0"), "raw-copies")
 
     # In two steps, so that a row with very many copies is never one huge array.
-    copies = F.col("copies_then")
-    runs = counts.where(copies > 0).withColumn("made", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_ROW))))
-    rows = runs.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(copies - F.col("made"), F.lit(_COPIES_PER_ROW)))))
+    copies, step = F.col("copies_then"), F.lit(_COPIES_PER_ROW)
+    runs = counts.where(copies > 0).withColumn("made", F.explode(F.sequence(F.lit(0), copies - 1, step)))
+    rows = runs.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(copies - F.col("made"), step))))
     target.append(nest_structs(rows.select(columns([*DATA_FIELDS, CUSTOMER_ID]))), label)
     return counts.select(*columns([CUSTOMER_ID, *DATA_FIELDS]), "copies_then", "copies_now")

@@ -5,7 +5,16 @@ from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, NumericType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    LongType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from landfall.functions.expressions import any_of, first_label
 from landfall.functions.names import column, numbered_apart

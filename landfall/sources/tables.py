@@ -198,7 +198,7 @@ def balanced_writer(rows: DataFrame, partition_by: str | None) -> DataFrameWrite
 
 def _visible_names(spark: SparkSession, folder: str) -> list[str]:
     """The data files and partitions in ``folder``, as Spark's readers see them."""
-    return [name for name in storage.list_names(spark, folder) if name[0] not in "._" or (name[0] == "_" and "=" in name)]
+    return [name for name in storage.list_names(spark, folder) if re.match("[^._]|_.*=", name)]
 
 
 def _in_files(files: Sequence[str]) -> Column:

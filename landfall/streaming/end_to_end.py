@@ -26,7 +26,11 @@ _ARRIVAL = ("landed_at", "file_id", RECORD_INDEX)
 
 # For each customer, where its newest record so far stands among all deliveries.
 ARRIVALS_SCHEMA = (
-    StructType().add(CUSTOMER_ID, "string").add("landed_at", "timestamp").add("file_id", "long").add(RECORD_INDEX, "integer")
+    StructType()
+    .add(CUSTOMER_ID, "string")
+    .add("landed_at", "timestamp")
+    .add("file_id", "long")
+    .add(RECORD_INDEX, "integer")
 )
 
 _LINEAGE = LINEAGE | {"meta_original_source": "xml", "meta_pipeline_name": "stream_files_to_processed"}
@@ -37,9 +41,9 @@ def merge_deliveries(
 ) -> StreamingQuery:
     """Ingest each batch of the stream ``files`` and merge it at once, in place of the ingest and refine jobs.
 
-    ``files`` has ``file_id``, ``file_path``, ``landed_at`` and the whole document as ``content``. Per customer the valid
-    record that landed last wins. The table ``arrivals`` remembers which that was, so a file that is read late cannot
-    undo a newer one. Inserted rows are dated ``run_time``, by default the time of their batch.
+    ``files`` has ``file_id``, ``file_path``, ``landed_at`` and the whole document as ``content``. Per customer the
+    valid record that landed last wins. The table ``arrivals`` remembers which that was, so a file that is read late
+    cannot undo a newer one. Inserted rows are dated ``run_time``, by default the time of their batch.
     """
 
     def handle(batch: DataFrame, label: str) -> None:

@@ -26,7 +26,8 @@ def test_every_entry_of_every_account_is_in_the_flat_table(spark, data_dir):
     expected = [row for account in read_rows(data_dir, "customer_accounts") for row in flat_rows("", account)]
     flat = nested.flat_accounts(spark, data_dir)
     assert len({name.lower() for name in flat.columns}) == len(flat.columns)
-    found = [{name.removesuffix("#2"): cell for name, cell in row.items() if cell is not None} for row in dicts_of(flat)]
+    rows = dicts_of(flat)
+    found = [{name.removesuffix("#2"): cell for name, cell in row.items() if cell is not None} for row in rows]
     assert Counter(frozenset(row.items()) for row in found) == Counter(frozenset(row.items()) for row in expected)
 
 

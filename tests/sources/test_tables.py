@@ -118,7 +118,8 @@ def test_a_merge_that_is_stopped_between_two_moves_is_completed_by_the_next_use(
     with mock.patch.object(storage, "move", move_some), pytest.raises(OSError, match="stopped"):
         table.merge(source, RULE, "once")
     table.merge(source, RULE, "once")
-    assert_rows(table.read(), [(1, "2025-03-01", "1"), (2, "2025-03-02", "2"), *STORED[2:], (None, "2025-03-01", "new")])
+    changed = [(1, "2025-03-01", "1"), (2, "2025-03-02", "2"), (None, "2025-03-01", "new")]
+    assert_rows(table.read(), STORED[2:] + changed)
 
 
 def test_inserts_join_the_rows_already_in_their_partition(table, frame):
@@ -150,7 +151,8 @@ def test_appends_form_a_change_feed(spark, frame, tmp_path):
     assert between < time < datetime.now(UTC)
     assert table.changes_since(time).count() == 1
     assert table.changes_since(time + timedelta(microseconds=1)).isEmpty()
-    assert_rows(table.changes_since(None).where("id < 5").drop("_commit_timestamp"), [(*row, "insert", 0) for row in STORED])
+    first = table.changes_since(None).where("id < 5")
+    assert_rows(first.drop("_commit_timestamp"), [(*row, "insert", 0) for row in STORED])
     assert spark.read.parquet(table.path).columns == [*SCHEMA.names, "_commit_version", "_commit_timestamp"]
     with pytest.raises(ValueError, match="only be added"):
         table.replace(frame(*STORED))

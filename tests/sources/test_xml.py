@@ -40,8 +40,11 @@ def without_a_schema(spark, landing, xsd=None):
 
 def as_a_stream_of_parts(spark, landing, xsd=None):
     batches, run = [], StreamRun(new_work_folder(spark, "test"))
-    parts = stream_documents(spark, landing, "Customer", split_files=True)
-    run.start(parts, lambda batch, _: batches.append(materialize(records_in(batch, "Customer"), "test"))).awaitTermination()
+
+    def keep(batch, label):
+        batches.append(materialize(records_in(batch, "Customer"), "test"))
+
+    run.start(stream_documents(spark, landing, "Customer", split_files=True), keep).awaitTermination()
     return parse_records(*batches, RECORD_SCHEMA, xsd)
 
 
