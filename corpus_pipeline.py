@@ -3,7 +3,7 @@
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 
 ``DATA_DIR`` holds the tables ``documents`` and ``labels``. Each stage takes all that the one before it kept. Its result
-is written to the shared folder in ``spark.checkpoint.dir`` and read back, so a lost executor never costs an earlier stage.
+is written to the shared folder in ``spark.checkpoint.dir`` and read back, so a lost executor costs no earlier stage.
 """
 
 import argparse

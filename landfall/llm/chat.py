@@ -25,7 +25,7 @@ OPEN, SEPARATOR, CLOSE = "### ", ": ", "</turn>\n"
 LABELS = {"system": "System", "user": "User", "assistant": "Assistant"}
 OTHER_ROLE = "@"
 
-# What gets a backslash, in the order in which it is tried: backslashes, the two control strings, and the end of a label.
+# What gets a backslash, in the order in which it is tried: backslashes, the control strings, and the end of a label.
 _TEXT_CONFLICTS = (r"\\", r"(?<=#)#|(?<=<)/(?=turn>)")
 _ROLE_CONFLICTS = (*_TEXT_CONFLICTS, "(?<=:) ")
 
@@ -43,20 +43,22 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant", turn
         "conv_id", floor_div(number, turns_per_part).alias("part"), number.alias("turn"), role, text
     )
     # Rendering comes after the one shuffle, which then carries each text once.
-    rows = rows.repartition("conv_id", "part").withColumn("rendered", computed_once(render_turn(F.col("role"), F.col("text"))))
+    rendered = computed_once(render_turn(F.col("role"), F.col("text")))
+    rows = rows.repartition("conv_id", "part").withColumn("rendered", rendered)
 
-    so_far = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("end", F.sum(F.length("rendered")).over(so_far))
+    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
+    rows = rows.withColumn("end", F.sum(F.length("rendered")).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     length = F.length("rendered") - (F.instr("rendered", SEPARATOR) - 1 + len(SEPARATOR)) - len(CLOSE)
     span = F.struct((F.col("end") - len(CLOSE) - length).cast("int").alias("start"), length.alias("length"))
-    entry = F.struct(
-        "end", "rendered", F.struct("role", "text").alias("source"), F.when(F.col("role") == trained_role, span).alias("span")
-    )
+    masked = F.when(F.col("role") == trained_role, span).alias("span")
+    entry = F.struct("end", "rendered", F.struct("role", "text").alias("source"), masked)
+
     parts = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    parts = parts.withColumn("formatted", computed_once(F.array_join("entries.rendered", "")))
+    parts = parts.withColumn("formatted", F.array_join("entries.rendered", ""))
     failure = F.raise_error(F.format_string("Conversation %s does not parse back to its turns", "conv_id"))
     checked = F.when(parse_turns(F.col("formatted")) == F.col("entries.source"), F.col("formatted")).otherwise(failure)
-    return parts.select("conv_id", "part", checked.alias("formatted"), F.array_compact("entries.span").alias("loss_mask"))
+    loss_mask = F.array_compact("entries.span")
+    return parts.select("conv_id", "part", checked.alias("formatted"), loss_mask.alias("loss_mask"))
 
 
 def render_turn(role: Column, text: Column) -> Column:
@@ -106,9 +108,9 @@ def masked_text(formatted: Column, loss_mask: Column) -> Column:
 def conversation_digests(parts: DataFrame) -> DataFrame:
     """Audit figures per conversation, read back from nothing but the formatted text and its mask.
 
-    ``n_turns``; ``turns_sha256`` of each role and text with a line feed after either; ``loss_chars`` and ``loss_sha256``
-    of the masked text; and ``formatted_chars``. SHA-256 cannot be computed in parts, so this audit, unlike the
-    formatting, needs each conversation to fit in one row.
+    ``n_turns``; ``turns_sha256`` of each role and text with a line feed after either; ``loss_chars`` and
+    ``loss_sha256`` of the masked text; and ``formatted_chars``. SHA-256 cannot be computed in parts, so this audit,
+    unlike the formatting, needs each conversation to fit in one row.
     """
     turns = parts.withColumn("turns", computed_once(parse_turns(F.col("formatted"))))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))

@@ -53,7 +53,9 @@ class Crf(NamedTuple):
         return forward, backward
 
 
-def fit_crf(features: np.ndarray, lengths: np.ndarray, labels: np.ndarray, steps: int, penalties: tuple[float, float]) -> Crf:
+def fit_crf(
+    features: np.ndarray, lengths: np.ndarray, labels: np.ndarray, steps: int, penalties: tuple[float, float]
+) -> Crf:
     """Maximise the likelihood per item, with all chains counting alike, less penalties on the squared weights."""
     field = Crf(np.zeros(features.shape[1], features.dtype), np.zeros((2, 2), features.dtype))
     if len(lengths):

@@ -22,6 +22,10 @@ from landfall.streaming.runner import STATE_SETTINGS
 _BATCH_BYTES_PER_CORE = 1 << 30
 _CORPUS_BYTES_PER_STATE_PARTITION = 8 << 30
 
+# A row's claim to stay. The least claim of a group wins.
+_CLAIM = "struct<shortness int, doc_id long, locator struct<file string, row long>>"
+_ARRIVAL = f"digest string, claim {_CLAIM}"
+
 
 def sha256(content: Column) -> Column:
     """The digest in lower-case hexadecimal."""
@@ -54,33 +58,31 @@ class DedupStream:
         """
         self._log_arrivals()
         self._update_state()
-        arrivals = self.spark.read.schema(self._arrival_schema()).parquet(f"{self.folder}/arrivals")
+        arrivals = self.spark.read.schema(_ARRIVAL).parquet(f"{self.folder}/arrivals")
         seen = storage.materialize(lookup(arrivals, self._state(), ["digest"], "inner"), "dedup-seen")
         return _decisions(seen, self._check_hits(seen))
 
     def _fingerprints(self, files: DataFrame) -> DataFrame:
-        rows = texts_of(files, locator().alias("locator"))
+        rows = texts_of(files, _locator(files))
         claim = F.struct((-F.length("text")).alias("shortness"), "doc_id", "locator")
         return rows.select(self.digest(_content()).alias("digest"), claim.alias("claim"))
 
-    def _arrival_schema(self) -> str:
-        return f"digest string, claim {_CLAIM}"
+    def _pace(self) -> int:
+        return self.max_bytes_per_trigger or _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
 
     def _log_arrivals(self) -> None:
         """Read each new file once, and log the digest of each row and its claim to stay."""
-        pace = self.max_bytes_per_trigger or _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        writer = self._fingerprints(stream_parquet(self.spark, self.corpus, pace)).writeStream
+        writer = self._fingerprints(stream_parquet(self.spark, self.corpus, self._pace())).writeStream
         writer = writer.option("checkpointLocation", f"{self.folder}/arrivals-progress").trigger(availableNow=True)
         writer.start(f"{self.folder}/arrivals", "parquet").awaitTermination()
 
     def _update_state(self) -> None:
         """Fold the new arrivals into the keyed state, and log the entries that changed."""
-        reader = self.spark.readStream.schema(self._arrival_schema())
-        cores = self.spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_trigger or _BATCH_BYTES_PER_CORE * cores)
+        reader = self.spark.readStream.schema(_ARRIVAL).option("maxBytesPerTrigger", self._pace())
         entries = reader.parquet(f"{self.folder}/arrivals").groupBy("digest").agg(*_entry())
         writer = entries.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/state")
         writer = writer.foreachBatch(lambda changed, _: changed.write.parquet(f"{self.folder}/entries", "append"))
+        cores = self.spark.sparkContext.defaultParallelism
         width = max(cores, storage.size_in_bytes(self.spark, self.corpus) // _CORPUS_BYTES_PER_STATE_PARTITION)
         with scoped_settings(self.spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(width)}):
             query = writer.trigger(availableNow=True).start()
@@ -101,17 +103,20 @@ class DedupStream:
         unchecked = hits.join(self._log("checks", schema), ["claim", "keeper"], "left_anti")
         ends = F.explode(F.array(F.xxhash64("claim.locator"), F.xxhash64("keeper.locator"))).alias("wanted")
         wanted = join_side(unchecked.select(ends).distinct(), "dedup-wanted")
-        rows = texts_of(self.spark.read.parquet(self.corpus), locator().alias("locator"))
-        contents = rows.join(wanted, F.xxhash64("locator") == F.col("wanted"), "left_semi")
+        stored = self.spark.read.parquet(self.corpus)
+        is_wanted = F.xxhash64("locator") == F.col("wanted")
+        contents = texts_of(stored, _locator(stored)).join(wanted, is_wanted, "left_semi")
         contents = contents.select("locator", _content().alias("content"))
 
-        own = unchecked.withColumn("locator", F.col("claim.locator")).join(contents, "locator")
+        own = unchecked.withColumn("locator", F.col("claim.locator")).join(contents, "locator", "left")
         own = own.withColumn("locator", F.col("keeper.locator"))
-        pairs = lookup(own, contents.withColumnRenamed("content", "kept_content"), ["locator"], "inner")
-        differing = F.when(F.col("content") != F.col("kept_content"), F.col("content")).alias("content")
+        pairs = lookup(own, contents.withColumnRenamed("content", "kept_content"), ["locator"])
+        differs = F.coalesce(F.col("content") != F.col("kept_content"), F.raise_error("A file of the corpus is gone"))
+        differing = F.when(differs, F.col("content")).alias("content")
         pairs.select("claim", "keeper", differing).write.parquet(f"{self.folder}/checks", "append")
         failed = self._log("checks", schema).where(F.isnotnull("content")).distinct()
-        return storage.materialize(seen.join(failed, ["claim", "keeper"]).drop("keeper", "group_size"), "dedup-collisions")
+        collisions = seen.join(failed, ["claim", "keeper"]).select("digest", "claim", "content")
+        return storage.materialize(collisions, "dedup-collisions")
 
     def _log(self, name: str, schema: str) -> DataFrame:
         if not storage.list_names(self.spark, f"{self.folder}/{name}"):
@@ -119,14 +124,6 @@ class DedupStream:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
 
 
-_CLAIM = "struct<shortness int, doc_id long, locator struct<file string, row long>>"
-
-
-def locator() -> Column:
-    """Where a row of a Parquet scan is stored."""
-    return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-
-
 def find_exact_duplicates(spark: SparkSession, corpus: str) -> DataFrame:
     """Run a new :class:`DedupStream` over the Parquet file or folder ``corpus`` and return its decisions."""
     return DedupStream(spark, corpus, storage.new_work_folder(spark, "exact-dedup")).catch_up()
@@ -137,17 +134,24 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
     A plain scan of a Parquet folder is streamed from where it lies. Any other frame is written to files first.
     """
-    spark, corpus = docs.sparkSession, _scanned_path(docs)
-    whole_row = F.struct("*")
+    spark, corpus, whole_row = docs.sparkSession, _scanned_path(docs), F.struct("*")
     if corpus is None:
-        corpus, whole_row = storage.new_work_folder(spark, "dedup-corpus"), F.col("row").withField("text", F.col("text"))
-        docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")).write.parquet(corpus)
+        corpus = storage.new_work_folder(spark, "dedup-corpus")
+        docs.select("doc_id", "text", whole_row.withField("text", F.lit("")).alias("row")).write.parquet(corpus)
+        whole_row = F.col("row").withField("text", F.col("text"))
     dropped = find_exact_duplicates(spark, corpus).where("NOT kept").select("locator")
-    rows = spark.read.parquet(corpus).where(F.isnotnull("doc_id")).select(whole_row.alias("row"), locator().alias("locator"))
     dropped = join_side(dropped, "dedup-dropped", F.octet_length("locator.file"))
+    stored = spark.read.parquet(corpus)
+    rows = stored.where(F.isnotnull("doc_id")).select(whole_row.alias("row"), _locator(stored))
     return rows.join(dropped, "locator", "left_anti").select("row.*")
 
 
+def _locator(scan: DataFrame) -> Column:
+    """Where a row of a Parquet scan is stored."""
+    facts = scan.metadataColumn("_metadata")
+    return F.struct(facts["file_path"].alias("file"), facts["row_index"].alias("row")).alias("locator")
+
+
 def _content() -> Column:
     return F.regexp_replace("text", BLANKS, "")
 

@@ -19,7 +19,8 @@ _KINDS = (
     b"\"'()-",
     b"|/\\<>[]{}=_",
 )
-_KIND_OF_BYTE = np.array([next((n for n, kind in enumerate(_KINDS) if byte in kind), len(_KINDS)) for byte in range(256)])
+_LISTED = {byte: number for number, kind in enumerate(_KINDS) for byte in kind}
+_KIND_OF_BYTE = np.array([_LISTED.get(byte, len(_KINDS)) for byte in range(256)])
 _SENTENCE_ENDS = np.frombuffer(b".!?\"')", np.uint8)
 
 # The shares of the kinds of bytes, and the measures that follow them.
@@ -45,7 +46,7 @@ def measure_lines(lines: pa.Array, per_text: np.ndarray) -> np.ndarray:
         np.log1p(sizes / n_words),
         _repeats(line, codes, len(sizes)) / n_words,
         _repeats(line[follows], bigrams, len(sizes)) / n_words,
-        (sizes > 0) & (_KIND_OF_BYTE[padded[offsets[:-1]]] == 1),
+        (sizes > 0) & (_KIND_OF_BYTE[padded[offsets[:-1]]] == _LISTED[ord("A")]),
         (sizes > 0) & np.isin(padded[offsets[1:] - 1], _SENTENCE_ENDS),
         np.log(text_sizes),
         text_sizes**-0.5,

@@ -119,8 +119,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
     for run in runs(batches):
         words = words_of(run["text"])
-        counts = np.append(np.bincount(words.codes), len(run))
-        held.append(pa.table({"word": pa.concat_arrays([words.distinct.cast("string"), pa.array([END])]), "count": counts}))
+        tokens = pa.concat_arrays([words.distinct.cast("string"), pa.array([END])])
+        held.append(pa.table({"word": tokens, "count": np.append(np.bincount(words.codes), len(run))}))
         if sum(map(len, held)) > _WORDS_HELD_PER_TASK:
             yield from summed(held)
             held = []
@@ -131,7 +131,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _lexicon(vocabulary: DataFrame, training: LmTraining) -> Lexicon:
     shape, own_slots = training.shape, training.shape.slots - training.shape.shared_slots
     wanted = max(training.frequent_words, own_slots)
-    slotted = vocabulary.withColumn("slot", F.pmod(F.xxhash64(F.right("word", F.lit(SUFFIX_CHARS))), shape.shared_slots))
+    suffix = F.right("word", F.lit(SUFFIX_CHARS))
+    slotted = vocabulary.withColumn("slot", F.pmod(F.xxhash64(suffix), shape.shared_slots))
     # At most 64 rows per slot. They give the slots' priors, and a count below which no word is worth sorting.
     octave = F.floor(F.log2("count")).alias("octave")
     cells = slotted.groupBy("slot", octave).agg(F.count("*").alias("words"), F.sum("count").alias("tokens")).toArrow()

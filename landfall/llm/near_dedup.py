@@ -3,9 +3,9 @@
 1. One pass signs every text. Documents with equal sets go on as one representative.
 2. Representatives that agree on a band share a bucket. In a small bucket each is compared with the few others.
 3. In a crowded bucket each is compared with one pivot only. A crowd of near copies ends here, in linear time.
-4. A member that is not like its pivot may still be like another member. Prefix filtering finds, without loss, the
-   neighbourhoods in which that is possible, and these are compared in bounded tiles. A crowd that merely shares a
-   passage falls apart here.
+4. A stranger, a member that is not like its pivot, may still be like another member. Prefix filtering finds, without
+   loss, the neighbourhoods in which that is possible, and these are compared in bounded tiles. A crowd that merely
+   shares a passage falls apart here.
 
 So every two documents that share a band and are similar end up connected, and no bucket is capped or gathered.
 
@@ -93,7 +93,9 @@ def _texts_in(candidates: DataFrame, texts: DataFrame, signed: DataFrame) -> Dat
 
 def _confirmed_links(candidates: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """Pairs of similar documents that connect all that similar members of a bucket would."""
-    pairs = lookup(lookup(candidates, texts, ["doc_id"], "inner"), texts.toDF("other", "other_text"), ["other"], "inner")
+    # A pivot's text comes second, when the rows are already wide enough for its join to be split.
+    pairs = lookup(candidates, texts, ["doc_id"], "inner")
+    pairs = lookup(pairs, texts.toDF("other", "other_text"), ["other"], "inner")
     schema = "doc_id long, other long, linked boolean, n_shingles long, probes array<long>"
     compared = map_runs(pairs, lambda run: _compare(run, similarity), schema)
     is_stranger = ~F.col("linked") & (F.size("probes") > 0)
@@ -110,8 +112,9 @@ def _neighbourhoods(compared: DataFrame) -> DataFrame:
     spokes = compared.withColumn("node", F.xxhash64("other", "doc_id"))
     probes = spokes.withColumn("probe", F.explode("probes"))
     probes = probes.select("node", "linked", F.xxhash64("other", "probe").alias("probe"))
-    counted = probes.groupBy("probe").agg(F.min("node").alias("hub"), F.count("*").alias("n"), F.min("linked").alias("all"))
-    edges = lookup(probes, counted.where((F.col("n") > 1) & ~F.col("all")).select("probe", "hub"), ["probe"], "inner")
+    matters = ((F.count("*") > 1) & ~F.bool_and("linked")).alias("matters")
+    hubs = probes.groupBy("probe").agg(F.min("node").alias("hub"), matters).where("matters")
+    edges = lookup(probes, hubs, ["probe"], "inner")
     followers = connected_components(edges.select("node", "hub"))
     nodes = followers.union(followers.select("component", "component").distinct()).toDF("node", "neighbourhood")
     return spokes.join(nodes, "node").select("neighbourhood", "doc_id", "linked", "n_shingles")
@@ -122,17 +125,18 @@ def _tiles(members: DataFrame, texts: DataFrame, block_shingles: int) -> DataFra
 
     Two members that are both linked to the pivot are connected already, so their blocks never meet.
     """
-    weight = F.greatest(F.col("n_shingles") / block_shingles, F.lit(1 / _MOST_DOCUMENTS_PER_BLOCK))
-    blocks = {
-        name: F.ceil(F.sum(F.when(which, F.least(weight, F.lit(1.0))).otherwise(0))).alias(name)
-        for name, which in {"strange": ~F.col("linked"), "settled": F.col("linked")}.items()
-    }
-    sized = lookup(members, members.groupBy("neighbourhood").agg(*blocks.values()), ["neighbourhood"], "inner")
-    strange, settled, draw = F.col("strange"), F.col("settled"), F.xxhash64("doc_id")
-    own = F.when(F.col("linked"), strange + F.pmod(draw, settled)).otherwise(F.pmod(draw, strange))
-    partners = F.when(F.col("linked"), strange).otherwise(strange + settled)
-    placed = lookup(sized, texts, ["doc_id"], "inner").withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+    share = F.least(F.greatest(F.col("n_shingles") / block_shingles, F.lit(1 / _MOST_DOCUMENTS_PER_BLOCK)), F.lit(1))
+    linked, strange, settled = F.col("linked"), F.col("strange"), F.col("settled")
+    blocks = members.groupBy("neighbourhood").agg(
+        F.ceil(F.sum(F.when(~linked, share))).alias("strange"),
+        F.ceil(F.sum(F.when(linked, share).otherwise(0))).alias("settled"),
+    )
+    draw = F.xxhash64("doc_id")
+    own = F.when(linked, strange + F.pmod(draw, settled)).otherwise(F.pmod(draw, strange))
+    partners = F.sequence(F.lit(0), F.when(linked, strange).otherwise(strange + settled) - 1)
     tile = F.least(own, F.col("partner")) * (strange + settled) + F.greatest(own, F.col("partner"))
+    placed = lookup(lookup(members, blocks, ["neighbourhood"], "inner"), texts, ["doc_id"], "inner")
+    placed = placed.withColumn("partner", F.explode(partners))
     return placed.select("neighbourhood", tile.alias("tile"), "doc_id", "text")
 
 

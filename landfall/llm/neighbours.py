@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by Euclidean distance: inverted lists, scanned by :mod:`.dimension_scan`.
 
-Tables have ``vec_id`` and ``embedding``; other columns are ignored. A row takes no part if its id is null, or its vector
-is null, empty, zero, or holds a null or a number that is not finite. A shorter vector is filled up with zeros. Rows with
-the same id are one, that of the greatest vector. Equal distances go to the smaller id. A query never finds its own id.
+Tables have ``vec_id`` and ``embedding``; other columns are ignored. A row takes no part if its id is null, or its
+vector is null, empty, zero, or holds a null or a number that is not finite. A shorter vector is filled up with zeros.
+Rows with the same id are one, that of the greatest vector. Equal distances go to the smaller id. A query never finds
+its own id, and an empty table gives an empty result.
 
 Lists are cut into segments and their queries into blocks, and a task scans one segment for one block at a time. So
 neither a hot list nor the set of queries has to fit anywhere.
@@ -94,9 +95,10 @@ class VectorIndex:
         """
         queries, lists = materialize(_usable(queries), "queries"), len(self.quantizer.value.centroids)
         probes = min(probes or self.probes_for_recall(queries, k), lists)
-        found = materialize(self._scan(self._open(queries), 0, 1, k), "matches")
+        found = materialize(self._scan(_without_radii(queries), 0, 1, k), "matches")
         if probes > 1:
-            found = materialize(_best(found.union(self._scan(_with_radii(queries, found, k), 1, probes, k)), k), "matches")
+            nearer = self._scan(_with_radii(queries, found, k), 1, probes, k)
+            found = materialize(_best(found.union(nearer), k), "matches")
         short = _with_radii(queries, found, k).where(F.col("radius") == math.inf)
         if probes < lists and not short.isEmpty():
             found = found.union(self._scan(short, probes, lists, k))
@@ -104,7 +106,7 @@ class VectorIndex:
 
     def exact_search(self, queries: DataFrame, k: int) -> DataFrame:
         """``query_id``, ``vec_id`` and ``score`` of the true ``k`` nearest: all lists, and no test that can err."""
-        return self._scan(self._open(_usable(queries)), 0, len(self.quantizer.value.centroids), k, math.inf)
+        return self._scan(_without_radii(_usable(queries)), 0, len(self.quantizer.value.centroids), k, math.inf)
 
     def probes_for_recall(self, queries: DataFrame, k: int) -> int:
         """The fewest lists that hold ``target_recall`` of the true neighbours of a bounded sample of ``queries``."""
@@ -119,11 +121,8 @@ class VectorIndex:
         needed = [place_of_list[query_id][list_id] + 1 for query_id, list_id in truth]
         return int(np.quantile(needed, self.settings.target_recall, method="higher"))
 
-    def _open(self, queries: DataFrame) -> DataFrame:
-        return queries.withColumn("radius", F.lit(math.inf))
-
     def _scan(self, queries: DataFrame, first: int, last: int, k: int, confidence: float | None = None) -> DataFrame:
-        """The ``k`` best matches within each query's ``radius``, in its nearest lists from ``first`` to before ``last``."""
+        """The ``k`` best matches within each query's ``radius``, in the lists ``first:last`` by nearness to it."""
         quantizer, confidence = self.quantizer, confidence or self.settings.confidence
         dimensions = quantizer.value.centroids.shape[1]
 
@@ -147,7 +146,8 @@ class VectorIndex:
         grid = probes.groupBy("list_id").agg(blocks).join(self.lists, "list_id")
         asking = lookup(probes, grid, ["list_id"], "inner").withColumn("segment", _each_below("segments"))
         asking = asking.withColumn("query_block", F.pmod(F.xxhash64("vec_id"), "query_blocks"))
-        stored = lookup(self.segments, grid, ["list_id"], "inner").withColumn("query_block", _each_below("query_blocks"))
+        stored = lookup(self.segments, grid, ["list_id"], "inner")
+        stored = stored.withColumn("query_block", _each_below("query_blocks"))
         cell = ["list_id", "segment", "query_block"]
         asking = asking.select(*cell, "vec_id", "embedding", "radius").groupBy(*cell)
         stored = stored.select(*cell, *Vectors._fields).groupBy(*cell)
@@ -176,7 +176,8 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     members = materialize(map_runs(usable, with_list, "vec_id long, embedding array<double>, list_id int"), "members")
     lengths = members.groupBy("list_id").agg(_parts(F.count("*"), dimensions, settings).alias("segments"))
     lengths = materialize(lengths, "lists")
-    placed = lookup(members, lengths, ["list_id"], "inner").withColumn("segment", F.pmod(F.xxhash64("vec_id"), "segments"))
+    segment = F.pmod(F.xxhash64("vec_id"), "segments")
+    placed = lookup(members, lengths, ["list_id"], "inner").withColumn("segment", segment)
     schema = "list_id int, segment long, ids binary, original binary, blocks binary"
     segments = materialize(placed.groupBy("list_id", "segment").applyInArrow(store, schema), "segments")
     return VectorIndex(settings, quantizer, members, lengths, segments)
@@ -206,9 +207,14 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
     return matches.withColumn("rank", _rank()).where(F.col("rank") <= k).drop("rank")
 
 
+def _without_radii(queries: DataFrame) -> DataFrame:
+    return queries.withColumn("radius", F.lit(math.inf))
+
+
 def _with_radii(queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
     """Give each query the distance of its ``k``-th match so far, or infinity."""
-    radii = found.groupBy(F.col("query_id").alias("vec_id")).agg(F.when(F.count("*") == k, F.max("score")).alias("radius"))
+    radius = F.when(F.count("*") == k, F.max("score")).alias("radius")
+    radii = found.groupBy(F.col("query_id").alias("vec_id")).agg(radius)
     return queries.join(radii, "vec_id", "left").fillna(math.inf, ["radius"])
 
 

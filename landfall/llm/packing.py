@@ -64,7 +64,7 @@ def pool_count(docs: DataFrame, pool_bytes: int = POOL_BYTES) -> int:
 
 
 def pack_pieces(pieces: DataFrame, pools: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to :func:`cut_pieces`. Drop ``token_ids`` first to plan without moving them."""
+    """Add ``sequence_id`` and ``offset`` to :func:`cut_pieces`. Drop ``token_ids`` first for the plan alone."""
     ship_library(pieces.sparkSession)
     pieces = pieces.drop("pool", "sequence_id", "offset")
 

@@ -53,9 +53,12 @@ class QualityModel:
     scale: np.ndarray
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, training: QualityTraining = QualityTraining()) -> QualityModel:
+def train_quality_model(
+    docs: DataFrame, labels: DataFrame, training: QualityTraining = QualityTraining()
+) -> QualityModel:
     """Learn from the texts in ``docs`` to which ``labels`` gives, by ``doc_id``, a ``quality`` of 1 (good) or 0."""
-    marked = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
+    lowest = F.min("quality").cast("int").alias("label")
+    marked = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(lowest)
     drawn = bounded_sample(marked, "doc_id", training.max_documents, training.seed)
     texts = texts_of(docs).join(F.broadcast(drawn), "doc_id")
     texts = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
@@ -79,7 +82,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training: QualityTra
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id``, ``score``, ``predicted`` (1 from a score of 0.5 on) and each line's probability in ``line_scores``."""
+    """``doc_id``, ``score``, ``predicted`` (1 from 0.5 on) and each line's probability in ``line_scores``."""
 
     def score(run: pa.RecordBatch) -> dict:
         lines, per_text = lines_of(run["text"])

@@ -1,5 +1,6 @@
 """Token ids for runs of texts inside a task, by a tokenizer file of the ``tokenizers`` library."""
 
+import re
 import sys
 from functools import lru_cache
 from itertools import batched, chain, islice
@@ -83,7 +84,7 @@ def _is_byte_level(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and all(token.content.isascii() and token.content.split() == [token.content] and not token.rstrip for token in added)
+        and all(re.fullmatch("[!-~]+", token.content) and not (token.lstrip or token.rstrip) for token in added)
     )
 
 

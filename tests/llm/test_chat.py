@@ -47,8 +47,9 @@ def test_any_roles_and_texts_come_back_identical(spark):
         return "".join(random.choices(SNIPPETS, k=random.randint(0, 6)))
 
     roles = ["user", "assistant", "assistant", "system", "Assistant", None, ""]
-    rows = [(number % 300, random.choice([None, *range(-3, 9)]), random.choice([*roles, noise()]), noise()) for number in range(2000)]
-    rows += [(500, turn, "assistant", text) for turn, text in enumerate([*ODD_TEXTS, "\\#" * 100_000, prose(1, 50_000)])]
+    turns, texts = [None, *range(-3, 9)], [*ODD_TEXTS, "\\#" * 100_000, prose(1, 50_000)]
+    rows = [(number % 300, random.choice(turns), random.choice([*roles, noise()]), noise()) for number in range(2000)]
+    rows += [(500, turn, "assistant", text) for turn, text in enumerate(texts)]
     rows += [*rows[:20], (None, 0, "user", "no id")]
     parts = format_conversations(frame(spark, rows, SCHEMA), turns_per_part=4)
     assert_rows(conversation_digests(parts).drop("formatted_chars"), digests(rows))
@@ -64,7 +65,8 @@ def test_a_huge_conversation_is_formatted_in_parts_without_python(spark):
 
 
 def test_the_parser_refuses_what_breaks_the_grammar(spark):
-    broken = ["### User: open", "User: x</turn>\n", "### Nobody: x</turn>\n", "### User x</turn>\n", "### User: ###</turn>\n"]
+    closed = [f"{turn}</turn>\n" for turn in ("User: x", "### Nobody: x", "### User x", "### User: ###")]
+    broken = ["### User: open", *closed]
     assert frame(spark, enumerate(broken)).select(parse_turns(F.col("text"))).collect() == [([None],)] * len(broken)
 
 

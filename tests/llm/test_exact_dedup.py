@@ -77,3 +77,12 @@ def test_an_empty_table(spark):
 
 def test_the_sample_corpus(spark, sample_dir):
     assert_matches_sql(queries.exact_duplicates(spark, sample_dir), queries.EXACT_DUPLICATES_SQL, sample_dir)
+
+
+def test_a_hit_whose_stored_text_is_gone_is_an_error_and_never_passes_unchecked(spark, tmp_path):
+    stream = DedupStream(spark, str(tmp_path / "corpus"), str(tmp_path / "dedup"))
+    frame(spark, [(1, "same")], partitions=1).withColumn("_metadata", F.lit("extra")).write.parquet(stream.corpus)
+    stream.catch_up()
+    frame(spark, [(2, "same")], partitions=1).write.parquet(stream.corpus, "overwrite")
+    with pytest.raises(Exception, match="is gone"):
+        stream.catch_up()

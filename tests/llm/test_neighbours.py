@@ -14,7 +14,7 @@ SCHEMA = "vec_id long, embedding array<double>"
 
 def by_brute_force(vectors, query_ids, k):
     for query_id in query_ids:
-        others = [(math.dist(vectors[query_id], vector), vec_id) for vec_id, vector in vectors.items() if vec_id != query_id]
+        others = [(math.dist(vectors[query_id], vectors[vec_id]), vec_id) for vec_id in vectors.keys() - {query_id}]
         yield from ((query_id, rank, vec_id, gap) for rank, (gap, vec_id) in enumerate(sorted(others)[:k], 1))
 
 
@@ -22,7 +22,8 @@ def assert_recall(found, vectors, query_ids):
     found, truth = sorted(rows_of(found)), sorted(by_brute_force(vectors, query_ids, 10))
     assert [row[:2] for row in found] == [row[:2] for row in truth]
     assert found == sorted(found, key=lambda row: (row[0], row[3], row[2]))
-    assert all(score == pytest.approx(math.dist(vectors[one], vectors[other]), rel=1e-12) for one, _, other, score in found)
+    for query_id, _, vec_id, score in found:
+        assert score == pytest.approx(math.dist(vectors[query_id], vectors[vec_id]), rel=1e-12)
     assert len({row[::2] for row in found} & {row[::2] for row in truth}) >= 0.95 * len(truth)
 
 

@@ -30,7 +30,8 @@ def fewest_bins(lengths, capacity):
     others = range(1, len(lengths))
     choices = (chosen for size in range(len(lengths)) for chosen in combinations(others, size))
     fitting = (chosen for chosen in choices if lengths[0] + sum(lengths[item] for item in chosen) <= capacity)
-    return 1 + min(fewest_bins(tuple(lengths[item] for item in others if item not in chosen), capacity) for chosen in fitting)
+    rests = (tuple(lengths[item] for item in others if item not in chosen) for chosen in fitting)
+    return 1 + min(fewest_bins(rest, capacity) for rest in rests)
 
 
 def plain_pieces(rows, capacity):
@@ -62,8 +63,7 @@ def test_the_reduction_never_costs_a_bin():
 
 
 def test_the_reduction_finds_bins_that_best_fit_misses():
-    lengths = [4, 4, 3, 3, 3, 3, 7, 7, 3, 3]
-    instances = [lengths] + [[Random(seed * 50 + item).randint(22, 50) for item in range(12)] for seed in range(300)]
+    instances = [[Random(seed * 50 + item).randint(22, 50) for item in range(12)] for seed in range(300)]
     saved = [len(best_fit_decreasing(one, 100)) - len(set(pack(one, 100)[0])) for one in instances]
     assert sum(saved) > 0
 

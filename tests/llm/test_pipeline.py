@@ -18,7 +18,8 @@ NEAR_COPIES = {300: CLEAN[2] + " One more.", 301: "Instead " + CLEAN[2]}
 
 
 def write_tables(spark, folder, texts, repeated=()):
-    rows = [(doc_id, text, ["hot", "hot", "rare", None][(doc_id or 0) % 4]) for doc_id, text in [*texts.items(), *repeated]]
+    sources = ["hot", "hot", "rare", None]
+    rows = [(doc_id, text, sources[(doc_id or 0) % 4]) for doc_id, text in [*texts.items(), *repeated]]
     labels = [(doc_id, int(doc_id in CLEAN)) for doc_id in (*CLEAN, *JUNK) if doc_id % 2 and doc_id in texts]
     frame(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
     return write_and_reread(frame(spark, rows, SCHEMA), f"{folder}/documents.parquet")
@@ -32,7 +33,8 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, tmp_path):
         docs = write_and_reread(stage(spark, docs, str(tmp_path)), f"{tmp_path}/{name}")
         ids.append(Counter(doc_id for (doc_id,) in rows_of(docs.select("doc_id"))))
 
-    assert ids[:3] == [Counter(kept.keys()) for kept in (CLEAN | EXACT_COPIES | NEAR_COPIES, CLEAN | NEAR_COPIES, CLEAN)]
+    survivors = CLEAN | EXACT_COPIES | NEAR_COPIES, CLEAN | NEAR_COPIES, CLEAN
+    assert ids[:3] == [Counter(kept.keys()) for kept in survivors]
     assert sum(times for doc_id, times in ids[3].items() if doc_id % 4 == 2) == 15
     assert ids[3].total() == 90
     assert ids[4] == ids[3]

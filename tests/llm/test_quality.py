@@ -82,7 +82,8 @@ def test_lines_are_labelled_one_by_one_and_count_by_their_length(spark, model):
 
 
 def test_the_end_of_a_very_long_text_counts(spark, model):
-    docs = frame(spark, [(1, f"{good(1, 1000)}\n{junk(1, 3000)}"), (2, f"{junk(1, 1000)}\n{good(1, 3000)}"), (None, "")])
+    ends_badly, ends_well = f"{good(1, 1000)}\n{junk(1, 3000)}", f"{junk(1, 1000)}\n{good(1, 3000)}"
+    docs = frame(spark, [(1, ends_badly), (2, ends_well), (None, "")])
     kept = drop_low_quality(docs, model)
     assert kept.dtypes == docs.dtypes
     assert_rows(kept.select("doc_id"), [(2,)])
