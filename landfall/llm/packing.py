@@ -78,7 +78,8 @@ def pack_pieces(pieces: DataFrame, pools: int, capacity: int = SEQUENCE_TOKENS)
     schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
     pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece"), pools))
     # Narrow rows are few bytes for the work they cause, so adaptive execution must not merge their pools.
-    return pooled.repartition(pools, "pool").groupBy("pool").applyInArrow(pack_pool, schema)
+    tasks = min(pools, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return pooled.repartition(tasks, "pool").groupBy("pool").applyInArrow(pack_pool, schema)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
