@@ -10,8 +10,9 @@ The null source is a source like any other. A text without words has size 0 and
 same id are one document, that of the greatest size and then source. Equal quotients go to the first source.
 """
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,7 @@ from landfall.functions.expressions import floor_div
 from landfall.llm.corpus import WORD, join_side, lottery, texts_of, with_sums_before
 from landfall.operators.joins import lookup
 from landfall.session import spread
-from landfall.sources.storage import materialize
+from landfall.sources.storage import materialize, materialize_and_measure
 
 _NUMBERS_PER_ROW = 1 << 12
 
@@ -34,12 +35,14 @@ class MixPlan:
         budget: the size of the mix as a multiple of the corpus.
         max_epochs: how often a token may be taken.
         block_tokens: the unit of apportionment. A source misses its target by about half a block.
+        min_blocks: a mix that would have fewer blocks gets smaller ones, so that it is as true to its weights.
         shard_blocks: the blocks of every shard but the last.
     """
 
     budget: float = 1.5
     max_epochs: int = 2
     block_tokens: int = 128
+    min_blocks: int = 1 << 14
     shard_blocks: int = 8192
     seed: int = 0
 
@@ -76,8 +79,12 @@ def cyclic_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 def mix_sources(sizes: DataFrame, weights: DataFrame, plan: MixPlan = MixPlan()) -> Mix:
     """Mix :func:`document_sizes` by ``weights``, a ``weight`` per ``source``. One without weight gives nothing."""
-    targets = materialize(mix_targets(sizes, weights, plan), "mix-targets")
-    quotas = materialize(shard_quotas(targets, plan), "mix-quotas")
+    totals = F.zeroifnull(F.sum("target")).alias("tokens"), F.count("*").alias("sources")
+    targets, total = materialize_and_measure(mix_targets(sizes, weights, plan), "mix-targets", *totals)
+    # A sum of fractions differs in its last digits from run to run, which must not decide the number of blocks.
+    tokens = math.floor(total["tokens"] + 0.25)
+    plan = replace(plan, block_tokens=max(min(plan.block_tokens, tokens // plan.min_blocks), 1))
+    quotas = materialize(shard_quotas(targets, total["sources"], round(tokens / plan.block_tokens), plan), "mix-quotas")
     return Mix(sizes, targets, quotas, select_spans(sizes, targets, quotas, plan))
 
 
@@ -101,18 +108,16 @@ def mix_targets(sizes: DataFrame, weights: DataFrame, plan: MixPlan) -> DataFram
     return sources.select("source_key", "source", "source_size", F.least(cap, weight * level).alias("target"))
 
 
-def shard_quotas(targets: DataFrame, plan: MixPlan) -> DataFrame:
-    """``shard``, ``source_key`` and ``quota``: how many blocks the source gives to the shard.
+def shard_quotas(targets: DataFrame, sources: int, blocks: int, plan: MixPlan) -> DataFrame:
+    """``shard``, ``source_key`` and ``quota``: how many of all ``blocks`` the source gives to the shard.
 
     A source bids ``target / 1``, ``target / 3``, ``target / 5`` and so on. The highest bids win the blocks of the
     first shard, the next ones those of the second. So any number of leading shards is itself apportioned exactly.
     """
-    blocks = round((targets.agg(F.sum("target")).first()[0] or 0) / plan.block_tokens)
-    sources = targets.where("target > 0")
     # Rounding gives each source half a block at most, which bounds what any of them can win.
-    ample = F.col("target") / plan.block_tokens * (1 + (sources.count() + 1) / max(blocks, 1)) + 1
+    ample = F.col("target") / plan.block_tokens * (1 + (sources + 1) / max(blocks, 1)) + 1
     stock = F.col("source_size") * plan.max_epochs / plan.block_tokens
-    bids = _numbered(sources, F.lit(0), F.ceil(F.least(ample, stock)), "bid")
+    bids = _numbered(targets.where("target > 0"), F.lit(0), F.ceil(F.least(ample, stock)), "bid")
     bids = bids.select("source_key", (F.col("target") / (2 * F.col("bid") + 1)).alias("quotient"))
     ranked = with_sums_before(bids, [], [F.desc("quotient"), "source_key"], {"rank": F.lit(1)})
     shard = floor_div(F.col("rank"), plan.shard_blocks).alias("shard")

@@ -10,7 +10,7 @@ from tests.llm.support import ODD_TEXTS, by_id, frame, words_in
 from tests.support.rows import assert_rows, read_rows, rows_of
 
 SCHEMA = "doc_id long, text string, source string"
-PLAN = MixPlan(block_tokens=8, shard_blocks=50)
+PLAN = MixPlan(block_tokens=8, min_blocks=1, shard_blocks=50)
 
 
 def corpus():
@@ -102,6 +102,11 @@ def test_a_source_without_weight_gives_nothing_and_the_others_stop_at_their_caps
     assert_rows(mix_sources(sizes, weights, PLAN).per_document().select("target", "taken"), [(40.0, 40), (0.0, 0)])
 
 
+def test_a_tiny_corpus_is_mixed_to_the_word(spark):
+    rows = [(1, "one two three", "a"), (2, "w " * 9, "b"), (3, "w " * 5, None)]
+    assert_near_targets(by_id(mix_of(frame(spark, rows, SCHEMA), MixPlan()).per_document()), rows, slack=1)
+
+
 def test_an_empty_table(spark):
     assert mix_of(frame(spark, [], SCHEMA)).per_document().isEmpty()
 
