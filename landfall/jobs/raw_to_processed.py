@@ -44,11 +44,12 @@ def run(
     run_time = run_time or datetime.now(UTC).replace(microsecond=0)
     watermark = get_watermark(warehouse.control.read(), RAW_TABLE)
     changes = (read_changes or warehouse.raw.changes_since)(watermark)
-    oldest, newest = changes.agg(F.min(COMMIT_VERSION), F.max(COMMIT_VERSION)).first()
-    if newest is None:
+    oldest, newest, count = changes.agg(F.min(COMMIT_VERSION), F.max(COMMIT_VERSION), F.count("*")).first()
+    if not count:
         _log.info("No changes in %s since %s", RAW_TABLE, watermark)
         return False
-    warehouse.processed.merge(merge_source(changes, run_time), MERGE_RULE, label=f"commits-{oldest}-{newest}")
+    # Appends that overlap may share a version, so the versions alone do not name a set of changes.
+    warehouse.processed.merge(merge_source(changes, run_time), MERGE_RULE, f"commits-{oldest}-{newest}-rows-{count}")
     set_watermarks(warehouse.control, [RAW_TABLE], run_time)
     _log.info("Merged commits %s to %s of %s", oldest, newest, RAW_TABLE)
     return True
