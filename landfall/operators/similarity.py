@@ -41,8 +41,10 @@ def similar_pairs(
     numbered = distinct.withColumn("sketch", sketch).withColumn("text_id", F.monotonically_increasing_id())
     texts = materialize(numbered, "distinct-texts")
 
-    banded = texts.select("text_id", "sketch.fingerprint", F.explode("sketch.buckets").alias("bucket"))
-    shared, measured = materialize_and_measure(_shared(banded), "buckets", F.max("size").alias("largest"))
+    # Most entries are alone in their bucket, so fingerprints are attached only to those that are not.
+    entries = _shared(texts.select("text_id", F.explode("sketch.buckets").alias("bucket")))
+    entries = entries.join(texts.select("text_id", "sketch.fingerprint"), "text_id")
+    shared, measured = materialize_and_measure(entries, "buckets", F.max("size").alias("largest"))
     if (measured["largest"] or 0) > crowded_bucket:
         crowded = F.col("size") > crowded_bucket
         split = _shared(_split_by_rare_trigrams(shared.where(crowded), texts, threshold))
