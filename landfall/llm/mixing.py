@@ -148,7 +148,8 @@ def select_spans(sizes: DataFrame, targets: DataFrame, quotas: DataFrame, plan:
         .withColumn("block", F.explode(touched))
         .select("source_key", "block", "doc_id", "epoch", (low - begin).alias("start"), (high - low).alias("length"))
     )
-    taken = parts.join(drawn, ["source_key", "block"])
+    # The blocks come from so few quota rows that Spark would take them for small, and broadcast them.
+    taken = parts.join(drawn.hint("merge"), ["source_key", "block"])
     return taken.groupBy("shard", "doc_id", "epoch").agg(F.min("start").alias("start"), F.sum("length").alias("length"))
 
 
