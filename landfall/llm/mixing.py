@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from landfall.functions.expressions import floor_div
 from landfall.llm.corpus import WORD, join_side, lottery, texts_of, with_sums_before
 from landfall.operators.joins import lookup
-from landfall.session import spread
 from landfall.sources.storage import materialize, materialize_and_measure
 
 _NUMBERS_PER_ROW = 1 << 12
@@ -65,7 +64,7 @@ class Mix(NamedTuple):
 def document_sizes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``size`` in words, ``source`` and ``source_key``, stored so that the texts are read once."""
     size = F.regexp_count("text", F.lit(WORD)).cast("long").alias("size")
-    rows = spread(texts_of(docs, F.col("source").cast("string").alias("source"))).select("doc_id", size, "source")
+    rows = texts_of(docs, F.col("source").cast("string").alias("source")).select("doc_id", size, "source")
     unique = rows.groupBy("doc_id").agg(F.max(F.struct("size", "source")).alias("row")).select("doc_id", "row.*")
     return materialize(unique.withColumn("source_key", _source_key()), "document-sizes")
 
