@@ -32,6 +32,12 @@ def build_session(app_name: str = "landfall", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def default_setting(spark: SparkSession, name: str, value: str | int) -> None:
+    """Change a runtime setting for the rest of the session, unless the session has chosen a value itself."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings inside a ``with`` block and put the earlier values back afterwards."""

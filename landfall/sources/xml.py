@@ -14,6 +14,7 @@ from landfall.operators.joins import lookup
 from landfall.operators.lineage import SOURCE_FILE, source_file
 from landfall.operators.xml_records import CONTENT, RECORD_INDEX, parse_records, split_records
 from landfall.operators.xml_schema import decode_exactly, infer_nodes, to_read_schema
+from landfall.session import default_setting
 from landfall.sources.storage import materialize
 from landfall.sources.xsd import Xsd
 
@@ -44,8 +45,11 @@ def stream_documents(
 
     A batch has whole files and is always bounded: by one of the two limits, or else by ``BATCH_BYTES_PER_CORE``.
     """
+    cores = spark.sparkContext.defaultParallelism
+    # Otherwise every batch starts a task per file, only to look that file up again.
+    default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", 2 * cores)
     if max_files_per_trigger is None and max_bytes_per_trigger is None:
-        max_bytes_per_trigger = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        max_bytes_per_trigger = BATCH_BYTES_PER_CORE * cores
     limits = {"maxFilesPerTrigger": max_files_per_trigger, "maxBytesPerTrigger": max_bytes_per_trigger}
     reader = spark.readStream.options(**{name: limit for name, limit in limits.items() if limit is not None})
     return _documents(reader, path, row_tag, split_files)
