@@ -5,7 +5,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,17 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from landfall.session import default_setting
 from landfall.sources import storage
 
+Resident = TypeVar("Resident")
+
 RUN_BYTES = 2 << 20
 
 # The seed of Spark's xxhash64, so that a word has the same hash in a task and in a column expression.
 _SPARK_HASH_SEED = 42
 _supplied_contexts = weakref.WeakSet()
+_resident = {}
+
 
+def prepare_tasks(spark: SparkSession) -> None:
+    """Get ``spark`` ready for Python tasks: have it send them small batches, and let them import this library.
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library, once per application. One that is run from an archive already can."""
+    Spark's own bound on an Arrow batch is 64 MB, which every task then holds several times over outside the heap.
+    A session that sets its own bound keeps it. The library is shipped once, unless it is run from an archive anyway.
+    """
+    default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", RUN_BYTES)
     package = Path(__file__).resolve().parent.parent
     if spark.sparkContext in _supplied_contexts or not package.is_dir():
         return
@@ -39,21 +48,30 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
-def map_runs(
-    df: DataFrame, work: Callable[[pa.RecordBatch], Mapping], schema: str, run_bytes: int = RUN_BYTES
-) -> DataFrame:
-    """Apply ``work`` to runs of rows of about ``run_bytes``. It returns the columns of ``schema`` by name."""
-    ship_library(df.sparkSession)
+def map_runs(df: DataFrame, work: Callable[[pa.RecordBatch], Mapping], schema: str) -> DataFrame:
+    """Apply ``work`` to runs of rows of about ``RUN_BYTES``. It returns the columns of ``schema`` by name."""
+    prepare_tasks(df.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def each_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in runs(batches, run_bytes):
+        # The process outlives its task. With one allocator for Arrow and NumPy, all that they freed can be given back.
+        pa.set_memory_pool(pa.system_memory_pool())
+        for run in runs(batches):
             result = work(run)
             yield pa.record_batch([pa.array(result[field.name], field.type) for field in layout], schema=layout)
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(each_run, schema)
 
 
+def resident(build: Callable[..., Resident], *arguments: object) -> Resident:
+    """``build(*arguments)``, kept from task to task. A process keeps one such value, so stages do not add up."""
+    if (build, arguments) not in _resident:
+        _resident.clear()
+        _resident[build, arguments] = build(*arguments)
+    return _resident[build, arguments]
+
+
 def runs(batches: Iterable[pa.RecordBatch], run_bytes: int = RUN_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that a run holds at most ``run_bytes`` of strings besides those of its last row."""
     for batch in batches:

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.batches import lists_of, map_runs, offsets_of, runs, ship_library, words_of
+from landfall.llm.batches import lists_of, map_runs, offsets_of, prepare_tasks, runs, words_of
 from landfall.llm.corpus import lottery, texts_of
 from landfall.llm.maxent import END, SUFFIX_CHARS, Lexicon, Shape
 from landfall.operators.joins import lookup
@@ -64,7 +64,7 @@ class MaxentModel:
 def train_maxent(docs: DataFrame, training: LmTraining = LmTraining()) -> MaxentModel:
     """Count all tokens of ``docs``, and then learn from each of them once."""
     spark, texts = docs.sparkSession, texts_of(docs)
-    ship_library(spark)
+    prepare_tasks(spark)
     partial = spread(texts).select("text").mapInArrow(_count_words, "word string, count long")
     totals = F.zeroifnull(F.sum("count")).alias("tokens"), F.count("*").alias("words")
     counted = partial.groupBy("word").agg(F.sum("count").alias("count"))

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.batches import lists_of, map_runs, ship_library
+from landfall.llm.batches import lists_of, map_runs, prepare_tasks
 from landfall.llm.corpus import bounded_sample
 from landfall.llm.dimension_scan import Vectors, random_rotation, scan
 from landfall.operators.joins import lookup
@@ -156,7 +156,7 @@ class VectorIndex:
 
 def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> VectorIndex:
     """Fit about as many centroids as the square root of the number of vectors, and store every vector in its list."""
-    ship_library(vectors.sparkSession)
+    prepare_tasks(vectors.sparkSession)
     sizes = F.count("*").alias("rows"), F.max(F.size("embedding")).alias("dimensions")
     usable, size = materialize_and_measure(_usable(vectors), "vectors", *sizes)
     dimensions, rng = size["dimensions"] or 1, np.random.default_rng(settings.seed)

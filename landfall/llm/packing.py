@@ -17,17 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from landfall.llm.batches import binaries_of, map_runs, offsets_of, owners_of, places_in, ship_library
+from landfall.llm.batches import binaries_of, map_runs, offsets_of, owners_of, places_in, prepare_tasks, resident
 from landfall.llm.bin_packing import pack
 from landfall.llm.corpus import texts_of
-from landfall.llm.tokens import TOKEN, encoder_for
+from landfall.llm.tokens import TOKEN, Encoder
 from landfall.session import spread
 
 SEQUENCE_TOKENS = 1024
 POOL_BYTES = 32 << 20
 
-_TOKENIZED_AT_ONCE = 4 << 20
-
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenize, add ``end_id``, and cut what is longer than ``capacity`` into full pieces after a shorter first one.
@@ -38,7 +36,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def cut(run: pa.RecordBatch) -> dict:
-        ids, counts = encoder_for(definition.value).encode(run["text"])
+        ids, counts = resident(Encoder, definition.value).encode(run["text"])
         ids, pieces = np.insert(ids, offsets_of(counts)[1:], end_id), counts // capacity + 1
         owner, piece = owners_of(pieces), places_in(pieces)
         first = (counts % capacity + 1)[owner]
@@ -54,7 +52,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int
         }
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, token_ids binary"
-    return map_runs(spread(texts_of(docs)), cut, schema, _TOKENIZED_AT_ONCE)
+    return map_runs(spread(texts_of(docs)), cut, schema)
 
 
 def pool_count(docs: DataFrame, pool_bytes: int = POOL_BYTES) -> int:
@@ -65,7 +63,7 @@ def pool_count(docs: DataFrame, pool_bytes: int = POOL_BYTES) -> int:
 
 def pack_pieces(pieces: DataFrame, pools: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to :func:`cut_pieces`. Drop ``token_ids`` first for the plan alone."""
-    ship_library(pieces.sparkSession)
+    prepare_tasks(pieces.sparkSession)
     pieces = pieces.drop("pool", "sequence_id", "offset")
 
     def pack_pool(rows: pa.Table) -> pa.Table:

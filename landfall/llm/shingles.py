@@ -2,13 +2,12 @@
 
 import math
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from landfall.llm.batches import chain_hash, hashes_of, is_new, offsets_of, places_in, words_of
+from landfall.llm.batches import chain_hash, hashes_of, is_new, offsets_of, places_in, resident, words_of
 
 _SHINGLES_AT_ONCE = 512
 
@@ -69,7 +68,7 @@ def signatures(sets: list[np.ndarray], similarity: Similarity) -> np.ndarray:
     round by ``k`` places, has at any of them. So all coordinates of a shingle are one contiguous read.
     """
     length = similarity.bands * similarity.band_rows
-    scatter, shifts = permutations(similarity.universe_bits, length, similarity.seed)
+    scatter, shifts = resident(permutations, similarity.universe_bits, length, similarity.seed)
     result = np.full((len(sets), length), len(scatter), np.uint32)
     for signature, shingles in zip(result, sets):
         places = scatter[(shingles >> np.uint64(64 - similarity.universe_bits)).view(np.int64)]
@@ -78,12 +77,15 @@ def signatures(sets: list[np.ndarray], similarity: Similarity) -> np.ndarray:
     return result
 
 
-@lru_cache(maxsize=1)
 def permutations(bits: int, length: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """The first permutation, and a view of the second one with its ``length`` shifts as columns."""
     rng = np.random.default_rng(seed)
-    first, second = (rng.permutation(np.arange(1 << bits, dtype=np.uint32)) for _ in range(2))
-    return first, sliding_window_view(np.resize(second, len(second) + length - 1), length)
+    size = 1 << bits
+    first, second = np.arange(size, dtype=np.uint32), np.arange(size + length - 1, dtype=np.uint32)
+    rng.shuffle(first)
+    rng.shuffle(second[:size])
+    second[size:] = second[np.arange(length - 1) % size]
+    return first, sliding_window_view(second, length)
 
 
 def band_keys(sets: list[np.ndarray], similarity: Similarity) -> np.ndarray:

@@ -3,20 +3,19 @@
 import re
 import sys
 from functools import lru_cache
-from itertools import batched, chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from landfall.llm.batches import binaries_of, bytes_of, offsets_of
 
 TOKEN = np.dtype("<u4")
 
-_CACHED_WORDS = 1 << 19
-_LONGEST_CACHED_BYTES = 32
-_WORDS_PER_STRING = 128
-_STRINGS_PER_CALL = 32
+_REMEMBERED_BYTES = 16 << 20
+_WORDS_PER_CALL = 1024
 
 
 class Encoder:
@@ -31,7 +30,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = _is_byte_level(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -39,42 +38,33 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``texts`` (none null) end to end, and how many each text has."""
         if not self._by_words:
-            ids = self._encode_strings(texts.to_pylist())
+            ids = [one.ids for one in self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
             return np.fromiter(chain.from_iterable(ids), TOKEN), np.array(list(map(len, ids)))
         data, lengths = bytes_of(texts)
         text_offsets = offsets_of(lengths)
         cuts = _word_offsets(data, text_offsets)
         words = binaries_of(data, cuts).dictionary_encode()
-        ids, sizes = bytes_of(self._encode_words(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices))
+        ids, sizes = bytes_of(self._encode_words(words.dictionary).take(words.indices))
         return ids.view(TOKEN), np.diff(offsets_of(sizes)[np.searchsorted(cuts, text_offsets)]) // TOKEN.itemsize
 
-    def _encode_words(self, words: np.ndarray) -> pa.Array:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Each word's ids as bytes."""
-        encoded = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for places in batched(missing, _WORDS_PER_STRING * _STRINGS_PER_CALL):
-            for place, ids in zip(places, self._encode_new(words[list(places)])):
-                encoded[place] = ids
-        short = ((words[place], encoded[place]) for place in missing if len(words[place]) <= _LONGEST_CACHED_BYTES)
-        self._known.update(islice(short, _CACHED_WORDS - len(self._known)))
-        return pa.array(encoded, pa.large_binary())
-
-    def _encode_new(self, words: np.ndarray) -> list[bytes]:
-        """Encode many words per call. The number of bytes that each token stands for shows where a word ends."""
-        groups = list(batched(map(bytes.decode, words), _WORDS_PER_STRING))
-        encodings = self._tokenizer.encode_batch_fast(groups, is_pretokenized=True, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), TOKEN)
-        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, words))))
-        return binaries_of(ids, bounds * TOKEN.itemsize).to_numpy(zero_copy_only=False)
-
-    def _encode_strings(self, strings: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-
-
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """The one encoder of this process, which keeps its words from task to task."""
-    return Encoder(definition)
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy()
+        new = words.filter(places < 0)
+        calls = (self._encode_new(new.slice(start, _WORDS_PER_CALL)) for start in range(0, len(new), _WORDS_PER_CALL))
+        encoded = pa.concat_arrays([self._known_ids, *calls])
+        places = np.where(places < 0, len(self._known_ids) + np.cumsum(places < 0) - 1, places)
+        if self._known_words.nbytes + encoded.nbytes < _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), encoded
+        return encoded.take(places)
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        """Encode many words in one call. The number of bytes that each token stands for shows where a word ends."""
+        strings = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        (encoding,) = self._tokenizer.encode_batch_fast([strings], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, TOKEN)
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(bytes_of(words)[1]))
+        return binaries_of(ids, bounds * TOKEN.itemsize)
 
 
 def _is_byte_level(tokenizer: Tokenizer) -> bool:
