@@ -21,7 +21,7 @@ from landfall.llm.batches import chain_hash, hashes_of, offsets_of, places_in, w
 END = "\n"
 SUFFIX_CHARS = 3
 
-_TOKENS_AT_ONCE = 1 << 13
+_TOKENS_AT_ONCE = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -50,8 +50,8 @@ class Shape:
 
     @property
     def weights(self) -> tuple[int, int, int, int]:
-        """(softmax, feature, output, row)."""
-        return 2, len(self.features), self.width, 1 << self.hash_bits
+        """(softmax, feature, row, output)."""
+        return 2, len(self.features), 1 << self.hash_bits, self.width
 
 
 class Tokens(NamedTuple):
@@ -97,7 +97,7 @@ class Lexicon:
         """For each token, the natural logarithm of its probability in its context over its unigram probability."""
         gains = -np.log(self.slot_priors[tokens.slots[tokens.codes]])
         for _, part, _, outputs, probabilities in self._predictions(tokens, weights):
-            gains[part] += np.log(probabilities[outputs, np.arange(len(outputs))])
+            gains[part] += np.log(probabilities[np.arange(len(outputs)), outputs])
         return gains
 
     def add_statistics(self, tokens: Tokens, weights: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
@@ -105,31 +105,32 @@ class Lexicon:
 
         The difference is the gradient of the log-likelihood.
         """
+        cells = np.arange(weights[0, 0].size).reshape(-1, self.shape.width)
         for level, _, rows, outputs, probabilities in self._predictions(tokens, weights):
+            shares = probabilities.astype(expected.dtype).ravel()
             for seen, predicted, row in zip(observed[level], expected[level], rows):
-                np.add.at(seen.reshape(-1), outputs * seen.shape[1] + row, 1.0)
-                for sums, column in zip(predicted, probabilities):
-                    sums += np.bincount(row, column, len(sums))
+                np.add.at(seen.reshape(-1), cells[row, outputs], 1.0)
+                np.add.at(predicted.reshape(-1), cells.take(row, axis=0).ravel(), shares)
 
     def _predictions(self, tokens: Tokens, weights: np.ndarray) -> Iterator[tuple]:
-        """Per softmax and batch of tokens: each feature's rows, the true outputs, and (output, token) probabilities."""
+        """Per softmax and batch of tokens: each feature's rows, the true outputs, and (token, output) probabilities."""
         slots, width = tokens.slots[tokens.codes], self.shape.width
         histories = self._histories(slots, places_in(tokens.per_text))
-        by_class = self.slot_priors.reshape(width, width)
+        by_class, ones = self.slot_priors.reshape(width, width), np.ones(width, np.float32)
         # The first softmax picks the class, as if all were in one. The second picks the slot within the true class.
-        log_priors = [np.log(priors).astype(np.float32) for priors in (by_class.sum(axis=1, keepdims=True), by_class.T)]
+        log_priors = [np.log(priors).astype(np.float32) for priors in (by_class.sum(axis=1)[None], by_class)]
         for start in range(0, len(slots), _TOKENS_AT_ONCE):
             part = slice(start, start + _TOKENS_AT_ONCE)
             classes, members = np.divmod(slots[part], width)
             for level, (given, outputs) in enumerate([(np.zeros_like(classes), classes), (classes, members)]):
                 rows = chain_hash(histories[:, part], given.view(np.uint64)) >> np.uint64(64 - self.shape.hash_bits)
                 rows = rows.view(np.int64)
-                scores = log_priors[level].take(given, axis=1)
+                scores = log_priors[level].take(given, axis=0)
                 for table, row in zip(weights[level], rows):
-                    scores += table.take(row, axis=1, mode="wrap")
-                scores -= scores.max(axis=0)
+                    scores += table.take(row, axis=0)
+                # Weights are logarithms of ratios of counts, far too small for the exponential to overflow.
                 np.exp(scores, out=scores)
-                scores /= scores.sum(axis=0)
+                scores /= (scores @ ones)[:, None]
                 yield level, part, rows, outputs, scores
 
     def _histories(self, slots: np.ndarray, places: np.ndarray) -> np.ndarray:
