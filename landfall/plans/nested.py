@@ -12,6 +12,7 @@ from landfall.operators.dedupe import drop_duplicates
 from landfall.operators.profile import profile_nested_columns
 from landfall.plans.inputs import ACCOUNTS, CONTACTS, FEED, processed_customers
 from landfall.reports import accounts, contacts
+from landfall.session import spread
 from landfall.sources.datasets import read_table
 from landfall.sources.storage import new_work_folder
 
@@ -137,7 +138,8 @@ def flat_accounts(spark: SparkSession, data_dir: str, max_keys: int = flatten.MA
 
     Of free-form keys that differ only in case, the later ones in code point order get a number after their name.
     """
-    return flatten.flatten_dataframe(read_table(spark, data_dir, ACCOUNTS), max_keys=max_keys, number_collisions=True)
+    rows = spread(read_table(spark, data_dir, ACCOUNTS))
+    return flatten.flatten_dataframe(rows, max_keys=max_keys, number_collisions=True)
 
 
 def flatten_open_map(

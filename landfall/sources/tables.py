@@ -15,13 +15,16 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 from landfall.functions.names import column, columns
 from landfall.operators.changes import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, INSERT, changes_since
 from landfall.operators.merge import MergeRule, classify_matches, new_rows, require_unambiguous, updated_rows
-from landfall.session import persisted
+from landfall.session import persisted, scoped_settings
 from landfall.sources import storage
 
 _FILE = "__file"
 _REPLACED = "_replaced.txt"
 _COMMIT_FIELDS = (StructField(COMMIT_VERSION, LongType()), StructField(COMMIT_TIMESTAMP, TimestampType()))
 
+# Opening a file takes time however small it is, so many small partitions must not all be left to one task.
+_MANY_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+
 
 class BatchLabel(str):
     """The label of a stream's batch. Unlike other labels, those of one ``stream`` come in rising order."""
@@ -154,7 +157,8 @@ class ParquetTable:
             raise ValueError(f"{self.path} has a change feed, so rows can only be added to it")
         attempt = uuid.uuid4().hex
         staging, rows = self._folder("open", attempt), rows.select(columns(self.schema.names))
-        balanced_writer(rows.to(self.schema.toNullable()), self.partition_by).parquet(staging)
+        with scoped_settings(rows.sparkSession, _MANY_WRITERS if self.partition_by else {}):
+            balanced_writer(rows.to(self.schema.toNullable()), self.partition_by).parquet(staging)
         if replaced:
             depth = 2 if self.partition_by else 1
             names = ("/".join(uri.split("/")[-depth:]) for uri in replaced)
