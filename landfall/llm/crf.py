@@ -4,12 +4,13 @@ Chains lie end to end, with a row of features per item. A labelling scores ``fea
 labels 1, and ``transitions[a, b]`` for each ``a`` that is followed by a ``b``.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 
 from landfall.llm.adam import minimise
-from landfall.llm.batches import offsets_of, places_in
+from landfall.llm.batches import places_in
 
 
 class Crf(NamedTuple):
@@ -18,9 +19,9 @@ class Crf(NamedTuple):
     weights: np.ndarray
     transitions: np.ndarray
 
-    def marginals(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The probability of label 1 for each item, given all of its chain."""
-        own = features @ self.weights
+    def marginals(self, blocks: Iterable[np.ndarray], lengths: np.ndarray) -> np.ndarray:
+        """The probability of label 1 for each item, given all of its chain. The features come in any ``blocks``."""
+        own = np.concatenate([features @ self.weights for features in blocks])
         forward, backward = self._messages(own, lengths)
         return _logistic(forward + backward - own)
 
@@ -41,16 +42,9 @@ class Crf(NamedTuple):
 
     def _messages(self, own: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Forward-backward: each item's log odds given the chain up to it, and given the chain from it on."""
-        longest_first, offsets = np.argsort(-lengths), offsets_of(lengths)
-        firsts, lasts = offsets[:-1][longest_first], offsets[1:][longest_first] - 1
-        unfinished = len(lengths) - np.cumsum(np.bincount(lengths))
-        forward, backward = own.copy(), own.copy()
-        for step in range(1, len(unfinished) - 1):
-            items = firsts[: unfinished[step]] + step
-            forward[items] += _passed_on(forward[items - 1], self.transitions)
-            items = lasts[: unfinished[step]] - step
-            backward[items] += _passed_on(backward[items + 1], self.transitions.T)
-        return forward, backward
+        from_earlier = _from_earlier(own, lengths, self.transitions)
+        from_later = _from_earlier(own[::-1], lengths[::-1], self.transitions.T)[::-1]
+        return own + from_earlier, own + from_later
 
 
 def fit_crf(
@@ -69,10 +63,32 @@ def fit_crf(
     return field
 
 
-def _passed_on(log_odds: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """What an item's log odds add to those of the next item."""
-    to_one = np.logaddexp(log_odds + transitions[1, 1], transitions[0, 1])
-    return to_one - np.logaddexp(log_odds + transitions[1, 0], transitions[0, 0])
+def _from_earlier(own: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """What the items before it in its chain add to the log odds of each item.
+
+    An item is a matrix of weights, by the label before it and its own. In a chain's first item both rows are equal, so
+    a running product over all items forgets one chain where the next begins.
+    """
+    follows, affinities = places_in(lengths) > 0, np.exp(transitions, dtype=np.float64)
+    one = _logistic(own.astype(np.float64))
+    beliefs = _running_products(np.where(follows, affinities[:, :, None], 1) * [1 - one, one]).sum(axis=0)
+    to_zero, to_one = affinities.T @ np.roll(beliefs, 1, axis=1)
+    return np.where(follows, np.log(to_one / to_zero), 0).astype(own.dtype)
+
+
+def _running_products(matrices: np.ndarray) -> np.ndarray:
+    """(row, column, item): the product up to each item, but for a factor. Joining neighbours halves the problem."""
+    products = matrices.copy()
+    if matrices.shape[-1] > 1:
+        products[..., 1::2] = _running_products(_product(matrices[..., :-1:2], matrices[..., 1::2]))
+        products[..., 2::2] = _product(products[..., 1:-1:2], matrices[..., 2::2])
+    return products
+
+
+def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Item by item, scaled to a sum of one so that long products do not vanish."""
+    product = left[:, 0, None] * right[0] + left[:, 1, None] * right[1]
+    return product / product.sum(axis=(0, 1))
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:

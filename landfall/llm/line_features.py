@@ -1,6 +1,7 @@
 """What a line looks like, in numbers that do not depend on its language."""
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,16 @@ _SENTENCE_ENDS = np.frombuffer(b".!?\"')", np.uint8)
 # The shares of the kinds of bytes, and the measures that follow them.
 MEASURES = len(_KINDS) + 1 + 9
 
+_LINES_AT_ONCE = 1 << 14
 
-def measure_lines(lines: pa.Array, per_text: np.ndarray) -> np.ndarray:
-    """(line, measure). The last measure is the line's share of its text, counting a byte for each line's end."""
+
+def sizes_of_texts(lines: pa.Array, per_text: np.ndarray) -> np.ndarray:
+    """For each line, the bytes of its whole text, counting one for each line's end."""
+    return np.repeat(np.add.reduceat(bytes_of(lines)[1] + 1, offsets_of(per_text)[:-1]), per_text)
+
+
+def measure_lines(lines: pa.Array, text_sizes: np.ndarray) -> np.ndarray:
+    """(line, measure), given the :func:`sizes_of_texts`. The last measure is the line's share of its text."""
     data, sizes = bytes_of(lines)
     kinds = len(_KINDS) + 1
     counts = np.bincount(owners_of(sizes) * kinds + _KIND_OF_BYTE[data], minlength=len(sizes) * kinds)
@@ -40,7 +48,6 @@ def measure_lines(lines: pa.Array, per_text: np.ndarray) -> np.ndarray:
     bigrams = np.unique(codes[follows] * len(words.distinct) + codes[follows + 1], return_inverse=True)[1]
 
     padded, offsets = np.append(data, 0), offsets_of(sizes)
-    text_sizes = np.repeat(np.add.reduceat(sizes + 1, offsets_of(per_text)[:-1]), per_text)
     measures = [
         np.log1p(sizes),
         np.log1p(sizes / n_words),
@@ -63,6 +70,18 @@ def in_context(measures: np.ndarray, per_text: np.ndarray, centre: np.ndarray, s
     return np.hstack([own, before, after, is_first, is_last, np.ones_like(is_first)], dtype=np.float32)
 
 
+def feature_blocks(
+    lines: pa.Array, per_text: np.ndarray, centre: np.ndarray, scale: np.ndarray, block_lines: int = _LINES_AT_ONCE
+) -> Iterator[np.ndarray]:
+    """All lines :func:`in_context`, a block at a time: the features of a short line are far larger than the line."""
+    text_sizes, offsets = sizes_of_texts(lines, per_text), offsets_of(per_text)
+    for start in range(0, len(lines), block_lines):
+        # One more line on either side gives the block's outer lines their neighbours.
+        low, high = max(start - 1, 0), start + block_lines + 1
+        measures = measure_lines(lines[low:high], text_sizes[low:high])
+        yield in_context(measures, np.diff(offsets.clip(low, high)), centre, scale)[start - low :][:block_lines]
+
+
 def _repeats(line: np.ndarray, values: np.ndarray, lines: int) -> np.ndarray:
     """Per line, how many of its ``values`` it has had before."""
     keys = np.sort(line << 32 | values)

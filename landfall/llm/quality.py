@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from landfall.llm.batches import lines_of, lists_of, map_runs, offsets_of, places_in
 from landfall.llm.corpus import bounded_sample, lottery, texts_of, without_ids
 from landfall.llm.crf import Crf, fit_crf
-from landfall.llm.line_features import MEASURES, in_context, measure_lines
+from landfall.llm.line_features import MEASURES, feature_blocks, in_context, measure_lines, sizes_of_texts
 from landfall.session import spread
 
 THRESHOLD = 0.5
@@ -67,7 +67,8 @@ def train_quality_model(
         lines, per_text = lines_of(run["text"])
         taken = np.minimum(per_text, training.max_lines)
         firsts = offsets_of(per_text)[:-1] + (run["place"].to_numpy() * (per_text - taken + 1)).astype(np.int64)
-        measures = measure_lines(lines, per_text)[np.repeat(firsts, taken) + places_in(taken)]
+        chosen = np.repeat(firsts, taken) + places_in(taken)
+        measures = measure_lines(lines.take(chosen), sizes_of_texts(lines, per_text)[chosen])
         return run.append_column("measures", lists_of(measures.ravel(), taken * MEASURES))
 
     placed = texts.withColumn("place", lottery(training.seed + 1, "doc_id"))
@@ -86,8 +87,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def score(run: pa.RecordBatch) -> dict:
         lines, per_text = lines_of(run["text"])
-        features = in_context(measure_lines(lines, per_text), per_text, model.centre, model.scale)
-        good = model.field.marginals(features, per_text)
+        good = model.field.marginals(feature_blocks(lines, per_text, model.centre, model.scale), per_text)
         sizes, starts = pc.utf8_length(lines).to_numpy() + 1.0, offsets_of(per_text)[:-1]
         scores = np.add.reduceat(good * sizes, starts) / np.add.reduceat(sizes, starts)
         return {"doc_id": run["doc_id"], "score": scores.clip(0, 1), "line_scores": lists_of(good, per_text)}

@@ -1,13 +1,17 @@
 """The junk texts here are made up, and corrupted on purpose."""
 
+import tracemalloc
 import zlib
 from itertools import pairwise, product
 from statistics import mean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from landfall.llm.batches import lines_of
 from landfall.llm.crf import Crf
+from landfall.llm.line_features import MEASURES, feature_blocks, in_context, measure_lines, sizes_of_texts
 from landfall.llm.quality import QualityTraining, drop_low_quality, score_quality, train_quality_model
 from landfall.llm.queries import document_quality
 from tests.llm.support import ODD_TEXTS, by_id, frame, prose
@@ -15,6 +19,7 @@ from tests.support.rows import assert_rows, read_rows
 
 LABELS = "doc_id long, quality int"
 LENGTHS = np.array([3, 1, 5, 2])
+UNSCALED = np.zeros(MEASURES), np.ones(MEASURES)
 
 
 def good(seed, lines):
@@ -56,7 +61,38 @@ def test_forward_backward_gives_the_marginals_of_all_labellings(chains):
     field, features = chains
     tables = (labelling_probabilities(field, chain) for chain in per_chain(features))
     expected = [sum(np.array(labels) * chance for labels, chance in table.items()) for table in tables]
-    assert field.marginals(features, LENGTHS) == pytest.approx(np.concatenate(expected))
+    assert field.marginals(np.array_split(features, 3), LENGTHS) == pytest.approx(np.concatenate(expected))
+
+
+def test_a_long_chain_with_certain_items_has_the_marginals_of_passing_messages_one_by_one():
+    rng = np.random.default_rng(2)
+    own, transitions = rng.normal(size=3001) * rng.choice([0.1, 1, 900], 3001), np.array([[4.0, -3.0], [-5.0, 2.0]])
+    scores = np.column_stack([np.zeros_like(own), own])
+    forward, backward = scores.copy(), np.zeros_like(scores)
+    for item in range(1, len(own)):
+        forward[item] += np.logaddexp.reduce(forward[item - 1, :, None] + transitions, axis=0)
+        backward[-item - 1] = np.logaddexp.reduce(backward[-item] + scores[-item] + transitions, axis=1)
+    zero, one = (forward + backward).T
+    found = Crf(np.ones(1), transitions).marginals([own[:, None]], np.array([len(own)]))
+    assert found == pytest.approx(np.exp(one - np.logaddexp(zero, one)), abs=1e-8)
+
+
+@pytest.mark.parametrize("block_lines", [1, 2, 5, 100])
+def test_features_do_not_depend_on_where_blocks_end(block_lines):
+    lines, per_text = lines_of(pa.array([good(1, 7), *(text or "" for text in ODD_TEXTS), junk(2, 4)]))
+    at_once = in_context(measure_lines(lines, sizes_of_texts(lines, per_text)), per_text, *UNSCALED)
+    assert np.array_equal(np.vstack(list(feature_blocks(lines, per_text, *UNSCALED, block_lines))), at_once)
+
+
+def test_a_text_of_very_many_lines_needs_less_memory_than_its_features():
+    lines, per_text = lines_of(pa.array(["a\n" * 500_000]))
+    field = Crf(np.ones(3 * MEASURES + 3, np.float32), np.eye(2, dtype=np.float32))
+    tracemalloc.start()
+    marginals = field.marginals(feature_blocks(lines, per_text, *UNSCALED), per_text)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(marginals) == len(lines)
+    assert peak < len(lines) * field.weights.nbytes
 
 
 def test_the_gradient_is_the_numerical_one(chains):
