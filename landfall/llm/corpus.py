@@ -12,6 +12,7 @@ BLANKS = r"[\x20\x09-\x0D]+"
 
 MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_ROW = 48
+_NUMBERS_PER_ROW = 1 << 12
 
 
 def texts_of(docs: DataFrame, *others: Column | str) -> DataFrame:
@@ -54,6 +55,15 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.where(F.isnotnull("doc_id")).join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
+def numbered(rows: DataFrame, first: Column, count: Column, name: str) -> DataFrame:
+    """Repeat each row for ``count`` (1 or more) numbers from ``first``. Long ranges are dealt out to many tasks."""
+    last = (first + count - 1).cast("long")
+    pieces = rows.withColumn("__from", F.explode(F.sequence(first.cast("long"), last, F.lit(_NUMBERS_PER_ROW))))
+    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbers = F.sequence("__from", F.least(last, F.col("__from") + _NUMBERS_PER_ROW - 1))
+    return pieces.repartition(width, *pieces.columns).withColumn(name, F.explode(numbers)).drop("__from")
+
+
 def with_sums_before(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], sums: Mapping[str, Column]
 ) -> DataFrame:

@@ -19,12 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.expressions import floor_div
-from landfall.llm.corpus import WORD, join_side, lottery, texts_of, with_sums_before
+from landfall.llm.corpus import WORD, join_side, lottery, numbered, texts_of, with_sums_before
 from landfall.operators.joins import lookup
 from landfall.sources.storage import materialize, materialize_and_measure
 
-_NUMBERS_PER_ROW = 1 << 12
-
 
 @dataclass(frozen=True)
 class MixPlan:
@@ -116,7 +114,7 @@ def shard_quotas(targets: DataFrame, sources: int, blocks: int, plan: MixPlan) -
     # Rounding gives each source half a block at most, which bounds what any of them can win.
     ample = F.col("target") / plan.block_tokens * (1 + (sources + 1) / max(blocks, 1)) + 1
     stock = F.col("source_size") * plan.max_epochs / plan.block_tokens
-    bids = _numbered(targets.where("target > 0"), F.lit(0), F.ceil(F.least(ample, stock)), "bid")
+    bids = numbered(targets.where("target > 0"), F.lit(0), F.ceil(F.least(ample, stock)), "bid")
     bids = bids.select("source_key", (F.col("target") / (2 * F.col("bid") + 1)).alias("quotient"))
     ranked = with_sums_before(bids, [], [F.desc("quotient"), "source_key"], {"rank": F.lit(1)})
     shard = floor_div(F.col("rank"), plan.shard_blocks).alias("shard")
@@ -132,7 +130,7 @@ def select_spans(sizes: DataFrame, targets: DataFrame, quotas: DataFrame, plan:
     """
     draw_order = [lottery(plan.seed, "source_key", "shard"), "shard"]
     draws = with_sums_before(quotas, ["source_key"], draw_order, {"first": F.col("quota")})
-    drawn = _numbered(draws, F.col("first"), F.col("quota"), "block").select("source_key", "block", "shard")
+    drawn = numbered(draws, F.col("first"), F.col("quota"), "block").select("source_key", "block", "shard")
 
     filled = sizes.where("size > 0").select("doc_id", "source_key", "size")
     laid = with_sums_before(filled, ["source_key"], [lottery(plan.seed, "doc_id"), "doc_id"], {"at": F.col("size")})
@@ -163,12 +161,3 @@ def repeat_documents(docs: DataFrame, mix: Mix) -> DataFrame:
 def _source_key() -> Column:
     """A string that sorts as the sources do, with null last."""
     return F.coalesce(F.concat(F.lit("+"), F.col("source").cast("string")), F.lit("-"))
-
-
-def _numbered(rows: DataFrame, first: Column, count: Column, name: str) -> DataFrame:
-    """Repeat each row for ``count`` (1 or more) numbers from ``first``. Long ranges are dealt out to many tasks."""
-    last = (first + count - 1).cast("long")
-    pieces = rows.withColumn("__from", F.explode(F.sequence(first.cast("long"), last, F.lit(_NUMBERS_PER_ROW))))
-    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    numbers = F.sequence("__from", F.least(last, F.col("__from") + _NUMBERS_PER_ROW - 1))
-    return pieces.repartition(width, "source_key", "__from").withColumn(name, F.explode(numbers)).drop("__from")
