@@ -1,7 +1,7 @@
 """Packing documents into training sequences of a fixed length, without cutting any that fit.
 
 The pieces are dealt by a hash into pools of thousands, each with the corpus's own mix of lengths, and every pool is
-packed on its own by :mod:`.bin_packing`. No source or text can make a pool hot.
+packed on its own by :mod:`.bin_packing`. No source, text or repeated id can make a pool hot.
 
 An empty text is one piece that holds the end token. Every row is packed, so a repeated row gives its pieces again.
 Equal lengths are placed in the order of ``doc_id`` and ``piece``, which makes reruns agree.
@@ -19,19 +19,24 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from landfall.llm.batches import binaries_of, map_runs, offsets_of, owners_of, places_in, prepare_tasks, resident
 from landfall.llm.bin_packing import pack
-from landfall.llm.corpus import texts_of
+from landfall.llm.corpus import join_side, numbered, texts_of
 from landfall.llm.tokens import TOKEN, Encoder
+from landfall.operators.joins import lookup
 from landfall.session import spread
 
 SEQUENCE_TOKENS = 1024
 POOL_BYTES = 32 << 20
 
+# An id with more rows than this is hot.
+_USUAL_ROWS_PER_ID = 16
+
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenize, add ``end_id``, and cut what is longer than ``capacity`` into full pieces after a shorter first one.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length``, ``token_ids`` (as
-    little-endian unsigned 32-bit numbers) and their ``ids_crc32``. Only the calling process reads ``tokenizer_file``.
+    little-endian unsigned 32-bit numbers), their ``ids_crc32``, and a ``copy`` number that tells apart the equal rows
+    of a much repeated id. Only the calling process reads ``tokenizer_file``.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
@@ -49,10 +54,11 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int
             "length": length,
             "ids_crc32": [zlib.crc32(ids[start:end]) for start, end in zip(bounds, bounds[1:])],
             "token_ids": binaries_of(ids, bounds * TOKEN.itemsize),
+            "copy": run["copy"].take(owner),
         }
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, token_ids binary"
-    return map_runs(spread(texts_of(docs)), cut, schema)
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, token_ids binary, copy long"
+    return map_runs(_with_copy_numbers(texts_of(docs)), cut, schema)
 
 
 def pool_count(docs: DataFrame, pool_bytes: int = POOL_BYTES) -> int:
@@ -62,7 +68,10 @@ def pool_count(docs: DataFrame, pool_bytes: int = POOL_BYTES) -> int:
 
 
 def pack_pieces(pieces: DataFrame, pools: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to :func:`cut_pieces`. Drop ``token_ids`` first for the plan alone."""
+    """Give :func:`cut_pieces` a ``sequence_id`` and an ``offset`` in place of ``copy``.
+
+    Drop ``token_ids`` first for the plan alone.
+    """
     prepare_tasks(pieces.sparkSession)
     pieces = pieces.drop("pool", "sequence_id", "offset")
 
@@ -73,8 +82,9 @@ def pack_pieces(pieces: DataFrame, pools: int, capacity: int = SEQUENCE_TOKENS)
         sequence_id = pa.array(placed[0] * pools + rows["pool"].to_numpy())
         return rows.drop_columns("pool").append_column("sequence_id", sequence_id).append_column("offset", [placed[1]])
 
-    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece"), pools))
+    pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", "copy"), pools)).drop("copy")
+    places = StructField("sequence_id", LongType()), StructField("offset", LongType())
+    schema = StructType([*pooled.drop("pool").schema, *places])
     # Narrow rows are few bytes for the work they cause, so adaptive execution must not merge their pools.
     tasks = min(pools, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return pooled.repartition(tasks, "pool").groupBy("pool").applyInArrow(pack_pool, schema)
@@ -86,3 +96,15 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     joined = F.aggregate("parts.token_ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     columns = joined.alias("token_ids"), F.col("parts.doc_id").alias("doc_ids"), F.col("parts.length").alias("lengths")
     return placed.groupBy("sequence_id").agg(parts).select("sequence_id", *columns)
+
+
+def _with_copy_numbers(texts: DataFrame) -> DataFrame:
+    """Number the equal rows of each hot id, so that a hash can part them. Only those texts are shuffled, as counts."""
+    counts = texts.groupBy("doc_id").count()
+    hot = join_side(counts.where(F.col("count") > _USUAL_ROWS_PER_ID).select("doc_id"), "hot-ids")
+    rows = spread(texts).withColumn("copy", F.lit(0).cast("long"))
+    if hot.isEmpty():
+        return rows
+    copies = lookup(texts, hot, ["doc_id"], "left_semi").groupBy("doc_id", "text").count()
+    copies = numbered(copies, F.lit(0), F.col("count"), "copy").drop("count")
+    return lookup(rows, hot, ["doc_id"], "left_anti").unionByName(copies)

@@ -100,6 +100,15 @@ def test_odd_rows_in_several_pools_despite_lost_tasks(spark):
     placed.unpersist()
 
 
+def test_an_id_that_holds_most_rows_is_shared_among_all_pools(spark):
+    rows = [(7, "the same again")] * 5000 + [(7, prose(seed, 3)) for seed in range(2000)]
+    rows += [(100 + seed, prose(seed, 3)) for seed in range(1000)]
+    placed = pack_pieces(cut_pieces(frame(spark, rows), tokenizer_file(), 2, 64), 8, 64).cache()
+    assert_rows(placed.select(PIECE), plain_pieces(rows, 64))
+    assert max(pieces for _, pieces in rows_of(placed.groupBy(placed.sequence_id % 8).count())) < 1200
+    placed.unpersist()
+
+
 def test_an_empty_table(spark):
     docs = frame(spark, [])
     assert pack_pieces(cut_pieces(docs, tokenizer_file(), 2), pool_count(docs)).isEmpty()
