@@ -1,9 +1,11 @@
 """Token ids for runs of texts inside a task, by a tokenizer file of the ``tokenizers`` library."""
 
 import re
+import string
 import sys
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +19,24 @@ TOKEN = np.dtype("<u4")
 _REMEMBERED_BYTES = 16 << 20
 _WORDS_PER_CALL = 1024
 
+# Common letters of several scripts. Every version of Unicode calls them letters, so a word of them is never split.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џぁ-んァ-ヶ一-龥가-힣]+$"
+_SPECIAL_TOKEN = r"<[A-Za-z0-9_|/]+>"
+
+_BYTES = np.arange(256)
+_IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
+_IS_STOP = np.isin(_BYTES, list(b".,;:!?"))
+# In a byte-level vocabulary a visible Latin-1 character stands for its own byte. The other bytes follow from 256 on.
+_IS_VISIBLE = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in _BYTES])
+_SYMBOL_OF_BYTE = np.where(_IS_VISIBLE, _BYTES, 255 + np.cumsum(~_IS_VISIBLE)).astype("<u4")
+
 
 class Encoder:
     """Gives the ids that the tokenizer gives with ``add_special_tokens=False``.
 
-    A byte-level tokenizer never joins white space to what stands before it. Its texts are therefore cut there, and
-    each distinct word is encoded once and remembered, which is several times faster. Other tokenizers get whole texts.
+    A byte-level tokenizer never joins white space to what stands before it, nor punctuation to a letter. Its texts are
+    therefore cut there, and each distinct word is encoded once and remembered, which is several times faster. Other
+    tokenizers get whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -49,22 +63,42 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Each word's ids as bytes."""
-        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy()
-        new = words.filter(places < 0)
-        calls = (self._encode_new(new.slice(start, _WORDS_PER_CALL)) for start in range(0, len(new), _WORDS_PER_CALL))
-        encoded = pa.concat_arrays([self._known_ids, *calls])
-        places = np.where(places < 0, len(self._known_ids) + np.cumsum(places < 0) - 1, places)
+        # Hashing this run's words and probing with the known ones is cheaper than the other way round.
+        found = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        unknown = np.flatnonzero(places < 0)
+        is_plain = pc.match_substring_regex(words.take(unknown).cast(pa.large_string()), _PLAIN_WORD)
+        is_plain = is_plain.to_numpy(zero_copy_only=False)
+        plain, others = unknown[is_plain], unknown[~is_plain]
+        ordered = np.concatenate([plain, others])
+        places[ordered], new = len(self._known_ids) + np.arange(len(ordered)), words.take(ordered)
+        calls = self._encode_new(words.take(plain), self._by_model), self._encode_new(words.take(others), self._in_full)
+        encoded = pa.concat_arrays([self._known_ids, *chain(*calls)])
         if self._known_words.nbytes + encoded.nbytes < _REMEMBERED_BYTES:
             self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), encoded
         return encoded.take(places)
 
-    def _encode_new(self, words: pa.Array) -> pa.Array:
-        """Encode many words in one call. The number of bytes that each token stands for shows where a word ends."""
+    def _encode_new(self, words: pa.Array, ids_of: Callable[[pa.Array], list[int]]) -> Iterator[pa.Array]:
+        """Encode many words per call. The number of bytes that each token stands for shows where a word ends."""
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words.slice(start, _WORDS_PER_CALL)
+            ids = np.array(ids_of(some), TOKEN)
+            bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(bytes_of(some)[1]))
+            yield binaries_of(ids, bounds * TOKEN.itemsize)
+
+    def _in_full(self, words: pa.Array) -> list[int]:
+        """The ids of any words, end to end."""
         strings = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
         (encoding,) = self._tokenizer.encode_batch_fast([strings], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN)
-        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(bytes_of(words)[1]))
-        return binaries_of(ids, bounds * TOKEN.itemsize)
+        return encoding.ids
+
+    def _by_model(self, words: pa.Array) -> list[int]:
+        """The ids of plain words, end to end. They need no splitting, which is over half of the tokenizer's work."""
+        data, sizes = bytes_of(words)
+        symbols, tokenize = _SYMBOL_OF_BYTE[data].tobytes().decode("utf-32-le"), self._tokenizer.model.tokenize
+        bounds = pairwise(offsets_of(sizes).tolist())
+        return [token.id for start, end in bounds for token in tokenize(symbols[start:end])]
 
 
 def _is_byte_level(tokenizer: Tokenizer) -> bool:
@@ -74,15 +108,18 @@ def _is_byte_level(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and all(re.fullmatch("[!-~]+", token.content) and not (token.lstrip or token.rstrip) for token in added)
+        and all(re.fullmatch(_SPECIAL_TOKEN, token.content) for token in added)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
     )
 
 
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and each space or line feed that surely follows something other than white space."""
+    """The ends of the texts, each stop after a letter, and each space or line feed that surely follows no blank."""
     blanks = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[blanks + 2] = ~_may_end_white_space()[data[blanks], data[blanks + 1]]
+    stops = np.flatnonzero(_IS_STOP.take(data[1:]))
+    is_cut[stops + 1] = _IS_LETTER[data[stops]]
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
 

@@ -79,6 +79,13 @@ def test_ids_are_those_of_the_tokenizer(name):
         assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_words_of_any_script_have_the_ids_of_the_tokenizer():
+    definition = Path(tokenizer_file()).read_text(encoding="utf-8")
+    texts = [f"{sign}a b{sign}c, {sign}. d{sign}" for sign in map(chr, [*range(0x600), *range(0x3000, 0xD800, 7)])]
+    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert Encoder(definition).encode(pa.array(texts))[0].tolist() == [token for one in expected for token in one.ids]
+
+
 def test_odd_rows_in_several_pools_despite_lost_tasks(spark):
     texts = [*ODD_TEXTS, " a" * 63, " a" * 64, " a" * 127, prose(0, 20_000), *(prose(n, n % 40) for n in range(400))]
     rows = [*enumerate(texts), (8, texts[8])]
