@@ -1,6 +1,7 @@
 """A bidirectional gated recurrent network (Cho et al., 2014) that labels every byte of a window.
 
 Windows are arrays of (position, window). Both directions advance in one step, and each gate is a contiguous array.
+Gates and candidates are squashed by the softsign ``x / (1 + |x|)``, which costs a fraction of ``tanh``.
 """
 
 from typing import NamedTuple
@@ -10,7 +11,7 @@ import numpy as np
 # The symbol that fills up a short window. It shuts the update gate, so that the state passes through unchanged.
 PAD = 256
 _SYMBOLS = PAD + 1
-_SHUT = -1e4
+_SHUT = -1e30
 _RESET, _UPDATE, _CANDIDATE = range(3)
 
 
@@ -57,9 +58,9 @@ class ByteGru(NamedTuple):
             (reset, update, candidate), recalled = tape[step]
             at_state += from_output[step]
             at_gates = at_inputs[:, step]
-            at_gates[_CANDIDATE] = at_state * update * (1 - candidate * candidate)
-            at_gates[_UPDATE] = at_state * (candidate - states[step]) * 2 * update * (1 - update)
-            at_gates[_RESET] = at_gates[_CANDIDATE] * recalled * 2 * (1 - reset)
+            at_gates[_CANDIDATE] = at_state * update * _slope(candidate)
+            at_gates[_UPDATE] = at_state * (candidate - states[step]) * _slope(2 * update - 1) / 2
+            at_gates[_RESET] = at_gates[_CANDIDATE] * recalled * _slope(2 * reset - 1) / 2
             at_products = at_gates.copy()
             at_products[_CANDIDATE] *= reset
             at_recurrent += states[step].swapaxes(1, 2) @ at_products
@@ -78,18 +79,18 @@ class ByteGru(NamedTuple):
         states = np.empty((len(symbols) + 1, *symbols.shape[1:], table.shape[-1]), table.dtype)
         states[0] = 0
         gates, products = np.empty((2, 3, *states[0].shape), table.dtype)
+        switches, candidate = gates[:_CANDIDATE], gates[_CANDIDATE]
+        # All is done in place. Once the products of the two switches are added in, their room is spare.
+        spare, recalled = products[:_CANDIDATE], products[_CANDIDATE]
         for state, following, symbol in zip(states, states[1:], symbols):
-            np.take(table, symbol, axis=1, out=gates, mode="clip")
+            table.take(symbol, axis=1, out=gates, mode="clip")
             np.matmul(state, self.recurrent, out=products)
-            # The logistic function by way of tanh, which NumPy computes faster, and all in place.
-            switches, candidate, recalled = gates[:_CANDIDATE], gates[_CANDIDATE], products[_CANDIDATE]
-            switches += products[:_CANDIDATE]
-            np.tanh(switches, out=switches)
+            switches += spare
+            _softsign(switches, spare)
             switches *= 0.5
             switches += 0.5
-            recalled *= gates[_RESET]
-            candidate += recalled
-            np.tanh(candidate, out=candidate)
+            candidate += np.multiply(recalled, gates[_RESET], out=spare[0])
+            _softsign(candidate, spare[0])
             np.subtract(candidate, state, out=following)
             following *= gates[_UPDATE]
             following += state
@@ -106,6 +107,18 @@ class ByteGru(NamedTuple):
         return scores
 
 
+def _softsign(values: np.ndarray, spare: np.ndarray) -> None:
+    """Squash ``values`` in place to between -1 and 1, overwriting ``spare``."""
+    np.abs(values, out=spare)
+    spare += 1
+    values /= spare
+
+
+def _slope(squashed: np.ndarray) -> np.ndarray:
+    """The derivative of the softsign, from its value."""
+    return np.square(1 - np.abs(squashed))
+
+
 def _both_ways(windows: np.ndarray) -> np.ndarray:
     """(step, direction, window): the rows of the input table that each direction reads."""
     return np.stack([windows, windows[::-1] + _SYMBOLS], axis=1).astype(np.intp, order="C")

@@ -26,7 +26,7 @@ from landfall.sources.storage import materialize_and_measure
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
-_WINDOWS_AT_ONCE = 384
+_WINDOWS_AT_ONCE = 640
 
 
 @dataclass(frozen=True)
