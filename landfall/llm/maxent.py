@@ -9,6 +9,7 @@ row of weights for each feature of the history. The rows are found by hashing.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ from landfall.llm.batches import chain_hash, hashes_of, offsets_of, places_in, w
 END = "\n"
 SUFFIX_CHARS = 3
 
-_TOKENS_AT_ONCE = 1 << 12
+_CONTEXTS_AT_ONCE = 1 << 11
 
 
 @dataclass(frozen=True)
@@ -64,6 +65,35 @@ class Tokens(NamedTuple):
     counts: np.ndarray
 
 
+class _Choices(NamedTuple):
+    """What one softmax has to predict. Tokens with the same features share a context, which is computed once.
+
+    Attributes:
+        outputs: each token's true output.
+        contexts: each token's context.
+        rows: (feature, context), the rows of weights to read.
+        given: each context's row of ``priors``, which are (row, output).
+    """
+
+    outputs: np.ndarray
+    contexts: np.ndarray
+    rows: np.ndarray
+    given: np.ndarray
+    priors: np.ndarray
+
+    def masses(self, tables: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Per batch of contexts: the (context, output) numerators of the softmax, and their sums."""
+        factors, priors = np.exp(tables), self.priors.astype(tables.dtype)
+        ones = np.ones(priors.shape[1], tables.dtype)
+        for start in range(0, len(self.given), _CONTEXTS_AT_ONCE):
+            part = slice(start, start + _CONTEXTS_AT_ONCE)
+            masses = priors.take(self.given[part], axis=0)
+            # Weights are logarithms of ratios of counts, far too small for the product to overflow.
+            for table, row in zip(factors, self.rows[:, part]):
+                masses *= table.take(row, axis=0)
+            yield part, masses, masses @ ones
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """What every task knows of the vocabulary: its most frequent words, sorted by hash, and each slot's prior."""
@@ -96,8 +126,12 @@ class Lexicon:
     def context_gains(self, tokens: Tokens, weights: np.ndarray) -> np.ndarray:
         """For each token, the natural logarithm of its probability in its context over its unigram probability."""
         gains = -np.log(self.slot_priors[tokens.slots[tokens.codes]])
-        for _, part, _, outputs, probabilities in self._predictions(tokens, weights):
-            gains[part] += np.log(probabilities[np.arange(len(outputs)), outputs])
+        for choices, tables in zip(self._choices(tokens), weights):
+            contexts, outputs = choices.contexts, choices.outputs
+            sums = np.concatenate([totals for _, _, totals in choices.masses(tables)])
+            gains += np.log(choices.priors)[choices.given[contexts], outputs] - np.log(sums)[contexts]
+            for table, row in zip(tables, choices.rows):
+                gains += table.take(row[contexts] * self.shape.width + outputs)
         return gains
 
     def add_statistics(self, tokens: Tokens, weights: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
@@ -105,39 +139,44 @@ class Lexicon:
 
         The difference is the gradient of the log-likelihood.
         """
-        cells = np.arange(weights[0, 0].size).reshape(-1, self.shape.width)
-        for level, _, rows, outputs, probabilities in self._predictions(tokens, weights):
-            shares = probabilities.astype(expected.dtype).ravel()
-            for seen, predicted, row in zip(observed[level], expected[level], rows):
-                np.add.at(seen.reshape(-1), cells[row, outputs], 1.0)
-                np.add.at(predicted.reshape(-1), cells.take(row, axis=0).ravel(), shares)
-
-    def _predictions(self, tokens: Tokens, weights: np.ndarray) -> Iterator[tuple]:
-        """Per softmax and batch of tokens: each feature's rows, the true outputs, and (token, output) probabilities."""
+        for choices, tables, seen, predicted in zip(self._choices(tokens), weights, observed, expected):
+            for counts, row in zip(seen, choices.rows):
+                np.add.at(counts.reshape(-1), row[choices.contexts] * self.shape.width + choices.outputs, 1.0)
+            repeats = np.bincount(choices.contexts)
+            for part, masses, totals in choices.masses(tables):
+                _add_rows(predicted, choices.rows[:, part], masses * (repeats[part] / totals)[:, None])
+
+    def _choices(self, tokens: Tokens) -> Iterator[_Choices]:
+        """The first softmax picks the class, as if all were in one. The second picks the slot within the true class."""
         slots, width = tokens.slots[tokens.codes], self.shape.width
-        histories = self._histories(slots, places_in(tokens.per_text))
-        by_class, ones = self.slot_priors.reshape(width, width), np.ones(width, np.float32)
-        # The first softmax picks the class, as if all were in one. The second picks the slot within the true class.
-        log_priors = [np.log(priors).astype(np.float32) for priors in (by_class.sum(axis=1)[None], by_class)]
-        for start in range(0, len(slots), _TOKENS_AT_ONCE):
-            part = slice(start, start + _TOKENS_AT_ONCE)
-            classes, members = np.divmod(slots[part], width)
-            for level, (given, outputs) in enumerate([(np.zeros_like(classes), classes), (classes, members)]):
-                rows = chain_hash(histories[:, part], given.view(np.uint64)) >> np.uint64(64 - self.shape.hash_bits)
-                rows = rows.view(np.int64)
-                scores = log_priors[level].take(given, axis=0)
-                for table, row in zip(weights[level], rows):
-                    scores += table.take(row, axis=0)
-                # Weights are logarithms of ratios of counts, far too small for the exponential to overflow.
-                np.exp(scores, out=scores)
-                scores /= (scores @ ones)[:, None]
-                yield level, part, rows, outputs, scores
-
-    def _histories(self, slots: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """(feature, token): a hash of the slots of the earlier tokens, with a mark for those before the text."""
-        histories = np.ones((len(self.shape.features), len(slots)), np.uint64)
-        for history, distances in zip(histories, self.shape.features):
-            for distance in distances:
-                earlier = np.where(places >= distance, np.roll(slots, distance), self.shape.slots)
-                history[:] = chain_hash(history, earlier.view(np.uint64))
-        return histories
+        earlier = self._earlier_slots(slots, places_in(tokens.per_text))
+        history = _hash_of(*earlier.values())
+        by_class, (classes, members) = self.slot_priors.reshape(width, width), np.divmod(slots, width)
+        levels = (np.zeros_like(classes), classes, by_class.sum(axis=1)[None]), (classes, members, by_class)
+        for given, outputs, priors in levels:
+            encoded = pa.array(chain_hash(history, given.view(np.uint64))).dictionary_encode()
+            contexts, examples = encoded.indices.to_numpy().astype(np.intp), np.empty(len(encoded.dictionary), np.intp)
+            examples[contexts] = np.arange(len(contexts))
+            given, seen = given[examples], {distance: values[examples] for distance, values in earlier.items()}
+            hashes = np.stack([_hash_of(*map(seen.get, distances), given) for distances in self.shape.features])
+            rows = hashes >> np.uint64(64 - self.shape.hash_bits)
+            yield _Choices(outputs, contexts, rows.view(np.int64), given, priors)
+
+    def _earlier_slots(self, slots: np.ndarray, places: np.ndarray) -> dict[int, np.ndarray]:
+        """For each distance that a feature uses, the slot so far back from each token, or a mark before the text."""
+        distances = sorted(set().union(*self.shape.features))
+        return {back: np.where(places >= back, np.roll(slots, back), self.shape.slots) for back in distances}
+
+
+def _hash_of(*columns: np.ndarray) -> np.ndarray:
+    return reduce(chain_hash, (values.view(np.uint64) for values in columns), np.uint64(1))
+
+
+def _add_rows(tables: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add the rows of ``values`` to each of ``tables`` at its ``rows``, which may repeat. All hold doubles."""
+    # NumPy scatters one item at a time, so two doubles go as one complex number where they can.
+    item = np.float64 if values.shape[1] % 2 else np.complex128
+    tables, values = tables.view(item), values.view(item)
+    cells = np.arange(tables[0].size).reshape(tables[0].shape)
+    for table, row in zip(tables, rows):
+        np.add.at(table.reshape(-1), cells.take(row, axis=0).ravel(), values.ravel())

@@ -1,14 +1,16 @@
 import math
 import zlib
 from collections import Counter
+from functools import reduce
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from landfall.llm.batches import chain_hash
 from landfall.llm.lm_scoring import LmTraining, score_texts, train_maxent
-from landfall.llm.maxent import Shape
+from landfall.llm.maxent import Lexicon, Shape
 from landfall.llm.queries import document_likelihoods
 from tests.llm.support import ODD_TEXTS, by_id, frame, prose, words_in
 from tests.support.rows import assert_rows, read_rows
@@ -68,6 +70,32 @@ def test_the_probabilities_of_all_next_tokens_add_up_to_one(model, history):
     assert 0.999 < known < 1
 
 
+@pytest.mark.parametrize("width", [5, 6])
+def test_shared_contexts_give_what_each_token_gives_alone(width):
+    shape, rng, nothing = Shape(width=width, hash_bits=10), np.random.default_rng(0), np.empty(0, np.int64)
+    lexicon = Lexicon(shape, nothing, nothing, nothing, rng.dirichlet(np.ones(shape.slots)))
+    weights, by_class = rng.normal(size=shape.weights), lexicon.slot_priors.reshape(width, width)
+    tokens = lexicon.tokens(pa.array([" ".join(map(str, rng.integers(0, 999, size))) for size in (900, 0, 1, 300)]))
+    gains, plain = [], np.zeros((2, *shape.weights))
+    for slots in np.split(tokens.slots[tokens.codes], np.cumsum(tokens.per_text)[:-1]):
+        for place, slot in enumerate(slots):
+            history, (group, member), chance = [shape.slots] * 2 + list(slots[:place]), divmod(slot, width), 1
+            softmaxes = (0, group, by_class.sum(axis=1)), (group, member, by_class[group])
+            for level, (given, output, priors) in enumerate(softmaxes):
+                keys = (np.uint64([1, *(history[-back] for back in feature), given]) for feature in shape.features)
+                rows = level, range(3), [reduce(chain_hash, key[:, None]).item() >> 54 for key in keys]
+                masses = priors * np.exp(weights[rows].sum(axis=0))
+                chance *= masses[output] / masses.sum()
+                plain[0, *rows, output] += 1
+                plain[1, *rows] += masses / masses.sum()
+            gains.append(math.log(chance / lexicon.slot_priors[slot]))
+
+    found = np.zeros_like(plain)
+    lexicon.add_statistics(tokens, weights, *found)
+    assert np.allclose(found, plain)
+    assert np.allclose(lexicon.context_gains(tokens, weights), gains)
+
+
 def test_the_weights_do_not_depend_on_partitioning(spark, model):
     again = train_maxent(frame(spark, list(enumerate(TRAINING))[::-1], partitions=9), SMALL)
     assert np.abs(again.weights - model.weights).max() < 1e-4
