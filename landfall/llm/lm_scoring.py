@@ -3,8 +3,7 @@
 A text's tokens are its words, with A-Z lower-cased, and one end. So an empty text has one token. Every row is
 learned from and scored on its own, repeated ones too. A model trained on nothing gives every text the score 0.
 
-The vocabulary stays a table, of any size. Tasks get a bounded number of its most frequent words, and look up the
-others by a join, in which no word of the training texts can be hot.
+Words are told apart by 64-bit hashes. Every task holds the whole model, so its memory must grow with the corpus.
 """
 
 import math
@@ -17,36 +16,33 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.batches import lists_of, map_runs, offsets_of, prepare_tasks, runs, words_of
+from landfall.llm.batches import Words, hashes_of, map_runs, offsets_of, owners_of, prepare_tasks, runs, words_of
 from landfall.llm.corpus import lottery, texts_of
-from landfall.llm.maxent import END, SUFFIX_CHARS, Lexicon, Shape
-from landfall.operators.joins import lookup
+from landfall.llm.maxent import END, SMOOTHING, Features, Lexicon, hash_bits
 from landfall.session import spread
-from landfall.sources.storage import materialize, materialize_and_measure
-
-SMOOTHING = 0.5
+from landfall.sources.storage import materialize_and_measure
 
 _WORDS_HELD_PER_TASK = 1 << 20
-# The prior of a slot that no word can fall into: small enough to change nothing, and with a finite logarithm.
-_UNUSED = 1e-20
+_COMPANY_BITS = 31
+_STRIPE_WEIGHTS = 1 << 15
+_STRIPES_PER_TASK = 64
 
 
 @dataclass(frozen=True)
 class LmTraining:
-    """How the model is trained.
+    """How the model is trained. Its size follows from the corpus.
 
     Attributes:
+        features: each names how far back the tokens lie that it combines: bigram, trigram and a skip bigram.
         updates: the documents are dealt into so many batches. Each gives one gradient, summed over the cluster.
         rate: the share of its own error that each weight corrects in an update, as the features overlap.
         prior_events: how many events speak for a weight of zero before any is seen.
-        frequent_words: the bound on the part of the vocabulary that is broadcast. It does not change any score.
     """
 
-    shape: Shape = Shape()
+    features: Features = ((1,), (1, 2), (2,))
     updates: int = 4
     rate: float = 0.7
     prior_events: float = 4.0
-    frequent_words: int = 1 << 19
     seed: int = 0
 
 
@@ -65,23 +61,24 @@ def train_maxent(docs: DataFrame, training: LmTraining = LmTraining()) -> Maxent
     """Count all tokens of ``docs``, and then learn from each of them once."""
     spark, texts = docs.sparkSession, texts_of(docs)
     prepare_tasks(spark)
-    partial = spread(texts).select("text").mapInArrow(_count_words, "word string, count long")
+    partial = spread(texts).select("text").mapInArrow(_count_words, "word string, count long, company long")
     totals = F.zeroifnull(F.sum("count")).alias("tokens"), F.count("*").alias("words")
-    counted = partial.groupBy("word").agg(F.sum("count").alias("count"))
+    counted = partial.groupBy("word").agg(F.sum("count").alias("count"), F.max("company").alias("company"))
     vocabulary, size = materialize_and_measure(counted, "vocabulary", *totals)
 
-    lexicon = _lexicon(vocabulary, training)
+    lexicon = _lexicon(vocabulary, training.features)
     shared_lexicon = spark.sparkContext.broadcast(lexicon)
-    weights = np.zeros(training.shape.weights, np.float32)
-    curvature = np.full(weights.shape, training.prior_events)
+    weights = np.zeros(1 << hash_bits(training.features, size["tokens"], size["words"]), np.float32)
+    curvature = np.full_like(weights, training.prior_events)
     # A task reads several splits, so that it has a split's worth of text for each table of sums that it sends.
     tasks = max(math.ceil(texts.rdd.getNumPartitions() / training.updates), 1)
     for update in range(training.updates):
         batch = texts.where(F.floor(lottery(training.seed, "doc_id") * training.updates) == update)
-        observed, expected = _statistics(batch.select("text").coalesce(tasks), shared_lexicon, weights)
-        # A Newton step per weight: the gradient over the curvature of all batches so far.
-        curvature += (observed + expected) / 2
-        weights = (weights + training.rate * (observed - expected) / curvature).astype(np.float32)
+        for cells, first, second in _errors(batch.select("text").coalesce(tasks), shared_lexicon, weights):
+            # A Newton step per weight: the gradient over the curvature of all batches so far.
+            curvature[cells] += (first + second) / 2
+            weights[cells] += training.rate * (second - first) / curvature[cells]
+    shared_lexicon.destroy()
     return MaxentModel(vocabulary, size["tokens"], size["words"], lexicon, weights)
 
 
@@ -91,36 +88,25 @@ def score_texts(docs: DataFrame, model: MaxentModel) -> DataFrame:
     ``base_score`` is that of the smoothed unigram model, and ``score`` that of the trained one.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.lexicon, model.weights))
-    schema = "doc_id long, n_tokens long, n_frequent long, log_counts double, gain double, rare array<string>"
-    scored = map_runs(spread(texts_of(docs)), lambda run: _score(run, *shared.value), schema)
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "lm-scores")
-
-    rare = lookup(scored.select("row", F.explode("rare").alias("word")), model.vocabulary, ["word"], "inner")
-    correction = F.sum(F.log10((F.col("count") + SMOOTHING) / SMOOTHING)).alias("correction")
-    known = rare.groupBy("row").agg(F.count("*").alias("n_rare"), correction)
-    log_total = math.log10(model.tokens + SMOOTHING * (model.words + 1))
-    base = F.col("log_counts") + F.zeroifnull("correction") - F.col("n_tokens") * log_total
-    return scored.drop("rare").join(known, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_frequent") + F.zeroifnull("n_rare")).alias("n_known"),
-        base.alias("base_score"),
-        (base + F.col("gain")).alias("score"),
-    )
+    total = model.tokens + SMOOTHING * (model.words + 1)
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    return map_runs(spread(texts_of(docs)), lambda run: _score(run, *shared.value, total), schema)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count a task's tokens, handing the counts on whenever it holds many words."""
 
     def summed(tables: list[pa.Table]) -> list[pa.RecordBatch]:
-        sums = pa.concat_tables(tables).group_by("word", use_threads=False).aggregate([("count", "sum")])
-        return sums.select(["word", "count_sum"]).rename_columns(["word", "count"]).to_batches()
+        by_word = pa.concat_tables(tables).group_by("word", use_threads=False)
+        sums = by_word.aggregate([("count", "sum"), ("company", "max")]).select(["word", "count_sum", "company_max"])
+        return sums.rename_columns(["word", "count", "company"]).to_batches()
 
     held = []
     for run in runs(batches):
         words = words_of(run["text"])
         tokens = pa.concat_arrays([words.distinct.cast("string"), pa.array([END])])
-        held.append(pa.table({"word": tokens, "count": np.append(np.bincount(words.codes), len(run))}))
+        counts, company = np.append(np.bincount(words.codes), len(run)), np.append(_company(words), 0)
+        held.append(pa.table({"word": tokens, "count": counts, "company": company}))
         if sum(map(len, held)) > _WORDS_HELD_PER_TASK:
             yield from summed(held)
             held = []
@@ -128,68 +114,76 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from summed(held)
 
 
-def _lexicon(vocabulary: DataFrame, training: LmTraining) -> Lexicon:
-    shape, own_slots = training.shape, training.shape.slots - training.shape.shared_slots
-    wanted = max(training.frequent_words, own_slots)
-    suffix = F.right("word", F.lit(SUFFIX_CHARS))
-    slotted = vocabulary.withColumn("slot", F.pmod(F.xxhash64(suffix), shape.shared_slots))
-    # At most 64 rows per slot. They give the slots' priors, and a count below which no word is worth sorting.
-    octave = F.floor(F.log2("count")).alias("octave")
-    cells = slotted.groupBy("slot", octave).agg(F.count("*").alias("words"), F.sum("count").alias("tokens")).toArrow()
-    slot, octave, words, tokens = (values.to_numpy() for values in cells.columns)
-    at_or_above = np.bincount(octave, words, 64)[::-1].cumsum()[::-1]
-    least = 2 ** max(np.count_nonzero(at_or_above >= wanted) - 1, 0)
-    frequent = slotted.where(F.col("count") >= least).select(F.xxhash64("word").alias("hash"), "count", "slot")
-    frequent = frequent.orderBy(F.desc("count"), "hash").limit(wanted).toArrow()
-    hashes, counts, suffix_slots = (values.to_numpy() for values in frequent.columns)
-
-    masses = np.bincount(slot, tokens + SMOOTHING * words, shape.slots).astype(np.float64)
-    owned = counts[:own_slots] + SMOOTHING
-    np.subtract.at(masses, suffix_slots[:own_slots], owned)
-    masses[shape.shared_slots :][: len(owned)] = owned
-    # An unknown word may fall into any shared slot.
-    masses[: shape.shared_slots] += SMOOTHING / shape.shared_slots
-    ranks = np.argsort(hashes)
-    return Lexicon(shape, hashes[ranks], ranks, counts[ranks], np.maximum(masses / masses.sum(), _UNUSED))
-
-
-def _statistics(texts: DataFrame, lexicon: Broadcast, weights: np.ndarray) -> np.ndarray:
-    """The observed and expected counts of all weights. Tasks send theirs in stripes, which a shuffle adds up."""
-    shared, shape = texts.sparkSession.sparkContext.broadcast(weights), weights.shape
+def _company(words: Words) -> np.ndarray:
+    """For each distinct word, the one most repeated in a text with it: the repeats, followed by some bits of its hash.
+
+    Words in the same company are mostly of one language or kind of text, so they make classes that context can tell.
+    """
+    owners = owners_of(words.per_text)
+    pairs, repeats = np.unique(owners * len(words.distinct) + words.codes, return_counts=True)
+    texts, codes = np.divmod(pairs, len(words.distinct))
+    names = (hashes_of(words.distinct) >> np.uint64(64 - _COMPANY_BITS)).view(np.int64)
+    commonest, company = np.zeros(len(words.per_text), np.int64), np.zeros(len(words.distinct), np.int64)
+    np.maximum.at(commonest, texts, repeats << _COMPANY_BITS | names[codes])
+    np.maximum.at(company, words.codes, commonest[owners])
+    return company
+
+
+def _lexicon(vocabulary: DataFrame, features: Features) -> Lexicon:
+    group = (F.col("company") % (1 << _COMPANY_BITS)).cast("int")
+    hashes, counts, groups = map(np.asarray, vocabulary.select(F.xxhash64("word"), "count", group).toArrow().columns)
+    return Lexicon.of(features, hashes.view(np.uint64), counts, groups)
+
+
+def _errors(texts: DataFrame, lexicon: Broadcast, weights: np.ndarray) -> Iterator[tuple]:
+    """Each stripe of the weights, with their two errors on ``texts``. A shuffle adds up those of the tasks."""
+    shared, size = texts.sparkSession.sparkContext.broadcast(weights), len(weights)
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, *shape))
+        sums = np.zeros((size, 2), np.float32)
         for run in runs(batches):
-            lexicon.value.add_statistics(lexicon.value.tokens(run["text"]), shared.value, *sums)
-        stripes = sums.astype(np.float32).reshape(-1, shape[-1])
-        yield pa.record_batch({"stripe": np.arange(len(stripes)), "sums": [stripe.tobytes() for stripe in stripes]})
+            lexicon.value.add_errors(lexicon.value.tokens(run["text"]), shared.value, sums)
+        for start in range(0, size, _STRIPE_WEIGHTS):
+            yield _packed(start, sums[start : start + _STRIPE_WEIGHTS])
 
     def add_up(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
         for part in parts:
-            for stripe, values in zip(part["stripe"].to_pylist(), part["sums"]):
-                totals[stripe] = totals.get(stripe, np.float64(0)) + np.frombuffer(values.as_buffer(), np.float32)
-        if totals:
-            yield pa.record_batch({"stripe": list(totals), "sums": [total.tobytes() for total in totals.values()]})
-
-    schema, result = "stripe long, sums binary", np.zeros((2, *shape))
-    for stripe, values in texts.mapInArrow(of_task, schema).repartition("stripe").mapInArrow(add_up, schema).collect():
-        result.reshape(-1, shape[-1])[stripe] = np.frombuffer(values)
+            for start, touched, values in zip(*part.to_pydict().values()):
+                totals[start] = totals.get(start, np.float64(0)) + _unpacked(touched, values)
+        for start, total in totals.items():
+            yield _packed(start, total)
+
+    schema, adders = "start long, touched binary, errors binary", math.ceil(size / _STRIPE_WEIGHTS / _STRIPES_PER_TASK)
+    stripes = texts.mapInArrow(of_task, schema).repartition(adders, "start").mapInArrow(add_up, schema)
+    for start, touched, values in stripes.toLocalIterator(prefetchPartitions=True):
+        errors = _unpacked(touched, values)[: 2 * size].reshape(-1, 2)
+        yield slice(start, start + len(errors)), *errors.T
     shared.destroy()
-    return result
 
 
-def _score(run: pa.RecordBatch, lexicon: Lexicon, weights: np.ndarray) -> dict:
-    """Score as if no rare word were known, and list those words."""
+def _packed(start: int, errors: np.ndarray) -> pa.RecordBatch:
+    """A stripe in sparse form: a bit for each error that says whether it is above zero, and those that are."""
+    touched = errors.ravel() > 0
+    values = errors.ravel().compress(touched).astype(np.float32)
+    return pa.record_batch({"start": [start], "touched": [bytes(np.packbits(touched))], "errors": [bytes(values)]})
+
+
+def _unpacked(touched: bytes, values: bytes) -> np.ndarray:
+    is_touched = np.unpackbits(np.frombuffer(touched, np.uint8)).view(bool)
+    errors = np.zeros(len(is_touched), np.float32)
+    errors[np.flatnonzero(is_touched)] = np.frombuffer(values, np.float32)
+    return errors
+
+
+def _score(run: pa.RecordBatch, lexicon: Lexicon, weights: np.ndarray, total: float) -> dict:
     tokens = lexicon.tokens(run["text"])
-    is_rare, starts = (tokens.counts == 0)[tokens.codes], offsets_of(tokens.per_text)[:-1]
-    n_rare = np.add.reduceat(is_rare, starts, dtype=np.int64)
-    gains = lexicon.context_gains(tokens, weights) if weights.any() else np.zeros(len(tokens.codes))
+    starts = offsets_of(tokens.per_text)[:-1]
+    base = np.add.reduceat(np.log10((tokens.counts + SMOOTHING) / total)[tokens.codes], starts)
     return {
         "doc_id": run["doc_id"],
         "n_tokens": tokens.per_text,
-        "n_frequent": tokens.per_text - n_rare,
-        "log_counts": np.add.reduceat(np.log10(tokens.counts + SMOOTHING)[tokens.codes], starts),
-        "gain": np.add.reduceat(gains, starts) / math.log(10),
-        "rare": lists_of(tokens.distinct.take(tokens.codes[is_rare]), n_rare),
+        "n_known": np.add.reduceat((tokens.counts > 0)[tokens.codes], starts, dtype=np.int64),
+        "base_score": base,
+        "score": base + np.add.reduceat(lexicon.context_gains(tokens, weights), starts) / math.log(10),
     }

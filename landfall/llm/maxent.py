@@ -1,10 +1,13 @@
 """A hashed maximum-entropy language model with a class-factored softmax (Goodman, 2001; Mikolov et al., 2011).
 
-    P(word | history) = P(class | history) * P(slot | class, history) * P(word | slot)
+The classes are nested (Morin and Bengio, 2005): each has two members, which are words or smaller classes, of about
+equal frequency. Every training word is a leaf of this tree, and one more leaf stands for all unknown words.
 
-The commonest words have a slot each. All other words share slots by their last letters and divide a slot by their
-smoothed counts, so the vocabulary may be of any size. Both softmaxes start from the unigram distribution, and add a
-row of weights for each feature of the history. The rows are found by hashing.
+    P(word | history) = product of P(member | class, history) over the classes that hold the word
+
+Each choice starts from the unigram odds, and adds a weight for each feature of the history. A feature's words are
+hashed to a place in one table, from which on its weights lie, one per class. A token touches those of its own
+classes only. The tree grows with the vocabulary, and the table with the corpus.
 """
 
 from collections.abc import Iterator
@@ -14,169 +17,145 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from landfall.llm.batches import chain_hash, hashes_of, offsets_of, places_in, words_of
 
 # The token that ends every text. No word holds white space, so none equals it.
 END = "\n"
-SUFFIX_CHARS = 3
-
-_CONTEXTS_AT_ONCE = 1 << 11
-
+SMOOTHING = 0.5
 
-@dataclass(frozen=True)
-class Shape:
-    """The size of the model.
+# Each feature names how far back the tokens lie that it combines.
+Features = tuple[tuple[int, ...], ...]
 
-    Attributes:
-        features: each names how far back the tokens lie that it combines: bigram, trigram and a skip bigram.
-        hash_bits: each feature has ``2 ** hash_bits`` rows of weights in each softmax.
-        width: the number of classes, and of slots in a class. Half of all slots are shared.
-    """
-
-    features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,))
-    hash_bits: int = 12
-    width: int = 32
-
-    @property
-    def slots(self) -> int:
-        """The number of outputs."""
-        return self.width * self.width
-
-    @property
-    def shared_slots(self) -> int:
-        """How many slots, the first ones, are shared. Each later one belongs to a word, in order of frequency."""
-        return self.slots // 2
-
-    @property
-    def weights(self) -> tuple[int, int, int, int]:
-        """(softmax, feature, row, output)."""
-        return 2, len(self.features), 1 << self.hash_bits, self.width
+_BEFORE_THE_TEXT = np.uint64(0)
+# A small corpus has too little evidence to outweigh collisions, and a table of this size costs next to nothing.
+_LEAST_HASH_BITS = 21
 
 
 class Tokens(NamedTuple):
-    """The tokens of some texts, end to end, each as its place in ``distinct``; and facts about the distinct ones."""
+    """The tokens of some texts, end to end, each as its place among the distinct ones; and facts about those."""
 
     codes: np.ndarray
     per_text: np.ndarray
-    distinct: pa.Array
-    slots: np.ndarray
+    hashes: np.ndarray
     counts: np.ndarray
+    branches: np.ndarray
+    depths: np.ndarray
 
-
-class _Choices(NamedTuple):
-    """What one softmax has to predict. Tokens with the same features share a context, which is computed once.
-
-    Attributes:
-        outputs: each token's true output.
-        contexts: each token's context.
-        rows: (feature, context), the rows of weights to read.
-        given: each context's row of ``priors``, which are (row, output).
-    """
-
-    outputs: np.ndarray
-    contexts: np.ndarray
-    rows: np.ndarray
-    given: np.ndarray
-    priors: np.ndarray
-
-    def masses(self, tables: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """Per batch of contexts: the (context, output) numerators of the softmax, and their sums."""
-        factors, priors = np.exp(tables), self.priors.astype(tables.dtype)
-        ones = np.ones(priors.shape[1], tables.dtype)
-        for start in range(0, len(self.given), _CONTEXTS_AT_ONCE):
-            part = slice(start, start + _CONTEXTS_AT_ONCE)
-            masses = priors.take(self.given[part], axis=0)
-            # Weights are logarithms of ratios of counts, far too small for the product to overflow.
-            for table, row in zip(factors, self.rows[:, part]):
-                masses *= table.take(row, axis=0)
-            yield part, masses, masses @ ones
+    def deepest_first(self) -> np.ndarray:
+        """The order of the tokens by the falling number of classes that hold them."""
+        return np.argsort(-self.depths[self.codes], kind="stable")
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """What every task knows of the vocabulary: its most frequent words, sorted by hash, and each slot's prior."""
+    """The whole vocabulary and its classes. The members of class ``c`` hang on the branches ``2c`` and ``2c + 1``.
 
-    shape: Shape
+    Attributes:
+        hashes: those of the words, sorted.
+        counts: each word's count. Here and in the next two, the unknown word comes last.
+        word_branches: the branch of each word.
+        depths: the number of classes that hold each word.
+        class_branches: the branch of each class but the first, which holds all others.
+        log_odds: for each class, those of its second member in the unigram model.
+    """
+
+    features: Features
     hashes: np.ndarray
-    ranks: np.ndarray
     counts: np.ndarray
-    slot_priors: np.ndarray
+    word_branches: np.ndarray
+    depths: np.ndarray
+    class_branches: np.ndarray
+    log_odds: np.ndarray
+
+    @classmethod
+    def of(cls, features: Features, hashes: np.ndarray, counts: np.ndarray, groups: np.ndarray) -> "Lexicon":
+        """The lexicon of the words with these unsigned ``hashes``. Those of one group and like counts share classes."""
+        order = np.argsort(hashes)
+        counts = np.append(counts[order], 0).astype(np.min_scalar_type(counts.max(initial=0)))
+        leaves = np.lexsort((counts, np.append(groups[order], 0)))
+        return cls(features, hashes[order], counts, *_nested_classes(leaves, counts))
 
     def tokens(self, texts: pa.Array) -> Tokens:
-        """Each text's words and its end. A word that is not among the frequent ones has count 0 here."""
+        """Each text's words and its end. An unknown word has count 0."""
         words = words_of(texts)
-        distinct = pa.concat_arrays([words.distinct, pa.array([END], words.distinct.type)])
+        hashes = hashes_of(pa.concat_arrays([words.distinct, pa.array([END], words.distinct.type)]))
         codes = np.insert(words.codes, offsets_of(words.per_text)[1:], len(words.distinct))
-        suffixes = pc.utf8_slice_codeunits(distinct, -SUFFIX_CHARS).dictionary_encode()
-        slots = (hashes_of(suffixes.dictionary).view(np.int64) % self.shape.shared_slots)[suffixes.indices.to_numpy()]
-        counts = np.zeros(len(distinct), np.int64)
+        entries = np.full(len(hashes), len(self.hashes))
         if len(self.hashes):
-            hashes = hashes_of(distinct).view(np.int64)
             order = np.argsort(hashes)
             places = np.searchsorted(self.hashes, hashes[order]).clip(max=len(self.hashes) - 1)
-            is_frequent = self.hashes[places] == hashes[order]
-            frequent, places = order[is_frequent], places[is_frequent]
-            counts[frequent] = self.counts[places]
-            own = self.shape.shared_slots + self.ranks[places]
-            slots[frequent] = np.where(own < self.shape.slots, own, slots[frequent])
-        return Tokens(codes, words.per_text + 1, distinct, slots, counts)
+            entries[order] = np.where(self.hashes[places] == hashes[order], places, len(self.hashes))
+        facts = (values[entries] for values in (self.counts, self.word_branches, self.depths))
+        return Tokens(codes, words.per_text + 1, hashes, *facts)
 
     def context_gains(self, tokens: Tokens, weights: np.ndarray) -> np.ndarray:
         """For each token, the natural logarithm of its probability in its context over its unigram probability."""
-        gains = -np.log(self.slot_priors[tokens.slots[tokens.codes]])
-        for choices, tables in zip(self._choices(tokens), weights):
-            contexts, outputs = choices.contexts, choices.outputs
-            sums = np.concatenate([totals for _, _, totals in choices.masses(tables)])
-            gains += np.log(choices.priors)[choices.given[contexts], outputs] - np.log(sums)[contexts]
-            for table, row in zip(tables, choices.rows):
-                gains += table.take(row[contexts] * self.shape.width + outputs)
+        order, gains = tokens.deepest_first(), np.zeros(len(tokens.codes))
+        for sides, _, unigram, in_context in self._choices(tokens, order, weights):
+            against = 1 - 2 * sides.astype(weights.dtype)
+            gains[: len(sides)] += np.log((1 + np.exp(against * unigram)) / (1 + np.exp(against * in_context)))
+        gains[order] = gains.copy()
         return gains
 
-    def add_statistics(self, tokens: Tokens, weights: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
-        """Add how often each weight's feature and output occur together, and how often the model expects them to.
+    def add_errors(self, tokens: Tokens, weights: np.ndarray, errors: np.ndarray) -> None:
+        """Add to ``errors``, which are (weight, true member), the probability that the model gave the other member.
+
+        The second column less the first is the gradient of the log-likelihood.
+        """
+        for sides, cells, _, in_context in self._choices(tokens, tokens.deepest_first(), weights):
+            missed = 1 / (1 + np.exp((2 * sides.astype(weights.dtype) - 1) * in_context))
+            for cell in cells:
+                np.add.at(errors.reshape(-1), 2 * cell + sides, missed)
+
+    def _choices(self, tokens: Tokens, order: np.ndarray, weights: np.ndarray) -> Iterator[tuple]:
+        """Per step up the tree: the true members, each feature's weights, and the log odds without and with them.
 
-        The difference is the gradient of the log-likelihood.
+        ``order`` has the deepest tokens first, so that those with a step left are always the leading ones.
+        Weights are logarithms of ratios of counts, far too small for the odds to overflow.
         """
-        for choices, tables, seen, predicted in zip(self._choices(tokens), weights, observed, expected):
-            for counts, row in zip(seen, choices.rows):
-                np.add.at(counts.reshape(-1), row[choices.contexts] * self.shape.width + choices.outputs, 1.0)
-            repeats = np.bincount(choices.contexts)
-            for part, masses, totals in choices.masses(tables):
-                _add_rows(predicted, choices.rows[:, part], masses * (repeats[part] / totals)[:, None])
-
-    def _choices(self, tokens: Tokens) -> Iterator[_Choices]:
-        """The first softmax picks the class, as if all were in one. The second picks the slot within the true class."""
-        slots, width = tokens.slots[tokens.codes], self.shape.width
-        earlier = self._earlier_slots(slots, places_in(tokens.per_text))
-        history = _hash_of(*earlier.values())
-        by_class, (classes, members) = self.slot_priors.reshape(width, width), np.divmod(slots, width)
-        levels = (np.zeros_like(classes), classes, by_class.sum(axis=1)[None]), (classes, members, by_class)
-        for given, outputs, priors in levels:
-            encoded = pa.array(chain_hash(history, given.view(np.uint64))).dictionary_encode()
-            contexts, examples = encoded.indices.to_numpy().astype(np.intp), np.empty(len(encoded.dictionary), np.intp)
-            examples[contexts] = np.arange(len(contexts))
-            given, seen = given[examples], {distance: values[examples] for distance, values in earlier.items()}
-            hashes = np.stack([_hash_of(*map(seen.get, distances), given) for distances in self.shape.features])
-            rows = hashes >> np.uint64(64 - self.shape.hash_bits)
-            yield _Choices(outputs, contexts, rows.view(np.int64), given, priors)
-
-    def _earlier_slots(self, slots: np.ndarray, places: np.ndarray) -> dict[int, np.ndarray]:
-        """For each distance that a feature uses, the slot so far back from each token, or a mark before the text."""
-        distances = sorted(set().union(*self.shape.features))
-        return {back: np.where(places >= back, np.roll(slots, back), self.shape.slots) for back in distances}
-
-
-def _hash_of(*columns: np.ndarray) -> np.ndarray:
-    return reduce(chain_hash, (values.view(np.uint64) for values in columns), np.uint64(1))
-
-
-def _add_rows(tables: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Add the rows of ``values`` to each of ``tables`` at its ``rows``, which may repeat. All hold doubles."""
-    # NumPy scatters one item at a time, so two doubles go as one complex number where they can.
-    item = np.float64 if values.shape[1] % 2 else np.complex128
-    tables, values = tables.view(item), values.view(item)
-    cells = np.arange(tables[0].size).reshape(tables[0].shape)
-    for table, row in zip(tables, rows):
-        np.add.at(table.reshape(-1), cells.take(row, axis=0).ravel(), values.ravel())
+        starts = [(hashes[order] % np.uint64(len(weights))).view(np.int64) for hashes in self._histories(tokens)]
+        branches = tokens.branches[tokens.codes[order]].astype(np.intp)
+        for left in len(order) - np.bincount(tokens.depths[tokens.codes]).cumsum()[:-1]:
+            classes = branches[:left] >> 1
+            cells = [(start[:left] + classes) & (len(weights) - 1) for start in starts]
+            unigram = self.log_odds.take(classes)
+            yield branches[:left] & 1, cells, unigram, sum(map(weights.take, cells), unigram)
+            branches = self.class_branches.take(classes).astype(np.intp)
+
+    def _histories(self, tokens: Tokens) -> Iterator[np.ndarray]:
+        """Per feature, a hash of the words that it combines before each token."""
+        words, places = tokens.hashes[tokens.codes], places_in(tokens.per_text)
+        for number, distances in enumerate(self.features, 1):
+            earlier = (np.where(places >= back, np.roll(words, back), _BEFORE_THE_TEXT) for back in distances)
+            yield reduce(chain_hash, earlier, np.uint64(number))
+
+
+def hash_bits(features: Features, tokens: int, words: int) -> int:
+    """The table has ``2 ** hash_bits`` weights: more than the histories that the features can meet in training."""
+    histories = sum(min((words + 1) ** len(distances), tokens) for distances in features)
+    return max(histories.bit_length(), _LEAST_HASH_BITS)
+
+
+def _nested_classes(leaves: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Halve the row of ``leaves`` by mass until each is alone. Gives the last four fields of a :class:`Lexicon`."""
+    size, index = len(leaves), np.min_scalar_type(2 * len(leaves))
+    before = np.append(0, np.cumsum(counts[leaves] + SMOOTHING, dtype=np.float64))
+    word_branches, depths = np.zeros(size, index), np.zeros(size, np.int8)
+    class_branches, log_odds = np.zeros(size - 1, index), np.zeros(size - 1, np.float32)
+    low, high, branches = (np.array([value], index) for value in (0, size, 0))
+    made = depth = 0
+    while len(low):
+        alone = high - low == 1
+        words = leaves[low[alone]]
+        word_branches[words], depths[words] = branches[alone], depth
+        low, high = low[~alone], high[~alone]
+        middle = (before[low] + before[high]) / 2
+        cut = np.searchsorted(before, middle)
+        cut = (cut - (before[cut] - middle > middle - before[cut - 1])).clip(low + 1, high - 1).astype(index)
+        classes = slice(made, made + len(cut))
+        class_branches[classes] = branches[~alone]
+        log_odds[classes] = np.log((before[high] - before[cut]) / (before[cut] - before[low]))
+        low, high = np.column_stack([low, cut]).ravel(), np.column_stack([cut, high]).ravel()
+        branches, made, depth = np.arange(2 * made, 2 * classes.stop, dtype=index), classes.stop, depth + 1
+    return word_branches, depths, class_branches, log_odds

@@ -8,15 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from landfall.llm.batches import chain_hash
-from landfall.llm.lm_scoring import LmTraining, score_texts, train_maxent
-from landfall.llm.maxent import Lexicon, Shape
+from landfall.llm.batches import chain_hash, hashes_of
+from landfall.llm.lm_scoring import score_texts, train_maxent
+from landfall.llm.maxent import Lexicon, hash_bits
 from landfall.llm.queries import document_likelihoods
 from tests.llm.support import ODD_TEXTS, by_id, frame, prose, words_in
 from tests.support.rows import assert_rows, read_rows
 
-# So few words are broadcast that most take the way of the join.
-SMALL = LmTraining(Shape(width=6, hash_bits=10), frequent_words=25)
+FEATURES = (1,), (1, 2), (2,)
 
 
 def patterned(seed, closers=("shut", "stop")):
@@ -41,7 +40,7 @@ def token_counts(texts):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_maxent(frame(spark, [*enumerate(TRAINING), (None, "no id")]), SMALL)
+    return train_maxent(frame(spark, [*enumerate(TRAINING), (None, "no id")]))
 
 
 def test_counts_and_unigram_scores_are_exact(spark, model):
@@ -70,40 +69,57 @@ def test_the_probabilities_of_all_next_tokens_add_up_to_one(model, history):
     assert 0.999 < known < 1
 
 
-@pytest.mark.parametrize("width", [5, 6])
-def test_shared_contexts_give_what_each_token_gives_alone(width):
-    shape, rng, nothing = Shape(width=width, hash_bits=10), np.random.default_rng(0), np.empty(0, np.int64)
-    lexicon = Lexicon(shape, nothing, nothing, nothing, rng.dirichlet(np.ones(shape.slots)))
-    weights, by_class = rng.normal(size=shape.weights), lexicon.slot_priors.reshape(width, width)
+def test_every_word_of_a_large_vocabulary_predicts_and_is_predicted(spark):
+    """The words end alike and are equally frequent, so nothing but the word itself tells which one follows."""
+    pairs = 1500
+    right = [f"a{number}ing b{number}ing" for number in range(pairs)]
+    wrong = [f"a{number}ing b{(number + 1) % pairs}ing" for number in range(pairs)]
+    model = train_maxent(frame(spark, enumerate(right * 20)))
+    scored = by_id(score_texts(frame(spark, enumerate(right + wrong)), model))
+    assert all(scored[number].score > scored[pairs + number].score + 0.1 for number in range(pairs))
+
+
+def test_the_table_of_weights_grows_with_the_corpus(model):
+    assert len(model.weights) == 2 ** hash_bits(FEATURES, model.tokens, model.words)
+    for tokens in 10**7, 10**9, 10**11:
+        assert tokens < 2 ** hash_bits(FEATURES, tokens, tokens // 100) < 3 * tokens
+
+
+@pytest.mark.parametrize("words", [1, 64, 777])
+def test_tokens_in_bulk_give_what_each_token_gives_alone(words):
+    rng, hashes = np.random.default_rng(0), hashes_of(pa.array(map(str, range(words))))
+    lexicon = Lexicon.of(FEATURES, hashes, rng.zipf(1.7, words), rng.integers(0, 5, words))
+    weights, total = rng.normal(size=1 << 10), lexicon.counts.sum() + 0.5 * (words + 1)
     tokens = lexicon.tokens(pa.array([" ".join(map(str, rng.integers(0, 999, size))) for size in (900, 0, 1, 300)]))
-    gains, plain = [], np.zeros((2, *shape.weights))
-    for slots in np.split(tokens.slots[tokens.codes], np.cumsum(tokens.per_text)[:-1]):
-        for place, slot in enumerate(slots):
-            history, (group, member), chance = [shape.slots] * 2 + list(slots[:place]), divmod(slot, width), 1
-            softmaxes = (0, group, by_class.sum(axis=1)), (group, member, by_class[group])
-            for level, (given, output, priors) in enumerate(softmaxes):
-                keys = (np.uint64([1, *(history[-back] for back in feature), given]) for feature in shape.features)
-                rows = level, range(3), [reduce(chain_hash, key[:, None]).item() >> 54 for key in keys]
-                masses = priors * np.exp(weights[rows].sum(axis=0))
-                chance *= masses[output] / masses.sum()
-                plain[0, *rows, output] += 1
-                plain[1, *rows] += masses / masses.sum()
-            gains.append(math.log(chance / lexicon.slot_priors[slot]))
+    gains, plain = [], np.zeros((len(weights), 2))
+    for codes in np.split(tokens.codes, np.cumsum(tokens.per_text)[:-1]):
+        for place, code in enumerate(codes):
+            history, branch, group, chance = [0, 0, *tokens.hashes[codes[:place]]], tokens.branches[code], None, 1
+            keys = (np.uint64([at, *(history[-back] for back in feature)]) for at, feature in enumerate(FEATURES, 1))
+            starts = [reduce(chain_hash, key[:, None]).item() for key in keys]
+            while group != 0:
+                group, member = divmod(int(branch), 2)
+                cells = [(start + group) % len(weights) for start in starts]
+                masses = np.exp([0, lexicon.log_odds[group] + weights[cells].sum()])
+                chance *= masses[member] / masses.sum()
+                np.add.at(plain, (cells, member), masses[1 - member] / masses.sum())
+                branch = lexicon.class_branches[group]
+            gains.append(math.log(chance * total / (tokens.counts[code] + 0.5)))
 
     found = np.zeros_like(plain)
-    lexicon.add_statistics(tokens, weights, *found)
+    lexicon.add_errors(tokens, weights, found)
     assert np.allclose(found, plain)
     assert np.allclose(lexicon.context_gains(tokens, weights), gains)
 
 
 def test_the_weights_do_not_depend_on_partitioning(spark, model):
-    again = train_maxent(frame(spark, list(enumerate(TRAINING))[::-1], partitions=9), SMALL)
+    again = train_maxent(frame(spark, list(enumerate(TRAINING))[::-1], partitions=9))
     assert np.abs(again.weights - model.weights).max() < 1e-4
 
 
 def test_empty_tables(spark, model):
     assert score_texts(frame(spark, []), model).isEmpty()
-    assert_rows(score_texts(frame(spark, [(1, "a b")]), train_maxent(frame(spark, []), SMALL)), [(1, 3, 0, 0.0, 0.0)])
+    assert_rows(score_texts(frame(spark, [(1, "a b")]), train_maxent(frame(spark, []))), [(1, 3, 0, 0.0, 0.0)])
 
 
 def test_context_helps_on_held_out_documents_of_the_sample_corpus(spark, sample_dir):
