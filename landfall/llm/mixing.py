@@ -1,7 +1,7 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment, in DataFrame operations alone.
 
 1. :func:`mix_targets` turns weights into the number of tokens that each source should give.
-2. :func:`shard_quotas` awards the mix's equal blocks of tokens to the sources by highest quotients.
+2. :func:`shard_quotas` awards the shards' blocks of tokens to the sources by highest quotients.
 3. :func:`select_spans` picks, by a seed, the blocks that fill each quota, and names the documents in them.
 
 Tokens are words. Only ids and sizes move, and neither documents, blocks nor sources ever meet in one task.
@@ -12,7 +12,7 @@ same id are one document, that of the greatest size and then source. Equal quoti
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from landfall.functions.expressions import floor_div
 from landfall.llm.corpus import WORD, join_side, lottery, numbered, texts_of, with_sums_before
 from landfall.operators.joins import lookup
-from landfall.sources.storage import materialize, materialize_and_measure
+from landfall.sources.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -31,15 +31,13 @@ class MixPlan:
     Attributes:
         budget: the size of the mix as a multiple of the corpus.
         max_epochs: how often a token may be taken.
-        block_tokens: the unit of apportionment. A source misses its target by about half a block.
-        min_blocks: a mix that would have fewer blocks gets smaller ones, so that it is as true to its weights.
+        block_tokens: the unit of apportionment. A source's last block holds only what is left of its target.
         shard_blocks: the blocks of every shard but the last.
     """
 
     budget: float = 1.5
     max_epochs: int = 2
     block_tokens: int = 128
-    min_blocks: int = 1 << 14
     shard_blocks: int = 8192
     seed: int = 0
 
@@ -76,12 +74,8 @@ def cyclic_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 def mix_sources(sizes: DataFrame, weights: DataFrame, plan: MixPlan = MixPlan()) -> Mix:
     """Mix :func:`document_sizes` by ``weights``, a ``weight`` per ``source``. One without weight gives nothing."""
-    totals = F.zeroifnull(F.sum("target")).alias("tokens"), F.count("*").alias("sources")
-    targets, total = materialize_and_measure(mix_targets(sizes, weights, plan), "mix-targets", *totals)
-    # A sum of fractions differs in its last digits from run to run, which must not decide the number of blocks.
-    tokens = math.floor(total["tokens"] + 0.25)
-    plan = replace(plan, block_tokens=max(min(plan.block_tokens, tokens // plan.min_blocks), 1))
-    quotas = materialize(shard_quotas(targets, total["sources"], round(tokens / plan.block_tokens), plan), "mix-quotas")
+    targets = materialize(_with_tokens_due(mix_targets(sizes, weights, plan)), "mix-targets")
+    quotas = materialize(shard_quotas(targets, plan), "mix-quotas")
     return Mix(sizes, targets, quotas, select_spans(sizes, targets, quotas, plan))
 
 
@@ -105,20 +99,19 @@ def mix_targets(sizes: DataFrame, weights: DataFrame, plan: MixPlan) -> DataFram
     return sources.select("source_key", "source", "source_size", F.least(cap, weight * level).alias("target"))
 
 
-def shard_quotas(targets: DataFrame, sources: int, blocks: int, plan: MixPlan) -> DataFrame:
-    """``shard``, ``source_key`` and ``quota``: how many of all ``blocks`` the source gives to the shard.
+def shard_quotas(targets: DataFrame, plan: MixPlan) -> DataFrame:
+    """``shard``, ``source_key`` and ``quota``: how many blocks the source gives to the shard.
 
     A source bids ``target / 1``, ``target / 3``, ``target / 5`` and so on. The highest bids win the blocks of the
     first shard, the next ones those of the second. So any number of leading shards is itself apportioned exactly.
+    A source stops bidding when its blocks hold the tokens ``due`` from it, so even the smallest wins one in the end.
     """
-    # Rounding gives each source half a block at most, which bounds what any of them can win.
-    ample = F.col("target") / plan.block_tokens * (1 + (sources + 1) / max(blocks, 1)) + 1
-    stock = F.col("source_size") * plan.max_epochs / plan.block_tokens
-    bids = numbered(targets.where("target > 0"), F.lit(0), F.ceil(F.least(ample, stock)), "bid")
+    blocks = floor_div(F.col("due") + plan.block_tokens - 1, plan.block_tokens)
+    bids = numbered(targets.where("due > 0"), F.lit(0), blocks, "bid")
     bids = bids.select("source_key", (F.col("target") / (2 * F.col("bid") + 1)).alias("quotient"))
     ranked = with_sums_before(bids, [], [F.desc("quotient"), "source_key"], {"rank": F.lit(1)})
     shard = floor_div(F.col("rank"), plan.shard_blocks).alias("shard")
-    return ranked.where(F.col("rank") < blocks).groupBy(shard, "source_key").agg(F.count("*").alias("quota"))
+    return ranked.groupBy(shard, "source_key").agg(F.count("*").alias("quota"))
 
 
 def select_spans(sizes: DataFrame, targets: DataFrame, quotas: DataFrame, plan: MixPlan) -> DataFrame:
@@ -126,22 +119,25 @@ def select_spans(sizes: DataFrame, targets: DataFrame, quotas: DataFrame, plan:
 
     Each source's documents are laid end to end in a seeded order, once per epoch, and cut into blocks. The shards
     draw their quotas of consecutive blocks in a seeded order too. Documents are thus cut only where a quota ends,
-    and none is repeated before all of its source have been taken.
+    and none is repeated before all of its source have been taken. A source's last shard draws last, and so gets
+    its partial block.
     """
-    draw_order = [lottery(plan.seed, "source_key", "shard"), "shard"]
+    quotas = lookup(quotas, quotas.groupBy("source_key").agg(F.max("shard").alias("last_shard")), ["source_key"])
+    draw_order = [F.col("shard") == F.col("last_shard"), lottery(plan.seed, "source_key", "shard"), "shard"]
     draws = with_sums_before(quotas, ["source_key"], draw_order, {"first": F.col("quota")})
     drawn = numbered(draws, F.col("first"), F.col("quota"), "block").select("source_key", "block", "shard")
 
     filled = sizes.where("size > 0").select("doc_id", "source_key", "size")
     laid = with_sums_before(filled, ["source_key"], [lottery(plan.seed, "doc_id"), "doc_id"], {"at": F.col("size")})
     begin = F.col("at") + F.col("epoch") * F.col("source_size")
-    end = begin + F.col("size")
+    end = F.least(begin + F.col("size"), F.col("due"))
     touched = F.sequence(floor_div(begin, plan.block_tokens), floor_div(end - 1, plan.block_tokens))
     low = F.greatest(begin, F.col("block") * plan.block_tokens)
     high = F.least(end, (F.col("block") + 1) * plan.block_tokens)
     parts = (
-        lookup(laid, targets.select("source_key", "source_size"), ["source_key"], "inner")
+        lookup(laid, targets.select("source_key", "source_size", "due"), ["source_key"], "inner")
         .withColumn("epoch", F.explode(F.lit(list(range(plan.max_epochs)))))
+        .where(begin < end)
         .withColumn("block", F.explode(touched))
         .select("source_key", "block", "doc_id", "epoch", (low - begin).alias("start"), (high - low).alias("length"))
     )
@@ -158,6 +154,16 @@ def repeat_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     return rows.select(F.inline(F.array_repeat("row", "times")))
 
 
+def _with_tokens_due(targets: DataFrame) -> DataFrame:
+    """Add ``due``, the target in whole tokens. The largest fractions are rounded up, as many as keep the total."""
+    fraction = F.col("target") - F.floor("target")
+    # A sum of fractions differs in its last digits from run to run, which must not decide a number of tokens.
+    spare = math.floor((targets.agg(F.sum(fraction)).first()[0] or 0) + 0.25)
+    ranked = with_sums_before(targets, [], [F.round(fraction, 6).desc(), "source_key"], {"rank": F.lit(1)})
+    due = F.when(F.col("rank") < spare, F.ceil("target")).otherwise(F.floor("target"))
+    return ranked.select(*targets.columns, due.alias("due"))
+
+
 def _source_key() -> Column:
     """A string that sorts as the sources do, with null last."""
     return F.coalesce(F.concat(F.lit("+"), F.col("source").cast("string")), F.lit("-"))

@@ -10,7 +10,7 @@ from tests.llm.support import ODD_TEXTS, by_id, frame, words_in
 from tests.support.rows import assert_rows, read_rows, rows_of
 
 SCHEMA = "doc_id long, text string, source string"
-PLAN = MixPlan(block_tokens=8, min_blocks=1, shard_blocks=50)
+PLAN = MixPlan(block_tokens=8, shard_blocks=50)
 
 
 def corpus():
@@ -61,18 +61,32 @@ def mix(spark):
     return mix_of(frame(spark, corpus(), SCHEMA))
 
 
-def test_every_source_comes_within_a_block_of_its_target(mix):
-    assert_near_targets(by_id(mix.per_document()), corpus(), PLAN.block_tokens)
+def test_every_source_comes_within_a_word_of_its_target(mix):
+    assert_near_targets(by_id(mix.per_document()), corpus(), slack=1)
+
+
+def test_tiny_sources_get_their_targets_beside_a_large_one(spark):
+    rows = [(number, "w " * 50_000, "large") for number in range(30)]
+    rows += [(100 + words, "w " * words, f"tiny {words}") for words in (1, 7, 30)]
+    docs = frame(spark, rows, SCHEMA)
+    mix = mix_of(docs, MixPlan())
+    assert_near_targets(by_id(mix.per_document()), rows, slack=0)
+    assert_rows(repeat_documents(docs, mix).select("doc_id").where("doc_id > 100"), [(101,), (107,), (130,)] * 2)
 
 
 def test_quotas_are_those_of_awarding_one_block_after_the_other(mix):
     targets = dict(sorted(rows_of(mix.targets.select("source_key", "target"))))
-    won, quotas = Counter(), Counter()
-    for block in range(round(sum(targets.values()) / PLAN.block_tokens)):
-        winner = max(targets, key=lambda source: targets[source] / (2 * won[source] + 1))
+    left = Counter(dict(rows_of(mix.targets.select("source_key", "due"))))
+    assert abs(left.total() - sum(targets.values())) < 1
+    won, quotas, tokens = Counter(), Counter(), Counter()
+    while bidders := sorted(+left):
+        block, winner = won.total(), max(bidders, key=lambda source: targets[source] / (2 * won[source] + 1))
+        tokens[block // PLAN.shard_blocks] += min(left[winner], PLAN.block_tokens)
+        left[winner] -= PLAN.block_tokens
         won[winner] += 1
         quotas[block // PLAN.shard_blocks, winner] += 1
     assert_rows(mix.quotas, [(*key, quota) for key, quota in quotas.items()])
+    assert_rows(mix.spans.groupBy("shard").sum("length"), tokens.items())
 
 
 def test_no_token_is_taken_twice_in_an_epoch_and_no_shard_overflows(mix):
@@ -113,4 +127,4 @@ def test_an_empty_table(spark):
 
 def test_the_sample_corpus(spark, sample_dir):
     rows = [(row["doc_id"], row["text"], row["source"]) for row in read_rows(sample_dir, "documents")]
-    assert_near_targets(by_id(source_mix(spark, sample_dir)), rows, MixPlan().block_tokens)
+    assert_near_targets(by_id(source_mix(spark, sample_dir)), rows, slack=1)
