@@ -1,11 +1,11 @@
 """Strict JSON. Spark's own readers forgive single quotes and trailing text; a gatekeeper must not."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from landfall.functions import json_text
-from landfall.functions.expressions import let, map_texts
+from landfall.functions.expressions import computed_once, first_label, let, map_texts
 
 LEAF = StructType([StructField(name, StringType()) for name in ("path", "positions", "json_type", "leaf_value")])
 
@@ -62,16 +62,85 @@ def integer_literal(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
 
 
-def json_leaves(text: Column) -> Column:
-    """An array with a struct per scalar and empty container in a JSON object; null if ``text`` is none.
+def with_json_leaves(df: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add ``name``, an array with a struct per scalar and empty container in a JSON object; null if ``text`` is none.
 
     ``path`` joins member names with ``.`` and marks each array with ``[]``. ``positions`` lists the places in
     those arrays. ``leaf_value`` is the scalar as text, numbers in exact plain decimals.
 
-    Built-in functions descend one level per step, so any depth in a single pass needs Python. Keep it for payloads
-    whose shape is not known.
+    Python only gets texts in braces that Spark's parser refuses, or that have a number which it would round.
     """
-    return map_texts(json_text.leaves, ArrayType(LEAF), text)
+    left_over = F.when(F.col(name).isNull() & text.rlike(r"(?s)\A\s*+\{.*\}\s*+\z"), text)
+    parsed = df.withColumn(name, computed_once(_parsed_leaves(text)))
+    return parsed.withColumn(name, F.coalesce(name, map_texts(json_text.leaves, ArrayType(LEAF), left_over)))
+
+
+def _parsed_leaves(text: Column) -> Column:
+    """The leaves of ``text``, found level by level with built-in functions; null unless they are all and exact."""
+
+    def with_children(node: Column) -> Column:
+        return node.withField("children", _children(node))
+
+    def is_inner(node: Column) -> Column:
+        return node["children"].isNotNull() & (F.size(node["children"]) > 0)
+
+    def descend(state: Column, _: Column) -> Column:
+        def next_state(nodes: Column) -> Column:
+            leaves = F.transform(F.filter(nodes, lambda node: ~is_inner(node)), _leaf)
+            below = F.flatten(F.filter(nodes, is_inner)["children"])
+            return F.struct(below.alias("nodes"), F.concat(state["leaves"], leaves).alias("leaves"))
+
+        deeper = let(F.transform(state["nodes"], with_children), next_state)
+        return F.when(F.size(state["nodes"]) > 0, deeper).otherwise(state)
+
+    def finish(state: Column) -> Column:
+        is_exact = ~F.array_contains(state["leaves"]["json_type"], "rounded")
+        return F.when((F.size(state["nodes"]) == 0) & is_exact, state["leaves"])
+
+    top = _member_nodes(object_members(text), F.lit(""), F.lit(""))
+    start = F.struct(top.alias("nodes"), F.array().cast(ArrayType(LEAF)).alias("leaves"))
+    # A text has no more levels than opening brackets.
+    return F.aggregate(F.array_repeat(F.lit(0), F.regexp_count(text, F.lit(r"[\[{]"))), start, descend, finish)
+
+
+def _node(path: Column, positions: Column, value: Column) -> Column:
+    """A variant and the way to it. Here each of the ``positions`` follows a comma, the first one too."""
+    return F.struct(path.alias("path"), positions.alias("positions"), value.alias("value"))
+
+
+def _member_nodes(members: Column, prefix: Column, positions: Column) -> Column:
+    return F.transform(F.map_entries(members), lambda one: _node(F.concat(prefix, one["key"]), positions, one["value"]))
+
+
+def _children(node: Column) -> Column:
+    """The nodes in an object or array; null for a scalar."""
+    path, positions, value = node["path"], node["positions"], node["value"]
+
+    def item_node(item: Column, place: Column) -> Column:
+        return _node(F.concat(path, F.lit("[]")), F.concat(positions, F.lit(","), place.cast("string")), item)
+
+    members = _member_nodes(variant_members(value), F.concat(path, F.lit(".")), positions)
+    return F.coalesce(members, F.transform(F.try_variant_get(value, "$", "array<variant>"), item_node))
+
+
+def _leaf(node: Column) -> Column:
+    """A node without children as a ``LEAF``. A number that the variant holds as a double has the type ``rounded``."""
+    value = node["value"]
+
+    def of_type(held_as: Column) -> Column:
+        kinds = {
+            "string": held_as == "STRING",
+            "number": (held_as == "BIGINT") | held_as.startswith("DECIMAL"),
+            "boolean": held_as == "BOOLEAN",
+            "null": is_absent(value),
+            "object": held_as.startswith("OBJECT"),
+            "array": held_as.startswith("ARRAY"),
+        }
+        text = F.when(kinds["string"], value.cast("string")).when(kinds["number"] | kinds["boolean"], F.to_json(value))
+        fields = node["path"], F.substr(node["positions"], F.lit(2)), first_label("rounded", **kinds), text
+        return F.struct(*fields).cast(LEAF)
+
+    return let(F.schema_of_variant(value), of_type)
 
 
 def _strictly_get(text: Column, path: str, data_type: str) -> Column:

@@ -25,7 +25,7 @@ def parsable(payload: Column, schema: StructType) -> Column:
 
 
 def declared_leaves(payload: Column, schema: StructType) -> Column:
-    """The same as :func:`json.json_leaves`, with built-in functions, for a payload that :func:`plainly_fits`."""
+    """The leaves of :func:`json.with_json_leaves`, in a single step, for a payload that :func:`plainly_fits`."""
 
     def leaves(value: Column, data_type: DataType, path: list[str]) -> list[Column]:
         if isinstance(data_type, StructType):

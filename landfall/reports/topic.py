@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.customers import DATA_FIELDS, MAX_POSTAL_CODE, RECORD_SCHEMA
-from landfall.functions.json import json_leaves
+from landfall.functions.json import with_json_leaves
 from landfall.functions.times import micros_between, utc_date
 from landfall.operators.messages import OFFSET, PARTITION, POSITION, RECEIVED_AT, SENT_AT, VALUE, once_each
 from landfall.operators.ordered import over_earlier_rows, running_max
@@ -55,13 +55,14 @@ def delivery_lag(messages: DataFrame) -> DataFrame:
 def payload_leaves(messages: DataFrame) -> DataFrame:
     """One row per message and leaf of its payload, for payloads that are a JSON object of any shape.
 
-    Ordinary customer records are taken apart by built-in functions. Only the other payloads go to Python.
+    Ordinary customer records are taken apart by their schema, the other payloads level by level.
     """
     payload = F.col(VALUE)
     is_ordinary = plainly_fits(payload, RECORD_SCHEMA, MAX_POSTAL_CODE)
     ordinary, odd = (once_each(messages.where(kind), VALUE) for kind in (is_ordinary, ~is_ordinary))
-    odd_leaves = odd.select(*POSITION, F.inline_outer(json_leaves(payload))).where(F.isnotnull("path"))
-    return ordinary.select(*POSITION, F.inline(declared_leaves(payload, RECORD_SCHEMA))).union(odd_leaves)
+    odd_leaves = with_json_leaves(odd, payload, "leaves").select(*POSITION, F.inline_outer("leaves"))
+    ordinary_leaves = ordinary.select(*POSITION, F.inline(declared_leaves(payload, RECORD_SCHEMA)))
+    return ordinary_leaves.union(odd_leaves.where(F.isnotnull("path")))
 
 
 def payload_drift(messages: DataFrame) -> DataFrame:
@@ -70,8 +71,7 @@ def payload_drift(messages: DataFrame) -> DataFrame:
     suspects = messages.where(~plainly_fits(F.col(VALUE), RECORD_SCHEMA, MAX_POSTAL_CODE))
     kinds = F.transform("leaves", lambda leaf: leaf.dropFields("positions", "leaf_value"))
     return (
-        once_each(suspects, RECEIVED_AT, VALUE)
-        .withColumn("leaves", json_leaves(F.col(VALUE)))
+        with_json_leaves(once_each(suspects, RECEIVED_AT, VALUE), F.col(VALUE), "leaves")
         .select(RECEIVED_AT, F.inline_outer(F.array_distinct(kinds)))
         .where(~F.col("path").isin(declared))
         .groupBy("path", "json_type")
