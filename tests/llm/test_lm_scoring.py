@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 from functools import reduce
@@ -12,6 +13,7 @@ from landfall.llm.batches import chain_hash, hashes_of
 from landfall.llm.lm_scoring import score_texts, train_maxent
 from landfall.llm.maxent import Lexicon, hash_bits
 from landfall.llm.queries import document_likelihoods
+from landfall.sources.storage import list_names, work_folder
 from tests.llm.support import ODD_TEXTS, by_id, frame, prose, words_in
 from tests.support.rows import assert_rows, read_rows
 
@@ -117,6 +119,28 @@ def test_the_weights_do_not_depend_on_partitioning(spark, model):
     assert np.abs(again.weights - model.weights).max() < 1e-4
 
 
+def test_training_and_scoring_leave_the_weights_on_the_cluster(spark, model):
+    docs = frame(spark, enumerate(map(patterned, range(20))))
+    tracemalloc.start()
+    try:
+        trained = train_maxent(docs)
+        scored = score_texts(docs, trained).collect()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < trained.weights.nbytes / 2
+    assert len(scored) == 20 and all(row.score > row.base_score for row in scored)
+
+
+def test_weights_outlast_batches_without_texts_and_only_the_last_are_kept(spark, model):
+    before = set(list_names(spark, work_folder(spark, "")))
+    first, *others = (train_maxent(frame(spark, [(doc_id, patterned(0))])).weights for doc_id in range(3))
+    assert first.any() and all(np.array_equal(first, weights) for weights in others)
+    after = set(list_names(spark, work_folder(spark, "")))
+    assert before <= after
+    assert sum(name.startswith("weights-") for name in after - before) == 3
+
+
 def test_empty_tables(spark, model):
     assert score_texts(frame(spark, []), model).isEmpty()
     assert_rows(score_texts(frame(spark, [(1, "a b")]), train_maxent(frame(spark, []))), [(1, 3, 0, 0.0, 0.0)])
