@@ -8,9 +8,12 @@ equal frequency. Every training word is a leaf of this tree, and one more leaf s
 Each choice starts from the unigram odds, and adds a weight for each feature of the history. A feature's words are
 hashed to a place in one table, from which on its weights lie, one per class. A token touches those of its own
 classes only. The tree grows with the vocabulary, and the table with the corpus.
+
+For training, the table is cut into stripes. A stretch is a part of a token's path up the tree on which the weights of
+one feature stay in one stripe. It takes a few bytes to name, far fewer than the errors that follow from it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -30,6 +33,8 @@ Features = tuple[tuple[int, ...], ...]
 _BEFORE_THE_TEXT = np.uint64(0)
 # A small corpus has too little evidence to outweigh collisions, and a table of this size costs next to nothing.
 _LEAST_HASH_BITS = 21
+# So many choices are worked out together, which keeps their arrays in the processor's cache.
+_CHOICES_AT_ONCE = 1 << 17
 
 
 class Tokens(NamedTuple):
@@ -38,14 +43,11 @@ class Tokens(NamedTuple):
     codes: np.ndarray
     per_text: np.ndarray
     hashes: np.ndarray
+    entries: np.ndarray
     counts: np.ndarray
     branches: np.ndarray
     depths: np.ndarray
 
-    def deepest_first(self) -> np.ndarray:
-        """The order of the tokens by the falling number of classes that hold them."""
-        return np.argsort(-self.depths[self.codes], kind="stable")
-
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -87,15 +89,17 @@ class Lexicon:
             places = np.searchsorted(self.hashes, hashes[order]).clip(max=len(self.hashes) - 1)
             entries[order] = np.where(self.hashes[places] == hashes[order], places, len(self.hashes))
         facts = (values[entries] for values in (self.counts, self.word_branches, self.depths))
-        return Tokens(codes, words.per_text + 1, hashes, *facts)
+        return Tokens(codes, words.per_text + 1, hashes, entries, *facts)
 
     def context_gains(self, tokens: Tokens, weights: np.ndarray) -> np.ndarray:
         """For each token, the natural logarithm of its probability in its context over its unigram probability."""
-        order, gains = tokens.deepest_first(), np.zeros(len(tokens.codes))
-        for sides, _, unigram, in_context in self._choices(tokens, order, weights):
-            against = 1 - 2 * sides.astype(weights.dtype)
-            gains[: len(sides)] += np.log((1 + np.exp(against * unigram)) / (1 + np.exp(against * in_context)))
-        gains[order] = gains.copy()
+        leaves, depths = tokens.branches[tokens.codes], tokens.depths[tokens.codes]
+        starts, gains = self._token_starts(tokens, len(weights)), np.zeros(len(tokens.codes))
+        order = _sweep(starts[0], len(weights)) if starts else np.arange(len(gains))
+        for paths, branches, unigram, in_context in self._choices(starts, leaves, depths, weights, order):
+            against = -_signs(branches).astype(weights.dtype)
+            ratios = (1 + np.exp(against * unigram)) / (1 + np.exp(against * in_context))
+            gains[paths] = np.log(ratios).sum(axis=0, dtype=np.float64)
         return gains
 
     def add_errors(self, tokens: Tokens, weights: np.ndarray, errors: np.ndarray) -> None:
@@ -103,32 +107,153 @@ class Lexicon:
 
         The second column less the first is the gradient of the log-likelihood.
         """
-        for sides, cells, _, in_context in self._choices(tokens, tokens.deepest_first(), weights):
-            missed = 1 / (1 + np.exp((2 * sides.astype(weights.dtype) - 1) * in_context))
-            for cell in cells:
-                np.add.at(errors.reshape(-1), 2 * cell + sides, missed)
+        starts = self._token_starts(tokens, len(weights))
+        for own in starts:
+            self._add_errors(starts, own, tokens.branches[tokens.codes], tokens.depths[tokens.codes], weights, errors)
 
-    def _choices(self, tokens: Tokens, order: np.ndarray, weights: np.ndarray) -> Iterator[tuple]:
-        """Per step up the tree: the true members, each feature's weights, and the log odds without and with them.
+    def routed(self, tokens: Tokens, size: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
+        """The entries of training ``tokens``, and their routes through a table of ``size`` in up to eight ``parts``.
 
-        ``order`` has the deepest tokens first, so that those with a step left are always the leading ones.
-        Weights are logarithms of ratios of counts, far too small for the odds to overflow.
+        A route is a byte per feature and token, with a bit for each part that its weights may lie in. No training word
+        is unknown, so that entry stands for the words before each text, which have empty routes.
+        """
+        reach, span = tokens.branches[tokens.codes] >> 1, size // parts
+        routes = []
+        for starts in self._token_starts(tokens, size):
+            bits = (2 << (starts + reach) // span) - (1 << starts // span)
+            routes.append(self._padded((bits | bits >> parts).astype(np.uint8), tokens.per_text, 0))
+        entries = tokens.entries.astype(self.index_type)[tokens.codes]
+        return self._padded(entries, tokens.per_text, len(self.hashes)), np.array(routes, np.uint8)
+
+    def stretches(
+        self, entries: np.ndarray, chosen: np.ndarray, size: int, width: int
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """For each stripe of ``width``, the stretches of those :meth:`routed` tokens that are ``chosen`` per feature.
+
+        Each is a column of: the feature, the lowest branch, the number of steps, and the entries of the earlier words.
         """
-        starts = [(hashes[order] % np.uint64(len(weights))).view(np.int64) for hashes in self._histories(tokens)]
-        branches = tokens.branches[tokens.codes[order]].astype(np.intp)
-        for left in len(order) - np.bincount(tokens.depths[tokens.codes]).cumsum()[:-1]:
-            classes = branches[:left] >> 1
-            cells = [(start[:left] + classes) & (len(weights) - 1) for start in starts]
-            unigram = self.log_odds.take(classes)
-            yield branches[:left] & 1, cells, unigram, sum(map(weights.take, cells), unigram)
-            branches = self.class_branches.take(classes).astype(np.intp)
-
-    def _histories(self, tokens: Tokens) -> Iterator[np.ndarray]:
-        """Per feature, a hash of the words that it combines before each token."""
+        found = []
+        for feature, places in enumerate(map(np.flatnonzero, chosen)):
+            earlier = {back: self._hashes_at(entries.take(places - back)) for back in self.features[feature]}
+            starts, words = self._starts(feature, earlier, size), entries.take(places).astype(np.intp)
+            leaves, depths = self.word_branches.take(words), self.depths.take(words)
+            for paths, stripes, lowest, steps in self._cut(starts, leaves, depths, width):
+                found.append((places.take(paths), stripes, np.full(len(paths), feature), lowest, steps))
+        if not found:
+            return
+        places, stripes, *fields = map(np.concatenate, zip(*found))
+        fields += [entries.take(places - back) for back in self._distances]
+        columns = np.stack(fields, dtype=self.index_type, casting="unsafe")
+        for stripe, members in _groups(stripes & (size // width - 1)):
+            yield stripe, columns.take(members, axis=1)
+
+    def stripe_errors(self, stretches: np.ndarray, size: int, width: int, weights: np.ndarray | None) -> np.ndarray:
+        """What :meth:`add_errors` would add to one stripe for its ``stretches``. No ``weights`` count as zeros."""
+        features, lowest, steps, *entries = stretches
+        earlier = dict(zip(self._distances, map(self._hashes_at, entries)))
+        starts = [self._starts(feature, earlier, size) for feature in range(len(self.features))]
+        own = np.stack(starts)[features, np.arange(len(features))]
+        errors = np.zeros((width, 2), np.float32)
+        self._add_errors([] if weights is None else starts, own, lowest, steps, weights, errors)
+        return errors
+
+    @property
+    def index_type(self) -> np.dtype:
+        """A type that holds any entry or branch."""
+        return self.word_branches.dtype
+
+    @property
+    def stretch_fields(self) -> int:
+        """How many numbers name a stretch."""
+        return 3 + len(self._distances)
+
+    @property
+    def _distances(self) -> list[int]:
+        return sorted({back for distances in self.features for back in distances})
+
+    def _hashes_at(self, entries: np.ndarray) -> np.ndarray:
+        hashes = self.hashes.take(entries, mode="clip")
+        hashes[entries == len(self.hashes)] = _BEFORE_THE_TEXT
+        return hashes
+
+    def _padded(self, values: np.ndarray, per_text: np.ndarray, filler: int) -> np.ndarray:
+        """A value per token, and before each text as many fillers as a feature looks back."""
+        return np.insert(values, offsets_of(per_text)[:-1].repeat(max(self._distances, default=0)), filler)
+
+    def _token_starts(self, tokens: Tokens, size: int) -> list[np.ndarray]:
         words, places = tokens.hashes[tokens.codes], places_in(tokens.per_text)
-        for number, distances in enumerate(self.features, 1):
-            earlier = (np.where(places >= back, np.roll(words, back), _BEFORE_THE_TEXT) for back in distances)
-            yield reduce(chain_hash, earlier, np.uint64(number))
+        earlier = {back: np.where(places >= back, np.roll(words, back), _BEFORE_THE_TEXT) for back in self._distances}
+        return [self._starts(feature, earlier, size) for feature in range(len(self.features))]
+
+    def _starts(self, feature: int, earlier: Mapping[int, np.ndarray], size: int) -> np.ndarray:
+        """Where a feature's weights begin in a table of ``size``. ``earlier`` has the words' hashes by distance."""
+        hashes = reduce(chain_hash, (earlier[back] for back in self.features[feature]), np.uint64(feature + 1))
+        return hashes.view(np.int64) & (size - 1)
+
+    def _cut(self, starts: np.ndarray, branches: np.ndarray, depths: np.ndarray, width: int) -> Iterator[tuple]:
+        """Cut paths into stretches: each one's path, stripe (maybe past the table's end), lowest branch and steps.
+
+        The classes' numbers fall towards the root, so a path that has reached the stripe of its start stays there.
+        """
+        paths, lowest, steps = np.arange(len(starts)), branches, np.zeros_like(depths)
+        stripes = (starts + (branches >> 1)) // width
+        while len(paths):
+            is_home = stripes == starts // width
+            home, away = np.flatnonzero(is_home), np.flatnonzero(~is_home)
+            yield paths.take(home), stripes.take(home), branches.take(home), depths.take(home)
+            paths, starts, below, lowest = (values.take(away) for values in (paths, starts, stripes, lowest))
+            steps, depths = steps.take(away) + 1, depths.take(away) - 1
+            branches = self.class_branches.take(branches.take(away) >> 1)
+            stripes = (starts + (branches >> 1)) // width
+            ends = np.flatnonzero(stripes != below)
+            yield paths.take(ends), below.take(ends), lowest.take(ends), steps.take(ends)
+            lowest[ends], steps[ends] = branches.take(ends), 0
+
+    def _add_errors(
+        self,
+        starts: Sequence[np.ndarray],
+        own: np.ndarray,
+        lowest: np.ndarray,
+        steps: np.ndarray,
+        weights: np.ndarray | None,
+        errors: np.ndarray,
+    ) -> None:
+        """Add the errors along some paths to the weights of one feature each, which begin at ``own``."""
+        order = _sweep(own, len(errors))
+        for paths, branches, _, in_context in self._choices(starts, lowest, steps, weights, order):
+            missed = 1 / (1 + np.exp(_signs(branches) * in_context))
+            cells = branches + (2 * own.take(paths) & (errors.size - 1)).astype(np.min_scalar_type(errors.size))
+            cells &= errors.size - 1
+            np.add.at(errors.reshape(-1), cells.ravel().astype(np.intp), missed.ravel())
+
+    def _choices(
+        self,
+        starts: Sequence[np.ndarray],
+        lowest: np.ndarray,
+        steps: np.ndarray,
+        weights: np.ndarray | None,
+        order: np.ndarray,
+    ) -> Iterator[tuple]:
+        """Groups of equally long paths, each in ``order``.
+
+        A group gives their places, and per step up the tree their branches and the log odds without and with weights.
+        Weights are logarithms of ratios of counts, far too small for the odds to overflow.
+        """
+        for length, members in _groups(steps.take(order)):
+            at_once = _CHOICES_AT_ONCE // max(length, 1)
+            for paths in np.split(order.take(members), range(at_once, len(members), at_once)):
+                branches, classes = self._climb(lowest.take(paths), length)
+                gains = (weights.take(classes + start.take(paths), mode="wrap") for start in starts)
+                unigram = self.log_odds.take(classes)
+                yield paths, branches, unigram, sum(gains, unigram)
+
+    def _climb(self, lowest: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per step from the ``lowest`` branches upwards: the branches, and the classes that they belong to."""
+        branches, classes = (np.empty((steps, len(lowest)), kind) for kind in (self.index_type, np.intp))
+        for step in range(steps):
+            branches[step] = self.class_branches.take(classes[step - 1]) if step else lowest
+            classes[step] = branches[step] >> 1
+        return branches, classes
 
 
 def hash_bits(features: Features, tokens: int, words: int) -> int:
@@ -137,6 +262,23 @@ def hash_bits(features: Features, tokens: int, words: int) -> int:
     return max(histories.bit_length(), _LEAST_HASH_BITS)
 
 
+def _signs(branches: np.ndarray) -> np.ndarray:
+    """-1 for the first member of a class, and 1 for the second."""
+    return 2 * (branches.astype(np.int8) & 1) - 1
+
+
+def _sweep(starts: np.ndarray, size: int) -> np.ndarray:
+    """An order of ``starts`` that goes through a table of ``size`` once, so that neighbours share cached memory."""
+    return np.argsort((((starts & (size - 1)) << 16) // size).astype(np.uint16), kind="stable")
+
+
+def _groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of some small natural numbers, with its places in ``keys``."""
+    order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
+    places = np.split(order, np.bincount(keys.astype(np.intp)).cumsum())
+    return ((key, members) for key, members in enumerate(places) if len(members))
+
+
 def _nested_classes(leaves: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Halve the row of ``leaves`` by mass until each is alone. Gives the last four fields of a :class:`Lexicon`."""
     size, index = len(leaves), np.min_scalar_type(2 * len(leaves))

@@ -3,14 +3,17 @@ import tracemalloc
 import zlib
 from collections import Counter
 from functools import reduce
+from pathlib import Path
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from landfall.llm import lm_scoring
 from landfall.llm.batches import chain_hash, hashes_of
-from landfall.llm.lm_scoring import score_texts, train_maxent
+from landfall.llm.corpus import lottery
+from landfall.llm.lm_scoring import LmTraining, score_texts, train_maxent
 from landfall.llm.maxent import Lexicon, hash_bits
 from landfall.llm.queries import document_likelihoods
 from landfall.sources.storage import list_names, work_folder
@@ -141,6 +144,58 @@ def test_weights_outlast_batches_without_texts_and_only_the_last_are_kept(spark,
     assert sum(name.startswith("weights-") for name in after - before) == 3
 
 
+def test_training_shuffles_few_bytes_per_token(spark, monkeypatch):
+    def shuffle_files():
+        folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    monkeypatch.setattr(lm_scoring, "_RELEASE_SHUFFLES", {})
+    docs = frame(spark, [(seed, prose(seed, 1000)) for seed in range(200)], partitions=16)
+    before = shuffle_files()
+    trained = train_maxent(docs)
+    assert sum(file.stat().st_size for file in shuffle_files() - before) < 30 * trained.tokens
+
+
+@pytest.mark.parametrize(("words", "width", "parts"), [(1, 512, 1), (64, 16, 4), (777, 16, 8), (777, 256, 2)])
+def test_the_stripes_together_get_the_errors_of_the_whole_table(words, width, parts):
+    """The table is so small that paths cross stripes and parts, and run over its end."""
+    rng, hashes = np.random.default_rng(0), hashes_of(pa.array([*map(str, range(words)), "\n"]))
+    lexicon = Lexicon.of(FEATURES, hashes, rng.zipf(1.7, words + 1), rng.integers(0, 5, words + 1))
+    tokens = lexicon.tokens(pa.array([" ".join(map(str, rng.integers(0, words, size))) for size in (900, 0, 1, 300)]))
+    weights, whole = rng.normal(size=1 << 10), np.zeros((1 << 10, 2))
+    lexicon.add_errors(tokens, weights, whole)
+
+    entries, routes = lexicon.routed(tokens, len(weights), parts)
+    found = np.zeros((len(weights) // width, width, 2))
+    for part in range(parts):
+        for stripe, stretches in lexicon.stretches(entries, routes & (1 << part), len(weights), width):
+            if stripe * parts // len(found) == part:
+                found[stripe] += lexicon.stripe_errors(stretches, len(weights), width, weights)
+    assert np.allclose(found.reshape(-1, 2), whole, rtol=1e-4)
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_training_part_by_part_gives_the_weights_of_plain_updates(spark, monkeypatch, mounted):
+    monkeypatch.setattr(lm_scoring, "_LEAST_STRIPES_PER_PART", 1)
+    if not mounted:
+        monkeypatch.setattr(lm_scoring.WeightTable, "flattened", lambda table, *_: table)
+    docs, training = frame(spark, enumerate(map(patterned, range(40)))), LmTraining()
+    before = set(list_names(spark, work_folder(spark, "")))
+    trained = train_maxent(docs, training)
+    left = Counter(name.partition("-")[0] for name in set(list_names(spark, work_folder(spark, ""))) - before)
+    assert (left["tokens"], left["stripes"], left["weights"]) == ((0, 0, 1) if mounted else (0, 2, 0))
+
+    rows = docs.select("text", lottery(training.seed, "doc_id")).collect()
+    weights, curvature = np.zeros(len(trained.weights)), training.prior_events
+    for update in range(training.updates):
+        batch = pa.array([text for text, ticket in rows if int(ticket * training.updates) == update])
+        errors = np.zeros((len(weights), 2))
+        trained.lexicon.add_errors(trained.lexicon.tokens(batch), weights, errors)
+        curvature = curvature + errors.mean(axis=1)
+        weights += training.rate * (errors[:, 1] - errors[:, 0]) / curvature
+    assert np.abs(trained.weights - weights).max() < 1e-4
+
+
 def test_empty_tables(spark, model):
     assert score_texts(frame(spark, []), model).isEmpty()
     assert_rows(score_texts(frame(spark, [(1, "a b")]), train_maxent(frame(spark, []))), [(1, 3, 0, 0.0, 0.0)])
