@@ -35,6 +35,8 @@ _BEFORE_THE_TEXT = np.uint64(0)
 _LEAST_HASH_BITS = 21
 # So many choices are worked out together, which keeps their arrays in the processor's cache.
 _CHOICES_AT_ONCE = 1 << 17
+# Each tier of words needs half a byte more for its entries than the one before.
+_TIER_GROWTH = 16
 
 
 class Tokens(NamedTuple):
@@ -54,7 +56,8 @@ class Lexicon:
     """The whole vocabulary and its classes. The members of class ``c`` hang on the branches ``2c`` and ``2c + 1``.
 
     Attributes:
-        hashes: those of the words, sorted.
+        hashes: those of the words, in tiers from frequent to rare, and sorted within each. A word's place here is its
+            entry, so most tokens have small entries, which compress well.
         counts: each word's count. Here and in the next two, the unknown word comes last.
         word_branches: the branch of each word.
         depths: the number of classes that hold each word.
@@ -73,7 +76,7 @@ class Lexicon:
     @classmethod
     def of(cls, features: Features, hashes: np.ndarray, counts: np.ndarray, groups: np.ndarray) -> "Lexicon":
         """The lexicon of the words with these unsigned ``hashes``. Those of one group and like counts share classes."""
-        order = np.argsort(hashes)
+        order = _in_tiers(hashes, counts)
         counts = np.append(counts[order], 0).astype(np.min_scalar_type(counts.max(initial=0)))
         leaves = np.lexsort((counts, np.append(groups[order], 0)))
         return cls(features, hashes[order], counts, *_nested_classes(leaves, counts))
@@ -83,11 +86,12 @@ class Lexicon:
         words = words_of(texts)
         hashes = hashes_of(pa.concat_arrays([words.distinct, pa.array([END], words.distinct.type)]))
         codes = np.insert(words.codes, offsets_of(words.per_text)[1:], len(words.distinct))
-        entries = np.full(len(hashes), len(self.hashes))
-        if len(self.hashes):
-            order = np.argsort(hashes)
-            places = np.searchsorted(self.hashes, hashes[order]).clip(max=len(self.hashes) - 1)
-            entries[order] = np.where(self.hashes[places] == hashes[order], places, len(self.hashes))
+        entries, sought = np.full(len(hashes), len(self.hashes)), np.argsort(hashes)
+        for tier in _tiers(len(self.hashes)):
+            places = (tier.start + np.searchsorted(self.hashes[tier], hashes[sought])).clip(max=tier.stop - 1)
+            found = self.hashes[places] == hashes[sought]
+            entries[sought[found]] = places[found]
+            sought = sought[~found]
         facts = (values[entries] for values in (self.counts, self.word_branches, self.depths))
         return Tokens(codes, words.per_text + 1, hashes, entries, *facts)
 
@@ -131,6 +135,7 @@ class Lexicon:
         """For each stripe of ``width``, the stretches of those :meth:`routed` tokens that are ``chosen`` per feature.
 
         Each is a column of: the feature, the lowest branch, the number of steps, and the entries of the earlier words.
+        They are sorted by their steps. That puts branches of one level side by side, where they compress well.
         """
         found = []
         for feature, places in enumerate(map(np.flatnonzero, chosen)):
@@ -141,11 +146,13 @@ class Lexicon:
                 found.append((places.take(paths), stripes, np.full(len(paths), feature), lowest, steps))
         if not found:
             return
-        places, stripes, *fields = map(np.concatenate, zip(*found))
-        fields += [entries.take(places - back) for back in self._distances]
+        places, stripes, features, lowest, steps = map(np.concatenate, zip(*found))
+        found.clear()
+        fields = features, lowest, steps, *(entries.take(places - back) for back in self._distances)
         columns = np.stack(fields, dtype=self.index_type, casting="unsafe")
-        for stripe, members in _groups(stripes & (size // width - 1)):
-            yield stripe, columns.take(members, axis=1)
+        order = np.argsort(steps, kind="stable")
+        for stripe, members in _groups(stripes.take(order) & (size // width - 1)):
+            yield stripe, columns.take(order.take(members), axis=1)
 
     def stripe_errors(self, stretches: np.ndarray, size: int, width: int, weights: np.ndarray | None) -> np.ndarray:
         """What :meth:`add_errors` would add to one stripe for its ``stretches``. No ``weights`` count as zeros."""
@@ -267,6 +274,23 @@ def _signs(branches: np.ndarray) -> np.ndarray:
     return 2 * (branches.astype(np.int8) & 1) - 1
 
 
+def _tiers(words: int) -> Iterator[slice]:
+    """The entries of each tier in a lexicon of so many ``words``."""
+    start, stop = 0, _TIER_GROWTH
+    while start < words:
+        yield slice(start, min(stop, words))
+        start, stop = stop, stop * _TIER_GROWTH
+
+
+def _in_tiers(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The order of the words in a lexicon. Equally frequent ones are in the order of their hashes, across tiers too."""
+    by_hash = np.argsort(hashes)
+    by_count = np.argsort(-counts[by_hash].astype(np.int64), kind="stable")
+    for tier in _tiers(len(hashes)):
+        by_count[tier].sort()
+    return by_hash[by_count]
+
+
 def _sweep(starts: np.ndarray, size: int) -> np.ndarray:
     """An order of ``starts`` that goes through a table of ``size`` once, so that neighbours share cached memory."""
     return np.argsort((((starts & (size - 1)) << 16) // size).astype(np.uint16), kind="stable")

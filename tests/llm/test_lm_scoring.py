@@ -10,11 +10,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from landfall.llm import lm_scoring
+from landfall.llm import lm_scoring, maxent
 from landfall.llm.batches import chain_hash, hashes_of
 from landfall.llm.corpus import lottery
 from landfall.llm.lm_scoring import LmTraining, score_texts, train_maxent
 from landfall.llm.maxent import Lexicon, hash_bits
+from landfall.llm.model_files import packed
 from landfall.llm.queries import document_likelihoods
 from landfall.sources.storage import list_names, work_folder
 from tests.llm.support import ODD_TEXTS, by_id, frame, prose, words_in
@@ -156,6 +157,43 @@ def test_training_shuffles_few_bytes_per_token(spark, monkeypatch):
     assert sum(file.stat().st_size for file in shuffle_files() - before) < 30 * trained.tokens
 
 
+def long_tailed(words=200_000, length=100_000):
+    """A lexicon whose counts follow Zipf's law, and a made-up text drawn from it."""
+    rng, names = np.random.default_rng(0), [*map(str, range(words)), "\n"]
+    counts = words // np.arange(1, words + 1)
+    lexicon = Lexicon.of(FEATURES, hashes_of(pa.array(names)), np.append(counts, 1), rng.integers(0, 5, words + 1))
+    return lexicon, " ".join(map(str, rng.choice(words, length, p=counts / counts.sum())))
+
+
+def test_the_stretches_of_a_large_vocabulary_take_few_bytes():
+    lexicon, text = long_tailed()
+    entries, routes = lexicon.routed(lexicon.tokens(pa.array([text])), 1 << 24, 1)
+    rows = [columns for _, columns in lexicon.stretches(entries, routes, 1 << 24, 1 << 20)]
+    assert sum(len(packed(columns)) for columns in rows) < 6 * sum(columns.shape[1] for columns in rows)
+
+
+def test_the_order_of_entries_does_not_change_the_model(monkeypatch):
+    def figures():
+        lexicon, text = long_tailed(5000, 3000)
+        tokens = lexicon.tokens(pa.array([text, text, *(odd or "" for odd in ODD_TEXTS)]))
+        weights = np.random.default_rng(0).normal(size=1 << 16)
+        return tokens.counts, tokens.branches, lexicon.context_gains(tokens, weights)
+
+    in_tiers = figures()
+    monkeypatch.setattr(maxent, "_TIER_GROWTH", 1 << 30)
+    assert all(map(np.array_equal, in_tiers, figures()))
+
+
+def test_a_task_unpacks_its_stretches_in_bounded_portions(monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_STRETCHES_AT_ONCE", 250)
+    lexicon, _ = long_tailed(100, 0)
+    rows = [np.full((lexicon.stretch_fields, 100), number, lexicon.index_type) for number in range(10)]
+    batch = pa.record_batch({"stretches": [None, *map(packed, rows)]})
+    portions = list(lm_scoring._portions([batch[:1], batch[1:9], batch[9:]], lexicon))
+    assert [portion.shape[1] for portion in portions] == [300, 300, 300, 100]
+    assert np.array_equal(np.hstack(portions), np.hstack(rows))
+
+
 @pytest.mark.parametrize(("words", "width", "parts"), [(1, 512, 1), (64, 16, 4), (777, 16, 8), (777, 256, 2)])
 def test_the_stripes_together_get_the_errors_of_the_whole_table(words, width, parts):
     """The table is so small that paths cross stripes and parts, and run over its end."""
