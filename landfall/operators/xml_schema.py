Schemaless XML scan: read each decoded record back only once

Symptom: xml_scan_schemaless read 485,778 rows for 19,714 files holding 251,380 records.
Evidence: 4,929 tasks stored good and malformed records mixed in tiny files, so the quarantine read 174,951 rows to find 3,420, and the listing of values then read them all again.
Fix: Store the decoded rows in few files, partitioned by whether they are malformed and without a sort, so that each reader skips the other's rows. The XML itself is still read once to infer the schema and once to decode.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1743 -> 1043 s, shuffle 0.50 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 2.82 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 7700 -> 5526 s, shuffle 3.03 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 19.42 -> 16.99 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 1666 -> 1170 s, shuffle 0.50 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 2.82 GB, longest task 11 -> 24 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -38,6 +38,15 @@ from landfall.sources.xsd import Declaration
 # XML names are case-sensitive, but Spark matches them to a schema as it matches column names.
 EXACT_NAMES = {"spark.sql.caseSensitive": "true"}
 
+# No element or attribute can have this name.
+_IS_CORRUPT = "#corrupt"
+_STORING_DECODED = {
+    # A task writes its good and its corrupt rows side by side. With fewer writers allowed, it would sort them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
+    # At Spark's own 4 MB, every handful of small documents would get a task and stored files of its own.
+    "spark.sql.files.openCostInBytes": "64k",
+}
+
 _VALUE_TYPES = {"bigint": LongType(), "double": DoubleType(), "boolean": BooleanType(), "string": StringType()}
 _UNSIGNED_INT_RANGE = (0, 2**32 - 1)
 _LEAVES = "array<struct<path string, item_index int, text_value string, number_value double>>"
@@ -100,9 +109,13 @@ def to_read_schema(nodes: DataFrame, taken: Collection[str] = ()) -> StructType:
 
 
 def decode_exactly(records: DataFrame, schema: StructType) -> DataFrame:
-    """:func:`parse_records` with case-sensitive names in any session. The rows are computed at once, and stored."""
-    with scoped_settings(records.sparkSession, EXACT_NAMES):
-        return materialize(parse_records(records, schema), "decoded-records")
+    """:func:`parse_records` with case-sensitive names in any session. The rows are computed at once, and stored.
+
+    Corrupt records get files of their own, so a reader of one kind skips the rows of the other.
+    """
+    with scoped_settings(records.sparkSession, EXACT_NAMES | _STORING_DECODED):
+        decoded = parse_records(records, schema).withColumn(_IS_CORRUPT, F.isnotnull(CORRUPT_RECORD))
+        return materialize(decoded, "decoded-records", partition_by=_IS_CORRUPT).drop(_IS_CORRUPT)
 
 
 def leaf_values(schema: StructType) -> Column:

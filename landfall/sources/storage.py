@@ -34,13 +34,13 @@ class ScratchFolder:
         self._file_system.delete(self._location, True)
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` to a work folder and read it back.
 
     This cuts the lineage, lets several consumers share one computation, and shows the optimizer the true
     size. Unlike a cache, the result survives the loss of executors.
     """
-    return write_and_reread(df, new_work_folder(df.sparkSession, purpose))
+    return write_and_reread(df, new_work_folder(df.sparkSession, purpose), partition_by)
 
 
 def materialize_and_measure(df: DataFrame, purpose: str, *metrics: Column) -> tuple[DataFrame, dict]:
@@ -49,9 +49,9 @@ def materialize_and_measure(df: DataFrame, purpose: str, *metrics: Column) -> tu
     return materialize(df.observe(observation, *metrics), purpose), observation.get
 
 
-def write_and_reread(df: DataFrame, path: str) -> DataFrame:
+def write_and_reread(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet to ``path``, which must not exist, and return the stored rows."""
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
