As-of join: shuffle the changes of ordinary keys only once

Symptom: contacts_as_of_join wrote 357 MB of shuffle and read 431 MB for 0.04 GB of input.
Evidence: Every key was cut into hourly slots as if it were hot. Most slots hold one change, so whole customer rows went through five exchanges of 56 to 79 MB each.
Fix: Count the keys first and keep the slots for null keys and at most 1,000 hot ones; should that leave out a very large key, all keep them. The rest share one exchange by key for picking states and for the time line. No table is broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 433 -> 397 s, shuffle 3.66 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.78 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 336 -> 71 MB; at 6 GB of input CPU 1357 -> 1025 s, shuffle 22.30 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 4.65 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 503 -> 201 MB; with hot keys, at 1 GB of input CPU 417 -> 442 s, shuffle 3.59 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.75 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 336 -> 71 MB.

@@ -11,7 +11,7 @@ from landfall.functions.names import column, columns
 from landfall.functions.times import as_utc, micros
 from landfall.operators.dedupe import latest_by_key
 from landfall.operators.flatten import flatten_all_structs
-from landfall.operators.ordered import over_earlier_rows, running_max, running_min, running_sum
+from landfall.operators.ordered import BLOCK_SIZE, over_earlier_rows, running_max, running_min, running_sum
 
 # The columns that a change feed adds to a table's own.
 CHANGE_TYPE = "_change_type"
@@ -25,6 +25,11 @@ PREIMAGE = "update_preimage"
 POSTIMAGE = "update_postimage"
 DELETE = "delete"
 
+# A key with fewer rows is no burden on a task.
+_LEAST_HOT_ROWS = 1000
+# The list of hot keys goes to every task, so it must not grow with the tables.
+_MOST_HOT_KEYS = 1000
+
 
 def is_change(*kinds: str) -> Column:
     """Whether a feed row is one of ``kinds`` of change."""
@@ -104,14 +109,14 @@ def as_of(rows: DataFrame, feed: DataFrame, key: str, time: str, slot: timedelta
 
     Rows and changes are laid on one time line per key, and each row takes the last change at or before it. So no
     pairs are formed, and the line of a hot key is shared among tasks by ``slot``. A null key matches nothing.
+
+    Sharing a line takes several shuffles, so the keys are counted first, in this call. The changes of all but the hot
+    ones are shuffled once, by key, which serves both to pick each commit's state and to lay out the line.
     """
-    states = newest_changes(feed.where(column(key).isNotNull()), [key, COMMIT_VERSION])
-    state = F.struct(COMMIT_VERSION, CHANGE_TYPE, *columns(_data_fields(states, [key]))).alias("__change")
-    changes = states.select(column(key), (2 * F.unix_micros(COMMIT_TIMESTAMP)).alias("__place"), state)
-    asking = rows.withColumn("__place", 2 * F.unix_micros(column(time)) + 1)
-    line = asking.unionByName(changes, allowMissingColumns=True)
-    known = over_earlier_rows(line, [key], "__place", {"state": running_max(F.col("__change"))}, 2 * micros(slot))
-    return known.where(F.isnull("__change")).drop("__place", "__change")
+    is_hot = _is_hot(rows.select(column(key)).union(feed.select(column(key))), key)
+    shared = _on_time_lines(rows.where(is_hot), feed.where(is_hot), key, time, slot)
+    other_rows, other_changes = (side.where(~is_hot).repartition(column(key)) for side in (rows, feed))
+    return shared.unionByName(_on_time_lines(other_rows, other_changes, key, time, slot=None))
 
 
 def replay_copies(feed: DataFrame, moments: Mapping[str, datetime | None]) -> DataFrame:
@@ -138,6 +143,30 @@ def replay_copies(feed: DataFrame, moments: Mapping[str, datetime | None]) -> Da
     return counted.select("content.*", *moments)
 
 
+def _is_hot(keys: DataFrame, key: str) -> Column:
+    """Whether ``key`` is null or among the commonest of ``keys``. No other key has more than ``BLOCK_SIZE`` rows.
+
+    If too many keys are that large to list them, every key counts as hot.
+    """
+    counts = keys.where(column(key).isNotNull()).groupBy(column(key).alias("key")).count()
+    hot = counts.where(F.col("count") >= _LEAST_HOT_ROWS).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+    if len(hot) == _MOST_HOT_KEYS and hot[-1]["count"] > BLOCK_SIZE:
+        return F.lit(True)
+    return column(key).isNull() | column(key).isin([F.lit(row["key"]) for row in hot])
+
+
+def _on_time_lines(rows: DataFrame, feed: DataFrame, key: str, time: str, slot: timedelta | None) -> DataFrame:
+    """The result of :func:`as_of`. Without a ``slot``, each key's whole line is one block."""
+    states = newest_changes(feed.where(column(key).isNotNull()), [key, COMMIT_VERSION])
+    state = F.struct(COMMIT_VERSION, CHANGE_TYPE, *columns(_data_fields(states, [key]))).alias("__change")
+    changes = states.select(column(key), (2 * F.unix_micros(COMMIT_TIMESTAMP)).alias("__place"), state)
+    asking = rows.withColumn("__place", 2 * F.unix_micros(column(time)) + 1)
+    line = asking.unionByName(changes, allowMissingColumns=True)
+    blocks = {"span": 0} if slot is None else {"block_size": 2 * micros(slot)}
+    known = over_earlier_rows(line, [key], "__place", {"state": running_max(F.col("__change"))}, **blocks)
+    return known.where(F.isnull("__change")).drop("__place", "__change")
+
+
 def _steps(feed: DataFrame, key: str, span: int) -> tuple[DataFrame, list[str]]:
     """The state of each non-null key in each commit, with the one before as ``__before``; and its data fields."""
     states = newest_changes(feed.where(column(key).isNotNull()), [key, COMMIT_VERSION])
