@@ -130,12 +130,13 @@ class Lexicon:
         return self._padded(entries, tokens.per_text, len(self.hashes)), np.array(routes, np.uint8)
 
     def stretches(
-        self, entries: np.ndarray, chosen: np.ndarray, size: int, width: int
+        self, entries: np.ndarray, chosen: np.ndarray, size: int, width: int, has_weights: bool = True
     ) -> Iterator[tuple[int, np.ndarray]]:
         """For each stripe of ``width``, the stretches of those :meth:`routed` tokens that are ``chosen`` per feature.
 
         Each is a column of: the feature, the lowest branch, the number of steps, and the entries of the earlier words.
         They are sorted by their steps. That puts branches of one level side by side, where they compress well.
+        Until the table ``has_weights``, the other features add nothing, so the words that only they need are left 0.
         """
         found = []
         for feature, places in enumerate(map(np.flatnonzero, chosen)):
@@ -150,6 +151,9 @@ class Lexicon:
         found.clear()
         fields = features, lowest, steps, *(entries.take(places - back) for back in self._distances)
         columns = np.stack(fields, dtype=self.index_type, casting="unsafe")
+        if not has_weights:
+            for back, words in zip(self._distances, columns[3:]):
+                words *= np.take([back in distances for distances in self.features], features)
         order = np.argsort(steps, kind="stable")
         for stripe, members in _groups(stripes.take(order) & (size // width - 1)):
             yield stripe, columns.take(order.take(members), axis=1)

@@ -172,6 +172,16 @@ def test_the_stretches_of_a_large_vocabulary_take_few_bytes():
     assert sum(len(packed(columns)) for columns in rows) < 6 * sum(columns.shape[1] for columns in rows)
 
 
+def test_the_first_update_gets_the_same_errors_from_fewer_bytes():
+    (lexicon, text), size, width = long_tailed(), 1 << 21, 1 << 20
+    entries, routes = lexicon.routed(lexicon.tokens(pa.array([text, "", "7", "7"])), size, 1)
+    whole, pruned = (dict(lexicon.stretches(entries, routes, size, width, flag)) for flag in (True, False))
+    assert whole.keys() == pruned.keys() == {0, 1}
+    for stripe in whole:
+        assert len(packed(pruned[stripe])) < 0.85 * len(packed(whole[stripe]))
+        assert np.array_equal(*(lexicon.stripe_errors(rows[stripe], size, width, None) for rows in (whole, pruned)))
+
+
 def test_the_order_of_entries_does_not_change_the_model(monkeypatch):
     def figures():
         lexicon, text = long_tailed(5000, 3000)
